@@ -1,0 +1,40 @@
+"""Embeds the regions that a segmenter finds."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from lenslake.models.base import BatchModel, Embedder, Segmenter
+
+
+@dataclass
+class RegionEmbedder(BatchModel):
+    """One vector per non-empty mask, of the picture with everything outside the mask set to black.
+
+    Both models run in the same task, so neither masks nor cut-outs travel through Spark.
+    """
+
+    segmenter: Segmenter
+    embedder: Embedder
+
+    output_column = "regions"
+    output_type = "array<struct<mask_index:int,area:bigint,vector:array<float>>>"
+
+    def load(self) -> None:
+        self.segmenter.load()
+        self.embedder.load()
+
+    def predict(self, pictures: Sequence[np.ndarray]) -> list[list[tuple]]:
+        return [self._regions(picture) for picture in pictures]
+
+    def _regions(self, picture: np.ndarray) -> list[tuple]:
+        masks = self.segmenter.segment(picture)
+        areas = {number: area for number, mask in enumerate(masks) if (area := int(np.count_nonzero(mask)))}
+        if not areas:
+            return []
+        planes = np.ascontiguousarray(picture.transpose(2, 0, 1))
+        vectors = self.embedder.predict([(planes * masks[number]).transpose(1, 2, 0) for number in areas])
+        return [(number, area, vector) for (number, area), vector in zip(areas.items(), vectors, strict=True)]

@@ -1,0 +1,19 @@
+"""A join that stays balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SALTS = 1024
+
+
+def salted_join(rows: DataFrame, facts: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
+    """Join `rows` with `facts`, which has few rows per `key`, cutting hot keys into up to 1024 parts.
+
+    Facts are copied only to the parts that occur, so a rare key costs no extra rows. `salt_by` is a
+    column of `rows` that varies within a key, and `how` is "inner" or "left".
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(_SALTS)))
+    copies = facts.join(salted.select(key, "_salt").distinct(), key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
