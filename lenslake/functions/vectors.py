@@ -13,15 +13,13 @@ VECTOR_FAULTS = ("null_vectors", "wrong_length", "non_finite", "zero_vectors")
 
 def vector_fault(vector: Column | str, dimension: int = DIMENSION) -> Column:
     """The first of `VECTOR_FAULTS` that applies, or null for a valid vector."""
-    # Unlike lambdas over the elements, these functions stay inside generated code. NaN sorts above
-    # infinity, and a search for an absent value gives null exactly if an element is null.
-    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    has_null = F.array_contains(vector, F.lit(math.inf).cast("float")).isNull()
+    # Spark sorts NaN above infinity, and a null element makes the whole test null.
+    all_finite = F.forall(vector, lambda value: F.abs(value) < F.lit(math.inf).cast("float"))
     return (
         F.when(F.isnull(vector), "null_vectors")
         .when(F.size(vector) != dimension, "wrong_length")
-        .when(has_null | (largest >= math.inf), "non_finite")
-        .when(largest == 0, "zero_vectors")
+        .when(~all_finite.eqNullSafe(True), "non_finite")
+        .when(F.forall(vector, lambda value: value == 0), "zero_vectors")
     )
 
 

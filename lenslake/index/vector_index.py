@@ -26,10 +26,13 @@ from lenslake.operators.changes import as_upserts
 from lenslake.operators.clustering import fit_cells
 from lenslake.operators.entries import is_searchable
 from lenslake.runtime.filesystem import list_names, publish_json, read_json
-from lenslake.runtime.sizing import limit_for
+from lenslake.runtime.settings import limit_for
 from lenslake.runtime.workspace import checkpointed
 from lenslake.sources.keyed_table import DELETED, KeyedTable
 
+# The columns that the index adds to every entry.
+PLACEMENT = ("cell_id", "centre_score")
+
 _MAX_PENDING_BATCHES = 256
 _MAX_PENDING_SHARE = 0.1
 
@@ -92,8 +95,10 @@ class VectorIndex:
             news = add_vectors(news) if add_vectors else news
             live = ~F.col(DELETED) & is_searchable("vector", self.spec.dimension, self.spec.metric)
             news = news.withColumn("vector", F.when(live, F.col("vector")))
-            return self.centres.assign(news.withColumn(DELETED, F.isnull("vector")), score_col="centre_score")
+            return self.centres.assign(news.withColumn(DELETED, F.isnull("vector")), *PLACEMENT)
 
+        if current_generation(self.table.spark, self.path) != self.generation:
+            raise RuntimeError(f"generation {self.generation} of {self.path} has been replaced; open the index again")
         self.table.merge(changes, complete)
 
     def apply_feed(self, feed: DataFrame) -> None:
@@ -162,7 +167,7 @@ def _into_cells(entries: DataFrame, spec: IndexSpec, centres: Centres | None) ->
     if centres is None:
         entries = checkpointed(entries)
         centres = fit_cells(entries, metric=spec.metric, dimension=spec.dimension)
-    return centres.assign(entries, score_col="centre_score"), centres
+    return centres.assign(entries, *PLACEMENT), centres
 
 
 def _write(

@@ -13,7 +13,6 @@ from lenslake.operators.changes import CHANGE_ORDER, as_unchanged
 from lenslake.operators.entries import as_entries, rejected_rows
 from lenslake.operators.inference import embed_images
 from lenslake.operators.search import image_queries
-from lenslake.runtime.sizing import spread
 from lenslake.sources.catalog import scan_table
 from lenslake.sources.folders import IMAGE_PATTERN
 
@@ -32,7 +31,7 @@ def create_index(
     Rows with a null key, a superseded key or an unusable vector are stored apart, with their reason.
     """
     table = scan_table(spark, source_table).select("id", F.col(key).alias("key"), vector_column)
-    entries = as_unchanged(spread(as_entries(table, "key", vector_column, dimension, metric), "key"))
+    entries = as_unchanged(as_entries(table, "key", vector_column, dimension, metric))
     spec = IndexSpec(source_table, key, vector_column, dimension, metric)
     rejected = rejected_rows(table, "key", vector_column, dimension, metric)
     return build_index(entries, index_path, spec, order=CHANGE_ORDER, rejected=rejected)

@@ -3,7 +3,7 @@
 from lenslake.models.base import BatchModel, Embedder, Segmenter
 from lenslake.models.colour import BrightnessSegmenter, ColourGridEmbedder
 from lenslake.models.pretrained import ClipEmbedder, OnnxEmbedder, OnnxSegmenter, SamSegmenter
-from lenslake.models.regions import RegionEmbedder
+from lenslake.models.regions import MaskGeometry, RegionEmbedder
 
 __all__ = [
     "BatchModel",
@@ -11,6 +11,7 @@ __all__ = [
     "ClipEmbedder",
     "ColourGridEmbedder",
     "Embedder",
+    "MaskGeometry",
     "OnnxEmbedder",
     "OnnxSegmenter",
     "RegionEmbedder",

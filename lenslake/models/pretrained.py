@@ -1,21 +1,27 @@
 """Adapters for pretrained networks.
 
 Each imports its runtime in `load`, so the runtime and the weights are needed on the executors only.
-All of them use a graphics processor where there is one.
+A file of weights is named by its path there, or by its bare name if it was sent with `--files`.
+All adapters use a graphics processor where there is one.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import TaskContext
+from pyspark import SparkFiles, TaskContext
 
 from lenslake.functions.rasters import Preprocessing
 from lenslake.models.base import Embedder, Segmenter
 
 
+def _weights_file(name: str) -> str:
+    return name if os.path.exists(name) else SparkFiles.get(name)
+
+
 def _gpu_number() -> int:
     """The graphics processor that Spark gave to this task; the first one if Spark doesn't manage them."""
     task = TaskContext.get()
@@ -41,7 +47,7 @@ class _OnnxNetwork:
         providers = ["CPUExecutionProvider"]
         if "CUDAExecutionProvider" in onnxruntime.get_available_providers():
             providers.insert(0, ("CUDAExecutionProvider", {"device_id": _gpu_number()}))
-        self._session = onnxruntime.InferenceSession(path, options, providers=providers)
+        self._session = onnxruntime.InferenceSession(_weights_file(path), options, providers=providers)
         self._input = self._session.get_inputs()[0].name
 
     def __call__(self, tensor: np.ndarray) -> np.ndarray:
@@ -83,7 +89,7 @@ class ClipEmbedder(Embedder):
 class SamSegmenter(Segmenter):
     """Segment Anything (Kirillov et al., 2023), asked once per picture without any prompt.
 
-    Needs `torch` and `segment_anything`. `checkpoint` is a file on the executors.
+    Needs `torch` and `segment_anything`.
     """
 
     checkpoint: str
@@ -92,7 +98,7 @@ class SamSegmenter(Segmenter):
     def load(self) -> None:
         import segment_anything
 
-        network = segment_anything.sam_model_registry[self.backbone](checkpoint=self.checkpoint)
+        network = segment_anything.sam_model_registry[self.backbone](checkpoint=_weights_file(self.checkpoint))
         self._predictor = segment_anything.SamPredictor(network.to(_torch_device()))
 
     def segment(self, picture: np.ndarray) -> np.ndarray:
@@ -112,7 +118,7 @@ class SamSegmenter(Segmenter):
 class OnnxEmbedder(Embedder):
     """An image encoder exported to ONNX, from `n x 3 x size x size` tensors to `n x dimension` vectors.
 
-    Needs `onnxruntime`. `path` is a file on the executors.
+    Needs `onnxruntime`.
     """
 
     path: str
@@ -142,7 +148,7 @@ class OnnxSegmenter(Segmenter):
     """A segmentation network exported to ONNX together with its own resizing and normalising.
 
     It maps `1 x 3 x height x width` values from 0 to 1 to `1 x masks x height x width` logits.
-    Needs `onnxruntime`. `path` is a file on the executors.
+    Needs `onnxruntime`.
     """
 
     path: str

@@ -1,4 +1,4 @@
-"""Embeds the regions that a segmenter finds."""
+"""Models that work on a segmenter's masks in the task that makes them, so that no mask travels through Spark."""
 
 from __future__ import annotations
 
@@ -11,11 +11,31 @@ from lenslake.models.base import BatchModel, Embedder, Segmenter
 
 
 @dataclass
-class RegionEmbedder(BatchModel):
-    """One vector per non-empty mask, of the picture with everything outside the mask set to black.
+class MaskGeometry(BatchModel):
+    """Each mask's area, share of the picture and inclusive bounds, which are null if it is empty."""
+
+    segmenter: Segmenter
+
+    output_column = "geometry"
+    output_type = "array<struct<mask_index:int,area:bigint,coverage:double,min_row:int,max_row:int,min_col:int,max_col:int>>"
+
+    def load(self) -> None:
+        self.segmenter.load()
 
-    Both models run in the same task, so neither masks nor cut-outs travel through Spark.
-    """
+    def predict(self, pictures: Sequence[np.ndarray]) -> list[list[tuple]]:
+        return [[_geometry(*numbered) for numbered in enumerate(self.segmenter.segment(picture))] for picture in pictures]
+
+
+def _geometry(number: int, mask: np.ndarray) -> tuple:
+    area = np.count_nonzero(mask)
+    rows, columns = mask.any(axis=1).nonzero()[0], mask.any(axis=0).nonzero()[0]
+    bounds = (rows[0], rows[-1], columns[0], columns[-1]) if area else (None,) * 4
+    return number, area, area / mask.size, *bounds
+
+
+@dataclass
+class RegionEmbedder(BatchModel):
+    """One vector per non-empty mask, of the picture with everything outside the mask set to black."""
 
     segmenter: Segmenter
     embedder: Embedder

@@ -22,6 +22,9 @@ CHANGE_ORDER = ("commit_version", "change_type", "id")
 # The same for file notifications.
 EVENT_ORDER = ("event_time", "event_id")
 
+# What a feed calls the two columns that tables keep from it.
+FEED_NAMES = {"commit_version": "_commit_version", "change_type": "_change_type"}
+
 _COMMITS_PER_WINDOW = 1 << 16
 
 
@@ -52,7 +55,7 @@ def as_upserts(feed: DataFrame, key: str = "file_path") -> DataFrame:
     return (
         feed.where(effective)
         .withColumn(DELETED, F.col("_change_type") == "delete")
-        .withColumnsRenamed({"_commit_version": "commit_version", "_change_type": "change_type"})
+        .withColumnsRenamed({in_feed: kept for kept, in_feed in FEED_NAMES.items()})
         .drop("_commit_timestamp")
     )
 

@@ -21,7 +21,7 @@ from lenslake.functions.vectors import DIMENSION
 from lenslake.operators.centres import Centres
 from lenslake.operators.rows import sample_evenly
 from lenslake.operators.sums import sum_over_batches
-from lenslake.runtime.sizing import limit_for
+from lenslake.runtime.settings import limit_for
 from lenslake.runtime.workspace import checkpointed
 from lenslake.sources.parquet import write_parameters
 

@@ -1,4 +1,4 @@
-"""Decoding, colour conversion and preprocessing of image columns, and measurements of masks."""
+"""Decoding, colour conversion and preprocessing of image columns."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from lenslake.functions.images import decode_image
 from lenslake.functions.matrices import row_ranges
 from lenslake.functions.rasters import Preprocessing, rgb_pictures
-from lenslake.runtime.shipping import arrow_function, map_batches
+from lenslake.runtime.shipping import map_batches
 
 # A tensor can be a thousand times the size of its file, so results go back in small batches.
 _PICTURES_PER_BATCH = 64
@@ -86,21 +86,3 @@ def _map_pictures(
 
     decoded = images.select(*kept.columns, decode_image(images.sparkSession, content_col).alias("_image"))
     return map_batches(decoded, run, StructType([*kept.schema, output]))
-
-
-def describe_masks(segmented: DataFrame, masks_col: str = "masks") -> DataFrame:
-    """One row per mask, with its index, area, coverage and inclusive bounds (null if it is empty)."""
-    bounds = arrow_function(_mask_bounds, "min_row int, max_row int, min_col int, max_col int")
-    kept = [name for name in segmented.columns if name != masks_col]
-    masks = segmented.select(*kept, F.inline(masks_col)).withColumn("bounds", bounds("height", "width", "data"))
-    coverage = F.col("area") / (F.col("height").cast("bigint") * F.col("width"))
-    return masks.select(*kept, "mask_index", "area", coverage.alias("coverage"), "bounds.*")
-
-
-def _mask_bounds(heights: pa.Array, widths: pa.Array, masks: pa.Array) -> pa.Array:
-    bounds = []
-    for height, width, data in zip(heights.to_pylist(), widths.to_pylist(), masks.to_pylist()):
-        inside = np.unpackbits(np.frombuffer(data, np.uint8), count=height * width).view(bool).reshape(height, width)
-        rows, columns = inside.any(axis=1).nonzero()[0], inside.any(axis=0).nonzero()[0]
-        bounds.append((rows[0], rows[-1], columns[0], columns[-1]) if len(rows) else None)
-    return pa.array(bounds, pa.struct([(name, pa.int32()) for name in ("min_row", "max_row", "min_col", "max_col")]))

@@ -21,6 +21,7 @@ from lenslake.functions.matrices import row_ranges
 from lenslake.functions.rasters import rgb_pictures
 from lenslake.functions.vectors import norm
 from lenslake.models.base import BatchModel, Embedder, Segmenter
+from lenslake.models.regions import MaskGeometry
 from lenslake.operators.rows import sample_rows
 from lenslake.runtime.shipping import arrow_function
 
@@ -89,6 +90,11 @@ def segment_images(images: DataFrame, model: Segmenter) -> DataFrame:
     return apply_model(images, model, batch_size=8)
 
 
+def describe_masks(images: DataFrame, model: Segmenter, key: str = "file_path") -> DataFrame:
+    """Segment the pictures and give one row of key and `MaskGeometry` per mask. Failed pictures give none."""
+    return apply_model(images, MaskGeometry(model)).select(key, F.inline(MaskGeometry.output_column))
+
+
 def embedding_udf(spark: SparkSession, model: Embedder) -> Callable[[Column | str], Column]:
     """The embedder as a column function from image bytes to a vector, or to null."""
     return lambda content: _prediction(spark, model, content, BATCH_SIZE)["output"]

@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from lenslake.functions.matrices import rows_by_value
 from lenslake.runtime.shipping import map_batches, ship_package
-from lenslake.runtime.sizing import broadcast_if_small, collect_if_small, limit_for
+from lenslake.runtime.settings import limit_for
+from lenslake.runtime.sizing import broadcast_if_small, collect_if_small
 
 Kernel = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[pa.RecordBatch]]
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lenslake.functions.paths import IMAGE_SUFFIXES, has_suffix, scan_outcome, stable_id
-from lenslake.runtime.sizing import as_broadcast, collect_if_small
+from lenslake.runtime.sizing import as_broadcast, collect_if_small, leaves_cores_idle, spread
 
 
 def project_columns(rows: DataFrame, *kept: str, **computed: Column) -> DataFrame:
@@ -68,14 +68,14 @@ def _first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
 def current_rows(table: DataFrame, key: str = "file_path", row_id: str = "id") -> DataFrame:
     """Per non-null key, the row with the greatest unique `row_id`, for a wide table whose keys seldom repeat.
 
-    The repeated keys are found from those two columns alone. While they are few, the rest of the
-    table is never shuffled.
+    The repeated keys are found from those two columns alone. While they are few, the rest of a
+    large table is never shuffled.
     """
     keyed = table.where(F.col(key).isNotNull())
     repeated = repeated_keys(keyed, key, row_id)
-    few = collect_if_small(repeated, "broadcastKeys")
+    few = None if leaves_cores_idle(keyed) else collect_if_small(repeated, "broadcastKeys")
     if few is None:
-        return latest_per_key(keyed, [key], [row_id])
+        return latest_per_key(spread(keyed, key), [key], [row_id])
     superseded = (F.col(key) == F.col("repeated_key")) & (F.col(row_id) < F.col("latest_id"))
     return keyed.join(as_broadcast(few, repeated), superseded, "left_anti") if few.num_rows else keyed
 

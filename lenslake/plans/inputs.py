@@ -20,8 +20,7 @@ def image_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_entries(spark: SparkSession, data_dir: str, *columns: str, metric: str = "cosine") -> DataFrame:
     """The embedding table as entries, with any further columns."""
-    entries = as_entries(read_table(spark, data_dir, "image_embeddings"), metric=metric)
-    return spread(entries.select("key", "vector", *columns), "key")
+    return as_entries(read_table(spark, data_dir, "image_embeddings"), metric=metric).select("key", "vector", *columns)
 
 
 def labelled_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,8 +72,7 @@ def apply_batch_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area, coverage and bounding box of every mask of every readable picture."""
-    segmented = inference.segment_images(image_files(spark, data_dir), BrightnessSegmenter())
-    return images.describe_masks(segmented.select("file_path", "masks"))
+    return inference.describe_masks(image_files(spark, data_dir), BrightnessSegmenter())
 
 
 def mask_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,21 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Session settings, without their `spark.lenslake.` prefix, and their defaults.
-LIMITS = {
-    "broadcastKeys": 250_000,
-    "broadcastQueries": 4_096,
-    "broadcastCentres": 16_384,
-    "blockRows": 16_384,
-}
-
-# Spark cuts no file into smaller splits than this, so a table below it per core leaves cores idle.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
-
-def limit_for(rows: DataFrame, name: str) -> int:
-    """The value of one of `LIMITS` in the session of `rows`."""
-    return int(rows.sparkSession.conf.get(f"spark.lenslake.{name}", str(LIMITS[name])))
+from lenslake.runtime.settings import limit_for
 
 
 def collect_if_small(rows: DataFrame, limit: str) -> pa.Table | None:
@@ -36,13 +22,28 @@ def as_broadcast(table: pa.Table, like: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """A narrow table as a broadcast side if it is small enough, else unchanged for a shuffle join."""
+    """A narrow table as a broadcast side if it turns out to have few rows, else unchanged for a shuffle join.
+
+    Spark can't foresee that a filter or an aggregate leaves few rows of a large table, and would
+    shuffle the other side before finding out. What it already knows to be small is left to it.
+    """
+    if _estimated_bytes(keys) < limit_for(keys, "smallTableBytesPerCore"):
+        return keys
     table = collect_if_small(keys, "broadcastKeys")
     return keys if table is None else as_broadcast(table, keys)
 
 
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether the table is too small for Spark to cut it into a split for every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return _estimated_bytes(rows) < cores * limit_for(rows, "smallTableBytesPerCore")
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Hand a table of few splits to all cores before costly work. Larger tables aren't shuffled."""
+    """Hand a small table to all cores before costly work. Larger tables aren't shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores, key) if estimated_bytes < cores * _SMALLEST_SPLIT_BYTES else rows
+    return rows.repartition(cores, key) if leaves_cores_idle(rows) else rows
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

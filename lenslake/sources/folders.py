@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lenslake.functions.paths import is_hidden, percent_decode
 from lenslake.runtime.filesystem import absolute_uri
+from lenslake.runtime.settings import one_listing_task_per_core
 from lenslake.runtime.shipping import map_batches
 from lenslake.runtime.workspace import checkpointed
 
@@ -35,9 +36,10 @@ def scan_binary_files(spark: SparkSession, root: str, pattern: str = IMAGE_PATTE
     Case matters. Empty files, and files or folders whose name starts with `_` or `.`, are skipped.
     No file is opened unless the query uses `content`.
     """
-    files = with_file_path(spark.read.format("binaryFile").options(**_scan_options(pattern, recursive)).load(root), root)
+    with one_listing_task_per_core(spark):
+        files = spark.read.format("binaryFile").options(**_scan_options(pattern, recursive)).load(root)
     tasks = files.rdd.getNumPartitions() // _SPLITS_PER_TASK
-    return files.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    return with_file_path(files, root).coalesce(max(tasks, spark.sparkContext.defaultParallelism))
 
 
 def stream_binary_files(

@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from lenslake.operators.rows import latest_per_key
 from lenslake.runtime.filesystem import publish_json, read_json
-from lenslake.runtime.sizing import limit_for
+from lenslake.runtime.settings import limit_for, one_listing_task_per_core
 from lenslake.sources.append_table import AppendTable
 
 DELETED = "_deleted"
@@ -50,7 +50,8 @@ class KeyedTable:
 
     def snapshot(self) -> DataFrame:
         """The rows as they were before any change."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshot").select(self.schema.names)
+        with one_listing_task_per_core(self.spark):
+            return self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshot").select(self.schema.names)
 
     def read(self) -> DataFrame:
         """The current rows."""

@@ -7,19 +7,27 @@ therefore need neither state nor a watermark, and a change counts however late i
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 from lenslake.functions.vectors import DIMENSION
-from lenslake.index.vector_index import IndexSpec, VectorIndex, build_index, current_generation
+from lenslake.index.vector_index import PLACEMENT, IndexSpec, VectorIndex, build_index, current_generation
 from lenslake.models.base import Embedder
-from lenslake.operators.changes import EVENT_ORDER, file_upserts
+from lenslake.operators.changes import EVENT_ORDER, FEED_NAMES, file_upserts
 from lenslake.operators.inference import apply_model
 from lenslake.runtime.sizing import spread
 from lenslake.streaming.trigger import run_available
 
 
-def sync_index(feed: DataFrame, index_path: str, checkpoint: str) -> VectorIndex:
+def stream_feed(index: VectorIndex, feed_path: str) -> DataFrame:
+    """The feed files that arrive in `feed_path`, declared with just the columns that the index takes from them."""
+    source_names = {"key": index.spec.key, "vector": index.spec.vector_column} | FEED_NAMES
+    kept = index.table.schema.fields
+    columns = {source_names.get(field.name, field.name): field.dataType for field in kept if field.name not in PLACEMENT}
+    return index.table.spark.readStream.schema(StructType([StructField(*column) for column in columns.items()])).parquet(feed_path)
+
+
+def sync_index(index: VectorIndex, feed: DataFrame, checkpoint: str) -> VectorIndex:
     """Apply the unseen rows of a streamed change feed to the index, and return it as it then is."""
-    index = VectorIndex.open(feed.sparkSession, index_path)
     run_available(feed, checkpoint, index.apply_feed)
     return index.compact_if_due()
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lenslake.models.base import Embedder
 from lenslake.operators.inference import embed_images
 from lenslake.sources.folders import IMAGE_PATTERN, stream_binary_files
+from lenslake.streaming.trigger import write_available
 
 
 def embed_new_files(
@@ -18,6 +19,5 @@ def embed_new_files(
     """
     embedded = embed_images(stream_binary_files(spark, folder, pattern), model)
     rows = embedded.select("file_path", model.output_column, "error_message")
-    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start(table_path).awaitTermination()
+    write_available(rows, rows.writeStream.format("parquet").option("path", table_path), checkpoint)
     return spark.read.schema(rows.schema).parquet(table_path)

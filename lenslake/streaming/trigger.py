@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from lenslake.runtime.settings import one_listing_task_per_core
 
 
 def run_available(
@@ -15,4 +18,10 @@ def run_available(
     After a crash the last batch comes again, so handling it twice must be harmless.
     """
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _: handle_batch(batch))
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    write_available(stream, writer, checkpoint)
+
+
+def write_available(stream: DataFrame, writer: DataStreamWriter, checkpoint: str) -> None:
+    """The same for a `writer` of the stream that already has its sink."""
+    with one_listing_task_per_core(stream.sparkSession):
+        writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()

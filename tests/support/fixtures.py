@@ -16,6 +16,7 @@ CRAMPED_LIMITS = {
     "spark.lenslake.broadcastKeys": "3",
     "spark.lenslake.broadcastQueries": "2",
     "spark.lenslake.blockRows": "12",
+    "spark.lenslake.smallTableBytesPerCore": "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
 }
