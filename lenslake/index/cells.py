@@ -22,7 +22,7 @@ from lenslake.operators.centres import Centres
 from lenslake.operators.clustering import fit_cells
 from lenslake.operators.rows import sample_evenly, sample_per_group
 from lenslake.operators.search import ranked, search_exact
-from lenslake.runtime.skew import salted_join
+from lenslake.runtime.combining import salted_join
 from lenslake.runtime.workspace import checkpointed
 
 TUNING_QUERIES = 256

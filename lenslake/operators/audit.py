@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lenslake.functions.paths import scan_outcome
 from lenslake.functions.vectors import DIMENSION, VECTOR_FAULTS, vector_fault
+from lenslake.runtime.combining import stacked
 
 
 def count_rows(rows: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def count_distinct_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def reconcile_counts(before: DataFrame, after: DataFrame, key: str = "file_path") -> DataFrame:
     """One row with the numbers of rows and of distinct keys before and after a step."""
-    sides = before.select(key, F.lit("before").alias("side")).unionByName(after.select(key, F.lit("after").alias("side")))
+    sides = stacked(before.select(key, F.lit("before").alias("side")), after.select(key, F.lit("after").alias("side")))
     per_key = sides.groupBy(key).agg(*(F.count_if(F.col("side") == side).alias(side) for side in ("before", "after")))
     return per_key.agg(
         _total(F.col("before")).alias("total_rows_before"),
@@ -39,7 +40,7 @@ def reconcile_counts(before: DataFrame, after: DataFrame, key: str = "file_path"
 def path_states(files: DataFrame, embeddings: DataFrame, latest: Column) -> DataFrame:
     """Per path of either table: `scanned`, `embedding_rows` and the value of `latest` in its newest row."""
     stored = embeddings.where(F.col("file_path").isNotNull()).select("file_path", "id", latest.alias("latest"))
-    sides = files.select("file_path", F.lit(True).alias("is_file")).unionByName(stored, allowMissingColumns=True)
+    sides = stacked(files.select("file_path", F.lit(True).alias("is_file")), stored)
     return sides.groupBy("file_path").agg(
         (F.count("is_file") > 0).alias("scanned"),
         F.count_if(F.isnull("is_file")).alias("embedding_rows"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lenslake.functions.vectors import DIMENSION, is_valid
 from lenslake.operators.rows import latest_per_key
+from lenslake.runtime.combining import stacked
 from lenslake.runtime.sizing import broadcast_if_small
 from lenslake.sources.keyed_table import DELETED
 
@@ -80,7 +81,7 @@ def apply_changes(snapshot: DataFrame, feed: DataFrame, key: str = "file_path",
     upserts = as_upserts(feed, key)
     untouched = snapshot.join(broadcast_if_small(upserts.select(key)), key, "left_anti")
     changed = latest_per_key(upserts, [key], CHANGE_ORDER).where(~F.col(DELETED)).drop(DELETED)
-    return as_unchanged(untouched).unionByName(changed)
+    return stacked(as_unchanged(untouched), changed)
 
 
 def summarise_commits(feed: DataFrame, vector_col: str = "clip_embeddings", dimension: int = DIMENSION) -> DataFrame:

@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lenslake.runtime.combining import salted_join
 from lenslake.runtime.shipping import map_batches
-from lenslake.runtime.skew import salted_join
 from lenslake.runtime.workspace import checkpointed
 
 

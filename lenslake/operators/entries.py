@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lenslake.functions.vectors import DIMENSION, is_finite, is_valid
 from lenslake.operators.rows import current_rows, repeated_keys
-from lenslake.runtime.skew import salted_join
+from lenslake.runtime.combining import salted_join
 
 
 def is_searchable(vector: Column | str, dimension: int = DIMENSION, metric: str = "cosine") -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lenslake.functions.vectors import DIMENSION
 from lenslake.operators.entries import is_searchable
-from lenslake.runtime.skew import salted_join
+from lenslake.runtime.combining import salted_join, stacked
 
 DEFAULT_RESULTS = 10
 
@@ -32,7 +32,7 @@ def request_queries(
 ) -> DataFrame:
     """`vector_queries`, and `example_queries` for the requests that have no searchable vector."""
     by_example = example_queries(requests.where(~is_searchable("query_vector", dimension, metric)), entries)
-    return by_example.unionByName(vector_queries(requests, dimension, metric), allowMissingColumns=True)
+    return stacked(by_example, vector_queries(requests, dimension, metric))
 
 
 def _distinct(requests: DataFrame, column: str) -> DataFrame:

@@ -19,6 +19,7 @@ from lenslake.models.base import Embedder
 from lenslake.operators.entries import as_queries
 from lenslake.operators.inference import embed_images
 from lenslake.operators.pairing import compare
+from lenslake.runtime.combining import stacked
 from lenslake.runtime.workspace import checkpointed
 
 
@@ -43,7 +44,7 @@ def search_filtered(
     unfiltered = queries.where(F.isnull(filter_col)).drop(filter_col)
     filtered = queries.where(F.isnotnull(filter_col)).withColumn(filter_col, F.array(filter_col))
     everywhere = search_exact(entries, unfiltered, k, metric)
-    return everywhere.unionByName(search_exact(entries, filtered, k, metric, on=filter_col))
+    return stacked(everywhere, search_exact(entries, filtered, k, metric, on=filter_col))
 
 
 def search_above(entries: DataFrame, queries: DataFrame, threshold: float) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Joins and unions that stay balanced and right on any data."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SALTS = 1024
+_ANY_NUMBER_OF_PARTITIONS = 1 << 30
 
 
 def salted_join(rows: DataFrame, facts: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
@@ -17,3 +18,12 @@ def salted_join(rows: DataFrame, facts: DataFrame, key: str, salt_by: str, how:
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(_SALTS)))
     copies = facts.join(salted.select(key, "_salt").distinct(), key)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def stacked(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The rows of both tables, with null in the columns that one of them lacks.
+
+    Spark 4.1 skips the next shuffle if both sides are partitioned alike, but may then not keep them
+    that way, which fails a join and splits a group. A `coalesce` that merges nothing prevents this.
+    """
+    return first.unionByName(second.coalesce(_ANY_NUMBER_OF_PARTITIONS), allowMissingColumns=True)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from lenslake.operators.rows import latest_per_key
+from lenslake.runtime.combining import stacked
 from lenslake.runtime.filesystem import publish_json, read_json
 from lenslake.runtime.settings import limit_for, one_listing_task_per_core
 from lenslake.sources.append_table import AppendTable
@@ -61,7 +62,7 @@ class KeyedTable:
         touched = _broadcast_if_few(changes.select(*self.keys)).alias("stored")
         untouched = self.snapshot().alias("given").join(touched, self._same_key(), "left_anti")
         changed = latest_per_key(changes, self.keys, self.order).where(~F.col(DELETED))
-        return untouched.unionByName(changed.drop(DELETED))
+        return stacked(untouched, changed.drop(DELETED))
 
     def merge(self, changes: DataFrame, complete: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Store each key's newest change, unless the table already has that one or a newer one.
