@@ -7,6 +7,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def _contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
@@ -28,13 +29,26 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def finite_rows(vectors: pa.Array, dimension: int) -> tuple[np.ndarray, np.ndarray]:
+    """The matrix of the vectors that have `dimension` finite numbers, and a mask that says which those are."""
+    present = pc.equal(vectors.value_lengths(), dimension).fill_null(False).to_numpy(zero_copy_only=False)
+    matrix = vectors.filter(present).flatten().to_numpy(zero_copy_only=False).reshape(-1, dimension)
+    present[present] = finite = np.isfinite(matrix).all(axis=1)
+    return matrix if finite.all() else matrix[finite], present
+
+
+def scattered(values: pa.Array, present: np.ndarray) -> pa.Array:
+    """A column that has the values, in order, where `present` is true, and null elsewhere."""
+    return values.take(pa.array(np.cumsum(present) - 1, mask=~present))
+
+
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     """The rows of `matrix` as an Arrow list column."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def to_lists(rows: np.ndarray, values: pa.Array, row_count: int) -> pa.ListArray:
+def to_lists(rows: np.ndarray, values: np.ndarray | pa.Array, row_count: int) -> pa.ListArray:
     """One list per row, from values and the ascending numbers of the rows that they belong to."""
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(row_count + 1)).astype(np.int32), values)
 
@@ -88,12 +102,21 @@ def rows_by_value(column: pa.Array | pa.ChunkedArray) -> dict[Any, np.ndarray]:
     return dict(zip(encoded.dictionary.to_pylist(), parts))
 
 
-def copy_numbers(matrix: np.ndarray) -> np.ndarray:
-    """For each row, how many earlier rows are equal to it."""
+def true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns at which a matrix is true. For a sparse one this is far faster than `np.nonzero`."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
+
+
+def row_identities(matrix: np.ndarray) -> np.ndarray:
+    """A number for each row that exactly the equal rows share."""
     matrix = np.ascontiguousarray(matrix)
     rows = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, pa.py_buffer(matrix)])
-    codes = rows.dictionary_encode().indices.to_numpy()
-    order = np.argsort(codes, kind="stable")
-    numbers = np.empty(len(matrix), np.int64)
-    numbers[order] = rank_within(codes[order])
-    return numbers
+    return rows.dictionary_encode().indices.to_numpy()
+
+
+def earlier_copies(values: np.ndarray) -> np.ndarray:
+    """For each value, how many earlier ones are equal to it."""
+    order = np.argsort(values, kind="stable")
+    copies = np.empty(len(values), np.int64)
+    copies[order] = rank_within(values[order])
+    return copies

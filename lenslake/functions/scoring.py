@@ -7,15 +7,15 @@ and they don't depend on how Spark cut the data into blocks.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from lenslake.functions.matrices import rank_within, row_dots, row_ranges
+from lenslake.functions.matrices import rank_within, row_dots, row_ranges, true_cells
 
-_SCORES_AT_ONCE = 1 << 22
+_SCORES_AT_ONCE = 1 << 21
 
 
 class Block:
@@ -39,13 +39,29 @@ class Block:
         return (self.matrix.shape[1] + 4) * float(np.finfo(np.float32).eps)
 
 
+class Meeting(NamedTuple):
+    """Row numbers in a query block and in a stored block that are to be compared, each with each."""
+
+    queries: np.ndarray
+    stored: np.ndarray
+
+
 class Pairs(NamedTuple):
-    """Row numbers in a query block and a stored block, with the score of each pair."""
+    """Corresponding row numbers in a query block and a stored block, with the score of each pair."""
 
     queries: np.ndarray
     stored: np.ndarray
     scores: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Iterable[Pairs]) -> Pairs:
+        """The pairs of one or more parts, in order."""
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    def take(self, chosen: np.ndarray) -> Pairs:
+        """The pairs that a mask or an array of positions chooses."""
+        return Pairs(*(column[chosen] for column in self))
+
 
 @dataclass(frozen=True)
 class Metric:
@@ -57,7 +73,7 @@ class Metric:
 
     exact: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
     merit: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-    greater_is_better: bool
+    greater_is_better: bool = True
 
 
 def _cosines(left: np.ndarray, right: np.ndarray, squares: np.ndarray) -> np.ndarray:
@@ -66,15 +82,21 @@ def _cosines(left: np.ndarray, right: np.ndarray, squares: np.ndarray) -> np.nda
     return np.sign(dots) * np.sqrt(np.minimum(dots * dots / np.where(squares > 0, squares, 1), 1))
 
 
+def _dot_products(left: np.ndarray, right: np.ndarray, _: np.ndarray) -> np.ndarray:
+    return row_dots(left, right)
+
+
 def _distances(left: np.ndarray, right: np.ndarray, _: np.ndarray) -> np.ndarray:
     differences = np.subtract(left, right, dtype=np.float64)
     return np.sqrt(row_dots(differences, differences))
 
 
 _METRICS = {
-    "cosine": Metric(_cosines, lambda cosine, query, stored: cosine, True),
-    "dot": Metric(lambda left, right, _: row_dots(left, right), lambda cosine, query, stored: cosine * query * stored, True),
-    "l2": Metric(_distances, lambda cosine, query, stored: (2 * query * cosine - stored) * stored, False),
+    "cosine": Metric(_cosines, lambda cosine, query, stored: cosine),
+    "dot": Metric(_dot_products, lambda cosine, query, stored: cosine * query * stored),
+    "l2": Metric(
+        _distances, lambda cosine, query, stored: (2 * query * cosine - stored) * stored, greater_is_better=False
+    ),
 }
 
 
@@ -85,50 +107,92 @@ def metric_named(name: str) -> Metric:
     return _METRICS[name]
 
 
-def exact_scores(queries: Block, stored: Block, left: np.ndarray, right: np.ndarray, metric: str) -> np.ndarray:
-    """The double-precision scores of query rows `left` with stored rows `right`."""
+def exact_pairs(queries: Block, stored: Block, left: np.ndarray, right: np.ndarray, metric: str) -> Pairs:
+    """Query rows `left` and stored rows `right` with their double-precision scores."""
     exact = metric_named(metric).exact
     squares = queries.squares[left] * stored.squares[right]
     scores = np.empty(len(left))
-    for pairs in row_ranges(len(left), 128):
-        scores[pairs] = exact(queries.matrix[left[pairs]], stored.matrix[right[pairs]], squares[pairs])
-    return scores
-
-
-def rough_cosines(queries: Block, stored: Block) -> Iterator[tuple[slice, np.ndarray]]:
-    """The matrix of cosines, right to within `cosine_error`, a few query rows at a time."""
-    for rows in row_ranges(len(queries), max(1, _SCORES_AT_ONCE // len(stored))):
-        yield rows, queries.directions[rows] @ stored.directions.T
-
-
-def best_pairs(queries: Block, stored: Block, k: int | np.ndarray, metric: str) -> Iterator[Pairs]:
-    """Each query's `k` best stored rows, by query and then best first. Ties go to the earlier row."""
-    ranking = metric_named(metric)
-    wanted = np.minimum(np.broadcast_to(k, len(queries)), len(stored))
-    for rows, cosines in rough_cosines(queries, stored):
-        lengths = queries.lengths[rows, None], stored.lengths
-        to_beat = _kth_largest(ranking.merit(cosines - stored.cosine_error, *lengths), wanted[rows])
-        left, right = np.nonzero(ranking.merit(cosines + stored.cosine_error, *lengths) >= to_beat[:, None])
-        left = left + rows.start
-        scores = exact_scores(queries, stored, left, right, metric)
-        order = np.lexsort((right, -scores if ranking.greater_is_better else scores, left))
-        kept = order[rank_within(left) < wanted[left]]
-        yield Pairs(left[kept], right[kept], scores[kept])
-
-
-def pairs_above(queries: Block, stored: Block, threshold: float) -> Iterator[Pairs]:
-    """All pairs whose cosine is at least `threshold`."""
-    for rows, cosines in rough_cosines(queries, stored):
-        left, right = np.nonzero(cosines >= threshold - stored.cosine_error)
-        left = left + rows.start
-        scores = exact_scores(queries, stored, left, right, "cosine")
-        kept = scores >= threshold
-        yield Pairs(left[kept], right[kept], scores[kept])
+    for part in row_ranges(len(left), 128):
+        scores[part] = exact(queries.matrix[left[part]], stored.matrix[right[part]], squares[part])
+    return Pairs(left, right, scores)
+
+
+def rough_cosines(
+    queries: Block, stored: Block, meetings: Iterable[Meeting] | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Query rows, stored rows and their matrix of cosines, right to within `cosine_error`, in bounded pieces.
+
+    Without `meetings`, every query meets every stored row.
+    """
+    for asking, columns in [(np.arange(len(queries)), np.arange(len(stored)))] if meetings is None else meetings:
+        directions = stored.directions[columns].T
+        for part in row_ranges(len(asking), max(1, _SCORES_AT_ONCE // len(columns))):
+            yield asking[part], columns, queries.directions[asking[part]] @ directions
+
+
+class Ranking:
+    """Finds the `k` best stored rows for a block of queries, in one stored block after another.
+
+    It remembers what each query already has, and later blocks give only the pairs that may beat that.
+    """
+
+    def __init__(self, queries: Block, k: int | np.ndarray, metric: str):
+        self._queries, self._k, self._metric = queries, np.broadcast_to(k, len(queries)), metric
+        self._to_beat = np.full(len(queries), -np.inf)
+
+    def best_pairs(self, stored: Block, meetings: Iterable[Meeting] | None = None) -> Iterator[Pairs]:
+        """The pairs, by query and then best first, in parts of bounded size. Ties go to the earlier stored row."""
+        hopeful, count = [], 0
+        for rows, columns, cosines in rough_cosines(self._queries, stored, meetings):
+            hopeful.append(self._hopeful_pairs(stored, rows, columns, cosines))
+            count += len(hopeful[-1].scores)
+            if count > _SCORES_AT_ONCE:
+                yield self._settled(stored, Pairs.joined(hopeful))
+                hopeful, count = [], 0
+        if hopeful:
+            yield self._settled(stored, Pairs.joined(hopeful))
+
+    def _hopeful_pairs(self, stored: Block, rows: np.ndarray, columns: np.ndarray, cosines: np.ndarray) -> Pairs:
+        """The pairs that aren't surely worse than `k` others, with the greatest merit that they can have."""
+        merit, lengths = metric_named(self._metric).merit, (self._queries.lengths[rows, None], stored.lengths[columns])
+        at_least = merit(cosines - stored.cosine_error, *lengths)
+        self._to_beat[rows] = np.maximum(self._to_beat[rows], _kth_largest(at_least, self._k[rows]))
+        at_most = merit(cosines + stored.cosine_error, *lengths)
+        left, right = true_cells(at_most >= self._to_beat[rows, None].astype(at_most.dtype))
+        return Pairs(rows[left], columns[right], at_most[left, right])
+
+    def _settled(self, stored: Block, hopeful: Pairs) -> Pairs:
+        left, right, _ = hopeful.take(hopeful.scores >= self._to_beat[hopeful.queries])
+        pairs = exact_pairs(self._queries, stored, left, right, self._metric)
+        worse = -pairs.scores if metric_named(self._metric).greater_is_better else pairs.scores
+        pairs = pairs.take(np.lexsort((right, worse, left)))
+        return pairs.take(rank_within(pairs.queries) < self._k[pairs.queries])
 
 
 def _kth_largest(values: np.ndarray, k: np.ndarray) -> np.ndarray:
-    most = int(k.max())
+    """Each row's `k`-th largest value, or minus infinity if it has fewer. The rows are reordered in place."""
+    most = min(int(k.max()), values.shape[1])
     if most == 1:
-        return values.max(axis=1)
-    top = np.sort(np.partition(values, -most, axis=1)[:, -most:], axis=1)
-    return top[np.arange(len(values)), most - k]
+        top = values.max(axis=1, keepdims=True)
+    else:
+        values.partition(-most, axis=1)
+        top = np.sort(values[:, -most:], axis=1)
+    return np.where(k <= most, top[np.arange(len(values)), most - np.minimum(k, most)], -np.inf)
+
+
+def pairs_above(
+    queries: Block,
+    stored: Block,
+    threshold: float,
+    meetings: Iterable[Meeting] | None = None,
+    wanted: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+) -> Iterator[Pairs]:
+    """All pairs whose cosine is at least `threshold`. `wanted` can rule out pairs of rows before they are scored."""
+    for rows, columns, cosines in rough_cosines(queries, stored, meetings):
+        left, right = true_cells(cosines >= threshold - stored.cosine_error)
+        left, right = rows[left], columns[right]
+        if wanted is not None:
+            kept = wanted(left, right)
+            left, right = left[kept], right[kept]
+        pairs = exact_pairs(queries, stored, left, right, "cosine")
+        yield pairs.take(pairs.scores >= threshold)

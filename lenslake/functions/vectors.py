@@ -1,25 +1,37 @@
-"""Column functions on `array<float>` vectors. All of them run in the JVM."""
+"""Column functions on `array<float>` vectors.
+
+The checks use built-in functions that stay inside generated code. Sums over the elements go through
+Arrow, because Spark interprets lambdas one boxed element at a time, which is several times slower.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lenslake.functions.matrices import finite_rows, row_dots, scattered
+from lenslake.runtime.shipping import arrow_function
+
 DIMENSION = 512
 VECTOR_FAULTS = ("null_vectors", "wrong_length", "non_finite", "zero_vectors")
 
 
 def vector_fault(vector: Column | str, dimension: int = DIMENSION) -> Column:
     """The first of `VECTOR_FAULTS` that applies, or null for a valid vector."""
-    # Spark sorts NaN above infinity, and a null element makes the whole test null.
-    all_finite = F.forall(vector, lambda value: F.abs(value) < F.lit(math.inf).cast("float"))
+    infinity = F.lit(math.inf).cast("float")
+    # NaN sorts above infinity, and a search for an absent value gives null if an element is null.
+    all_finite = (F.array_max(vector) < infinity) & ~F.array_contains(vector, -infinity)
+    all_zero = (F.get(vector, 0) == 0) & (F.array_max(vector) == 0) & (F.array_min(vector) == 0)
     return (
         F.when(F.isnull(vector), "null_vectors")
         .when(F.size(vector) != dimension, "wrong_length")
-        .when(~all_finite.eqNullSafe(True), "non_finite")
-        .when(F.forall(vector, lambda value: value == 0), "zero_vectors")
+        .when(all_finite, F.when(all_zero, "zero_vectors"))
+        .otherwise("non_finite")
     )
 
 
@@ -33,15 +45,23 @@ def is_finite(vector: Column | str, dimension: int = DIMENSION) -> Column:
     return F.coalesce(vector_fault(vector, dimension) == "zero_vectors", F.lit(True))
 
 
-def norm(vector: Column | str) -> Column:
-    """The Euclidean length, in double precision."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value.cast("double") * value))
+def norm(vector: Column | str, dimension: int = DIMENSION) -> Column:
+    """The Euclidean length, in double precision; null unless the vector `is_finite`."""
+    return _measure(vector, dimension, lambda matrix: np.sqrt(row_dots(matrix, matrix)))
+
+
+def weighted_sum(vector: Column | str, dimension: int = DIMENSION) -> Column:
+    """A checksum that also notices reordering: the sum of `(i + 1) * v[i]`; null unless the vector `is_finite`."""
+    weights = np.arange(1.0, dimension + 1)
+    return _measure(vector, dimension, lambda matrix: row_dots(matrix, np.broadcast_to(weights, matrix.shape)))
+
 
+def _measure(vector: Column | str, dimension: int, of_rows: Callable[[np.ndarray], np.ndarray]) -> Column:
+    def measure(vectors: pa.Array) -> pa.Array:
+        matrix, present = finite_rows(vectors, dimension)
+        return scattered(pa.array(of_rows(matrix)), present)
 
-def weighted_sum(vector: Column | str) -> Column:
-    """A checksum that also notices reordering: the sum of `(i + 1) * v[i]`. Reports show it for a vector."""
-    terms = F.transform(vector, lambda value, position: (position + 1) * value.cast("double"))
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    return arrow_function(measure, "double")(vector)
 
 
 def fingerprint(*values: Column | str) -> Column:

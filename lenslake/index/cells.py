@@ -13,19 +13,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lenslake.functions.matrices import rank_within, row_ranges, to_lists
-from lenslake.functions.vectors import DIMENSION, fingerprint
+from lenslake.functions.vectors import DIMENSION
+from lenslake.index.questions import Questions, is_allowed, with_wanted
 from lenslake.operators.centres import Centres
-from lenslake.operators.clustering import fit_cells
-from lenslake.operators.rows import sample_evenly, sample_per_group
-from lenslake.operators.search import ranked, search_exact
-from lenslake.runtime.combining import salted_join
+from lenslake.operators.clustering import cell_bundles, fit_cells
+from lenslake.operators.search import search_exact
 from lenslake.runtime.workspace import checkpointed
 
 TUNING_QUERIES = 256
+_TUNING_RESULTS = 1000
 
 # A query goes on probing until it has this many candidates for every result that it wants.
 _CANDIDATES_PER_RESULT = 16
@@ -39,15 +40,9 @@ class Cells:
     centres: Centres
     metric: str = "cosine"
 
-    @classmethod
-    def fit(cls, entries: DataFrame, metric: str = "cosine", dimension: int = DIMENSION) -> Cells:
-        """Divide entries into cells for the length of one job. `build_index` makes cells that last."""
-        entries = checkpointed(entries)
-        return cls.around(entries, fit_cells(entries, metric=metric, dimension=dimension), metric)
-
     @classmethod
     def around(cls, entries: DataFrame, centres: Centres, metric: str = "cosine") -> Cells:
-        """The same with given centres."""
+        """Divide entries into cells for the length of one job. `build_index` makes cells that last."""
         return cls(checkpointed(centres.assign(entries).drop("score")), centres, metric)
 
     def carrying(self, *columns: str) -> Cells:
@@ -62,8 +57,7 @@ class Cells:
 
     def search_probed(self, queries: DataFrame, k: int, n_probe: int) -> DataFrame:
         """Each query's `k` best entries within exactly its `n_probe` nearest cells, however few they hold."""
-        probing = self._with_probes(queries, n_probe, np.zeros(len(self.centres), int)).drop("candidates")
-        return search_exact(self.entries, probing, k, self.metric, on="cell_id")
+        return self._search_cells(self._with_probes(queries, n_probe, np.zeros(len(self.centres), int)), k)
 
     def search(
         self, queries: DataFrame, k: int | Column = 10, n_probe: int | None = None, target_recall: float = 0.97
@@ -72,42 +66,51 @@ class Cells:
 
         An optional column `exclude` names a key that the query must not get. Without `n_probe`, it
         is tuned on a sample of the queries, and a batch no larger than that sample is answered exactly.
-        Equal queries are searched once, so copies of a picture never meet each other pair by pair.
         """
-        asked = _with_wanted(queries, k)
-        asked = checkpointed(asked.withColumn("question", fingerprint("wanted", "vector")))
-        questions = sample_per_group(asked, "question", "query_id").select(
-            F.col("question").alias("query_id"), "vector", "wanted"
-        )
-        if n_probe is None and (count := asked.count()) > TUNING_QUERIES:
-            n_probe = self.tune_probes(sample_evenly(asked, "query_id", TUNING_QUERIES, count), F.col("k"), target_recall)
+        return self.answer(Questions.of(queries, k), n_probe, target_recall)
+
+    def answer(self, questions: Questions, n_probe: int | None = None, target_recall: float = 0.97) -> DataFrame:
+        """`search` for queries that are already prepared."""
+        wanted = F.col("wanted")
+        if n_probe is None and questions.count <= TUNING_QUERIES:
+            return questions.results(search_exact(self.entries, questions.to_search(), wanted, self.metric), self.metric)
         if n_probe is None:
-            answers = search_exact(self.entries, questions, F.col("wanted"), self.metric)
-        else:
-            probing = self._with_probes(questions, n_probe, self.sizes, F.col("wanted") * _CANDIDATES_PER_RESULT)
-            answers = search_exact(self.entries, checkpointed(probing.drop("candidates")), F.col("wanted"), self.metric, "cell_id")
-        answers = answers.drop("wanted", "rank").withColumnRenamed("query_id", "question")
-        candidates = salted_join(asked.drop("vector", "wanted"), answers, "question", salt_by="query_id")
-        return ranked(candidates.where(_is_allowed()), F.col("k"), self.metric).drop("question", "k", "exclude")
+            n_probe = self.tune_probes(questions.sample(TUNING_QUERIES), F.col("k"), target_recall)
+        probing = self._with_probes(questions.to_search(), n_probe, self.sizes, wanted * _CANDIDATES_PER_RESULT)
+        answers = self._search_cells(probing if questions.are_few else checkpointed(probing), wanted)
+        return questions.results(answers, self.metric)
+
+    def _search_cells(self, probing: DataFrame, k: int | Column) -> DataFrame:
+        bundle = cell_bundles(self.entries, self.centres)
+        return search_exact(self.entries, probing.drop("candidates"), k, self.metric, "cell_id", bundle)
 
     def tune_probes(self, sample: DataFrame, k: int | Column, target_recall: float) -> int:
-        """The fewest probes that reach `target_recall` of the exact results of some typical queries."""
-        sample = _with_wanted(sample, k).select("query_id", "vector", "wanted", "exclude")
-        truth = search_exact(self.carrying().entries, sample, F.col("wanted"), self.metric).where(_is_allowed())
-        positions = self._with_probe_positions(truth, sample, len(self.centres))
-        return positions.agg(F.percentile_approx("position", target_recall)).first()[0] or 1
+        """The fewest probes that reach `target_recall` of the exact results of a few hundred typical queries."""
+        sample = with_wanted(sample, F.least(F.lit(k), F.lit(_TUNING_RESULTS))).drop("k")
+        typical = sample.limit(2 * TUNING_QUERIES).toArrow()
+        if typical.num_rows == 0:
+            return 1
+        queries = sample.sparkSession.createDataFrame(typical, sample.schema)
+        found = search_exact(self.carrying().entries, queries, F.col("wanted"), self.metric)
+        truth = found.where(is_allowed()).select("query_id", "cell_id").toArrow()
+        nearest_first = self.centres.nearest(self.centres.block_of(typical["vector"]), len(self.centres)).stored
+        positions = nearest_first.reshape(typical.num_rows, -1).argsort(axis=1) + 1
+        rows, cells = pc.index_in(truth["query_id"], typical["query_id"]), pc.index_in(truth["cell_id"], self.centres.ids)
+        needed = positions[rows.to_numpy(), cells.to_numpy()]
+        return int(np.quantile(needed, target_recall, method="higher")) if len(needed) else 1
 
     def recall_by_probes(self, queries: DataFrame, k: int, probe_counts: Sequence[int]) -> DataFrame:
         """Per `n_probe`, the mean and least share of a query's exact results that it reaches, and the mean work."""
         queries = queries.select("query_id", "vector")
         truth = search_exact(self.carrying().entries, queries, k, self.metric)
-        positions = self._with_probe_positions(truth, queries, max(probe_counts))
-        n_probe = F.col("n_probe")
+        probes = self._with_probes(queries, max(probe_counts), self.sizes).withColumnRenamed("cell_id", "probed")
+        n_probe, position = F.col("n_probe"), F.array_position("probed", F.col("cell_id"))
         per_query = (
-            positions.withColumn("n_probe", F.explode(F.lit(list(probe_counts))))
+            truth.join(probes.drop("vector"), "query_id")
+            .withColumn("n_probe", F.explode(F.lit(list(probe_counts))))
             .groupBy("query_id", "n_probe")
             .agg(
-                F.avg(F.col("position").between(1, n_probe).cast("int")).alias("recall"),
+                F.avg(position.between(1, n_probe).cast("int")).alias("recall"),
                 F.max(F.element_at("candidates", F.least(n_probe, F.size("candidates")))).alias("candidates"),
             )
         )
@@ -117,12 +120,6 @@ class Cells:
             F.avg("candidates").alias("mean_candidates"),
         )
 
-    def _with_probe_positions(self, results: DataFrame, queries: DataFrame, n_probe: int) -> DataFrame:
-        """Add the `position` from 1 of each result's cell among its query's probes; 0 if it isn't probed."""
-        probes = self._with_probes(queries, n_probe, self.sizes)
-        probes = probes.select("query_id", F.col("cell_id").alias("probed"), "candidates")
-        return results.join(probes, "query_id").withColumn("position", F.array_position("probed", F.col("cell_id")))
-
     def _with_probes(self, queries: DataFrame, n_probe: int, sizes: np.ndarray, min_candidates: int | Column = 0) -> DataFrame:
         """Add the probed cells as the array `cell_id`, nearest first, and the running total of their `candidates`."""
         if n_probe < 1:
@@ -133,6 +130,25 @@ class Cells:
         return queries.withColumn("_probes", probes("vector", F.lit(min_candidates))).select(*queries.columns, "_probes.*")
 
 
+def search_approximate(
+    entries: DataFrame,
+    queries: DataFrame,
+    k: int | Column = 10,
+    metric: str = "cosine",
+    dimension: int = DIMENSION,
+    target_recall: float = 0.97,
+) -> DataFrame:
+    """`Cells.search` for entries that have no index. They are read several times, so checkpoint them first.
+
+    Cells are fitted only if there are too many queries to broadcast; for fewer, one exact scan costs less.
+    """
+    questions = Questions.of(queries, k)
+    if questions.are_few:
+        return questions.results(search_exact(entries, questions.to_search(), F.col("wanted"), metric), metric)
+    cells = Cells.around(entries, fit_cells(entries, metric=metric, dimension=dimension), metric)
+    return cells.answer(questions, target_recall=target_recall).drop("cell_id")
+
+
 def cell_statistics(assigned: DataFrame, centres: DataFrame) -> DataFrame:
     """How full and how tight every cell is, empty ones included, from entries with a cell_id and a score."""
     per_cell = assigned.groupBy("cell_id").agg(
@@ -143,18 +159,6 @@ def cell_statistics(assigned: DataFrame, centres: DataFrame) -> DataFrame:
     return cells.select("cell_id", "entries", share.alias("share"), "mean_similarity", "min_similarity")
 
 
-def _with_wanted(queries: DataFrame, k: int | Column) -> DataFrame:
-    """Add `k`, and `wanted`, which leaves room for the excluded key. Queries that want nothing drop out."""
-    if "exclude" not in queries.columns:
-        queries = queries.withColumn("exclude", F.lit(None).cast("string"))
-    asking = queries.withColumn("k", F.lit(k).cast("bigint")).where(F.col("k") > 0)
-    return asking.withColumn("wanted", F.col("k") + F.isnotnull("exclude").cast("int"))
-
-
-def _is_allowed() -> Column:
-    return ~F.col("key").eqNullSafe(F.col("exclude"))
-
-
 def _probes(centres: Centres, vectors: pa.Array, min_candidates: pa.Array, n_probe: int, sizes: np.ndarray) -> pa.Array:
     fewest_possible = np.cumsum(np.sort(sizes))
     parts = []

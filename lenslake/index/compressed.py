@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lenslake.functions.matrices import row_products, to_matrix, to_vectors, unit_rows
-from lenslake.functions.scoring import Block, exact_scores
+from lenslake.functions.scoring import Block, exact_pairs
 from lenslake.functions.vectors import DIMENSION
 from lenslake.operators.projection import Projection
 from lenslake.operators.search import ranked, search_exact
@@ -109,4 +109,4 @@ class CompressedIndex:
 
 def _paired_cosines(left: pa.Array, right: pa.Array) -> pa.Array:
     rows = np.arange(len(left))
-    return pa.array(exact_scores(Block(to_matrix(left)), Block(to_matrix(right)), rows, rows, "cosine"))
+    return pa.array(exact_pairs(Block(to_matrix(left)), Block(to_matrix(right)), rows, rows, "cosine").scores)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lenslake.models.base import Embedder, Segmenter
-from lenslake.models.regions import RegionEmbedder
+from lenslake.models.composed import RegionEmbedder
 from lenslake.operators.inference import apply_model, embed_images, with_failure_details
 from lenslake.runtime.sizing import broadcast_if_small, spread
 from lenslake.sources.append_table import AppendTable

@@ -2,8 +2,8 @@
 
 from lenslake.models.base import BatchModel, Embedder, Segmenter
 from lenslake.models.colour import BrightnessSegmenter, ColourGridEmbedder
+from lenslake.models.composed import MaskGeometry, RegionEmbedder, UnitEmbedder
 from lenslake.models.pretrained import ClipEmbedder, OnnxEmbedder, OnnxSegmenter, SamSegmenter
-from lenslake.models.regions import MaskGeometry, RegionEmbedder
 
 __all__ = [
     "BatchModel",
@@ -17,4 +17,5 @@ __all__ = [
     "RegionEmbedder",
     "SamSegmenter",
     "Segmenter",
+    "UnitEmbedder",
 ]

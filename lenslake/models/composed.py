@@ -1,7 +1,8 @@
-"""Models that work on a segmenter's masks in the task that makes them, so that no mask travels through Spark."""
+"""Models that go on from other models' outputs in the same task, so that only the end result travels through Spark."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,30 @@ import numpy as np
 from lenslake.models.base import BatchModel, Embedder, Segmenter
 
 
+@dataclass
+class UnitEmbedder(BatchModel):
+    """An embedder's vector scaled to length 1, which is null for one of all zeros, and the `norm` that it had."""
+
+    embedder: Embedder
+
+    output_column = "scaled"
+    output_type = "struct<norm:double,vector:array<float>>"
+
+    def __post_init__(self) -> None:
+        self.takes_bytes = self.embedder.takes_bytes
+
+    def load(self) -> None:
+        self.embedder.load()
+
+    def predict(self, pictures: Sequence[np.ndarray]) -> list[tuple | None]:
+        return [None if vector is None else _scaled(np.asarray(vector, float)) for vector in self.embedder.predict(pictures)]
+
+
+def _scaled(vector: np.ndarray) -> tuple:
+    norm = math.sqrt(np.square(vector).sum())
+    return norm, (vector / norm).astype(np.float32) if norm > 0 else None
+
+
 @dataclass
 class MaskGeometry(BatchModel):
     """Each mask's area, share of the picture and inclusive bounds, which are null if it is empty."""

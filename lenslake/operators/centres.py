@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lenslake.functions.matrices import to_matrix, to_vectors, unit_rows
-from lenslake.functions.scoring import Block, Pairs, best_pairs
+from lenslake.functions.matrices import scattered, to_matrix, to_vectors, unit_rows
+from lenslake.functions.scoring import Block, Pairs, Ranking
 from lenslake.operators.entries import entries_as_queries
 from lenslake.operators.search import search_exact
 from lenslake.runtime.shipping import arrow_function
@@ -74,7 +74,7 @@ class Centres:
 
     def nearest(self, vectors: Block, count: int | np.ndarray = 1) -> Pairs:
         """Each vector's `count` nearest centres, nearest first."""
-        return Pairs(*map(np.concatenate, zip(*best_pairs(vectors, self.block, count, self.metric))))
+        return Pairs.joined(Ranking(vectors, count, self.metric).best_pairs(self.block))
 
     def column_function(self, function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
         """Broadcast the centres, and make `function(centres, *columns)` a column function."""
@@ -101,8 +101,7 @@ def _nearest_centre(centres: Centres, vectors: pa.Array) -> pa.Array:
     if not present.any():
         return pa.nulls(len(vectors), pa.struct([("id", centres.ids.type), ("score", pa.float64())]))
     pairs = centres.nearest(centres.block_of(vectors.drop_null()))
-    found = pa.StructArray.from_arrays([centres.ids.take(pairs.stored), pairs.scores], ["id", "score"])
-    return found.take(pa.array(np.cumsum(present) - 1, mask=~present))
+    return scattered(pa.StructArray.from_arrays([centres.ids.take(pairs.stored), pairs.scores], ["id", "score"]), present)
 
 
 def assign_to_nearest(entries: DataFrame, centres: DataFrame, id_col: str = "cell_id", metric: str = "cosine") -> DataFrame:

@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lenslake.functions.matrices import copy_numbers, sum_by_group, to_matrix, to_vectors, unit_rows
-from lenslake.functions.scoring import Block, exact_scores
+from lenslake.functions.matrices import earlier_copies, row_identities, sum_by_group, to_matrix, to_vectors, unit_rows
+from lenslake.functions.scoring import Block, exact_pairs
 from lenslake.functions.vectors import DIMENSION
 from lenslake.operators.centres import Centres
+from lenslake.operators.pairing import Bundling
 from lenslake.operators.rows import sample_evenly
 from lenslake.operators.sums import sum_over_batches
 from lenslake.runtime.settings import limit_for
@@ -45,14 +46,39 @@ def refine_centres(entries: DataFrame, centres: Centres, iterations: int) -> Cen
 def fit_cells(
     entries: DataFrame, cells: int | None = None, metric: str = "cosine", dimension: int = DIMENSION, iterations: int = 2
 ) -> Centres:
-    """Centres for an index: by default half the root of the number of entries, trained on 256 entries each."""
+    """Centres for an index: by default half the root of the number of entries, trained on 256 entries each.
+
+    They are numbered so that cells with close numbers tend to be neighbours.
+    """
     count = entries.count()
     cells = min(cells or max(1, math.isqrt(count) // 2), limit_for(entries, "broadcastCentres"))
-    centres = _seed(entries, count, cells, Centres.numbered(np.ones((1, dimension)), "l2" if metric == "l2" else "cosine"))
     training_rows = cells * _TRAINING_ROWS_PER_CELL
     if count > 2 * training_rows:
-        entries = checkpointed(sample_evenly(entries, "key", training_rows, count).select("vector").hint("rebalance"))
-    return refine_centres(entries, centres, iterations if len(centres) > 1 else 0)
+        sample = sample_evenly(entries.select("key", "vector"), "key", training_rows, count)
+        entries, count = checkpointed(sample.hint("rebalance")), training_rows
+    placeholder = Centres.numbered(np.ones((1, dimension)), "l2" if metric == "l2" else "cosine")
+    centres = _seed(entries, count, cells, placeholder)
+    centres = refine_centres(entries, centres, iterations if len(centres) > 1 else 0)
+    return dataclasses.replace(centres, matrix=_in_spatial_order(centres.matrix))
+
+
+def cell_bundles(entries: DataFrame, centres: Centres) -> Bundling:
+    """Bundle runs of `fit_cells` cells for a shuffle, while a run fits one tile and every core gets a few runs."""
+    cores, rows_per_cell = entries.sparkSession.sparkContext.defaultParallelism, 4 * len(centres)
+    most = max(1, min(limit_for(entries, "blockRows") // rows_per_cell, len(centres) // (3 * cores)))
+    return lambda cell: F.shiftright(cell, most.bit_length() - 1)
+
+
+def _in_spatial_order(points: np.ndarray) -> np.ndarray:
+    """Halve the points again and again across a direction in which they spread, at powers of two."""
+    if len(points) <= 2:
+        return points
+    centred = points - points.mean(axis=0)
+    positions = centred @ centred[0]
+    for _ in range(4):
+        positions = centred @ (np.sign(positions) @ centred)
+    halves = np.split(points[np.argsort(positions, kind="stable")], [1 << (len(points) - 1).bit_length() - 1])
+    return np.vstack([_in_spatial_order(half) for half in halves])
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,7 +95,7 @@ class Clusters:
         def place(centres: Centres, vectors: pa.Array) -> pa.Array:
             block = centres.block_of(vectors)
             rows, clusters, _ = centres.nearest(block)
-            distances = exact_scores(block, Block(means.value), rows, clusters, "l2")
+            distances = exact_pairs(block, Block(means.value), rows, clusters, "l2").scores
             return pa.StructArray.from_arrays([clusters.astype(np.int32), distances], ["cluster_id", "distance"])
 
         placement = self.centres.column_function(place, "cluster_id int, distance double")
@@ -167,7 +193,7 @@ def _seed(entries: DataFrame, count: int, k: int, placeholder: Centres) -> Centr
     if sample.num_rows == 0:
         return placeholder
     vectors = placeholder.block_of(sample["vector"])
-    points = vectors.matrix[copy_numbers(vectors.matrix) == 0]
+    points = vectors.matrix[earlier_copies(row_identities(vectors.matrix)) == 0]
     seeds = _spread_out(unit_rows(points) if placeholder.metric == "cosine" else points, k)
     centres = Centres.numbered(seeds, placeholder.metric, placeholder.unit_vectors)
     for _ in range(_SEEDING_ITERATIONS):

@@ -37,9 +37,9 @@ class LocalForest:
                 self._roots = shortened
             left, right = self._roots[left], self._roots[right]
 
-    def unconnected(self, left_rows: slice) -> np.ndarray:
-        """For these left rows and all right rows, whether a link between them would be news."""
-        return self._roots[self._left[left_rows], None] != self._roots[self._right]
+    def unconnected(self, left_rows: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+        """For each of these left rows with each of these right rows, whether a link between them would be news."""
+        return self._roots[self._left[left_rows], None] != self._roots[self._right[right_rows]]
 
     def stars(self) -> pa.RecordBatch:
         """A link from every node to the smallest one that it is connected with."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lenslake.functions.vectors import DIMENSION, is_finite, is_valid
 from lenslake.operators.rows import current_rows, repeated_keys
-from lenslake.runtime.combining import salted_join
+from lenslake.runtime.combining import lookup_join
 
 
 def is_searchable(vector: Column | str, dimension: int = DIMENSION, metric: str = "cosine") -> Column:
@@ -47,7 +47,7 @@ def rejected_rows(
         .when(F.col(row_id) < F.col("latest_id"), "superseded")
         .when(~F.col("searchable"), "invalid_vector")
     )
-    judged = salted_join(checked, latest, key, salt_by=row_id, how="left").select(row_id, key, reason.alias("reason"))
+    judged = lookup_join(checked, latest, key, salt_by=row_id, how="left").select(row_id, key, reason.alias("reason"))
     return judged.where(F.col("reason").isNotNull())
 
 

@@ -19,9 +19,8 @@ from pyspark.sql.types import ArrayType, StructType
 from lenslake.functions.images import DECODER_NAME, MAX_PIXELS, decode_image, failure_reason, register_decoder
 from lenslake.functions.matrices import row_ranges
 from lenslake.functions.rasters import rgb_pictures
-from lenslake.functions.vectors import norm
 from lenslake.models.base import BatchModel, Embedder, Segmenter
-from lenslake.models.regions import MaskGeometry
+from lenslake.models.composed import MaskGeometry, UnitEmbedder
 from lenslake.operators.rows import sample_rows
 from lenslake.runtime.shipping import arrow_function
 
@@ -77,12 +76,10 @@ def embed_images(images: DataFrame, model: Embedder, normalize: bool = False) ->
 
     With `normalize`, vectors get length 1 and `norm` keeps their old length. One of all zeros becomes null.
     """
-    embedded = apply_model(images, model)
     if not normalize:
-        return embedded
-    unit = F.transform(model.output_column, lambda value: (value / F.col("norm")).cast("float"))
-    measured = embedded.withColumn("norm", norm(model.output_column))
-    return measured.withColumn(model.output_column, F.when(F.col("norm") > 0, unit))
+        return apply_model(images, model)
+    scaled = apply_model(images, UnitEmbedder(model), output_col="_scaled")
+    return scaled.withColumns({model.output_column: F.col("_scaled.vector"), "norm": F.col("_scaled.norm")}).drop("_scaled")
 
 
 def segment_images(images: DataFrame, model: Segmenter) -> DataFrame:

@@ -1,104 +1,144 @@
 """Brings queries and entries together in blocks of bounded size, without ever listing their pairs.
 
-A kernel then compares one block of queries with one block of entries by matrix products, and gives
-back only the rows worth keeping. With `on`, a query meets only some entries: that column holds one
-value in `entries` and an array of distinct values in `queries`.
+A kernel compares one block of queries with blocks of entries by matrix products, and gives back only
+the rows worth keeping. With `on`, a query meets only some entries: that column holds one value, the
+entry's group, in `entries` and an array of distinct groups in `queries`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lenslake.functions.matrices import rows_by_value
+from lenslake.functions.matrices import rows_by_value, to_matrix
+from lenslake.functions.scoring import Block, Meeting
+from lenslake.runtime.combining import stacked
 from lenslake.runtime.settings import limit_for
 from lenslake.runtime.shipping import map_batches, ship_package
 from lenslake.runtime.sizing import broadcast_if_small, collect_if_small
 
-Kernel = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[pa.RecordBatch]]
+
+class QueryBlock:
+    """The queries that a task holds: their `rows`, their `vectors` and the groups that they visit."""
+
+    def __init__(self, rows: pa.RecordBatch, on: str | None):
+        self.rows = rows.drop_columns(["vector", on] if on else ["vector"])
+        self.vectors = Block(to_matrix(rows["vector"]))
+        self._on, self._visitors, self._unrestricted = on, {}, np.arange(len(rows))
+        if on is not None:
+            owners = pc.list_parent_indices(rows[on]).to_numpy()
+            self._visitors = {group: owners[visits] for group, visits in rows_by_value(rows[on].flatten()).items()}
+            self._unrestricted = np.flatnonzero(rows[on].is_null())
+
+    def meetings(self, entries: pa.RecordBatch) -> Iterator[Meeting]:
+        """Which of these queries meet which of the entries."""
+        if len(self._unrestricted):
+            yield Meeting(self._unrestricted, np.arange(len(entries)))
+        if self._visitors:
+            for group, residents in rows_by_value(entries[self._on]).items():
+                if group in self._visitors:
+                    yield Meeting(self._visitors[group], residents)
+
+
+Kernel = Callable[[QueryBlock, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+Bundling = Callable[[Column], Column]
 
 
 def compare(
-    queries: DataFrame, entries: DataFrame, kernel: Kernel, schema: StructType, on: str | None = None
+    queries: DataFrame,
+    entries: DataFrame,
+    kernel: Kernel,
+    schema: StructType,
+    on: str | None = None,
+    bundle: Bundling | None = None,
 ) -> DataFrame:
-    """Broadcast the queries and scan the entries where they lie, or use tiles if there are too many queries."""
+    """Broadcast the queries and scan the entries where they lie, or use tiles if there are too many queries.
+
+    A query whose `on` is null meets all entries.
+    """
     few = collect_if_small(queries, "broadcastQueries")
     if few is None:
-        return compare_in_tiles(queries, entries, kernel, schema, on)
+        return compare_in_tiles(queries, entries, kernel, schema, on, bundle)
     if few.num_rows == 0:
         return entries.sparkSession.createDataFrame([], schema)
-    block = pa.concat_batches(few.to_batches())
-    visitors = None
-    if on is not None:
-        owners = pc.list_parent_indices(block[on]).to_numpy()
-        visitors = {group: owners[rows] for group, rows in rows_by_value(block[on].flatten()).items()}
-        block = block.drop_columns(on)
-        entries = entries.where(F.col(on).isin(list(visitors)))
-    shared = entries.sparkSession.sparkContext.broadcast((block, visitors))
+    rows = pa.concat_batches(few.to_batches())
+    if on is not None and rows[on].null_count == 0:
+        entries = entries.where(F.col(on).isin(rows[on].flatten().unique().to_pylist()))
+    shared = entries.sparkSession.sparkContext.broadcast(rows)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_queries, query_rows = shared.value
-        for batch in batches:
-            if on is None:
-                yield from kernel(all_queries, batch)
-            else:
-                for group, rows in rows_by_value(batch[on]).items():
-                    yield from kernel(all_queries.take(query_rows[group]), batch.take(rows))
+        return kernel(QueryBlock(shared.value, on), batches)
 
     return map_batches(entries, scan, schema)
 
 
 def compare_in_tiles(
-    queries: DataFrame, entries: DataFrame, kernel: Kernel, schema: StructType, on: str | None = None
+    queries: DataFrame,
+    entries: DataFrame,
+    kernel: Kernel,
+    schema: StructType,
+    on: str | None = None,
+    bundle: Bundling | None = None,
 ) -> DataFrame:
     """Shuffle both sides into tiles of at most about `blockRows` queries and as many entries.
 
-    A group that is larger on either side is cut by hash into a grid of tiles, so a hot group becomes
-    many ordinary pieces of work. Both sides are read twice, the first time only to count them.
+    Groups that `bundle` maps to the same value travel together, so a query that visits several of
+    them is sent once. A bundle that is too large on either side is cut by hash into a grid of tiles,
+    which turns a hot group into many ordinary pieces of work. Both sides are read twice, the first
+    time only to count them.
     """
-    query = F.struct(*(name for name in queries.columns if name != on))
+    queries_go_to, entries_go_to = _destinations(on, bundle or (lambda group: group))
     asking = queries.select(
-        (F.explode(on) if on else F.lit(0)).alias("group"),
+        F.explode(queries_go_to).alias("bundle"),
         F.lit(True).alias("is_query"),
         F.xxhash64("query_id").alias("hash"),
-        query.alias("query"),
+        F.struct(*queries.columns).alias("query"),
     )
     stored = entries.select(
-        (F.col(on) if on else F.lit(0)).alias("group"),
+        F.explode(entries_go_to).alias("bundle"),
         F.lit(False).alias("is_query"),
         F.xxhash64("key").alias("hash"),
         F.struct(*entries.columns).alias("entry"),
     )
 
     def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(list(batches))
-        sides = [tile[side].drop_null().combine_chunks() for side in ("query", "entry")]
-        if all(len(side) for side in sides):
-            yield from kernel(*map(pa.RecordBatch.from_struct_array, sides))
+        parts = ((batch["query"].drop_null(), batch["entry"].drop_null()) for batch in batches)
+        query_rows, entry_rows = (pa.RecordBatch.from_struct_array(pa.concat_arrays(side)) for side in zip(*parts))
+        if len(query_rows) and len(entry_rows):
+            yield from kernel(QueryBlock(query_rows, on), [entry_rows])
 
     ship_package()
-    tiled = _with_tiles(asking.unionByName(stored, allowMissingColumns=True))
-    return tiled.groupBy("group", "tile").applyInArrow(compare_tile, schema)
+    return _with_tiles(stacked(asking, stored)).groupBy("bundle", "tile").applyInArrow(compare_tile, schema)
+
+
+def _destinations(on: str | None, bundle: Bundling) -> tuple[Column, Column]:
+    """The bundles that a query and an entry go to. The null bundle is for queries that meet all entries."""
+    everywhere = F.array(F.lit(None).cast("int"))
+    if on is None:
+        return everywhere, everywhere
+    visited = F.array_distinct(F.transform(on, bundle))
+    return F.coalesce(visited, F.array(F.lit(None))), F.array_distinct(F.array(bundle(F.col(on)), F.lit(None)))
 
 
 def _with_tiles(rows: DataFrame) -> DataFrame:
-    """Copy each query along one row of its group's grid, and each entry along one column."""
+    """Copy each query along one row of its bundle's grid, and each entry along one column."""
     is_query, block_rows = F.col("is_query"), limit_for(rows, "blockRows")
-    grids = rows.groupBy("group").agg(
+    grids = rows.groupBy(F.col("bundle").alias("grid")).agg(
         F.ceil(F.count_if(is_query) / block_rows).alias("height"),
         F.ceil(F.count_if(~is_query) / block_rows).alias("width"),
     )
-    large = broadcast_if_small(grids.where(F.greatest("height", "width") > 1))
-    sized = rows.join(large, "group", "left").fillna(1, ["height", "width"])
+    unusual = broadcast_if_small(grids.where((F.greatest("height", "width") > 1) | F.isnull("grid")))
+    sized = rows.join(unusual, F.col("bundle").eqNullSafe(F.col("grid")), "left").fillna(1, ["height", "width"])
     height, width, other = F.col("height"), F.col("width"), F.col("other")
     tile = F.when(is_query, F.pmod("hash", height) * width + other).otherwise(other * width + F.pmod("hash", width))
     return (
-        sized.where(F.col("group").isNotNull() & (height * width > 0))
+        sized.where(height * width > 0)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_query, width).otherwise(height) - 1)))
-        .select("group", tile.alias("tile"), "query", "entry")
+        .select("bundle", tile.alias("tile"), "query", "entry")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lenslake.functions.vectors import DIMENSION
 from lenslake.operators.entries import is_searchable
 from lenslake.runtime.combining import salted_join, stacked
+from lenslake.runtime.sizing import broadcast_if_small
 
 DEFAULT_RESULTS = 10
 
@@ -24,7 +25,8 @@ def vector_queries(requests: DataFrame, dimension: int = DIMENSION, metric: str
 def example_queries(requests: DataFrame, entries: DataFrame) -> DataFrame:
     """One query per distinct request that names an entry. It has that entry's vector, and excludes the entry."""
     naming = _distinct(requests.where(F.isnotnull("like_path")), "like_path").withColumnRenamed("like_path", "key")
-    return salted_join(naming, entries.select("key", "vector"), "key", salt_by="query_id").withColumnRenamed("key", "exclude")
+    named = entries.select("key", "vector").join(broadcast_if_small(naming.select("key").distinct()), "key", "left_semi")
+    return salted_join(naming, named, "key", salt_by="query_id").withColumnRenamed("key", "exclude")
 
 
 def request_queries(

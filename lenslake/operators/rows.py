@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lenslake.functions.paths import IMAGE_SUFFIXES, has_suffix, scan_outcome, stable_id
-from lenslake.runtime.sizing import as_broadcast, collect_if_small, leaves_cores_idle, spread
+from lenslake.runtime.sizing import as_broadcast, broadcast_if_small, collect_if_small, leaves_cores_idle
 
 
 def project_columns(rows: DataFrame, *kept: str, **computed: Column) -> DataFrame:
@@ -42,24 +42,33 @@ def sample_rows(rows: DataFrame, n: int = 1, order_by: str | None = None) -> Dat
     return rows.where(F.col(order_by) <= F.lit(last)).orderBy(order_by).limit(n)
 
 
-def sample_per_group(rows: DataFrame, group: str, order_by: str) -> DataFrame:
-    """Each group's row with the smallest `order_by`. Null is a group of its own."""
-    return _first_per_key(rows, [group], [F.asc_nulls_last(order_by)])
+def sample_per_group(rows: DataFrame, group: str, key: str) -> DataFrame:
+    """Each group's row with the smallest unique `key`. Null is a group of its own.
+
+    The rows are picked from those two columns alone, so image bytes are neither sorted nor shuffled.
+    """
+    picked = rows.groupBy(group).agg(F.min(key).alias(key)).select(key)
+    return rows.join(broadcast_if_small(picked), key, "left_semi").select(rows.columns)
 
 
 def sample_evenly(rows: DataFrame, key: str, size: int, row_count: int) -> DataFrame:
     """About `size` of the `row_count` rows, picked by a hash of `key` and so the same in every run."""
     if row_count <= size:
         return rows
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(row_count)) < size)
+    return rows.where(F.pmod(F.xxhash64(F.lit(size), key), F.lit(row_count)) < size)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `order` columns."""
-    return _first_per_key(rows, keys, [F.desc(name) for name in order])
+    return _one_per_key(rows, keys, [F.desc(name) for name in order])
+
+
+def first_per_key(rows: DataFrame, key: str, order_by: str) -> DataFrame:
+    """Each key's row with the smallest `order_by`."""
+    return _one_per_key(rows, [key], [F.asc_nulls_last(order_by)])
 
 
-def _first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     # Spark applies this cut in every task before the shuffle, so a hot key sends one row per task.
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
@@ -75,7 +84,7 @@ def current_rows(table: DataFrame, key: str = "file_path", row_id: str = "id") -
     repeated = repeated_keys(keyed, key, row_id)
     few = None if leaves_cores_idle(keyed) else collect_if_small(repeated, "broadcastKeys")
     if few is None:
-        return latest_per_key(spread(keyed, key), [key], [row_id])
+        return latest_per_key(keyed, [key], [row_id])
     superseded = (F.col(key) == F.col("repeated_key")) & (F.col(row_id) < F.col("latest_id"))
     return keyed.join(as_broadcast(few, repeated), superseded, "left_anti") if few.num_rows else keyed
 

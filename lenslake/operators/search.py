@@ -3,53 +3,55 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from lenslake.functions.matrices import copy_numbers, to_matrix
-from lenslake.functions.scoring import Block, Pairs, best_pairs, metric_named, pairs_above
+from lenslake.functions.matrices import earlier_copies, row_identities, to_matrix
+from lenslake.functions.scoring import Block, Meeting, Pairs, Ranking, metric_named, pairs_above
 from lenslake.functions.vectors import DIMENSION
 from lenslake.models.base import Embedder
 from lenslake.operators.entries import as_queries
 from lenslake.operators.inference import embed_images
-from lenslake.operators.pairing import compare
-from lenslake.runtime.combining import stacked
+from lenslake.operators.pairing import Bundling, QueryBlock, compare
 from lenslake.runtime.workspace import checkpointed
 
 
 def search_exact(
-    entries: DataFrame, queries: DataFrame, k: int | Column = 10, metric: str = "cosine", on: str | None = None
+    entries: DataFrame,
+    queries: DataFrame,
+    k: int | Column = 10,
+    metric: str = "cosine",
+    on: str | None = None,
+    bundle: Bundling | None = None,
 ) -> DataFrame:
     """Each query's `k` best entries, with `score` and `rank`. Ties go to the smaller key.
 
     `k` may be a column of `queries`. With `on`, a query searches only the entries whose value in
-    that column is in the query's array of the same name.
+    that column is in the query's array of the same name; see `compare` for that and for `bundle`.
     """
-    asking = queries.withColumn("k", F.lit(k).cast("bigint")).where(F.col("k") > 0)
-    schema = _result_schema(asking.drop(on) if on else asking, entries)
-    candidates = compare(asking, entries, functools.partial(_best_of_block, metric=metric), schema, on)
-    return ranked(candidates, k if isinstance(k, int) else F.col("k"), metric).drop("k")
+    metric_named(metric)
+    asking = queries.withColumn("_k", F.lit(k).cast("bigint")).where(F.col("_k") > 0)
+    kernel = functools.partial(_best_in_blocks, metric=metric)
+    candidates = compare(asking, entries, kernel, _result_schema(asking, entries, on), on, bundle)
+    return ranked(candidates, k if isinstance(k, int) else F.col("_k"), metric).drop("_k")
 
 
 def search_filtered(
     entries: DataFrame, queries: DataFrame, filter_col: str, k: int | Column = 10, metric: str = "cosine"
 ) -> DataFrame:
     """`search_exact` among the entries that equal the query in `filter_col`; among all if the query has null."""
-    unfiltered = queries.where(F.isnull(filter_col)).drop(filter_col)
-    filtered = queries.where(F.isnotnull(filter_col)).withColumn(filter_col, F.array(filter_col))
-    everywhere = search_exact(entries, unfiltered, k, metric)
-    return stacked(everywhere, search_exact(entries, filtered, k, metric, on=filter_col))
+    restricted = queries.withColumn(filter_col, F.when(F.isnotnull(filter_col), F.array(filter_col)))
+    return search_exact(entries, restricted, k, metric, on=filter_col)
 
 
 def search_above(entries: DataFrame, queries: DataFrame, threshold: float) -> DataFrame:
     """Every query and entry whose cosine, `score`, is at least `threshold`."""
-    kernel = functools.partial(_similar_in_block, threshold=threshold)
+    kernel = functools.partial(_similar_in_blocks, threshold=threshold)
     return compare(queries, entries, kernel, _result_schema(queries, entries))
 
 
@@ -74,33 +76,44 @@ def search_by_image(
 def ranked(candidates: DataFrame, k: int | Column, metric: str) -> DataFrame:
     """Number each query's candidates from the best, and keep `k` of them."""
     best_first = F.desc("score") if metric_named(metric).greater_is_better else F.asc("score")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(best_first, "key"))
-    return candidates.withColumn("rank", rank).where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("bigint"))
+    numbered = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(best_first, "key")))
+    return numbered.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("bigint"))
+
+
+def _best_in_blocks(queries: QueryBlock, blocks: Iterable[pa.RecordBatch], metric: str) -> Iterator[pa.RecordBatch]:
+    k = queries.rows["_k"].to_numpy()
+    ranking = Ranking(queries.vectors, k, metric)
+    for block in blocks:
+        entries = block.sort_by("key")
+        vectors = Block(to_matrix(entries["vector"]))
+        for pairs in ranking.best_pairs(vectors, _without_spare_copies(queries.meetings(entries), vectors, k)):
+            yield _result_rows(queries, entries, pairs)
 
 
-def _best_of_block(queries: pa.RecordBatch, entries: pa.RecordBatch, metric: str) -> Iterator[pa.RecordBatch]:
-    k = queries["k"].to_numpy()
-    vectors = to_matrix(entries["vector"])
-    by_key = pc.sort_indices(entries["key"]).to_numpy().astype(np.int64)
-    # Of many copies of one vector, only the k with the smallest keys can be anyone's result.
-    contenders = by_key[copy_numbers(vectors[by_key]) < k.max()]
-    for pairs in best_pairs(Block(to_matrix(queries["vector"])), Block(vectors[contenders]), k, metric):
-        yield _result_rows(queries, entries, pairs._replace(stored=contenders[pairs.stored]))
+def _without_spare_copies(meetings: Iterable[Meeting], vectors: Block, k: np.ndarray) -> Iterator[Meeting]:
+    """Of many copies of one vector, only the first `k` can be anyone's result."""
+    identities = row_identities(vectors.matrix)
+    for visitors, residents in meetings:
+        yield Meeting(visitors, residents[earlier_copies(identities[residents]) < k[visitors].max()])
 
 
-def _similar_in_block(queries: pa.RecordBatch, entries: pa.RecordBatch, threshold: float) -> Iterator[pa.RecordBatch]:
-    for pairs in pairs_above(Block(to_matrix(queries["vector"])), Block(to_matrix(entries["vector"])), threshold):
-        yield _result_rows(queries, entries, pairs)
+def _similar_in_blocks(
+    queries: QueryBlock, blocks: Iterable[pa.RecordBatch], threshold: float
+) -> Iterator[pa.RecordBatch]:
+    for entries in blocks:
+        for pairs in pairs_above(queries.vectors, Block(to_matrix(entries["vector"])), threshold):
+            yield _result_rows(queries, entries, pairs)
 
 
-def _result_rows(queries: pa.RecordBatch, entries: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
-    left, right = queries.drop_columns("vector").take(pairs.queries), entries.drop_columns("vector").take(pairs.stored)
+def _result_rows(queries: QueryBlock, entries: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
+    left, right = queries.rows.take(pairs.queries), entries.drop_columns("vector").take(pairs.stored)
     names = [*left.column_names, *right.column_names, "score"]
     return pa.record_batch([*left.columns, *right.columns, pairs.scores], names=names)
 
 
-def _result_schema(queries: DataFrame, entries: DataFrame) -> StructType:
-    carried = [field for field in (*queries.schema, *entries.schema) if field.name != "vector"]
+def _result_schema(queries: DataFrame, entries: DataFrame, on: str | None = None) -> StructType:
+    carried = [field for field in queries.schema if field.name not in ("vector", on)]
+    carried += [field for field in entries.schema if field.name != "vector"]
     schema = StructType([StructField(field.name, field.dataType) for field in carried]).add("score", DoubleType())
     if len(set(schema.names)) < len(schema):
         raise ValueError(f"queries and entries may share no column but vector; the result would have {schema.names}")

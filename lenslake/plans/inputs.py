@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lenslake.functions.vectors import is_finite, weighted_sum
+from lenslake.functions.vectors import weighted_sum
 from lenslake.operators.centres import Centres
 from lenslake.operators.classification import with_labels
 from lenslake.operators.entries import as_entries, as_queries
@@ -45,4 +45,4 @@ def file_path() -> Column:
 
 def checksum(vector: str) -> Column:
     """What a report shows in place of a vector: its `weighted_sum`, or null unless it has 512 finite numbers."""
-    return F.when(is_finite(vector), weighted_sum(vector)).alias("weighted_sum")
+    return weighted_sum(vector).alias("weighted_sum")

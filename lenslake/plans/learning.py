@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lenslake.index.cells import Cells
+from lenslake.index.cells import search_approximate
 from lenslake.jobs.training import train_classifier
 from lenslake.operators import classification, clustering
 from lenslake.operators.centres import assign_to_nearest
@@ -26,8 +26,8 @@ def classify_by_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_collection_by_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every unlabelled picture by a vote of ten labelled neighbours, which are found through cells."""
     entries = checkpointed(labelled_entries(spark, data_dir))
-    cells = Cells.fit(entries.where(F.isnotnull("label")))
-    voters = cells.search(entries_as_queries(entries.where(F.isnull("label"))), k=10)
+    unlabelled = entries_as_queries(entries.where(F.isnull("label")))
+    voters = search_approximate(entries.where(F.isnotnull("label")), unlabelled, k=10)
     return classification.majority_vote(voters).select(F.col("query_id").alias("file_path"), "predicted_label")
 
 

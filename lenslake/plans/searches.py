@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lenslake.index.cells import Cells
+from lenslake.index.cells import search_approximate
 from lenslake.index.compressed import CompressedIndex
 from lenslake.index.vector_index import build_index, search_index
 from lenslake.models import ColourGridEmbedder
@@ -16,7 +16,7 @@ from lenslake.operators.inference import embed_images
 from lenslake.operators.requests import example_queries, vector_queries
 from lenslake.operators.similarity import similar_pairs
 from lenslake.plans.inputs import file_path, given_centres, image_files, saved_queries, stored_entries
-from lenslake.runtime.workspace import new_folder
+from lenslake.runtime.workspace import checkpointed, new_folder
 from lenslake.sources.collection import read_table
 
 MATCH_THRESHOLD = 0.65
@@ -85,9 +85,9 @@ def search_index_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the logged requests that name a stored picture, with other pictures like it."""
-    cells = Cells.fit(stored_entries(spark, data_dir))
-    queries = example_queries(read_table(spark, data_dir, "search_requests"), cells.entries)
-    return _listed(cells.search(queries, F.col("k")), "request_id")
+    entries = checkpointed(stored_entries(spark, data_dir))
+    queries = example_queries(read_table(spark, data_dir, "search_requests"), entries)
+    return _listed(search_approximate(entries, queries, F.col("k")), "request_id")
 
 
 def search_compressed_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +99,8 @@ def search_compressed_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_neighbour_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every picture, five others that are, with few exceptions, the most similar ones."""
-    cells = Cells.fit(stored_entries(spark, data_dir))
-    neighbours = cells.search(entries_as_queries(cells.entries, exclude_self=True), k=5)
+    entries = checkpointed(stored_entries(spark, data_dir))
+    neighbours = search_approximate(entries, entries_as_queries(entries, exclude_self=True), k=5)
     return neighbours.select(F.col("query_id").alias("file_path"), "rank", F.col("key").alias("neighbour_path"), "score")
 
 

@@ -1,10 +1,12 @@
-"""Joins and unions that stay balanced and right on any data."""
+"""Joins that stay balanced when one key holds a large share of the rows, and a union that is safe to build on."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lenslake.runtime.sizing import as_broadcast, collect_if_small
+
 _SALTS = 1024
 _ANY_NUMBER_OF_PARTITIONS = 1 << 30
 
@@ -20,10 +22,18 @@ def salted_join(rows: DataFrame, facts: DataFrame, key: str, salt_by: str, how:
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def stacked(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The rows of both tables, with null in the columns that one of them lacks.
+def lookup_join(rows: DataFrame, facts: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
+    """`salted_join` for facts that are usually few. If they are, they are broadcast and `rows` isn't shuffled."""
+    few = collect_if_small(facts, "broadcastKeys")
+    return salted_join(rows, facts, key, salt_by, how) if few is None else rows.join(as_broadcast(few, facts), key, how)
+
+
+def stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """The rows of all tables, with null in the columns that one of them lacks.
 
-    Spark 4.1 skips the next shuffle if both sides are partitioned alike, but may then not keep them
-    that way, which fails a join and splits a group. A `coalesce` that merges nothing prevents this.
+    Spark 4.1 skips the next shuffle if a union's inputs are partitioned alike, but may then not keep
+    them that way, which fails a join and splits a group. A `coalesce` that merges nothing prevents this.
     """
-    return first.unionByName(second.coalesce(_ANY_NUMBER_OF_PARTITIONS), allowMissingColumns=True)
+    for other in others:
+        first = first.unionByName(other.coalesce(_ANY_NUMBER_OF_PARTITIONS), allowMissingColumns=True)
+    return first

@@ -12,7 +12,7 @@ LIMITS = {
     "broadcastKeys": 250_000,
     "broadcastQueries": 4_096,
     "broadcastCentres": 16_384,
-    "blockRows": 16_384,
+    "blockRows": 32_768,
     "smallTableBytesPerCore": 4 << 20,
 }
 

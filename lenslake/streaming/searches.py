@@ -14,7 +14,6 @@ from lenslake.operators.requests import request_queries
 from lenslake.operators.rows import sample_evenly
 from lenslake.operators.search import search_above
 from lenslake.runtime.sizing import broadcast_if_small
-from lenslake.runtime.workspace import checkpointed
 from lenslake.sources.append_table import AppendTable
 from lenslake.sources.keyed_table import DELETED
 from lenslake.streaming.trigger import run_available
@@ -23,7 +22,7 @@ from lenslake.streaming.trigger import run_available
 def probes_for_unseen_queries(cells: Cells, k: int = 20, target_recall: float = 0.99) -> int:
     """Tune on the entries themselves. They are easier to answer than real queries, hence the high target."""
     sample = sample_evenly(cells.entries, "key", TUNING_QUERIES, int(cells.sizes.sum()))
-    return cells.tune_probes(checkpointed(entries_as_queries(sample, exclude_self=True)), k, target_recall)
+    return cells.tune_probes(entries_as_queries(sample, exclude_self=True), k, target_recall)
 
 
 def answer_requests(
