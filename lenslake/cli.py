@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from lenslake.functions.vectors import DIMENSION
 from lenslake.index.vector_index import VectorIndex, search_index
 from lenslake.jobs.folders import embed_folder, segment_folder
-from lenslake.jobs.indexing import create_index
+from lenslake.jobs.indexing import create_index, sync_with_table
 from lenslake.jobs.model_runs import log_model_run
 from lenslake.models import BatchModel
 from lenslake.operators.search import image_queries
@@ -83,6 +83,11 @@ def _sync_index(spark: SparkSession, options: argparse.Namespace) -> None:
     sync_index(index, stream_feed(index, options.feed), options.checkpoint)
 
 
+def _sync_with_table(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring an index up to date with its source table, without a change feed."""
+    sync_with_table(VectorIndex.open(spark, options.index))
+
+
 def _compact_index(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite an index without its deleted and replaced vectors."""
     VectorIndex.open(spark, options.index).compact(options.refit)
@@ -108,6 +113,7 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "embed-new-files": (_embed_new_files, ("folder", "output", "checkpoint", *_MODEL_ON_FOLDER)),
     "create-index": (_create_index, ("table", "index", "--key", "--vector-column", "--dimension", "--metric")),
     "sync-index": (_sync_index, ("index", "feed", "checkpoint")),
+    "sync-with-table": (_sync_with_table, ("index",)),
     "compact-index": (_compact_index, ("index", "--refit")),
     "search": (_search, ("index", "folder", "output", "--results", *_MODEL_ON_FOLDER)),
     "log-run": (_log_run, ("folder", "output", "--experiment", "--run-name", "--tags", *_MODEL_ON_FOLDER)),

@@ -7,16 +7,21 @@ and they don't depend on how Spark cut the data into blocks.
 
 from __future__ import annotations
 
+import functools
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from lenslake.functions.matrices import rank_within, row_dots, row_ranges, true_cells
+from lenslake.functions.matrices import rank_within, row_dots, row_ranges, true_cells, unit_rows
 
 _SCORES_AT_ONCE = 1 << 21
 
+# About how many cells of a double-precision matrix product cost as much as scoring one pair by itself.
+_PRODUCTS_PER_EXACT_SCORE = 64
+
 
 class Block:
     """Vectors with their lengths and single-precision directions."""
@@ -36,7 +41,16 @@ class Block:
     @property
     def cosine_error(self) -> float:
         """A bound on the error of a product of two of these directions."""
-        return (self.matrix.shape[1] + 4) * float(np.finfo(np.float32).eps)
+        return self.error_in(np.float32)
+
+    def error_in(self, precision: np.dtype) -> float:
+        """The same bound for directions of any precision."""
+        return (self.matrix.shape[1] + 4) * float(np.finfo(precision).eps)
+
+    @functools.cached_property
+    def precise_directions(self) -> np.ndarray:
+        """The directions in double precision."""
+        return unit_rows(self.matrix)
 
 
 class Meeting(NamedTuple):
@@ -68,11 +82,12 @@ class Metric:
     """A way to compare vectors.
 
     `exact` scores corresponding rows, given the products of their squared lengths. `merit` turns
-    cosines and the two lengths into numbers that rank one query's results, greater being better.
+    cosines, their error and the two lengths into numbers that rank one query's results, greater being
+    better. They are upper bounds for a positive error and lower bounds for a negative one.
     """
 
     exact: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-    merit: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    merit: Callable[[np.ndarray, float, np.ndarray, np.ndarray], np.ndarray]
     greater_is_better: bool = True
 
 
@@ -91,12 +106,16 @@ def _distances(left: np.ndarray, right: np.ndarray, _: np.ndarray) -> np.ndarray
     return np.sqrt(row_dots(differences, differences))
 
 
+def _nearness(cosines: np.ndarray, error: float, query: np.ndarray, stored: np.ndarray) -> np.ndarray:
+    # Minus the squared distance. Beside a far longer vector, different distances round to the same number.
+    rounding = 1 - math.copysign(1e-12, error)
+    return (2 * query * (cosines + error) - rounding * stored) * stored - rounding * query**2
+
+
 _METRICS = {
-    "cosine": Metric(_cosines, lambda cosine, query, stored: cosine),
-    "dot": Metric(_dot_products, lambda cosine, query, stored: cosine * query * stored),
-    "l2": Metric(
-        _distances, lambda cosine, query, stored: (2 * query * cosine - stored) * stored, greater_is_better=False
-    ),
+    "cosine": Metric(_cosines, lambda cosines, error, query, stored: cosines + error),
+    "dot": Metric(_dot_products, lambda cosines, error, query, stored: (cosines + error) * query * stored),
+    "l2": Metric(_distances, _nearness, greater_is_better=False),
 }
 
 
@@ -144,8 +163,13 @@ class Ranking:
         """The pairs, by query and then best first, in parts of bounded size. Ties go to the earlier stored row."""
         hopeful, count = [], 0
         for rows, columns, cosines in rough_cosines(self._queries, stored, meetings):
-            hopeful.append(self._hopeful_pairs(stored, rows, columns, cosines))
-            count += len(hopeful[-1].scores)
+            pairs = self._hopeful_pairs(stored, rows, columns, cosines)
+            if len(pairs.scores) > cosines.size // _PRODUCTS_PER_EXACT_SCORE + 2 * self._k[rows].sum():
+                # Near copies all tie in single precision.
+                cosines = self._queries.precise_directions[rows] @ stored.precise_directions[columns].T
+                pairs = self._hopeful_pairs(stored, rows, columns, cosines)
+            hopeful.append(pairs)
+            count += len(pairs.scores)
             if count > _SCORES_AT_ONCE:
                 yield self._settled(stored, Pairs.joined(hopeful))
                 hopeful, count = [], 0
@@ -155,9 +179,10 @@ class Ranking:
     def _hopeful_pairs(self, stored: Block, rows: np.ndarray, columns: np.ndarray, cosines: np.ndarray) -> Pairs:
         """The pairs that aren't surely worse than `k` others, with the greatest merit that they can have."""
         merit, lengths = metric_named(self._metric).merit, (self._queries.lengths[rows, None], stored.lengths[columns])
-        at_least = merit(cosines - stored.cosine_error, *lengths)
+        error = stored.error_in(cosines.dtype)
+        at_least = merit(cosines, -error, *lengths)
         self._to_beat[rows] = np.maximum(self._to_beat[rows], _kth_largest(at_least, self._k[rows]))
-        at_most = merit(cosines + stored.cosine_error, *lengths)
+        at_most = merit(cosines, error, *lengths)
         left, right = true_cells(at_most >= self._to_beat[rows, None].astype(at_most.dtype))
         return Pairs(rows[left], columns[right], at_most[left, right])
 

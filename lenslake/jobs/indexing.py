@@ -9,7 +9,7 @@ from lenslake.functions.vectors import DIMENSION
 from lenslake.index.vector_index import IndexSpec, VectorIndex, build_index, search_index
 from lenslake.jobs.folders import embed_folder
 from lenslake.models.base import Embedder
-from lenslake.operators.changes import CHANGE_ORDER, as_unchanged
+from lenslake.operators.changes import CHANGE_ORDER, as_unchanged, as_upserts, table_changes
 from lenslake.operators.entries import as_entries, rejected_rows
 from lenslake.operators.inference import embed_images
 from lenslake.operators.search import image_queries
@@ -37,6 +37,20 @@ def create_index(
     return build_index(entries, index_path, spec, order=CHANGE_ORDER, rejected=rejected)
 
 
+def sync_with_table(index: VectorIndex) -> VectorIndex:
+    """Bring an index from `create_index` up to date with its source table, if that table keeps no change feed.
+
+    Both are read in full, and only their differences are written, as the index's next commit. An index
+    is kept current either this way or by `sync_index`, because the two number their commits differently.
+    """
+    spec = index.spec
+    source = scan_table(index.table.spark, spec.source).select("id", F.col(spec.key).alias("key"), spec.vector_column)
+    current = as_entries(source, "key", spec.vector_column, spec.dimension, spec.metric)
+    version = (index.table.history().agg(F.max("commit_version")).first()[0] or 1) + 1
+    index.merge(as_upserts(table_changes(index.entries().select(current.columns), current, "key", version), "key"))
+    return index.compact_if_due()
+
+
 def index_images(
     images: DataFrame, model: Embedder, model_version: int, index_path: str, dimension: int = DIMENSION
 ) -> VectorIndex:

@@ -63,7 +63,7 @@ def as_queries(
     return searchable.withColumnsRenamed({query_id: "query_id", vector_col: "vector"})
 
 
-def entries_as_queries(entries: DataFrame, exclude_self: bool = False) -> DataFrame:
+def entries_as_queries(entries: DataFrame, *carried: Column, exclude_self: bool = False) -> DataFrame:
     """One query per entry, named by its key, for searching a collection against itself or another."""
-    queries = entries.select(F.col("key").alias("query_id"), "vector")
+    queries = entries.select(F.col("key").alias("query_id"), "vector", *carried)
     return queries.withColumn("exclude", F.col("query_id")) if exclude_self else queries

@@ -21,7 +21,7 @@ from lenslake.functions.scoring import Block, Meeting
 from lenslake.runtime.combining import stacked
 from lenslake.runtime.settings import limit_for
 from lenslake.runtime.shipping import map_batches, ship_package
-from lenslake.runtime.sizing import broadcast_if_small, collect_if_small
+from lenslake.runtime.sizing import broadcast_if_small, collect_if_small, several_tasks_per_core
 
 
 class QueryBlock:
@@ -69,7 +69,7 @@ def compare(
         return entries.sparkSession.createDataFrame([], schema)
     rows = pa.concat_batches(few.to_batches())
     if on is not None and rows[on].null_count == 0:
-        entries = entries.where(F.col(on).isin(rows[on].flatten().unique().to_pylist()))
+        entries = entries.where(_is_among(on, rows[on].flatten().unique().drop_null()))
     shared = entries.sparkSession.sparkContext.broadcast(rows)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,6 +78,13 @@ def compare(
     return map_batches(entries, scan, schema)
 
 
+def _is_among(column: str, values: pa.Array) -> Column:
+    """A filter that reaches the scan. `isin` calls the JVM for each value, which is slow for thousands of cells."""
+    if len(values) and pa.types.is_integer(values.type):
+        return F.expr(f"`{column}` IN ({', '.join(map(str, values.to_pylist()))})")
+    return F.col(column).isin(values.to_pylist())
+
+
 def compare_in_tiles(
     queries: DataFrame,
     entries: DataFrame,
@@ -114,7 +121,8 @@ def compare_in_tiles(
             yield from kernel(QueryBlock(query_rows, on), [entry_rows])
 
     ship_package()
-    return _with_tiles(stacked(asking, stored)).groupBy("bundle", "tile").applyInArrow(compare_tile, schema)
+    tiled = _with_tiles(stacked(asking, stored)).repartition(several_tasks_per_core(entries), "bundle", "tile")
+    return tiled.groupBy("bundle", "tile").applyInArrow(compare_tile, schema)
 
 
 def _destinations(on: str | None, bundle: Bundling) -> tuple[Column, Column]:

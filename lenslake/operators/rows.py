@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lenslake.functions.paths import IMAGE_SUFFIXES, has_suffix, scan_outcome, stable_id
-from lenslake.runtime.sizing import as_broadcast, broadcast_if_small, collect_if_small, leaves_cores_idle
+from lenslake.runtime.sizing import as_broadcast, broadcast_if_small, collect_if_small, fits_one_task
 
 
 def project_columns(rows: DataFrame, *kept: str, **computed: Column) -> DataFrame:
@@ -82,7 +82,7 @@ def current_rows(table: DataFrame, key: str = "file_path", row_id: str = "id") -
     """
     keyed = table.where(F.col(key).isNotNull())
     repeated = repeated_keys(keyed, key, row_id)
-    few = None if leaves_cores_idle(keyed) else collect_if_small(repeated, "broadcastKeys")
+    few = None if fits_one_task(keyed) else collect_if_small(repeated, "broadcastKeys")
     if few is None:
         return latest_per_key(keyed, [key], [row_id])
     superseded = (F.col(key) == F.col("repeated_key")) & (F.col(row_id) < F.col("latest_id"))

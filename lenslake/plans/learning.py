@@ -10,6 +10,7 @@ from lenslake.jobs.training import train_classifier
 from lenslake.operators import classification, clustering
 from lenslake.operators.centres import assign_to_nearest
 from lenslake.operators.entries import entries_as_queries
+from lenslake.operators.evaluation import precision_by_label
 from lenslake.operators.projection import Projection
 from lenslake.operators.similarity import similar_groups
 from lenslake.plans.inputs import file_path, labelled_entries, saved_queries, stored_entries
@@ -24,7 +25,7 @@ def classify_by_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_collection_by_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every unlabelled picture by a vote of ten labelled neighbours, which are found through cells."""
+    """Label every unlabelled picture by a vote of what are, with few exceptions, its ten nearest labelled ones."""
     entries = checkpointed(labelled_entries(spark, data_dir))
     unlabelled = entries_as_queries(entries.where(F.isnull("label")))
     voters = search_approximate(entries.where(F.isnotnull("label")), unlabelled, k=10)
@@ -45,6 +46,13 @@ def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.confusion_table(predicted)
 
 
+def search_precision_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per label, how often a labelled picture's ten nearest labelled pictures share it: where search works badly."""
+    labelled = checkpointed(labelled_entries(spark, data_dir).where(F.isnotnull("label")))
+    queries = entries_as_queries(labelled, F.col("label").alias("query_label"), exclude_self=True)
+    return precision_by_label(search_approximate(labelled, queries, k=10)).withColumnRenamed("query_label", "label")
+
+
 def train_image_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a linear classifier, and show its label and confidence for every picture."""
     training = train_classifier(checkpointed(labelled_entries(spark, data_dir)), new_folder(spark, "classifier"))

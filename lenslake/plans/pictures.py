@@ -48,7 +48,7 @@ def embed_images_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector of every uploaded file version, made by a function that SQL calls by name."""
     inference.register_embedder(spark, "embed_image", ColourGridEmbedder())
     puts = read_table(spark, data_dir, "file_events").where(F.col("operation") == "put")
-    uploads = spread(puts, "event_id").dropDuplicates(["event_id"])
+    uploads = spread(puts.dropDuplicates(["event_id"]), "event_id")
     return spark.sql("SELECT event_id, file_path, embed_image(content) AS clip_embeddings FROM {uploads}", uploads=uploads)
 
 

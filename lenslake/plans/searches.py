@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from lenslake.index.cells import search_approximate
 from lenslake.index.compressed import CompressedIndex
 from lenslake.index.vector_index import build_index, search_index
-from lenslake.models import ColourGridEmbedder
+from lenslake.jobs.embedding import embed_regions
+from lenslake.models import BrightnessSegmenter, ColourGridEmbedder, Embedder
 from lenslake.operators import search
 from lenslake.operators.changes import CHANGE_ORDER, as_unchanged
 from lenslake.operators.entries import as_entries, entries_as_queries
+from lenslake.operators.evaluation import result_overlap
 from lenslake.operators.inference import embed_images
 from lenslake.operators.requests import example_queries, vector_queries
 from lenslake.operators.similarity import similar_pairs
@@ -56,10 +58,29 @@ def search_above_similarity(spark: SparkSession, data_dir: str, threshold: float
 
 def search_by_image(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each query picture, exactly the five most similar files. Both sides are embedded on the way."""
-    model = ColourGridEmbedder()
+    return _listed(_best_files(spark, data_dir, ColourGridEmbedder(), k=5), "query_image_id")
+
+
+def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each query picture's ten best files would survive a move to version 2 of the embedder."""
+    old, new = (_best_files(spark, data_dir, ColourGridEmbedder(version), k=10) for version in (1, 2))
+    return result_overlap(old, new).withColumnRenamed("query_id", "query_image_id")
+
+
+def _best_files(spark: SparkSession, data_dir: str, model: Embedder, k: int) -> DataFrame:
     embedded = embed_images(image_files(spark, data_dir), model).select("file_path", model.output_column)
-    results = search.search_by_image(as_entries(embedded, row_id=None), read_table(spark, data_dir, "query_images"), model, 5)
-    return _listed(results, "query_image_id")
+    pictures = read_table(spark, data_dir, "query_images")
+    return search.search_by_image(as_entries(embedded, row_id=None), pictures, model, k)
+
+
+def search_similar_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each query picture, exactly the five most similar segmented regions, to find a motif inside pictures."""
+    model = ColourGridEmbedder()
+    regions = embed_regions(image_files(spark, data_dir), BrightnessSegmenter(), model, new_folder(spark, "regions"))
+    keyed = regions.select(F.struct("file_path", "mask_index").alias("region"), "vector", "area")
+    entries = as_entries(keyed, "region", "vector", row_id=None)
+    results = search.search_by_image(entries, read_table(spark, data_dir, "query_images"), model, k=5)
+    return results.select(F.col("query_id").alias("query_image_id"), "rank", "key.*", "area", "score")
 
 
 def search_probed_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,22 +27,28 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     Spark can't foresee that a filter or an aggregate leaves few rows of a large table, and would
     shuffle the other side before finding out. What it already knows to be small is left to it.
     """
-    if _estimated_bytes(keys) < limit_for(keys, "smallTableBytesPerCore"):
+    if fits_one_task(keys):
         return keys
     table = collect_if_small(keys, "broadcastKeys")
     return keys if table is None else as_broadcast(table, keys)
 
 
-def leaves_cores_idle(rows: DataFrame) -> bool:
-    """Whether the table is too small for Spark to cut it into a split for every core."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return _estimated_bytes(rows) < cores * limit_for(rows, "smallTableBytesPerCore")
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the sizes of the table's files show, without running anything, that it is tiny."""
+    return _estimated_bytes(rows) < limit_for(rows, "smallTableBytesPerCore")
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Hand a small table to all cores before costly work. Larger tables aren't shuffled."""
+    """Before costly work, hand a table to all cores if it is too small to have a split for each. `key` is unique."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if leaves_cores_idle(rows) else rows
+    leaves_cores_idle = _estimated_bytes(rows) < cores * limit_for(rows, "smallTableBytesPerCore")
+    return rows.repartition(cores, key) if leaves_cores_idle else rows
+
+
+def several_tasks_per_core(rows: DataFrame) -> int:
+    """A number of shuffle partitions that evens out work whose cost its bytes don't show."""
+    spark = rows.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
 from collections.abc import Iterator
 from urllib.parse import unquote, urlsplit
 
@@ -37,9 +38,10 @@ def scan_binary_files(spark: SparkSession, root: str, pattern: str = IMAGE_PATTE
     No file is opened unless the query uses `content`.
     """
     with one_listing_task_per_core(spark):
-        files = spark.read.format("binaryFile").options(**_scan_options(pattern, recursive)).load(root)
-    tasks = files.rdd.getNumPartitions() // _SPLITS_PER_TASK
-    return with_file_path(files, root).coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+        files = spark.read.format("binaryFile").options(**_scan_options(pattern)).load(_without_globs(root))
+    tasks = max(files.rdd.getNumPartitions() // _SPLITS_PER_TASK, spark.sparkContext.defaultParallelism)
+    files = with_file_path(files, root).coalesce(tasks)
+    return files if recursive else files.where(~F.col("file_path").contains("/"))
 
 
 def stream_binary_files(
@@ -49,8 +51,8 @@ def stream_binary_files(
     files = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
-        .options(**_scan_options(pattern, recursive=True), maxFileAge="100000d", maxFilesPerTrigger=files_per_batch)
-        .load(root)
+        .options(**_scan_options(pattern), maxFileAge="100000d", maxFilesPerTrigger=files_per_batch)
+        .load(_without_globs(root))
     )
     return with_file_path(files, root).coalesce(spark.sparkContext.defaultParallelism)
 
@@ -73,8 +75,13 @@ def with_file_path(files: DataFrame, root: str) -> DataFrame:
     ).where(~is_hidden("file_path") & (F.col("length") > 0))
 
 
-def _scan_options(pattern: str, recursive: bool) -> dict[str, str | bool]:
-    return {"pathGlobFilter": pattern, "recursiveFileLookup": recursive, **_WITHOUT_CHECKSUM_FILES}
+def _scan_options(pattern: str) -> dict[str, str | bool]:
+    # Spark walks the whole tree in any case. Without this lookup, it would take folders like a=b for partitions.
+    return {"pathGlobFilter": pattern, "recursiveFileLookup": True, **_WITHOUT_CHECKSUM_FILES}
+
+
+def _without_globs(path: str) -> str:
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
 def list_files(spark: SparkSession, root: str, recursive: bool = False) -> DataFrame:

@@ -72,16 +72,20 @@ class KeyedTable:
         """
         news = latest_per_key(changes, self.keys, self.order)
         if self.changes.batches() or self._folded.batches():
-            stored = _broadcast_if_few(self._history()).alias("stored")
+            stored = _broadcast_if_few(self.history()).alias("stored")
             outdated = self._position("stored") >= self._position("given")
             news = news.alias("given").join(stored, [*self._same_key(), outdated], "left_anti")
         if complete is not None:
             news = complete(news)
         self.changes.append(news.select(*(F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema), DELETED))
 
+    def history(self) -> DataFrame:
+        """The key and `order` columns of the changes that the table has taken, deletes included."""
+        return self._folded.read().unionByName(self.changes.read().select(*self.keys, *self.order))
+
     def inherit_history(self, predecessor: KeyedTable) -> None:
         """Note which changes the snapshot already reflects, so that older ones can't undo them later."""
-        self._folded.append(latest_per_key(predecessor._history(), self.keys, self.order))
+        self._folded.append(latest_per_key(predecessor.history(), self.keys, self.order))
 
     @property
     def changes(self) -> AppendTable:
@@ -94,9 +98,6 @@ class KeyedTable:
         schema = StructType([self.schema[name] for name in (*self.keys, *self.order)])
         return AppendTable(self.spark, f"{self.path}/folded", schema)
 
-    def _history(self) -> DataFrame:
-        return self._folded.read().unionByName(self.changes.read().select(*self.keys, *self.order))
-
     def _same_key(self) -> list[Column]:
         return [F.col(f"given.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in self.keys]
 

@@ -44,6 +44,16 @@ def test_classify_collection_by_neighbours(spark, collection):
     assert exact >= 0.9 * len(predicted)
 
 
+def test_search_precision_by_label(spark, collection):
+    labels, hits = collection.labels, defaultdict(list)
+    labelled = Corpus({path: collection.entries.vectors[path] for path in labels})
+    for path, label in labels.items():
+        hits[label] += [labels[other] == label for _, other, _ in labelled.best(labelled.vectors[path], 10, exclude=path)]
+    result, sizes = rows_of(learning.search_precision_by_label(spark, collection.path)), Counter(labels.values())
+    assert_same_rows([row[:3] for row in result], [(label, sizes[label], len(hits[label])) for label in hits])
+    assert all(precision == pytest.approx(np.mean(hits[label]), abs=0.05) for label, _, _, precision in result)
+
+
 def test_train_image_classifier(spark, collection):
     vectors, labels = collection.entries.vectors, collection.labels
     held_out = {path for path in labels if md5(path.encode()).hexdigest()[0] in "0123"}

@@ -151,6 +151,36 @@ def test_reembed_and_swap_index(spark, collection):
     assert_same_rows(indexes.reembed_and_swap_index(spark, collection.path), expected)
 
 
+def test_search_similar_regions(spark, collection):
+    regions, areas = {}, {}
+    for path, content in collection.files.items():
+        for number, mask in enumerate(segment(content) or []):
+            if is_valid(vector := embed_pixels(np.where(mask[:, :, None], decode_rgb(content), 0))):
+                regions[path, number], areas[path, number] = vector, mask.sum()
+    corpus = Corpus(regions)
+    expected = [
+        (row["query_image_id"], rank, *region, areas[region], score)
+        for row in collection.rows("query_images")
+        if is_valid(query := embed(row["content"]))
+        for rank, region, score in corpus.best(query, 5)
+    ]
+    assert_same_rows(searches.search_similar_regions(spark, collection.path), expected)
+
+
+def test_compare_model_versions(spark, collection):
+    lists = defaultdict(lambda: {1: [], 2: []})
+    for version in (1, 2):
+        corpus = Corpus({path: v for path, data in collection.files.items() if is_valid(v := embed(data, version))})
+        for row in collection.rows("query_images"):
+            if is_valid(query := embed(row["content"], version)):
+                lists[row["query_image_id"]][version] = [path for _, path, _ in corpus.best(query, 10)]
+    expected = [
+        (query, len(best[1]), len(best[2]), len(set(best[1]) & set(best[2])), best[1][:1] == best[2][:1])
+        for query, best in lists.items()
+    ]
+    assert_same_rows(searches.compare_model_versions(spark, collection.path), expected)
+
+
 def test_search_by_image(spark, collection):
     corpus = Corpus({path: vector for path, content in collection.files.items() if is_valid(vector := embed(content))})
     expected = [

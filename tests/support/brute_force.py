@@ -109,3 +109,13 @@ def k_means(points: np.ndarray, centres: np.ndarray, iterations: int) -> tuple[n
         for number in set(nearest.tolist()):
             centres[number] = points[nearest == number].mean(axis=0)
     return nearest, distances.min(axis=0)
+
+
+def smallest_connected(nodes: Iterable, links: Iterable[tuple]) -> dict:
+    """For each node, the smallest one that a chain of links leads to."""
+    groups = {node: {node} for node in nodes}
+    for left, right in links:
+        if groups[left] is not groups[right]:
+            merged = groups[left] | groups[right]
+            groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}

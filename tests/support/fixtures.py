@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import os
+import uuid
 from collections.abc import Iterator
 
 import pytest
@@ -36,11 +37,12 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "3g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
@@ -49,6 +51,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def table_name(spark: SparkSession) -> str:
+    """The name of a table that doesn't exist yet, in a schema that doesn't either."""
+    return f"schema_{uuid.uuid4().hex}.pictures"
+
+
 @pytest.fixture
 def cramped(spark: SparkSession) -> Iterator[None]:
     with settings(spark, CRAMPED_LIMITS):
