@@ -18,6 +18,7 @@ from lenslake.jobs.model_runs import log_model_run
 from lenslake.models import BatchModel
 from lenslake.operators.search import image_queries
 from lenslake.sources.folders import IMAGE_PATTERN, scan_binary_files
+from lenslake.sources.listing import scan_large_folder
 from lenslake.streaming.index_sync import stream_feed, sync_index
 from lenslake.streaming.new_files import embed_new_files
 
@@ -31,6 +32,13 @@ _ARGUMENTS = {
     "output": {"help": "path of the table to write"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "--pattern": {"default": IMAGE_PATTERN, "help": "names of the files to read (default: %(default)s)"},
+    "--large": {
+        "dest": "scan",
+        "action": "store_const",
+        "const": scan_large_folder,
+        "default": scan_binary_files,
+        "help": "have the executors list the folder, for tens of millions of files and more",
+    },
     "--format": {"default": "parquet", "help": "table format (default: %(default)s)"},
     "--model": {"required": True, "help": "a class in lenslake.models, or one of your own as module:Class"},
     "--model-options": {"type": json.loads, "default": {}, "help": "the class's arguments, as a JSON object"},
@@ -54,13 +62,15 @@ def _model(options: argparse.Namespace) -> BatchModel:
 
 def _embed_folder(spark: SparkSession, options: argparse.Namespace) -> None:
     """Embed every picture in a folder into a new table."""
-    run = embed_folder(spark, options.folder, _model(options), options.table, options.pattern, options.format)
+    model = _model(options)
+    run = embed_folder(spark, options.folder, model, options.table, options.pattern, options.format, options.scan)
     run.failures().show(truncate=False)
 
 
 def _segment_folder(spark: SparkSession, options: argparse.Namespace) -> None:
     """Segment every picture in a folder into a new table."""
-    run = segment_folder(spark, options.folder, _model(options), options.table, options.pattern, options.format)
+    model = _model(options)
+    run = segment_folder(spark, options.folder, model, options.table, options.pattern, options.format, options.scan)
     run.failures().show(truncate=False)
 
 
@@ -102,21 +112,20 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _log_run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a model over a folder and append its tags, signature and metrics to a run table."""
-    names = options.experiment, options.run_name
-    record = log_model_run(spark, options.folder, _model(options), options.output, *names, options.tags, options.pattern)
-    record.show(truncate=False)
+    details = {name: getattr(options, name) for name in ("experiment", "run_name", "tags", "pattern", "scan")}
+    log_model_run(spark, options.folder, _model(options), options.output, **details).show(truncate=False)
 
 
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
-    "embed-folder": (_embed_folder, ("folder", "table", "--format", *_MODEL_ON_FOLDER)),
-    "segment-folder": (_segment_folder, ("folder", "table", "--format", *_MODEL_ON_FOLDER)),
+    "embed-folder": (_embed_folder, ("folder", "table", "--format", "--large", *_MODEL_ON_FOLDER)),
+    "segment-folder": (_segment_folder, ("folder", "table", "--format", "--large", *_MODEL_ON_FOLDER)),
     "embed-new-files": (_embed_new_files, ("folder", "output", "checkpoint", *_MODEL_ON_FOLDER)),
     "create-index": (_create_index, ("table", "index", "--key", "--vector-column", "--dimension", "--metric")),
     "sync-index": (_sync_index, ("index", "feed", "checkpoint")),
     "sync-with-table": (_sync_with_table, ("index",)),
     "compact-index": (_compact_index, ("index", "--refit")),
     "search": (_search, ("index", "folder", "output", "--results", *_MODEL_ON_FOLDER)),
-    "log-run": (_log_run, ("folder", "output", "--experiment", "--run-name", "--tags", *_MODEL_ON_FOLDER)),
+    "log-run": (_log_run, ("folder", "output", "--experiment", "--run-name", "--tags", "--large", *_MODEL_ON_FOLDER)),
 }
 
 

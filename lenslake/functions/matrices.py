@@ -48,14 +48,24 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def to_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    """An Arrow struct column with these fields."""
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def to_lists(rows: np.ndarray, values: np.ndarray | pa.Array, row_count: int) -> pa.ListArray:
     """One list per row, from values and the ascending numbers of the rows that they belong to."""
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(row_count + 1)).astype(np.int32), values)
 
 
+def row_lengths(matrix: np.ndarray) -> np.ndarray:
+    """The Euclidean length of each row, in double precision."""
+    return np.sqrt(row_dots(matrix, matrix))
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1, in double precision. Rows of zeros stay as they are."""
-    lengths = np.sqrt(row_dots(matrix, matrix))
+    lengths = row_lengths(matrix)
     return matrix / np.where(lengths > 0, lengths, 1)[:, None]
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lenslake.functions.matrices import finite_rows, row_dots, scattered
+from lenslake.functions.matrices import finite_rows, row_dots, row_lengths, scattered
 from lenslake.runtime.shipping import arrow_function
 
 DIMENSION = 512
@@ -47,7 +47,7 @@ def is_finite(vector: Column | str, dimension: int = DIMENSION) -> Column:
 
 def norm(vector: Column | str, dimension: int = DIMENSION) -> Column:
     """The Euclidean length, in double precision; null unless the vector `is_finite`."""
-    return _measure(vector, dimension, lambda matrix: np.sqrt(row_dots(matrix, matrix)))
+    return _measure(vector, dimension, row_lengths)
 
 
 def weighted_sum(vector: Column | str, dimension: int = DIMENSION) -> Column:

@@ -17,11 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lenslake.functions.matrices import rank_within, row_ranges, to_lists
+from lenslake.functions.matrices import rank_within, row_ranges, to_lists, to_structs
 from lenslake.functions.vectors import DIMENSION
 from lenslake.index.questions import Questions, is_allowed, with_wanted
 from lenslake.operators.centres import Centres
 from lenslake.operators.clustering import cell_bundles, fit_cells
+from lenslake.operators.rows import with_fields
 from lenslake.operators.search import search_exact
 from lenslake.runtime.workspace import checkpointed
 
@@ -67,13 +68,13 @@ class Cells:
         An optional column `exclude` names a key that the query must not get. Without `n_probe`, it
         is tuned on a sample of the queries, and a batch no larger than that sample is answered exactly.
         """
-        return self.answer(Questions.of(queries, k), n_probe, target_recall)
+        return self.answer(Questions.of(checkpointed(queries), k), n_probe, target_recall)
 
     def answer(self, questions: Questions, n_probe: int | None = None, target_recall: float = 0.97) -> DataFrame:
         """`search` for queries that are already prepared."""
         wanted = F.col("wanted")
         if n_probe is None and questions.count <= TUNING_QUERIES:
-            return questions.results(search_exact(self.entries, questions.to_search(), wanted, self.metric), self.metric)
+            return questions.exact_results(self.entries, self.metric)
         if n_probe is None:
             n_probe = self.tune_probes(questions.sample(TUNING_QUERIES), F.col("k"), target_recall)
         probing = self._with_probes(questions.to_search(), n_probe, self.sizes, wanted * _CANDIDATES_PER_RESULT)
@@ -95,8 +96,8 @@ class Cells:
         truth = found.where(is_allowed()).select("query_id", "cell_id").toArrow()
         nearest_first = self.centres.nearest(self.centres.block_of(typical["vector"]), len(self.centres)).stored
         positions = nearest_first.reshape(typical.num_rows, -1).argsort(axis=1) + 1
-        rows, cells = pc.index_in(truth["query_id"], typical["query_id"]), pc.index_in(truth["cell_id"], self.centres.ids)
-        needed = positions[rows.to_numpy(), cells.to_numpy()]
+        askers = pc.index_in(truth["query_id"], typical["query_id"]).to_numpy()
+        needed = positions[askers, pc.index_in(truth["cell_id"], self.centres.ids).to_numpy()]
         return int(np.quantile(needed, target_recall, method="higher")) if len(needed) else 1
 
     def recall_by_probes(self, queries: DataFrame, k: int, probe_counts: Sequence[int]) -> DataFrame:
@@ -120,14 +121,16 @@ class Cells:
             F.avg("candidates").alias("mean_candidates"),
         )
 
-    def _with_probes(self, queries: DataFrame, n_probe: int, sizes: np.ndarray, min_candidates: int | Column = 0) -> DataFrame:
+    def _with_probes(
+        self, queries: DataFrame, n_probe: int, sizes: np.ndarray, min_candidates: int | Column = 0
+    ) -> DataFrame:
         """Add the probed cells as the array `cell_id`, nearest first, and the running total of their `candidates`."""
         if n_probe < 1:
             raise ValueError("n_probe must be at least 1")
         probes = self.centres.column_function(
             functools.partial(_probes, n_probe=n_probe, sizes=sizes), "cell_id array<bigint>, candidates array<bigint>"
         )
-        return queries.withColumn("_probes", probes("vector", F.lit(min_candidates))).select(*queries.columns, "_probes.*")
+        return with_fields(queries, probes("vector", F.lit(min_candidates)))
 
 
 def search_approximate(
@@ -138,13 +141,13 @@ def search_approximate(
     dimension: int = DIMENSION,
     target_recall: float = 0.97,
 ) -> DataFrame:
-    """`Cells.search` for entries that have no index. They are read several times, so checkpoint them first.
+    """`Cells.search` for entries that have no index. Both sides are read several times, so checkpoint them.
 
     Cells are fitted only if there are too many queries to broadcast; for fewer, one exact scan costs less.
     """
     questions = Questions.of(queries, k)
     if questions.are_few:
-        return questions.results(search_exact(entries, questions.to_search(), F.col("wanted"), metric), metric)
+        return questions.exact_results(entries, metric)
     cells = Cells.around(entries, fit_cells(entries, metric=metric, dimension=dimension), metric)
     return cells.answer(questions, target_recall=target_recall).drop("cell_id")
 
@@ -160,6 +163,7 @@ def cell_statistics(assigned: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def _probes(centres: Centres, vectors: pa.Array, min_candidates: pa.Array, n_probe: int, sizes: np.ndarray) -> pa.Array:
+    """Each vector's `n_probe` nearest cells, and the next ones until they hold its `min_candidates`."""
     fewest_possible = np.cumsum(np.sort(sizes))
     parts = []
     for part in row_ranges(len(vectors), 1024):
@@ -169,7 +173,7 @@ def _probes(centres: Centres, vectors: pa.Array, min_candidates: pa.Array, n_pro
         before = np.cumsum(sizes[cells]) - sizes[cells]
         before -= before[np.searchsorted(rows, rows)]
         probed = (rank_within(rows) < n_probe) | (before < needed[rows])
-        values = centres.ids.take(cells[probed]).cast(pa.int64()), pa.array((before + sizes[cells])[probed])
-        lists = [to_lists(rows[probed], column, len(needed)) for column in values]
-        parts.append(pa.StructArray.from_arrays(lists, ["cell_id", "candidates"]))
+        cell_ids = to_lists(rows[probed], centres.ids.take(cells[probed]).cast(pa.int64()), len(needed))
+        candidates = to_lists(rows[probed], (before + sizes[cells])[probed], len(needed))
+        parts.append(to_structs(cell_id=cell_ids, candidates=candidates))
     return pa.concat_arrays(parts)

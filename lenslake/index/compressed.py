@@ -96,7 +96,8 @@ class CompressedIndex:
             return to_vectors(quantiser.value.bit_weights(to_matrix(vectors)))
 
         weighted = queries.select("query_id", arrow_function(bit_weights, "array<float>")("vector").alias("vector"))
-        return search_exact(self.codes.withColumnRenamed("code", "vector"), weighted, size, "dot").select("query_id", "key")
+        bits = self.codes.withColumnRenamed("code", "vector")
+        return search_exact(bits, weighted, size, "dot").select("query_id", "key")
 
     def search(self, queries: DataFrame, entries: DataFrame, k: int = 10, shortlist: int = 200) -> DataFrame:
         """The `k` best of each query's shortlist by true cosine, for which `entries` supply the full vectors."""

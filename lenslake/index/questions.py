@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from lenslake.functions.vectors import fingerprint
 from lenslake.operators.rows import first_per_key, sample_evenly
-from lenslake.operators.search import ranked
+from lenslake.operators.search import ranked, search_exact
 from lenslake.runtime.combining import salted_join
 from lenslake.runtime.settings import limit_for
-from lenslake.runtime.workspace import checkpointed
 
 
 @dataclass(frozen=True)
 class Questions:
-    """The checkpointed `queries`, and the `count` of searches that it takes to answer them.
+    """Queries that are cheap to read again, and the `count` of searches that it takes to answer them.
 
     If many queries are equal, they are `merged` into one search and share its answer. That saves
     work on popular vectors, and keeps the copies of one picture from meeting each other pair by pair.
@@ -31,7 +30,7 @@ class Questions:
     @classmethod
     def of(cls, queries: DataFrame, k: int | Column) -> Questions:
         """Prepare queries that want `k` results each."""
-        asked = checkpointed(with_wanted(queries, k).withColumn("question", fingerprint("wanted", "vector")))
+        asked = with_wanted(queries, k).withColumn("question", fingerprint("wanted", "vector"))
         copies = asked.groupBy("question").count()
         distinct, total, most = (n or 0 for n in copies.agg(F.count("*"), F.sum("count"), F.max("count")).first())
         merged = most > limit_for(queries, "blockRows") // 4 or total > 2 * distinct
@@ -44,7 +43,8 @@ class Questions:
 
     def sample(self, size: int) -> DataFrame:
         """About `size` typical queries."""
-        return sample_evenly(self.queries.select("query_id", "vector", "k", "exclude"), "query_id", size, self.query_count)
+        sample = sample_evenly(self.queries, "query_id", size, self.query_count)
+        return sample.select("query_id", "vector", "k", "exclude")
 
     def to_search(self) -> DataFrame:
         """The searches, as queries that each want `wanted` results."""
@@ -60,6 +60,10 @@ class Questions:
             answers = salted_join(self.queries.drop("vector"), answers, "question", salt_by="query_id")
         return ranked(answers.where(is_allowed()), F.col("k"), metric).drop("question", "k", "wanted", "exclude")
 
+    def exact_results(self, entries: DataFrame, metric: str) -> DataFrame:
+        """`results` from searching all entries."""
+        return self.results(search_exact(entries, self.to_search(), F.col("wanted"), metric), metric)
+
 
 def with_wanted(queries: DataFrame, k: int | Column) -> DataFrame:
     """Add `k`, and `wanted`, which leaves room for the excluded key. Queries that want nothing drop out."""

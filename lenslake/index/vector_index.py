@@ -71,7 +71,8 @@ class VectorIndex:
         folder = f"{path}/{manifest['folder']}"
         stored_centres = spark.read.schema("cell_id bigint, centre array<double>").parquet(f"{folder}/centres")
         centres = Centres.collect(stored_centres, metric=manifest["cell_metric"])
-        return cls(path, generation, folder, IndexSpec(**manifest["spec"]), centres, KeyedTable.open(spark, f"{folder}/entries"))
+        table = KeyedTable.open(spark, f"{folder}/entries")
+        return cls(path, generation, folder, IndexSpec(**manifest["spec"]), centres, table)
 
     def entries(self) -> DataFrame:
         """The live entries, with cell_id and centre_score. A filter on cell_id reads only those cells."""

@@ -22,8 +22,8 @@ def embed_with_quarantine(images: DataFrame, model: Embedder, path: str) -> tupl
     outcome = F.when(F.isnull("error_message"), "embedded").otherwise("quarantined")
     stored = write_parquet(results.withColumn("outcome", outcome), path, partition_by="outcome")
     vectors = stored.where(F.col("outcome") == "embedded").select("file_path", model.output_column)
-    quarantine = stored.where(F.col("outcome") == "quarantined").select("file_path", "byte_count", "reason", "error_message")
-    return vectors, quarantine
+    quarantine = stored.where(F.col("outcome") == "quarantined")
+    return vectors, quarantine.select("file_path", "byte_count", "reason", "error_message")
 
 
 def embed_regions(images: DataFrame, segmenter: Segmenter, embedder: Embedder, path: str) -> DataFrame:
@@ -56,8 +56,8 @@ def embed_in_slices(
         if part.stored:
             missing = pending.select("file_path").join(done, "file_path", "left_anti")
             pending = pending.join(broadcast_if_small(missing), "file_path", "left_semi")
-        embedded = embed_images(spread(pending, "file_path"), model)
-        table.append(embedded.select("file_path", model.output_column, "error_message", F.lit(attempt).alias("attempt")))
+        embedded = embed_images(spread(pending, "file_path"), model).withColumn("attempt", F.lit(attempt))
+        table.append(embedded.select(done.columns))
     return table.read()
 
 

@@ -12,7 +12,7 @@ from lenslake.operators.audit import reconcile_counts
 from lenslake.operators.inference import embed_images, inference_errors, segment_images
 from lenslake.operators.rows import project_columns, with_row_id
 from lenslake.sources.catalog import CHANGE_FEED_PROPERTY, save_table, set_table_properties
-from lenslake.sources.folders import IMAGE_PATTERN, scan_binary_files
+from lenslake.sources.folders import IMAGE_PATTERN, FolderScan, scan_binary_files
 
 logger = logging.getLogger(__name__)
 
@@ -40,13 +40,14 @@ def embed_folder(
     table_name: str,
     pattern: str = IMAGE_PATTERN,
     table_format: str = "parquet",
+    scan: FolderScan = scan_binary_files,
 ) -> SavedRun:
     """Save file_path, vector, error_message and a unique id for every matching file, as a new table.
 
     A bad picture keeps its row, with a null vector. The table is marked for an index to follow only
-    after it has passed the audit.
+    after it has passed the audit. For a very large tree, pass `scan_large_folder` as `scan`.
     """
-    files = scan_binary_files(spark, folder, pattern)
+    files = scan(spark, folder, pattern)
     rows = project_columns(embed_images(files, model), "file_path", model.output_column, "error_message")
     run = _save_audited(files, with_row_id(rows, method="monotonic"), table_name, table_format)
     set_table_properties(spark, table_name, {CHANGE_FEED_PROPERTY: "true"})
@@ -60,9 +61,10 @@ def segment_folder(
     table_name: str,
     pattern: str = IMAGE_PATTERN,
     table_format: str = "parquet",
+    scan: FolderScan = scan_binary_files,
 ) -> SavedRun:
     """Save file_path, the full masks and error_message for every matching file, as a new table."""
-    files = scan_binary_files(spark, folder, pattern)
+    files = scan(spark, folder, pattern)
     rows = project_columns(segment_images(files, model), "file_path", model.output_column, "error_message")
     return _save_audited(files, rows, table_name, table_format)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import secrets
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lenslake.functions.images import total_area
@@ -13,7 +13,7 @@ from lenslake.models.base import Embedder, Segmenter
 from lenslake.operators.inference import embed_images, infer_signature, segment_images
 from lenslake.operators.run_metrics import RUN_RECORD_SCHEMA, run_fact, run_figures, run_records
 from lenslake.sources.append_table import AppendTable
-from lenslake.sources.folders import IMAGE_PATTERN, scan_binary_files
+from lenslake.sources.folders import IMAGE_PATTERN, FolderScan, scan_binary_files
 
 
 def run_table(spark: SparkSession, path: str) -> AppendTable:
@@ -30,37 +30,43 @@ def log_model_run(
     run_name: str,
     tags: Mapping[str, str] | None = None,
     pattern: str = IMAGE_PATTERN,
+    scan: FolderScan = scan_binary_files,
 ) -> DataFrame:
     """Run the model on every matching file, append the run's record to the run table and return that record.
 
     The record has the model's own tags with `tags` laid over them, the signature inferred from a
     sample, the number of inputs, and the metrics of the model's type over all files.
     """
-    run_id = secrets.randbits(63)
-    files = scan_binary_files(spark, folder, pattern)
-    facts = [
-        run_fact("signature", part.direction, text=F.lit(part.data_type))
-        for part in infer_signature(files, {"model": model}).collect()
-    ]
-    facts.append(run_fact("metric", "num_failed", number=F.col("num_failed")))
-    totals = []
-    if isinstance(model, Segmenter):
-        predicted = segment_images(files, model)
-        totals.append(F.coalesce(F.sum(total_area(model.output_column)), F.lit(0)).alias("total_area"))
-        facts.append(run_fact("metric", "total_area", number=F.col("total_area")))
-    else:
-        predicted = embed_images(files, model)
-    all_tags = [
-        F.struct(F.lit(name).alias("name"), F.lit(value).alias("value")) for name, value in {**model.tags(), **(tags or {})}.items()
-    ]
-    run = predicted.withColumn("output_length", F.array_size(model.output_column)).agg(
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        F.lit(experiment).alias("experiment"),
-        F.lit(run_name).alias("run_name"),
-        F.array(*all_tags).alias("tags"),
-        *run_figures(first_by="file_path"),
-        *totals,
+    files = scan(spark, folder, pattern)
+    signature = infer_signature(files, {"model": model}).collect()
+    figures, further_metrics = _measured(files, model)
+    run_id, all_tags = secrets.randbits(63), model.tags() | dict(tags or {})
+    run = figures.withColumns(
+        {
+            "run_id": F.lit(run_id).cast("bigint"),
+            "experiment": F.lit(experiment),
+            "run_name": F.lit(run_name),
+            "tags": F.array(*(_tag(name, value) for name, value in all_tags.items())),
+        }
     )
+    facts = [run_fact("signature", part.direction, text=F.lit(part.data_type)) for part in signature]
+    facts += [run_fact("metric", name, number=F.col(name)) for name in further_metrics]
     table = run_table(spark, run_table_path)
     table.append(run_records(run, *facts))
     return table.read().where(F.col("run_id") == run_id)
+
+
+def _measured(files: DataFrame, model: Embedder | Segmenter) -> tuple[DataFrame, list[str]]:
+    """One row of `run_figures` over all files, and the names of the figures that only a live run records."""
+    figures, further_metrics = [*run_figures(first_by="file_path")], ["num_failed"]
+    if isinstance(model, Segmenter):
+        predicted = segment_images(files, model)
+        figures.append(F.coalesce(F.sum(total_area(model.output_column)), F.lit(0)).alias("total_area"))
+        further_metrics.append("total_area")
+    else:
+        predicted = embed_images(files, model)
+    return predicted.withColumn("output_length", F.array_size(model.output_column)).agg(*figures), further_metrics
+
+
+def _tag(name: str, value: str) -> Column:
+    return F.struct(F.lit(name).alias("name"), F.lit(value).cast("string").alias("value"))

@@ -42,7 +42,9 @@ def backfill_embeddings(table: KeyedTable, files: DataFrame, model: Embedder, di
     stored, vector = table.read(), model.output_column
     usable = F.when(F.isnotnull(vector), is_valid(vector, dimension))
     reason = (
-        F.when(F.col("embedding_rows") == 0, "missing").when(F.isnull("latest"), "failed").when(~F.col("latest"), "invalid")
+        F.when(F.col("embedding_rows") == 0, "missing")
+        .when(F.isnull("latest"), "failed")
+        .when(~F.col("latest"), "invalid")
     )
     states = path_states(files, stored, latest=usable).where("scanned")
     work = checkpointed(states.select("file_path", reason.alias("reason")).dropna())

@@ -27,7 +27,8 @@ class UnitEmbedder(BatchModel):
         self.embedder.load()
 
     def predict(self, pictures: Sequence[np.ndarray]) -> list[tuple | None]:
-        return [None if vector is None else _scaled(np.asarray(vector, float)) for vector in self.embedder.predict(pictures)]
+        vectors = self.embedder.predict(pictures)
+        return [None if vector is None else _scaled(np.asarray(vector, float)) for vector in vectors]
 
 
 def _scaled(vector: np.ndarray) -> tuple:
@@ -42,13 +43,18 @@ class MaskGeometry(BatchModel):
     segmenter: Segmenter
 
     output_column = "geometry"
-    output_type = "array<struct<mask_index:int,area:bigint,coverage:double,min_row:int,max_row:int,min_col:int,max_col:int>>"
+    output_type = (
+        "array<struct<mask_index:int,area:bigint,coverage:double,min_row:int,max_row:int,min_col:int,max_col:int>>"
+    )
 
     def load(self) -> None:
         self.segmenter.load()
 
     def predict(self, pictures: Sequence[np.ndarray]) -> list[list[tuple]]:
-        return [[_geometry(*numbered) for numbered in enumerate(self.segmenter.segment(picture))] for picture in pictures]
+        return [
+            [_geometry(number, mask) for number, mask in enumerate(self.segmenter.segment(picture))]
+            for picture in pictures
+        ]
 
 
 def _geometry(number: int, mask: np.ndarray) -> tuple:

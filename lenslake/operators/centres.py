@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lenslake.functions.matrices import scattered, to_matrix, to_vectors, unit_rows
+from lenslake.functions.matrices import scattered, to_matrix, to_structs, to_vectors, unit_rows
 from lenslake.functions.scoring import Block, Pairs, Ranking
 from lenslake.operators.entries import entries_as_queries
 from lenslake.operators.search import search_exact
@@ -101,10 +101,12 @@ def _nearest_centre(centres: Centres, vectors: pa.Array) -> pa.Array:
     if not present.any():
         return pa.nulls(len(vectors), pa.struct([("id", centres.ids.type), ("score", pa.float64())]))
     pairs = centres.nearest(centres.block_of(vectors.drop_null()))
-    return scattered(pa.StructArray.from_arrays([centres.ids.take(pairs.stored), pairs.scores], ["id", "score"]), present)
+    return scattered(to_structs(id=centres.ids.take(pairs.stored), score=pairs.scores), present)
 
 
-def assign_to_nearest(entries: DataFrame, centres: DataFrame, id_col: str = "cell_id", metric: str = "cosine") -> DataFrame:
+def assign_to_nearest(
+    entries: DataFrame, centres: DataFrame, id_col: str = "cell_id", metric: str = "cosine"
+) -> DataFrame:
     """`Centres.assign` for a table of centres of any size. Without centres there are no rows."""
     few = Centres.collect_if_small(centres, id_col, metric)
     if few is not None:

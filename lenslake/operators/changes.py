@@ -34,8 +34,8 @@ def table_changes(old: DataFrame, new: DataFrame, key: str, version: int) -> Dat
 
     Null equals null and NaN equals NaN, also inside vectors, so a faulty row isn't updated forever.
     """
-    payload = [name for name in old.columns if name != key]
-    both = old.select(key, F.struct(*payload).alias("old")).join(new.select(key, F.struct(*payload).alias("new")), key, "full")
+    payload = F.struct(*(name for name in old.columns if name != key))
+    both = old.select(key, payload.alias("old")).join(new.select(key, payload.alias("new")), key, "full")
     change_types = (
         F.when(F.isnull("old"), F.lit(["insert"]))
         .when(F.isnull("new"), F.lit(["delete"]))
@@ -63,7 +63,8 @@ def as_upserts(feed: DataFrame, key: str = "file_path") -> DataFrame:
 
 def as_unchanged(snapshot: DataFrame) -> DataFrame:
     """Give snapshot rows the `commit_version` and `change_type` of a row that no change has touched."""
-    return snapshot.withColumns({"commit_version": F.lit(None).cast("bigint"), "change_type": F.lit(None).cast("string")})
+    nothing = F.lit(None)
+    return snapshot.withColumns({"commit_version": nothing.cast("bigint"), "change_type": nothing.cast("string")})
 
 
 def file_upserts(events: DataFrame) -> DataFrame:
@@ -74,12 +75,14 @@ def file_upserts(events: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(snapshot: DataFrame, feed: DataFrame, key: str = "file_path", as_of: datetime | None = None) -> DataFrame:
+def apply_changes(
+    snapshot: DataFrame, feed: DataFrame, key: str = "file_path", as_of: datetime | None = None
+) -> DataFrame:
     """The table after its feed, or as it stood at `as_of`, with each row's `commit_version` and `change_type`."""
     if as_of is not None:
         feed = feed.where(F.col("_commit_timestamp") <= F.lit(as_of))
     upserts = as_upserts(feed, key)
-    untouched = snapshot.join(broadcast_if_small(upserts.select(key)), key, "left_anti")
+    untouched = snapshot.join(broadcast_if_small(upserts.select(key).distinct()), key, "left_anti")
     changed = latest_per_key(upserts, [key], CHANGE_ORDER).where(~F.col(DELETED)).drop(DELETED)
     return stacked(as_unchanged(untouched), changed)
 

@@ -11,9 +11,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lenslake.functions.matrices import row_products, row_ranges, sum_by_group, to_matrix, to_vectors, unit_rows
+from lenslake.functions.matrices import (
+    row_products,
+    row_ranges,
+    sum_by_group,
+    to_matrix,
+    to_structs,
+    to_vectors,
+    unit_rows,
+)
 from lenslake.functions.vectors import DIMENSION
 from lenslake.operators.centres import assign_to_nearest
+from lenslake.operators.rows import with_fields
 from lenslake.operators.search import search_exact
 from lenslake.operators.sums import mean_directions, sum_over_batches
 from lenslake.runtime.shipping import arrow_function
@@ -94,22 +103,21 @@ class LinearClassifier:
 
     def predict(self, entries: DataFrame) -> DataFrame:
         """Add `predicted_label` and its probability, `confidence`."""
+        fields = "struct<predicted_label:string,confidence:double>"
         if len(self.labels) == 0:
-            nothing = F.lit(None)
-            return entries.withColumns({"predicted_label": nothing.cast("string"), "confidence": nothing.cast("double")})
+            return with_fields(entries, F.lit(None).cast(fields))
         shared = entries.sparkSession.sparkContext.broadcast(self)
 
         def classify(vectors: pa.Array) -> pa.Array:
             return pa.concat_arrays(list(shared.value._classify(to_matrix(vectors))))
 
-        prediction = arrow_function(classify, "predicted_label string, confidence double")
-        return entries.withColumn("_prediction", prediction("vector")).select(*entries.columns, "_prediction.*")
+        return with_fields(entries, arrow_function(classify, fields)("vector"))
 
     def _classify(self, vectors: np.ndarray) -> Iterator[pa.StructArray]:
         for rows in row_ranges(len(vectors), 512):
             scores = row_products(unit_rows(vectors[rows]), self.weights.T) + self.intercepts
             confidence = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-            yield pa.StructArray.from_arrays([self.labels.take(scores.argmax(axis=1)), confidence], ["predicted_label", "confidence"])
+            yield to_structs(predicted_label=self.labels.take(scores.argmax(axis=1)), confidence=confidence)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write one row of label, weights and intercept per class to an unused `path`."""

@@ -15,12 +15,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lenslake.functions.matrices import earlier_copies, row_identities, sum_by_group, to_matrix, to_vectors, unit_rows
+from lenslake.functions.matrices import (
+    earlier_copies,
+    row_identities,
+    sum_by_group,
+    to_matrix,
+    to_structs,
+    to_vectors,
+    unit_rows,
+)
 from lenslake.functions.scoring import Block, exact_pairs
 from lenslake.functions.vectors import DIMENSION
 from lenslake.operators.centres import Centres
 from lenslake.operators.pairing import Bundling
-from lenslake.operators.rows import sample_evenly
+from lenslake.operators.rows import sample_evenly, with_fields
 from lenslake.operators.sums import sum_over_batches
 from lenslake.runtime.settings import limit_for
 from lenslake.runtime.workspace import checkpointed
@@ -44,7 +52,11 @@ def refine_centres(entries: DataFrame, centres: Centres, iterations: int) -> Cen
 
 
 def fit_cells(
-    entries: DataFrame, cells: int | None = None, metric: str = "cosine", dimension: int = DIMENSION, iterations: int = 2
+    entries: DataFrame,
+    cells: int | None = None,
+    metric: str = "cosine",
+    dimension: int = DIMENSION,
+    iterations: int = 2,
 ) -> Centres:
     """Centres for an index: by default half the root of the number of entries, trained on 256 entries each.
 
@@ -96,15 +108,15 @@ class Clusters:
             block = centres.block_of(vectors)
             rows, clusters, _ = centres.nearest(block)
             distances = exact_pairs(block, Block(means.value), rows, clusters, "l2").scores
-            return pa.StructArray.from_arrays([clusters.astype(np.int32), distances], ["cluster_id", "distance"])
+            return to_structs(cluster_id=clusters.astype(np.int32), distance=distances)
 
         placement = self.centres.column_function(place, "cluster_id int, distance double")
-        return entries.withColumn("_placement", placement("vector")).select(*entries.columns, "_placement.*")
+        return with_fields(entries, placement("vector"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write one row of cluster_id, centre and mean per cluster to an unused `path`."""
-        columns = {"cluster_id": self.centres.ids, "centre": to_vectors(self.centres.matrix), "mean": to_vectors(self.means)}
-        write_parameters(spark, pa.table(columns), path)
+        centres, means = to_vectors(self.centres.matrix), to_vectors(self.means)
+        write_parameters(spark, pa.table({"cluster_id": self.centres.ids, "centre": centres, "mean": means}), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Clusters:

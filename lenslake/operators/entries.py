@@ -28,7 +28,8 @@ def as_entries(
     Without `row_id`, the keys must already be unique.
     """
     rows = current_rows(table, key, row_id) if row_id else table.where(F.col(key).isNotNull())
-    return rows.where(is_searchable(vector_col, dimension, metric)).withColumnsRenamed({key: "key", vector_col: "vector"})
+    searchable = rows.where(is_searchable(vector_col, dimension, metric))
+    return searchable.withColumnsRenamed({key: "key", vector_col: "vector"})
 
 
 def rejected_rows(

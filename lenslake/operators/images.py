@@ -44,7 +44,8 @@ def preprocess_images(
     """Replace the bytes by `model_input`: resized_height, resized_width and a flat channel-first `tensor`."""
 
     def prepare(picture: np.ndarray) -> tuple:
-        return *preprocessing.resized_shape(*picture.shape[:2]), preprocessing.tensor(picture).astype(np.float32).ravel()
+        tensor = preprocessing.tensor(picture).astype(np.float32)
+        return *preprocessing.resized_shape(*picture.shape[:2]), tensor.ravel()
 
     fields = "resized_height int, resized_width int, tensor array<float>"
     return _map_pictures(images, content_col, "model_input", fields, prepare)

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from lenslake.functions.images import DECODER_NAME, MAX_PIXELS, decode_image, failure_reason, register_decoder
-from lenslake.functions.matrices import row_ranges
+from lenslake.functions.matrices import row_ranges, to_structs
 from lenslake.functions.rasters import rgb_pictures
 from lenslake.models.base import BatchModel, Embedder, Segmenter
 from lenslake.models.composed import MaskGeometry, UnitEmbedder
@@ -78,8 +78,8 @@ def embed_images(images: DataFrame, model: Embedder, normalize: bool = False) ->
     """
     if not normalize:
         return apply_model(images, model)
-    scaled = apply_model(images, UnitEmbedder(model), output_col="_scaled")
-    return scaled.withColumns({model.output_column: F.col("_scaled.vector"), "norm": F.col("_scaled.norm")}).drop("_scaled")
+    scaled = apply_model(images, UnitEmbedder(model), output_col="_unit")
+    return scaled.withColumns({model.output_column: F.col("_unit.vector"), "norm": F.col("_unit.norm")}).drop("_unit")
 
 
 def segment_images(images: DataFrame, model: Segmenter) -> DataFrame:
@@ -188,8 +188,7 @@ def _predict_column(model: BatchModel, images: pa.Array, output_type: pa.DataTyp
         seconds[rows] = (time.perf_counter() - started) / len(rows)
         for row, result in zip(rows, results):
             outputs[row], errors[row] = result
-    columns = [pa.array(outputs, output_type), pa.array(errors, pa.string()), pa.array(seconds)]
-    return pa.StructArray.from_arrays(columns, ["output", "error", "seconds"])
+    return to_structs(output=pa.array(outputs, output_type), error=pa.array(errors, pa.string()), seconds=seconds)
 
 
 def _predict_isolating_failures(model: BatchModel, inputs: Sequence[Any]) -> list[tuple[Any, str | None]]:

@@ -96,9 +96,9 @@ def compare_in_tiles(
     """Shuffle both sides into tiles of at most about `blockRows` queries and as many entries.
 
     Groups that `bundle` maps to the same value travel together, so a query that visits several of
-    them is sent once. A bundle that is too large on either side is cut by hash into a grid of tiles,
-    which turns a hot group into many ordinary pieces of work. Both sides are read twice, the first
-    time only to count them.
+    them is sent once. Rows in different bundles never meet. A bundle that is too large on either side
+    is cut by hash into a grid of tiles, which turns a hot group into many ordinary pieces of work.
+    Both sides are read twice, the first time only to count them.
     """
     queries_go_to, entries_go_to = _destinations(on, bundle or (lambda group: group))
     asking = queries.select(

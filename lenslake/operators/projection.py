@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from lenslake.functions.matrices import row_dots, row_products, to_matrix, to_vectors, unit_rows
+from lenslake.functions.matrices import row_lengths, row_products, to_matrix, to_structs, to_vectors, unit_rows
 from lenslake.functions.vectors import DIMENSION
+from lenslake.operators.rows import with_fields
 from lenslake.operators.sums import sum_over_batches
 from lenslake.runtime.filesystem import publish_json, read_json
 from lenslake.runtime.shipping import arrow_function
@@ -28,7 +29,9 @@ class Projection:
     unit_vectors: bool = False
 
     @classmethod
-    def fit(cls, entries: DataFrame, components: int, dimension: int = DIMENSION, unit_vectors: bool = False) -> Projection:
+    def fit(
+        cls, entries: DataFrame, components: int, dimension: int = DIMENSION, unit_vectors: bool = False
+    ) -> Projection:
         """Learn the leading `components` principal components."""
 
         def summand(batch: pa.RecordBatch) -> np.ndarray:
@@ -53,11 +56,11 @@ class Projection:
 
         def coordinates(vectors: pa.Array) -> pa.Array:
             centred = shared.value.centred(to_matrix(vectors))
-            columns = [to_vectors(row_products(centred, shared.value.directions.T)), np.sqrt(row_dots(centred, centred))]
-            return pa.StructArray.from_arrays(columns, ["coordinates", "centred_norm"])
+            along_directions = row_products(centred, shared.value.directions.T)
+            return to_structs(coordinates=to_vectors(along_directions), centred_norm=row_lengths(centred))
 
         projected = arrow_function(coordinates, "coordinates array<double>, centred_norm double")
-        return rows.withColumn("_projected", projected("vector")).select(*rows.columns, "_projected.*")
+        return with_fields(rows, projected("vector"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the projection as a JSON file at an unused `path`."""

@@ -25,7 +25,8 @@ def vector_queries(requests: DataFrame, dimension: int = DIMENSION, metric: str
 def example_queries(requests: DataFrame, entries: DataFrame) -> DataFrame:
     """One query per distinct request that names an entry. It has that entry's vector, and excludes the entry."""
     naming = _distinct(requests.where(F.isnotnull("like_path")), "like_path").withColumnRenamed("like_path", "key")
-    named = entries.select("key", "vector").join(broadcast_if_small(naming.select("key").distinct()), "key", "left_semi")
+    names = broadcast_if_small(naming.select("key").distinct())
+    named = entries.select("key", "vector").join(names, "key", "left_semi")
     return salted_join(naming, named, "key", salt_by="query_id").withColumnRenamed("key", "exclude")
 
 

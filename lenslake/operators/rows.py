@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lenslake.functions.paths import IMAGE_SUFFIXES, has_suffix, scan_outcome, stable_id
-from lenslake.runtime.sizing import as_broadcast, broadcast_if_small, collect_if_small, fits_one_task
+from lenslake.runtime.sizing import broadcast_if_small, broadcast_or_none, fits_one_task
 
 
 def project_columns(rows: DataFrame, *kept: str, **computed: Column) -> DataFrame:
@@ -16,6 +16,11 @@ def project_columns(rows: DataFrame, *kept: str, **computed: Column) -> DataFram
     return rows.select(*kept, *(column.alias(name) for name, column in computed.items()))
 
 
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add each field of `struct` as a column, computing the struct once."""
+    return rows.withColumn("_struct", struct).select(*rows.columns, "_struct.*")
+
+
 def filter_by_extension(files: DataFrame, suffixes: Sequence[str] = IMAGE_SUFFIXES) -> DataFrame:
     """The rows whose file_path ends in one of `suffixes`. Case matters."""
     return files.where(has_suffix("file_path", suffixes))
@@ -81,12 +86,11 @@ def current_rows(table: DataFrame, key: str = "file_path", row_id: str = "id") -
     large table is never shuffled.
     """
     keyed = table.where(F.col(key).isNotNull())
-    repeated = repeated_keys(keyed, key, row_id)
-    few = None if fits_one_task(keyed) else collect_if_small(repeated, "broadcastKeys")
+    few = None if fits_one_task(keyed) else broadcast_or_none(repeated_keys(keyed, key, row_id))
     if few is None:
         return latest_per_key(keyed, [key], [row_id])
     superseded = (F.col(key) == F.col("repeated_key")) & (F.col(row_id) < F.col("latest_id"))
-    return keyed.join(as_broadcast(few, repeated), superseded, "left_anti") if few.num_rows else keyed
+    return keyed.join(few, superseded, "left_anti")
 
 
 def repeated_keys(table: DataFrame, key: str, row_id: str) -> DataFrame:

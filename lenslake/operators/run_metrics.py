@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lenslake.models.base import Embedder, Segmenter
+from lenslake.runtime.combining import stacked
 from lenslake.runtime.sizing import broadcast_if_small
 
 RUN_RECORD_SCHEMA = (
@@ -91,11 +92,22 @@ def latency_percentiles(log: DataFrame, percents: Sequence[int] = (50, 95, 99))
     )
 
 
-def approximate_path_counts(log: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Log rows and an estimate of the distinct paths per run, and under a null run_id for the whole log."""
-    figures = F.count("*").alias("log_rows"), F.approx_count_distinct("file_path", relative_error).alias("distinct_paths")
-    per_run = log.where(F.isnotnull("run_id")).groupBy("run_id").agg(*figures)
-    return per_run.unionByName(log.agg(*figures), allowMissingColumns=True)
+def approximate_path_counts(log: DataFrame, precision_bits: int = 14) -> DataFrame:
+    """Log rows and an estimate of the distinct paths per run, and under a null run_id for the whole log.
+
+    The log is read once, and the runs' sketches are merged. With 14 bits, the standard error is 0.8%.
+    """
+    sketches = log.groupBy("run_id").agg(
+        F.count("*").alias("log_rows"), F.hll_sketch_agg("file_path", precision_bits).alias("paths")
+    )
+    own_and_whole = F.explode(F.array_distinct(F.array("run_id", F.lit(None))))
+    distinct_paths = F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("paths")), F.lit(0))
+    no_rows = log.sparkSession.range(1).select(F.lit(0).alias("log_rows"))
+    return (
+        stacked(sketches.withColumn("run_id", own_and_whole), no_rows)
+        .groupBy("run_id")
+        .agg(F.sum("log_rows").alias("log_rows"), distinct_paths.alias("distinct_paths"))
+    )
 
 
 def hourly_figures(calls: DataFrame) -> DataFrame:

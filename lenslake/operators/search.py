@@ -76,7 +76,8 @@ def search_by_image(
 def ranked(candidates: DataFrame, k: int | Column, metric: str) -> DataFrame:
     """Number each query's candidates from the best, and keep `k` of them."""
     best_first = F.desc("score") if metric_named(metric).greater_is_better else F.asc("score")
-    numbered = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(best_first, "key")))
+    per_query = Window.partitionBy("query_id").orderBy(best_first, "key")
+    numbered = candidates.withColumn("rank", F.row_number().over(per_query))
     return numbered.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("bigint"))
 
 

@@ -35,8 +35,8 @@ def mean_directions(entries: DataFrame, group: str) -> DataFrame:
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = batch[group].dictionary_encode()
-            totals = sum_by_group(unit_rows(to_matrix(batch["vector"])), groups.indices.to_numpy(), len(groups.dictionary))
+            groups, directions = batch[group].dictionary_encode(), unit_rows(to_matrix(batch["vector"]))
+            totals = sum_by_group(directions, groups.indices.to_numpy(), len(groups.dictionary))
             yield pa.record_batch({group: groups.dictionary, "rows": totals[:, -1], "sums": to_vectors(totals[:, :-1])})
 
     grouped = entries.where(F.isnotnull(group)).select(group, "vector")

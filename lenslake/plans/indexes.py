@@ -39,7 +39,8 @@ def compact_cell_index(spark: SparkSession, data_dir: str) -> DataFrame:
     index = build_index(entries, new_folder(spark, "index"), order=CHANGE_ORDER, centres=given_centres(spark, data_dir))
     before = index.entries().select("key", F.col("cell_id").alias("previous_cell_id"))
     index.apply_feed(read_table(spark, data_dir, "embedding_changes"))
-    return index.compact().entries().join(before, "key", "left").select(file_path(), "id", "cell_id", "previous_cell_id")
+    after = index.compact().entries()
+    return after.join(before, "key", "left").select(file_path(), "id", "cell_id", "previous_cell_id")
 
 
 def index_cell_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,4 +61,5 @@ def reembed_and_swap_index(spark: SparkSession, data_dir: str) -> DataFrame:
     for version in (1, 2):
         index_images(image_files(spark, data_dir), ColourGridEmbedder(version), version, path)
     in_use = VectorIndex.open(spark, path)
-    return in_use.entries().select(file_path(), F.lit(in_use.spec.model_version).alias("model_version"), checksum("vector"))
+    model_version = F.lit(in_use.spec.model_version).alias("model_version")
+    return in_use.entries().select(file_path(), model_version, checksum("vector"))

@@ -30,7 +30,8 @@ def labelled_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_queries(spark: SparkSession, data_dir: str, *columns: str, metric: str = "cosine") -> DataFrame:
     """The saved searches as queries, with any further columns."""
-    return as_queries(read_table(spark, data_dir, "saved_searches"), metric=metric).select("query_id", "vector", *columns)
+    queries = as_queries(read_table(spark, data_dir, "saved_searches"), metric=metric)
+    return queries.select("query_id", "vector", *columns)
 
 
 def given_centres(spark: SparkSession, data_dir: str) -> Centres:

@@ -29,7 +29,8 @@ def assign_stable_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_index_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each path in the embedding table, null included, with its number of rows and its latest id."""
-    return audit.distinct_keys(read_table(spark, data_dir, "image_embeddings"), "file_path", F.max("id").alias("latest_id"))
+    embeddings = read_table(spark, data_dir, "image_embeddings")
+    return audit.distinct_keys(embeddings, "file_path", F.max("id").alias("latest_id"))
 
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,8 +42,8 @@ def classify_by_class_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion table of the class-mean classifier on the held-out quarter of the labelled pictures."""
     entries, subset = labelled_entries(spark, data_dir), classification.subset_of()
-    predicted = classification.classify_by_class_mean(entries.where(subset == "train"), entries.where(subset == "held_out"))
-    return classification.confusion_table(predicted)
+    training, held_out = entries.where(subset == "train"), entries.where(subset == "held_out")
+    return classification.confusion_table(classification.classify_by_class_mean(training, held_out))
 
 
 def search_precision_by_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,14 +33,15 @@ def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_images_to_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable picture as red, green and blue: its size, channel sums and a digest of its pixels."""
     converted = images.to_rgb(image_files(spark, data_dir).select("file_path", "content")).where(F.isnotnull("rgb"))
-    sums = (F.col("rgb.channel_sums")[channel].alias(f"{name}_sum") for channel, name in enumerate(("red", "green", "blue")))
+    names = "red_sum", "green_sum", "blue_sum"
+    sums = (F.col("rgb.channel_sums")[channel].alias(name) for channel, name in enumerate(names))
     return converted.select("file_path", "rgb.height", "rgb.width", *sums, F.sha2("rgb.data", 256).alias("rgb_sha256"))
 
 
 def preprocess_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per readable picture and channel, the resized shape and two checksums of the network's input tensor."""
     summaries = images.summarise_model_inputs(image_files(spark, data_dir).select("file_path", "content"))
-    channels = summaries.select("file_path", "model_input", F.posexplode("model_input.channels").alias("channel", "sums"))
+    channels = summaries.select("*", F.posexplode("model_input.channels").alias("channel", "sums"))
     return channels.select("file_path", "channel", "model_input.resized_height", "model_input.resized_width", "sums.*")
 
 
@@ -49,7 +50,8 @@ def embed_images_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     inference.register_embedder(spark, "embed_image", ColourGridEmbedder())
     puts = read_table(spark, data_dir, "file_events").where(F.col("operation") == "put")
     uploads = spread(puts.dropDuplicates(["event_id"]), "event_id")
-    return spark.sql("SELECT event_id, file_path, embed_image(content) AS clip_embeddings FROM {uploads}", uploads=uploads)
+    statement = "SELECT event_id, file_path, embed_image(content) AS clip_embeddings FROM {uploads}"
+    return spark.sql(statement, uploads=uploads)
 
 
 def embed_images_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,8 @@ def mask_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inference_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed every file, and return the quarantine of those that failed, each with a reason and a message."""
-    _, quarantine = embed_with_quarantine(image_files(spark, data_dir), ColourGridEmbedder(), new_folder(spark, "embedded"))
+    path = new_folder(spark, "embedded")
+    _, quarantine = embed_with_quarantine(image_files(spark, data_dir), ColourGridEmbedder(), path)
     return quarantine
 
 

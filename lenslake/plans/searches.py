@@ -9,12 +9,12 @@ from lenslake.index.cells import search_approximate
 from lenslake.index.compressed import CompressedIndex
 from lenslake.index.vector_index import build_index, search_index
 from lenslake.jobs.embedding import embed_regions
-from lenslake.models import BrightnessSegmenter, ColourGridEmbedder, Embedder
+from lenslake.models import BrightnessSegmenter, ColourGridEmbedder
 from lenslake.operators import search
 from lenslake.operators.changes import CHANGE_ORDER, as_unchanged
 from lenslake.operators.entries import as_entries, entries_as_queries
 from lenslake.operators.evaluation import result_overlap
-from lenslake.operators.inference import embed_images
+from lenslake.operators.inference import apply_models, embed_images
 from lenslake.operators.requests import example_queries, vector_queries
 from lenslake.operators.similarity import similar_pairs
 from lenslake.plans.inputs import file_path, given_centres, image_files, saved_queries, stored_entries
@@ -58,19 +58,22 @@ def search_above_similarity(spark: SparkSession, data_dir: str, threshold: float
 
 def search_by_image(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each query picture, exactly the five most similar files. Both sides are embedded on the way."""
-    return _listed(_best_files(spark, data_dir, ColourGridEmbedder(), k=5), "query_image_id")
+    model, pictures = ColourGridEmbedder(), read_table(spark, data_dir, "query_images")
+    embedded = embed_images(image_files(spark, data_dir), model).select("file_path", model.output_column)
+    return _listed(search.search_by_image(as_entries(embedded, row_id=None), pictures, model, k=5), "query_image_id")
 
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each query picture's ten best files would survive a move to version 2 of the embedder."""
-    old, new = (_best_files(spark, data_dir, ColourGridEmbedder(version), k=10) for version in (1, 2))
-    return result_overlap(old, new).withColumnRenamed("query_id", "query_image_id")
+    models = {"old": ColourGridEmbedder(1), "new": ColourGridEmbedder(2)}
+    vectors = (F.col(name)["output"].alias(name) for name in models)
+    embedded = checkpointed(apply_models(image_files(spark, data_dir), models).select("file_path", *vectors))
 
+    def ten_best(name: str) -> DataFrame:
+        entries = as_entries(embedded.select("file_path", name), vector_col=name, row_id=None)
+        return search.search_by_image(entries, read_table(spark, data_dir, "query_images"), models[name], k=10)
 
-def _best_files(spark: SparkSession, data_dir: str, model: Embedder, k: int) -> DataFrame:
-    embedded = embed_images(image_files(spark, data_dir), model).select("file_path", model.output_column)
-    pictures = read_table(spark, data_dir, "query_images")
-    return search.search_by_image(as_entries(embedded, row_id=None), pictures, model, k)
+    return result_overlap(ten_best("old"), ten_best("new")).withColumnRenamed("query_id", "query_image_id")
 
 
 def search_similar_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +88,8 @@ def search_similar_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_probed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved search's ten best pictures within its four nearest cells, from an index around the given centres."""
-    index = build_index(stored_entries(spark, data_dir), new_folder(spark, "index"), centres=given_centres(spark, data_dir))
+    entries, centres = stored_entries(spark, data_dir), given_centres(spark, data_dir)
+    index = build_index(entries, new_folder(spark, "index"), centres=centres)
     return _listed(index.cells().search_probed(saved_queries(spark, data_dir), k=10, n_probe=4), "query_id", "cell_id")
 
 
@@ -107,7 +111,7 @@ def search_index_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the logged requests that name a stored picture, with other pictures like it."""
     entries = checkpointed(stored_entries(spark, data_dir))
-    queries = example_queries(read_table(spark, data_dir, "search_requests"), entries)
+    queries = checkpointed(example_queries(read_table(spark, data_dir, "search_requests"), entries))
     return _listed(search_approximate(entries, queries, F.col("k")), "request_id")
 
 
@@ -122,7 +126,7 @@ def nearest_neighbour_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every picture, five others that are, with few exceptions, the most similar ones."""
     entries = checkpointed(stored_entries(spark, data_dir))
     neighbours = search_approximate(entries, entries_as_queries(entries, exclude_self=True), k=5)
-    return neighbours.select(F.col("query_id").alias("file_path"), "rank", F.col("key").alias("neighbour_path"), "score")
+    return neighbours.select("query_id", "rank", "key", "score").toDF("file_path", "rank", "neighbour_path", "score")
 
 
 def similar_image_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.95) -> DataFrame:

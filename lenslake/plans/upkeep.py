@@ -26,15 +26,17 @@ def merge_file_events(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = table.read().select("file_path", "event_id", checksum(model.output_column))
     originals = table.snapshot().select("file_path", F.lit(True).alias("existed"))
     outcome = F.when(F.isnull("existed"), "inserted").when(F.isnull("event_id"), "kept").otherwise("replaced")
-    return merged.join(originals, "file_path", "left").select("file_path", "event_id", outcome.alias("outcome"), "weighted_sum")
+    compared = merged.join(originals, "file_path", "left")
+    return compared.select("file_path", "event_id", outcome.alias("outcome"), "weighted_sum")
 
 
 def backfill_missing_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """In a copy of the embedding table, embed the scanned files that lack a usable vector, and show those rows."""
     embeddings = read_table(spark, data_dir, "image_embeddings")
     table = KeyedTable.create(embeddings, new_folder(spark, "embeddings"), ["file_path"], ["id"])
-    work = refresh.backfill_embeddings(table, scanned_files(read_table(spark, data_dir, "image_files")), ColourGridEmbedder())
-    return table.read().join(broadcast_if_small(work), "file_path").select("file_path", "reason", checksum("clip_embeddings"))
+    files = scanned_files(read_table(spark, data_dir, "image_files"))
+    work = broadcast_if_small(refresh.backfill_embeddings(table, files, ColourGridEmbedder()))
+    return table.read().join(work, "file_path").select("file_path", "reason", checksum("clip_embeddings"))
 
 
 def embeddings_as_of(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lenslake.runtime.sizing import as_broadcast, collect_if_small
+from lenslake.runtime.sizing import broadcast_or_none
 
 _SALTS = 1024
 _ANY_NUMBER_OF_PARTITIONS = 1 << 30
@@ -24,8 +24,8 @@ def salted_join(rows: DataFrame, facts: DataFrame, key: str, salt_by: str, how:
 
 def lookup_join(rows: DataFrame, facts: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
     """`salted_join` for facts that are usually few. If they are, they are broadcast and `rows` isn't shuffled."""
-    few = collect_if_small(facts, "broadcastKeys")
-    return salted_join(rows, facts, key, salt_by, how) if few is None else rows.join(as_broadcast(few, facts), key, how)
+    few = broadcast_or_none(facts)
+    return salted_join(rows, facts, key, salt_by, how) if few is None else rows.join(few, key, how)
 
 
 def stacked(first: DataFrame, *others: DataFrame) -> DataFrame:

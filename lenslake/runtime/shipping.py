@@ -33,13 +33,17 @@ def map_batches(
     return rows.mapInArrow(function, schema)
 
 
-def arrow_function(function: Callable[..., pa.Array], return_type: DataType | str) -> Callable[..., Column]:
+def arrow_function(
+    function: Callable[..., pa.Array], return_type: DataType | str, movable: bool = False
+) -> Callable[..., Column]:
     """A column function over Arrow batches that uses this package.
 
-    It is declared non-deterministic, which keeps Spark from copying it into filters and so running it twice.
+    Unless it is `movable`, it is declared non-deterministic. That keeps Spark from copying it into a
+    filter and so running it twice, but also from applying later filters before it.
     """
     ship_package()
-    return F.arrow_udf(function, return_type).asNondeterministic()
+    udf = F.arrow_udf(function, return_type)
+    return udf if movable else udf.asNondeterministic()
 
 
 def ship_package() -> None:

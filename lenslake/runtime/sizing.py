@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lenslake.runtime.settings import limit_for
+from lenslake.runtime.workspace import checkpointed
 
 
 def collect_if_small(rows: DataFrame, limit: str) -> pa.Table | None:
@@ -16,21 +17,23 @@ def collect_if_small(rows: DataFrame, limit: str) -> pa.Table | None:
     return table if table.num_rows <= max_rows else None
 
 
-def as_broadcast(table: pa.Table, like: DataFrame) -> DataFrame:
-    """Turn what `collect_if_small` took from `like` into the broadcast side of a join."""
-    return F.broadcast(like.sparkSession.createDataFrame(table, like.schema))
+def broadcast_or_none(keys: DataFrame) -> DataFrame | None:
+    """A narrow table as the broadcast side of a join, if it is tiny or has at most `broadcastKeys` rows."""
+    if fits_one_task(keys):
+        return F.broadcast(keys)
+    max_rows = limit_for(keys, "broadcastKeys")
+    counted = checkpointed(keys.limit(max_rows + 1))
+    return F.broadcast(counted) if counted.count() <= max_rows else None
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """A narrow table as a broadcast side if it turns out to have few rows, else unchanged for a shuffle join.
+    """A narrow table as a broadcast side if it is known or turns out to be small, else unchanged for a shuffle join.
 
     Spark can't foresee that a filter or an aggregate leaves few rows of a large table, and would
-    shuffle the other side before finding out. What it already knows to be small is left to it.
+    shuffle the other side before finding out.
     """
-    if fits_one_task(keys):
-        return keys
-    table = collect_if_small(keys, "broadcastKeys")
-    return keys if table is None else as_broadcast(table, keys)
+    few = broadcast_or_none(keys)
+    return keys if few is None else few
 
 
 def fits_one_task(rows: DataFrame) -> bool:

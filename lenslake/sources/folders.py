@@ -2,43 +2,47 @@
 
 from __future__ import annotations
 
-import itertools
-import os
 import re
-from collections.abc import Iterator
-from urllib.parse import unquote, urlsplit
+from collections.abc import Callable
+from urllib.parse import urlsplit
 
-import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lenslake.functions.paths import is_hidden, percent_decode
 from lenslake.runtime.filesystem import absolute_uri
 from lenslake.runtime.settings import one_listing_task_per_core
-from lenslake.runtime.shipping import map_batches
-from lenslake.runtime.workspace import checkpointed
 
 IMAGE_PATTERN = "*.jpg"
 
+# A function from a session, a root and a name pattern to the table that `scan_binary_files` describes.
+FolderScan = Callable[[SparkSession, str, str], DataFrame]
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_SCHEMA = "file_path string, length bigint, is_folder boolean"
 
 # Spark puts at most 32 files into a split, which is too little work to be worth a Python task.
 _SPLITS_PER_TASK = 32
 
-# On mounted folders Hadoop looks for a checksum beside each file, and fails on names with a colon.
-_WITHOUT_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_SCAN_OPTIONS = {
+    # Spark walks the whole tree in any case. Without this, it would take folders like a=b for partitions.
+    "recursiveFileLookup": "true",
+    # On mounted folders Hadoop looks for a checksum beside each file, and fails on names with a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
-def scan_binary_files(spark: SparkSession, root: str, pattern: str = IMAGE_PATTERN, recursive: bool = True) -> DataFrame:
+def scan_binary_files(
+    spark: SparkSession, root: str, pattern: str = IMAGE_PATTERN, recursive: bool = True
+) -> DataFrame:
     """One row per file whose name matches `pattern`: file_path, uri_path, modification_time, length, content.
 
     Case matters. Empty files, and files or folders whose name starts with `_` or `.`, are skipped.
     No file is opened unless the query uses `content`.
     """
+    reader = spark.read.format("binaryFile").options(**_SCAN_OPTIONS, pathGlobFilter=pattern)
     with one_listing_task_per_core(spark):
-        files = spark.read.format("binaryFile").options(**_scan_options(pattern)).load(_without_globs(root))
+        files = reader.load(_without_globs(root))
     tasks = max(files.rdd.getNumPartitions() // _SPLITS_PER_TASK, spark.sparkContext.defaultParallelism)
     files = with_file_path(files, root).coalesce(tasks)
     return files if recursive else files.where(~F.col("file_path").contains("/"))
@@ -51,7 +55,7 @@ def stream_binary_files(
     files = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
-        .options(**_scan_options(pattern), maxFileAge="100000d", maxFilesPerTrigger=files_per_batch)
+        .options(**_SCAN_OPTIONS, pathGlobFilter=pattern, maxFileAge="100000d", maxFilesPerTrigger=files_per_batch)
         .load(_without_globs(root))
     )
     return with_file_path(files, root).coalesce(spark.sparkContext.defaultParallelism)
@@ -75,50 +79,5 @@ def with_file_path(files: DataFrame, root: str) -> DataFrame:
     ).where(~is_hidden("file_path") & (F.col("length") > 0))
 
 
-def _scan_options(pattern: str) -> dict[str, str | bool]:
-    # Spark walks the whole tree in any case. Without this lookup, it would take folders like a=b for partitions.
-    return {"pathGlobFilter": pattern, "recursiveFileLookup": True, **_WITHOUT_CHECKSUM_FILES}
-
-
 def _without_globs(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
-
-
-def list_files(spark: SparkSession, root: str, recursive: bool = False) -> DataFrame:
-    """The file_path and length of every file in `root`, hidden and empty ones too, without opening any.
-
-    Executors do the listing, one level of the tree at a time, so no machine holds all the names.
-    """
-    root_uri = absolute_uri(spark, root)
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folders = (folder for batch in batches for folder in batch["file_path"].to_pylist())
-        children = (child for folder in folders for child in _children(root_uri, folder))
-        while page := list(itertools.islice(children, 10_000)):
-            yield pa.record_batch(list(map(list, zip(*page))), names=["file_path", "length", "is_folder"])
-
-    top = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
-    level = map_batches(top, list_folders, _LISTING_SCHEMA)
-    if recursive:
-        level = checkpointed(level)
-    listing = level
-    while recursive and not (folders := level.where("is_folder").select("file_path")).isEmpty():
-        folders = folders.repartition(spark.sparkContext.defaultParallelism, "file_path")
-        level = checkpointed(map_batches(folders, list_folders, _LISTING_SCHEMA))
-        listing = listing.unionByName(level)
-    return listing.where(~F.col("is_folder")).drop("is_folder")
-
-
-def _children(root_uri: str, folder: str) -> Iterator[tuple[str, int, bool]]:
-    """Path below the root, size and whether it is a folder, for everything directly in `folder`."""
-    prefix = f"{folder}/" if folder else ""
-    address = urlsplit(root_uri)
-    if address.scheme == "file":
-        with os.scandir(f"{unquote(address.path)}/{folder}") as children:
-            for child in children:
-                if child.is_file() or child.is_dir():
-                    yield prefix + child.name, child.stat().st_size, child.is_dir()
-    else:
-        store, base = pyarrow.fs.FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
-        for child in store.get_file_info(pyarrow.fs.FileSelector(f"{base}/{folder}")):
-            yield prefix + child.base_name, child.size or 0, not child.is_file

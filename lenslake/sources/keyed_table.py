@@ -77,7 +77,8 @@ class KeyedTable:
             news = news.alias("given").join(stored, [*self._same_key(), outdated], "left_anti")
         if complete is not None:
             news = complete(news)
-        self.changes.append(news.select(*(F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema), DELETED))
+        typed = (F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema)
+        self.changes.append(news.select(*typed, DELETED))
 
     def history(self) -> DataFrame:
         """The key and `order` columns of the changes that the table has taken, deletes included."""

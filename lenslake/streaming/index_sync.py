@@ -21,9 +21,10 @@ from lenslake.streaming.trigger import run_available
 def stream_feed(index: VectorIndex, feed_path: str) -> DataFrame:
     """The feed files that arrive in `feed_path`, declared with just the columns that the index takes from them."""
     source_names = {"key": index.spec.key, "vector": index.spec.vector_column} | FEED_NAMES
-    kept = index.table.schema.fields
-    columns = {source_names.get(field.name, field.name): field.dataType for field in kept if field.name not in PLACEMENT}
-    return index.table.spark.readStream.schema(StructType([StructField(*column) for column in columns.items()])).parquet(feed_path)
+    taken = (field for field in index.table.schema if field.name not in PLACEMENT)
+    columns = {source_names.get(field.name, field.name): field.dataType for field in taken}
+    schema = StructType([StructField(name, data_type) for name, data_type in columns.items()])
+    return index.table.spark.readStream.schema(schema).parquet(feed_path)
 
 
 def sync_index(index: VectorIndex, feed: DataFrame, checkpoint: str) -> VectorIndex:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from lenslake.operators.rows import latest_per_key
 from lenslake.operators.run_metrics import hourly_figures
+from lenslake.runtime.settings import unless_configured
 from lenslake.sources.append_table import AppendTable
 from lenslake.streaming.trigger import run_available
 
@@ -20,7 +21,10 @@ def monitor_calls(log: DataFrame, figures_path: str, checkpoint: str, max_latene
     if max_lateness is not None:
         calls = calls.withWatermark("started_at", max_lateness)
     figures = hourly_figures(calls.dropDuplicates(["call_id", "started_at"]))
-    updates = AppendTable(log.sparkSession, figures_path, figures.schema.toDDL())
-    run_available(figures, checkpoint, updates.append, output_mode="update")
+    spark = log.sparkSession
+    updates = AppendTable(spark, figures_path, figures.schema.toDDL())
+    # A stream keeps a state store for every shuffle partition, and Spark doesn't fit their number to the cluster.
+    with unless_configured(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
+        run_available(figures, checkpoint, updates.append, output_mode="update")
     # An hour's count of calls only ever grows, so it also tells which of its updates is the last.
     return latest_per_key(updates.read(), ["run_id", "hour_start"], ["calls"])

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from lenslake.functions.vectors import DIMENSION, is_valid
 from lenslake.index.cells import TUNING_QUERIES, Cells
 from lenslake.index.vector_index import VectorIndex
-from lenslake.operators.changes import as_upserts
+from lenslake.operators.changes import CHANGE_ORDER, as_upserts
 from lenslake.operators.entries import entries_as_queries
 from lenslake.operators.requests import request_queries
 from lenslake.operators.rows import sample_evenly
 from lenslake.operators.search import search_above
-from lenslake.runtime.sizing import broadcast_if_small
+from lenslake.runtime.sizing import broadcast_if_small, collect_if_small
 from lenslake.sources.append_table import AppendTable
 from lenslake.sources.keyed_table import DELETED
 from lenslake.streaming.trigger import run_available
@@ -33,7 +33,9 @@ def answer_requests(
     The answers themselves say which requests are done, so the stream keeps no state. Without
     `n_probe`, it is tuned before the stream starts.
     """
-    answers = AppendTable(requests.sparkSession, answers_path, "request_id bigint, rank bigint, key string, score double")
+    key_type = index.table.schema["key"].dataType.simpleString()
+    schema = f"request_id bigint, rank bigint, key {key_type}, score double"
+    answers = AppendTable(requests.sparkSession, answers_path, schema)
     cells = index.cells()
     n_probe = n_probe or probes_for_unseen_queries(cells)
 
@@ -67,10 +69,16 @@ def match_saved_searches(
     schema = "query_id bigint, file_path string, first_commit_version bigint, best_score double"
     matches = AppendTable(feed.sparkSession, matches_path, schema)
     written = as_upserts(feed).where(~F.col(DELETED) & is_valid(vector_col, dimension))
-    vectors = written.select(F.col("id").alias("key"), F.col(vector_col).alias("vector"), "file_path", "commit_version")
+    change = F.struct(*CHANGE_ORDER).alias("key")
+    vectors = written.select(change, F.col(vector_col).alias("vector"), "file_path", "commit_version")
+    queries = queries.select("query_id", "vector")
+    needs_tiles = collect_if_small(queries.select("query_id"), "broadcastQueries") is None
 
     def match(batch: DataFrame) -> None:
-        found = search_above(batch, queries.select("query_id", "vector"), threshold)
+        if needs_tiles:
+            # Tiles are cut by key, so the repeats of one change would all land in the same tile.
+            batch = batch.dropDuplicates(["key"])
+        found = search_above(batch, queries, threshold)
         matches.append(_first_and_best(found, "commit_version", "score"))
 
     run_available(vectors, checkpoint, match)

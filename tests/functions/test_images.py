@@ -38,7 +38,9 @@ def test_a_picture_with_too_many_pixels_is_refused(spark):
 
 
 def test_decoding_agrees_with_the_image_source(spark, tmp_path):
-    contents = {"a.jpg": photo(2), "b.png": encode_png(np.dstack([PIXELS, PIXELS[:, :, 0]])), "c.bmp": encode_bmp(PIXELS)}
+    contents = {
+        "a.jpg": photo(2), "b.png": encode_png(np.dstack([PIXELS, PIXELS[:, :, 0]])), "c.bmp": encode_bmp(PIXELS)
+    }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     ours = decode_images(image_table(spark, contents)).select("image.height", "image.channels", "image.data")

@@ -60,7 +60,9 @@ def test_a_table_that_lost_rows_is_not_offered_to_an_index(spark, folder, table_
 def test_segment_folder(spark, folder, table_name):
     run = segment_folder(spark, folder, BrightnessSegmenter(), table_name)
     assert run.table.columns == ["file_path", "masks", "error_message"]
-    expected = [(path, (masks := segment(content)) and [int(mask.sum()) for mask in masks]) for path, content in SCANNED.items()]
+    expected = [
+        (path, (masks := segment(content)) and [int(mask.sum()) for mask in masks]) for path, content in SCANNED.items()
+    ]
     assert_same_rows(run.table.select("file_path", "masks.area"), expected)
 
 

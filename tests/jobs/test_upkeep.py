@@ -52,7 +52,11 @@ def test_only_each_path_s_last_new_put_is_embedded(spark, model, tmp_path):
     table = create_embedding_table(image_table(spark, FILES), ColourGridEmbedder(), f"{tmp_path}/table")
     noon = datetime(2025, 1, 1, 12)
     events = spark.createDataFrame(
-        [(1, noon, "put", "0.jpg", photo(50)), (2, noon, "put", "0.jpg", photo(51)), (3, noon, "delete", "cut.jpg", None)],
+        [
+            (1, noon, "put", "0.jpg", photo(50)),
+            (2, noon, "put", "0.jpg", photo(51)),
+            (3, noon, "delete", "cut.jpg", None),
+        ],
         "event_id bigint, event_time timestamp, operation string, file_path string, content binary",
     )
     for delivery in (events, events, events.where("event_id = 1")):

@@ -13,7 +13,9 @@ NEW = [*SAME, (8, "Gone", None), (5, "moved hole", [1.0, None]), (6, "failed", N
 
 def test_only_real_differences_are_changes(spark):
     feed = table_changes(spark.createDataFrame(OLD, COLUMNS), spark.createDataFrame(NEW, COLUMNS), "file_path", 7)
-    updates = [(path, f"update_{side}image", 7) for path in ("moved hole", "failed", "new id") for side in ("pre", "post")]
+    updates = [
+        (path, f"update_{side}image", 7) for path in ("moved hole", "failed", "new id") for side in ("pre", "post")
+    ]
     expected = [("gone", "delete", 7), ("Gone", "insert", 7), *updates]
     assert_same_rows(feed.select("file_path", "_change_type", "_commit_version"), expected)
 

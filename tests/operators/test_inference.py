@@ -55,7 +55,8 @@ def test_a_model_is_loaded_once_per_worker_and_a_filter_does_not_run_it_twice(sp
 
 
 @pytest.mark.parametrize(
-    ("model", "message"), [(UnloadableEmbedder(), "the weights are missing"), (ForgetfulModel(), "0 outputs for 1 inputs")]
+    ("model", "message"),
+    [(UnloadableEmbedder(), "the weights are missing"), (ForgetfulModel(), "0 outputs for 1 inputs")],
 )
 def test_a_faulty_model_fails_the_job(spark, model, message):
     with pytest.raises(PythonException, match=message):

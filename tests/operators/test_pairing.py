@@ -18,7 +18,9 @@ def test_a_hot_group_is_cut_into_bounded_tiles_in_which_every_pair_meets_once(sp
 
     groups = [0 if n % 3 == 0 else n % 50 for n in range(3000)]
     entries = spark.createDataFrame(enumerate(groups), "key int, group int").withColumn("vector", F.array(F.lit(1.0)))
-    queries = entries.select(F.col("key").alias("query_id"), "vector", F.array("group", F.col("group") + 1).alias("group"))
+    queries = entries.select(
+        F.col("key").alias("query_id"), "vector", F.array("group", F.col("group") + 1).alias("group")
+    )
     with settings(spark, {"spark.lenslake.blockRows": "100"}):
         schema = StructType.fromDDL("rows bigint, pairs bigint")
         tiles = compare_in_tiles(queries, entries, count_meetings, schema, "group", bundle).collect()

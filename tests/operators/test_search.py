@@ -17,7 +17,9 @@ def test_every_query_can_have_its_own_k(spark, any_limits, metric):
     sizes = {name: (-1, 0, 1, 7, 1000)[n % 5] for n, name in enumerate(ASKED)} | {"popular": 12}
     queries = query_table(spark, ASKED).join(spark.createDataFrame(sizes.items(), "query_id string, k int"), "query_id")
     results = search_exact(entry_table(spark, STORED), queries, F.col("k"), metric)
-    expected = [(name, *best) for name, query in ASKED.items() for best in Corpus(STORED).best(query, sizes[name], metric)]
+    expected = [
+        (name, *best) for name, query in ASKED.items() for best in Corpus(STORED).best(query, sizes[name], metric)
+    ]
     assert_same_rows(results.select(*COLUMNS), expected)
 
 
@@ -25,7 +27,7 @@ def test_the_filter_applies_before_the_cut(spark, any_limits):
     shelves = {key: ("top", "Top", None)[n % 3] for n, key in enumerate(STORED)}
     wishes = {name: ("top", "missing", None)[n % 3] for n, name in enumerate(ASKED)}
     entries = entry_table(spark, STORED).join(spark.createDataFrame(shelves.items(), "key string, shelf string"), "key")
-    queries = spark.createDataFrame(wishes.items(), "query_id string, shelf string").join(query_table(spark, ASKED), "query_id")
+    queries = query_table(spark, ASKED).join(spark.createDataFrame(wishes.items(), ["query_id", "shelf"]), "query_id")
     expected = [
         (name, *best)
         for name, wish in wishes.items()

@@ -42,7 +42,9 @@ def test_every_similar_pair_is_found_once(spark, threshold, block_rows):
 @pytest.mark.parametrize(("threshold", "block_rows"), [(0.97, "1000"), (0.97, "50"), (0.99, "50")])
 def test_groups_follow_chains_but_stay_within_their_scope(spark, threshold, block_rows):
     shelves = {key: "rare" if n % 15 == 0 else ("null", None)[n % 2] for n, key in enumerate(CROWDED)}
-    entries = entry_table(spark, CROWDED).join(spark.createDataFrame(shelves.items(), "key string, shelf string"), "key")
+    entries = entry_table(spark, CROWDED).join(
+        spark.createDataFrame(shelves.items(), "key string, shelf string"), "key"
+    )
     links = [(a, b) for a, b, _ in pairs_by_brute_force(CROWDED, threshold) if shelves[a] == shelves[b]]
     roots = smallest_connected(CROWDED, links)
     sizes = Counter(roots.values())
@@ -55,8 +57,8 @@ def test_a_crowd_of_near_copies_is_grouped_without_meeting_itself(spark, monkeyp
     meetings = []
 
     def counting(visitors, residents, *arguments):
-        visits = visitors.select(F.explode("place").alias("place"))
-        meetings.append(visits.join(residents.select("place"), "place").count())
+        visits = visitors.select(F.explode("cell").alias("cell"))
+        meetings.append(visits.join(residents.select("cell"), "cell").count())
         return compare_in_tiles(visitors, residents, *arguments)
 
     monkeypatch.setattr(similarity, "compare_in_tiles", counting)
@@ -75,7 +77,9 @@ def test_a_ring_is_one_group_although_its_far_sides_are_opposite(spark):
 def test_components_of_a_long_chain_a_hub_and_random_links(spark, cramped):
     random = np.random.default_rng(0)
     chain = random.permutation(150).tolist()
-    links = [*zip(chain, chain[1:]), *((399, n) for n in range(200, 400)), *random.integers(500, 700, (120, 2)).tolist()]
+    links = [
+        *zip(chain, chain[1:]), *((399, n) for n in range(200, 400)), *random.integers(500, 700, (120, 2)).tolist()
+    ]
     table = spark.createDataFrame([(max(link), min(link)) for link in links], "node int, root int")
     roots = smallest_connected(range(700), links)
     assert_same_rows(connected_components(table), [(node, root) for node, root in roots.items() if node != root])

@@ -48,7 +48,9 @@ def test_search_precision_by_label(spark, collection):
     labels, hits = collection.labels, defaultdict(list)
     labelled = Corpus({path: collection.entries.vectors[path] for path in labels})
     for path, label in labels.items():
-        hits[label] += [labels[other] == label for _, other, _ in labelled.best(labelled.vectors[path], 10, exclude=path)]
+        hits[label] += [
+            labels[other] == label for _, other, _ in labelled.best(labelled.vectors[path], 10, exclude=path)
+        ]
     result, sizes = rows_of(learning.search_precision_by_label(spark, collection.path)), Counter(labels.values())
     assert_same_rows([row[:3] for row in result], [(label, sizes[label], len(hits[label])) for label in hits])
     assert all(precision == pytest.approx(np.mean(hits[label]), abs=0.05) for label, _, _, precision in result)
@@ -62,7 +64,8 @@ def test_train_image_classifier(spark, collection):
         sums[labels[path]] += unit(vectors[path])
 
     result = rows_of(learning.train_image_classifier(spark, collection.path))
-    subsets = dict.fromkeys(vectors, "unlabelled") | dict.fromkeys(labels, "train") | dict.fromkeys(held_out, "held_out")
+    subsets = dict.fromkeys(vectors, "unlabelled") | dict.fromkeys(labels, "train")
+    subsets |= dict.fromkeys(held_out, "held_out")
     assert_same_rows([row[:3] for row in result], [(path, subsets[path], labels.get(path)) for path in vectors])
     assert all(predicted in sums and 0 <= confidence <= 1 for *_, predicted, confidence in result)
     assert len({(vectors[row[0]].tobytes(), row[3:]) for row in result}) == len({v.tobytes() for v in vectors.values()})

@@ -88,10 +88,14 @@ def test_mask_outcome_counts(spark, collection):
 
 def test_inference_errors(spark, collection):
     def reason(content):
-        return "damaged" if content.startswith((b"\xff\xd8", b"\x89PNG", b"BM")) else "not_an_image" if content else "empty"
+        if content.startswith((b"\xff\xd8", b"\x89PNG", b"BM")):
+            return "damaged"
+        return "not_an_image" if content else "empty"
 
     quarantine = rows_of(pictures.inference_errors(spark, collection.path))
-    expected = [(path, len(content), reason(content)) for path, content in collection.files.items() if not decode(content)]
+    expected = [
+        (path, len(content), reason(content)) for path, content in collection.files.items() if not decode(content)
+    ]
     assert_same_rows([row[:3] for row in quarantine], expected)
     assert all(message for *_, message in quarantine)
 
@@ -132,7 +136,9 @@ def test_merge_file_events(spark, collection):
         outcome = "replaced" if table.pop(path, None) else "inserted"
         if event["operation"] == "put":
             table[path] = event["event_id"], outcome, event["content"]
-    expected = [(path, event, outcome, weighted_sum(embed(content))) for path, (event, outcome, content) in table.items()]
+    expected = [
+        (path, event, outcome, weighted_sum(embed(content))) for path, (event, outcome, content) in table.items()
+    ]
     assert_same_rows(upkeep.merge_file_events(spark, collection.path), expected)
 
 

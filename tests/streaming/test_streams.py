@@ -52,7 +52,9 @@ def change(version, change_type, path, vector):
 
 
 def test_sync_index(spark, deliver, checkpoint, table_name, tmp_path):
-    save_table(spark.createDataFrame([(0, "a", None, EAST), (1, "b", None, EAST)], SCHEMAS["image_embeddings"]), table_name)
+    save_table(
+        spark.createDataFrame([(0, "a", None, EAST), (1, "b", None, EAST)], SCHEMAS["image_embeddings"]), table_name
+    )
     index = create_index(spark, table_name, f"{tmp_path}/index", dimension=2)
     deliver("embedding_changes", change(5, "delete", "a", EAST), change(5, "update_preimage", "b", NORTH))
     sync_index(index, stream_feed(index, f"{tmp_path}/inbox"), checkpoint)
@@ -70,7 +72,9 @@ def test_index_file_events(spark, deliver, checkpoint, tmp_path):
         return number, path, operation, NOON, NOON, content
 
     model, path = CountingEmbedder(folder=tmp_path), f"{tmp_path}/index"
-    events = deliver("file_events", event(5, "delete", "a"), event(1, "put", "b", photo(1)), event(2, "put", "b", photo(2)))
+    events = deliver(
+        "file_events", event(5, "delete", "a"), event(1, "put", "b", photo(1)), event(2, "put", "b", photo(2))
+    )
     index_file_events(events, model, path, checkpoint)
     forget_last_batch(checkpoint)
     deliver("file_events", event(3, "put", "a", photo(3)), event(4, "put", "c", CUT_OFF_PHOTO))
@@ -103,8 +107,10 @@ def test_answer_requests(spark, deliver, checkpoint, tmp_path):
     assert_same_rows(answers, [(1, 1, "b", 1.0), (2, 1, "a", 0.0)])
 
 
-def test_match_saved_searches(spark, deliver, checkpoint, tmp_path):
-    queries = spark.createDataFrame([(7, EAST)], "query_id bigint, vector array<float>")
+def test_match_saved_searches(spark, any_limits, deliver, checkpoint, tmp_path):
+    queries = spark.createDataFrame(
+        [(7, EAST), (8, [-1.0, 0.0]), (9, [0.0, -1.0])], "query_id bigint, vector array<float>"
+    )
     feed = deliver("embedding_changes", change(5, "insert", "a", EAST), change(5, "insert", "b", NORTH))
     match_saved_searches(feed, queries, 0.5, f"{tmp_path}/matches", checkpoint, dimension=2)
     forget_last_batch(checkpoint)

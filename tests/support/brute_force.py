@@ -65,7 +65,9 @@ def model_input(rgb: np.ndarray, size: int, mean: Iterable[float], std: Iterable
 
 def latest(rows: Iterable[dict], key: str, *order: str) -> dict:
     """Per non-null key, the row with the greatest `order`."""
-    return {row[key]: row for row in sorted(rows, key=lambda row: [row[name] for name in order]) if row[key] is not None}
+    return {
+        row[key]: row for row in sorted(rows, key=lambda row: [row[name] for name in order]) if row[key] is not None
+    }
 
 
 def unit(vectors) -> np.ndarray:

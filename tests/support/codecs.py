@@ -52,7 +52,10 @@ def encode_flat_jpeg(blocks: np.ndarray, comment: bytes = b"") -> bytes:
         segment(0xE0, b"JFIF\0\1\1\0\0\1\0\1\0\0"),
         segment(0xFE, comment),
         segment(0xDB, bytes([0] + [8] * 64)),
-        segment(0xC0, struct.pack(">BHHB", 8, 8 * rows, 8 * columns, channels) + b"".join(bytes([n, 0x11, 0]) for n in numbers)),
+        segment(
+            0xC0,
+            struct.pack(">BHHB", 8, 8 * rows, 8 * columns, channels) + b"".join(bytes([n, 0x11, 0]) for n in numbers),
+        ),
         segment(0xC4, bytes([0x00, 0, 0, 0, 9] + [0] * 12 + list(range(9)))),
         segment(0xC4, bytes([0x10, 1] + [0] * 15 + [0])),
         segment(0xDA, bytes([channels]) + b"".join(bytes([n, 0]) for n in numbers) + bytes([0, 63, 0])),
@@ -64,7 +67,8 @@ def encode_flat_jpeg(blocks: np.ndarray, comment: bytes = b"") -> bytes:
 @functools.cache
 def decode(content: bytes | None) -> tuple[str, np.ndarray] | None:
     """The format and the pixels, or None unless the bytes are a whole picture."""
-    for name, start, read in (("jpeg", b"\xff\xd8", _read_jpeg), ("png", _PNG_SIGNATURE, _read_png), ("bmp", b"BM", _read_bmp)):
+    formats = ("jpeg", b"\xff\xd8", _read_jpeg), ("png", _PNG_SIGNATURE, _read_png), ("bmp", b"BM", _read_bmp)
+    for name, start, read in formats:
         if content and content.startswith(start):
             try:
                 return name, read(content)

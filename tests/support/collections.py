@@ -61,7 +61,9 @@ class Collection:
 
     @functools.cached_property
     def labels(self) -> dict[str, str]:
-        given = brute_force.latest((row for row in self.rows("image_labels") if row["label"] is not None), "file_path", "label_id")
+        given = brute_force.latest(
+            (row for row in self.rows("image_labels") if row["label"] is not None), "file_path", "label_id"
+        )
         return {path: row["label"] for path, row in given.items() if path in self.entries.vectors}
 
     def requests(self, by_vector: bool, by_example: bool) -> dict[int, tuple]:
@@ -127,8 +129,12 @@ def _picture_tables(random: np.random.Generator) -> dict[str, list[tuple]]:
     broken = [b"", b"<html>gone</html>", b"\xff\xd8", b"BM", photos[0][:-2], photos[0][:-9], whole[1][:38]]
     broken += [whole[5][:-1], whole[5][:-12], whole[8][:-1]]
     contents = whole + broken + photos + [photos[0]] * 20
-    names = ["top.jpg", "Top.jpg", "TOP.JPG", "x.jpeg", "x.jpg.tmp", "_draft.jpg", ".hidden.jpg", "_a=b.jpg", "_metadata.jpg"]
-    names += ["_old/a.jpg", "a/.cache/b.jpg", "a b/50% c+d's #1.jpg", "a%20b/%.jpg", "day=1/[x]{y}*?.jpg", "12:30/at 1:2.jpg"]
+    names = [
+        "top.jpg", "Top.jpg", "TOP.JPG", "x.jpeg", "x.jpg.tmp", "_draft.jpg", ".hidden.jpg", "_a=b.jpg", "_metadata.jpg"
+    ]
+    names += [
+        "_old/a.jpg", "a/.cache/b.jpg", "a b/50% c+d's #1.jpg", "a%20b/%.jpg", "day=1/[x]{y}*?.jpg", "12:30/at 1:2.jpg"
+    ]
     names += ["café/été 😀 .jpg", "folder.jpg/inner.jpg", 'quotes/"<a>|^`\\.jpg']
     files = {name: _pick(random, photos) for name in names} | {"empty.jpg": b""}
     files |= {f"{('uploads', 'Uploads', 'trips/2024')[n % 3]}/{n}.jpg": content for n, content in enumerate(contents)}
@@ -156,7 +162,8 @@ def _vector_tables(random: np.random.Generator, file_paths: list[str]) -> dict[s
     subjects = random.normal(size=(4, 512))
 
     def around(subject: int) -> list[float]:
-        return (random.uniform(0.5, 3) * (subjects[subject % 4] + 0.6 * random.normal(size=512))).astype(np.float32).tolist()
+        vector = random.uniform(0.5, 3) * (subjects[subject % 4] + 0.6 * random.normal(size=512))
+        return vector.astype(np.float32).tolist()
 
     popular = around(0)
     faulty = [None, [], popular[:-1], popular + [1.0], [0.0] * 512]
@@ -167,7 +174,9 @@ def _vector_tables(random: np.random.Generator, file_paths: list[str]) -> dict[s
     stored += [(f"{('uploads', 'copies')[n % 2]}/{('😀', chr(0xFFEE), 'z')[n % 3]}{n}.jpg", popular) for n in range(48)]
     stored += [(f"chain/{n * 5 % 14}.jpg", vector) for n, vector in enumerate(chain)]
     stored += [("twice.jpg", [2 * value for value in popular]), ("opposite.jpg", [-value for value in popular])]
-    stored += list(zip(file_paths[22:], faulty)) + [(None, popular), (None, None)] + [("camera.jpg", around(n)) for n in range(9)]
+    stored += list(zip(file_paths[22:], faulty)) + [(None, popular), (None, None)] + [
+        ("camera.jpg", around(n)) for n in range(9)
+    ]
     labels += [("twice.jpg", "cancelled"), ("opposite.jpg", "cancelled"), (labels[0][0], None), (labels[1][0], "dog")]
     labels += [("unknown.jpg", "ghost")]
 
@@ -177,7 +186,9 @@ def _vector_tables(random: np.random.Generator, file_paths: list[str]) -> dict[s
     for n in range(120):
         path, version = _pick(random, paths), _pick(random, [2, 3, 3, 6, 9, 70_000])
         vector = _pick(random, faulty) if n % 6 == 0 else around(n)
-        changes.append((n, path, _folder(path), vector, _pick(random, types), version, _START + timedelta(days=version % 11)))
+        changes.append(
+            (n, path, _folder(path), vector, _pick(random, types), version, _START + timedelta(days=version % 11))
+        )
 
     queries = [popular, popular, *faulty, *map(around, range(8))]
     examples = [None, "unknown.jpg", "twice.jpg", *(path for path, _ in stored[::9])]
