@@ -7,7 +7,6 @@ and they don't depend on how Spark cut the data into blocks.
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -17,7 +16,9 @@ import numpy as np
 
 from lenslake.functions.matrices import rank_within, row_dots, row_ranges, true_cells, unit_rows
 
-_SCORES_AT_ONCE = 1 << 21
+_SCORES_AT_ONCE = 1 << 20
+_COLUMNS_AT_ONCE = 2048
+_MERITS_REMEMBERED = 256
 
 # About how many cells of a double-precision matrix product cost as much as scoring one pair by itself.
 _PRODUCTS_PER_EXACT_SCORE = 64
@@ -47,11 +48,6 @@ class Block:
         """The same bound for directions of any precision."""
         return (self.matrix.shape[1] + 4) * float(np.finfo(precision).eps)
 
-    @functools.cached_property
-    def precise_directions(self) -> np.ndarray:
-        """The directions in double precision."""
-        return unit_rows(self.matrix)
-
 
 class Meeting(NamedTuple):
     """Row numbers in a query block and in a stored block that are to be compared, each with each."""
@@ -143,10 +139,17 @@ def rough_cosines(
 
     Without `meetings`, every query meets every stored row.
     """
-    for asking, columns in [(np.arange(len(queries)), np.arange(len(stored)))] if meetings is None else meetings:
-        directions = stored.directions[columns].T
-        for part in row_ranges(len(asking), max(1, _SCORES_AT_ONCE // len(columns))):
-            yield asking[part], columns, queries.directions[asking[part]] @ directions
+    if meetings is None:
+        meetings = [Meeting(np.arange(len(queries)), np.arange(len(stored)))]
+    for meeting in meetings:
+        for columns in _pieces(meeting.stored, _COLUMNS_AT_ONCE):
+            directions = stored.directions[columns].T
+            for rows in _pieces(meeting.queries, min(_COLUMNS_AT_ONCE, _SCORES_AT_ONCE // len(columns))):
+                yield rows, columns, queries.directions[rows] @ directions
+
+
+def _pieces(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (rows[part] for part in row_ranges(len(rows), size))
 
 
 class Ranking:
@@ -157,17 +160,19 @@ class Ranking:
 
     def __init__(self, queries: Block, k: int | np.ndarray, metric: str):
         self._queries, self._k, self._metric = queries, np.broadcast_to(k, len(queries)), metric
+        self._best_merits = np.full((len(queries), min(int(self._k.max()), _MERITS_REMEMBERED)), -np.inf)
         self._to_beat = np.full(len(queries), -np.inf)
 
     def best_pairs(self, stored: Block, meetings: Iterable[Meeting] | None = None) -> Iterator[Pairs]:
-        """The pairs, by query and then best first, in parts of bounded size. Ties go to the earlier stored row."""
+        """The block's pairs that can be among the best, in parts of bounded size that each are `trimmed`."""
         hopeful, count = [], 0
         for rows, columns, cosines in rough_cosines(self._queries, stored, meetings):
-            pairs = self._hopeful_pairs(stored, rows, columns, cosines)
+            pairs, merits = self._hopeful_pairs(stored, rows, columns, cosines)
             if len(pairs.scores) > cosines.size // _PRODUCTS_PER_EXACT_SCORE + 2 * self._k[rows].sum():
                 # Near copies all tie in single precision.
-                cosines = self._queries.precise_directions[rows] @ stored.precise_directions[columns].T
-                pairs = self._hopeful_pairs(stored, rows, columns, cosines)
+                cosines = unit_rows(self._queries.matrix[rows]) @ unit_rows(stored.matrix[columns]).T
+                pairs, merits = self._hopeful_pairs(stored, rows, columns, cosines)
+            self._best_merits[rows] = merits[:, -self._best_merits.shape[1] :]
             hopeful.append(pairs)
             count += len(pairs.scores)
             if count > _SCORES_AT_ONCE:
@@ -176,33 +181,40 @@ class Ranking:
         if hopeful:
             yield self._settled(stored, Pairs.joined(hopeful))
 
-    def _hopeful_pairs(self, stored: Block, rows: np.ndarray, columns: np.ndarray, cosines: np.ndarray) -> Pairs:
-        """The pairs that aren't surely worse than `k` others, with the greatest merit that they can have."""
+    def trimmed(self, pairs: Pairs) -> Pairs:
+        """Each query's `k` best pairs, by query and then best first. Ties go to the earlier stored row."""
+        worse = -pairs.scores if metric_named(self._metric).greater_is_better else pairs.scores
+        pairs = pairs.take(np.lexsort((pairs.stored, worse, pairs.queries)))
+        return pairs.take(rank_within(pairs.queries) < self._k[pairs.queries])
+
+    def _hopeful_pairs(
+        self, stored: Block, rows: np.ndarray, columns: np.ndarray, cosines: np.ndarray
+    ) -> tuple[Pairs, np.ndarray]:
+        """The pairs that aren't surely worse than `k` others, and the best merits that each query is now sure of.
+
+        The pairs' scores are the greatest merits that they can have.
+        """
         merit, lengths = metric_named(self._metric).merit, (self._queries.lengths[rows, None], stored.lengths[columns])
-        error = stored.error_in(cosines.dtype)
-        at_least = merit(cosines, -error, *lengths)
-        self._to_beat[rows] = np.maximum(self._to_beat[rows], _kth_largest(at_least, self._k[rows]))
+        error, k = stored.error_in(cosines.dtype), self._k[rows]
+        sure = np.sort(np.hstack([self._best_merits[rows], _largest(merit(cosines, -error, *lengths), int(k.max()))]))
+        kth_best = sure[np.arange(len(rows)), -np.minimum(k, sure.shape[1])]
+        self._to_beat[rows] = np.maximum(self._to_beat[rows], np.where(k <= sure.shape[1], kth_best, -np.inf))
         at_most = merit(cosines, error, *lengths)
         left, right = true_cells(at_most >= self._to_beat[rows, None].astype(at_most.dtype))
-        return Pairs(rows[left], columns[right], at_most[left, right])
+        return Pairs(rows[left], columns[right], at_most[left, right]), sure
 
     def _settled(self, stored: Block, hopeful: Pairs) -> Pairs:
         left, right, _ = hopeful.take(hopeful.scores >= self._to_beat[hopeful.queries])
-        pairs = exact_pairs(self._queries, stored, left, right, self._metric)
-        worse = -pairs.scores if metric_named(self._metric).greater_is_better else pairs.scores
-        pairs = pairs.take(np.lexsort((right, worse, left)))
-        return pairs.take(rank_within(pairs.queries) < self._k[pairs.queries])
+        return self.trimmed(exact_pairs(self._queries, stored, left, right, self._metric))
 
 
-def _kth_largest(values: np.ndarray, k: np.ndarray) -> np.ndarray:
-    """Each row's `k`-th largest value, or minus infinity if it has fewer. The rows are reordered in place."""
-    most = min(int(k.max()), values.shape[1])
-    if most == 1:
-        top = values.max(axis=1, keepdims=True)
-    else:
-        values.partition(-most, axis=1)
-        top = np.sort(values[:, -most:], axis=1)
-    return np.where(k <= most, top[np.arange(len(values)), most - np.minimum(k, most)], -np.inf)
+def _largest(values: np.ndarray, count: int) -> np.ndarray:
+    """Each row's `count` largest values, or all if it has fewer. The rows are reordered in place."""
+    if count == 1:
+        return values.max(axis=1, keepdims=True)
+    if count < values.shape[1]:
+        values.partition(-count, axis=1)
+    return values[:, -count:]
 
 
 def pairs_above(

@@ -74,7 +74,8 @@ class Centres:
 
     def nearest(self, vectors: Block, count: int | np.ndarray = 1) -> Pairs:
         """Each vector's `count` nearest centres, nearest first."""
-        return Pairs.joined(Ranking(vectors, count, self.metric).best_pairs(self.block))
+        ranking = Ranking(vectors, count, self.metric)
+        return ranking.trimmed(Pairs.joined(ranking.best_pairs(self.block)))
 
     def column_function(self, function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
         """Broadcast the centres, and make `function(centres, *columns)` a column function."""

@@ -1,30 +1,18 @@
-"""Runs batch models over image columns. A bad picture costs its own output and nothing else."""
+"""Runs batch models over tables of images, and describes their inputs, outputs and failures."""
 
 from __future__ import annotations
 
-import functools
-import pickle
-import time
-from collections.abc import Callable, Mapping, Sequence
-from typing import Any
+from collections.abc import Callable, Mapping
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
-from lenslake.functions.images import DECODER_NAME, MAX_PIXELS, decode_image, failure_reason, register_decoder
-from lenslake.functions.matrices import row_ranges, to_structs
-from lenslake.functions.rasters import rgb_pictures
+from lenslake.functions.images import failure_reason
+from lenslake.functions.prediction import BATCH_SIZE, predictions
 from lenslake.models.base import BatchModel, Embedder, Segmenter
 from lenslake.models.composed import MaskGeometry, UnitEmbedder
-from lenslake.operators.rows import sample_rows
-from lenslake.runtime.shipping import arrow_function
-
-BATCH_SIZE = 64
+from lenslake.operators.rows import sample_rows, with_fields
 
 
 class SignatureMismatch(TypeError):
@@ -43,10 +31,7 @@ def apply_models(
 ) -> DataFrame:
     """Add a struct column of `output`, `error` and `seconds` per named model. Pictures are decoded once for all."""
     check_signature(images, input_col)
-    spark = images.sparkSession
-    return images.withColumns(
-        {name: _prediction(spark, model, F.col(input_col), batch_size) for name, model in models.items()}
-    )
+    return with_fields(images, predictions(images.sparkSession, models, F.col(input_col), batch_size))
 
 
 def apply_model(
@@ -93,19 +78,13 @@ def describe_masks(images: DataFrame, model: Segmenter, key: str = "file_path")
 
 
 def embedding_udf(spark: SparkSession, model: Embedder) -> Callable[[Column | str], Column]:
-    """The embedder as a column function from image bytes to a vector, or to null."""
-    return lambda content: _prediction(spark, model, content, BATCH_SIZE)["output"]
+    """The embedder as a column function from image bytes to a vector, or to null. For SQL, use `register_model`."""
 
+    def embed(content: Column | str) -> Column:
+        column = F.col(content) if isinstance(content, str) else content
+        return predictions(spark, {"model": model}, column)["model"]["output"]
 
-def register_embedder(spark: SparkSession, name: str, model: Embedder) -> None:
-    """Make `embedding_udf` callable from this session's SQL as `name(content)`."""
-    register_decoder(spark)
-    spark.udf.register(f"{name}_model", _predictor(model, BATCH_SIZE))
-    argument = "content" if model.takes_bytes else f"{DECODER_NAME}(content, {MAX_PIXELS})"
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(content BINARY) RETURNS {model.output_type} "
-        f"RETURN `{name}_model`({argument}).output"
-    )
+    return embed
 
 
 def inference_errors(predicted: DataFrame, key: str = "file_path") -> DataFrame:
@@ -147,61 +126,3 @@ def infer_signature(
         rows.append(describe(name, "input", input_col, F.col(input_col)))
         rows.append(describe(name, "output", model.output_column, F.col(name)["output"]))
     return predicted.agg(F.array(*rows).alias("signature")).select(F.inline("signature"))
-
-
-def _prediction(spark: SparkSession, model: BatchModel, content: Column | str, batch_size: int) -> Column:
-    return _predictor(model, batch_size)(content if model.takes_bytes else decode_image(spark, content))
-
-
-def _predictor(model: BatchModel, batch_size: int) -> Callable[[Column | str], Column]:
-    result_type = StructType.fromDDL(f"output {model.output_type}, error string, seconds double")
-    output_type = to_arrow_type(result_type["output"].dataType)
-    pickled = cloudpickle.dumps(model)
-
-    def predict(images: pa.Array) -> pa.Array:
-        return _predict_column(_loaded(pickled), images, output_type, batch_size)
-
-    return arrow_function(predict, result_type)
-
-
-@functools.lru_cache(maxsize=4)
-def _loaded(pickled: bytes) -> BatchModel:
-    """The model, loaded once per Python worker and kept for its later tasks."""
-    model = pickle.loads(pickled)
-    model.load()
-    return model
-
-
-def _predict_column(model: BatchModel, images: pa.Array, output_type: pa.DataType, batch_size: int) -> pa.StructArray:
-    if model.takes_bytes:
-        inputs = images.to_pylist()
-        errors = ["there are no bytes" if content is None else None for content in inputs]
-    else:
-        inputs, errors = rgb_pictures(images), images.field("error").to_pylist()
-    outputs = [None] * len(inputs)
-    seconds = np.zeros(len(inputs))
-    usable = [row for row, error in enumerate(errors) if error is None]
-    for batch in row_ranges(len(usable), batch_size):
-        rows = usable[batch]
-        started = time.perf_counter()
-        results = _predict_isolating_failures(model, [inputs[row] for row in rows])
-        seconds[rows] = (time.perf_counter() - started) / len(rows)
-        for row, result in zip(rows, results):
-            outputs[row], errors[row] = result
-    return to_structs(output=pa.array(outputs, output_type), error=pa.array(errors, pa.string()), seconds=seconds)
-
-
-def _predict_isolating_failures(model: BatchModel, inputs: Sequence[Any]) -> list[tuple[Any, str | None]]:
-    """Output and error for each input. A batch that fails is halved until the culprits stand alone."""
-    try:
-        outputs = list(model.predict(inputs))
-    except MemoryError:
-        raise
-    except Exception as problem:
-        if len(inputs) == 1:
-            return [(None, f"{type(problem).__name__}: {problem}")]
-        half = len(inputs) // 2
-        return _predict_isolating_failures(model, inputs[:half]) + _predict_isolating_failures(model, inputs[half:])
-    if len(outputs) != len(inputs):
-        raise ValueError(f"{type(model).__name__} gave {len(outputs)} outputs for {len(inputs)} inputs")
-    return [(output, "the model gave no output" if output is None else None) for output in outputs]

@@ -20,7 +20,7 @@ from lenslake.functions.matrices import rows_by_value, to_matrix
 from lenslake.functions.scoring import Block, Meeting
 from lenslake.runtime.combining import stacked
 from lenslake.runtime.settings import limit_for
-from lenslake.runtime.shipping import map_batches, ship_package
+from lenslake.runtime.shipping import map_batches, prepare_workers
 from lenslake.runtime.sizing import broadcast_if_small, collect_if_small, several_tasks_per_core
 
 
@@ -120,7 +120,7 @@ def compare_in_tiles(
         if len(query_rows) and len(entry_rows):
             yield from kernel(QueryBlock(query_rows, on), [entry_rows])
 
-    ship_package()
+    prepare_workers()
     tiled = _with_tiles(stacked(asking, stored)).repartition(several_tasks_per_core(entries), "bundle", "tile")
     return tiled.groupBy("bundle", "tile").applyInArrow(compare_tile, schema)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lenslake.functions.images import total_area
+from lenslake.functions.prediction import register_model
 from lenslake.functions.vectors import norm
 from lenslake.jobs.embedding import embed_in_slices, embed_regions, embed_with_quarantine
 from lenslake.models import BrightnessSegmenter, ColourGridEmbedder
@@ -47,7 +48,7 @@ def preprocess_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_images_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector of every uploaded file version, made by a function that SQL calls by name."""
-    inference.register_embedder(spark, "embed_image", ColourGridEmbedder())
+    register_model(spark, "embed_image", ColourGridEmbedder())
     puts = read_table(spark, data_dir, "file_events").where(F.col("operation") == "put")
     uploads = spread(puts.dropDuplicates(["event_id"]), "event_id")
     statement = "SELECT event_id, file_path, embed_image(content) AS clip_embeddings FROM {uploads}"

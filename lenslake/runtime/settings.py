@@ -1,4 +1,4 @@
-"""The library's session settings, and changing Spark's own for the length of one call."""
+"""The library's session settings, and the defaults that it gives to a few of Spark's."""
 
 from __future__ import annotations
 
@@ -16,18 +16,31 @@ LIMITS = {
     "smallTableBytesPerCore": 4 << 20,
 }
 
+# Spark's batch sizes suit narrow rows. Batches of pixels or vectors would take tens of megabytes of
+# fresh memory each, and keep Python waiting while the JVM fills them.
+WIDE_ROW_DEFAULTS = {
+    "spark.sql.parquet.columnarReaderBatchSize": 512,
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 
 def limit_for(rows: DataFrame, name: str) -> int:
     """The value of one of `LIMITS` in the session of `rows`."""
     return int(rows.sparkSession.conf.get(f"spark.lenslake.{name}", str(LIMITS[name])))
 
 
-@contextlib.contextmanager
-def unless_configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Within the block, use these values for the settings that the session leaves at Spark's default."""
+def set_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> list[str]:
+    """Give these values to the settings that the session leaves unset, and return the names of those."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextlib.contextmanager
+def unless_configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """`set_defaults` for the length of a block."""
+    unset = set_defaults(spark, settings)
     try:
         yield
     finally:

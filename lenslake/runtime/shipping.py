@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from lenslake.runtime.filesystem import publish_bytes
+from lenslake.runtime.settings import WIDE_ROW_DEFAULTS, set_defaults
 from lenslake.runtime.workspace import new_folder
 
 _PACKAGE = "lenslake"
@@ -29,7 +30,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """`mapInArrow` for a function that uses this package."""
-    ship_package()
+    prepare_workers()
     return rows.mapInArrow(function, schema)
 
 
@@ -41,14 +42,15 @@ def arrow_function(
     Unless it is `movable`, it is declared non-deterministic. That keeps Spark from copying it into a
     filter and so running it twice, but also from applying later filters before it.
     """
-    ship_package()
+    prepare_workers()
     udf = F.arrow_udf(function, return_type)
     return udf if movable else udf.asNondeterministic()
 
 
-def ship_package() -> None:
-    """Make the package importable in Python workers."""
+def prepare_workers() -> None:
+    """Make the package importable in Python workers, and the batches that they get small."""
     spark = SparkSession.active()
+    set_defaults(spark, WIDE_ROW_DEFAULTS)
 
     def ship() -> None:
         sources = dict(_sources(resources.files(_PACKAGE), _PACKAGE))

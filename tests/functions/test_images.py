@@ -48,6 +48,26 @@ def test_decoding_agrees_with_the_image_source(spark, tmp_path):
     assert sorted(ours.collect()) == sorted(theirs.collect())
 
 
+@pytest.mark.parametrize("progressive", [False, True])
+def test_a_large_jpeg_with_subsampled_chroma_as_cameras_write_it(spark, progressive):
+    rows, columns = np.mgrid[:1200, :1600]
+    pixels = np.dstack([rows // 5, columns // 7, (rows + columns) // 11]).astype(np.uint8)
+    io, image_io = spark._jvm.java.io, spark._jvm.javax.imageio
+    output, mode = io.ByteArrayOutputStream(), image_io.plugins.jpeg.JPEGImageWriteParam(None)
+    mode.setProgressiveMode(int(progressive))
+    writer = spark._jvm.scala.jdk.javaapi.CollectionConverters.asScala(image_io.ImageIO.getImageWritersBySuffix("jpg"))
+    writer, stream = writer.next(), image_io.stream.MemoryCacheImageOutputStream(output)
+    writer.setOutput(stream)
+    writer.write(
+        None, image_io.IIOImage(image_io.ImageIO.read(io.ByteArrayInputStream(encode_bmp(pixels))), None, None), mode
+    )
+    stream.close()
+    content = bytes(output.toByteArray())
+    whole, cut = to_rgb(image_table(spark, {"whole": content, "cut": content[: len(content) * 3 // 4]})).collect()
+    assert np.abs(np.frombuffer(whole.rgb.data, np.uint8) - pixels.ravel().astype(int)).mean() < 2
+    assert cut.rgb is None
+
+
 def test_grey_with_alpha_becomes_three_equal_channels(spark):
     rgb = to_rgb(image_table(spark, {"a": encode_png(PIXELS[:, :, :2])})).first().rgb
     assert rgb.data == PIXELS[:, :, :1].repeat(3, axis=2).tobytes()

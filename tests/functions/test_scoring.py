@@ -51,6 +51,16 @@ def test_pairs_above(queries, stored, threshold):
     assert list(zip(*Pairs.joined(pairs_above(queries, stored, threshold)))) == expected
 
 
+@pytest.mark.parametrize("k", [1, 5, 40, 500])
+def test_blocks_that_are_scored_in_many_pieces(monkeypatch, k):
+    for name, size in {"_SCORES_AT_ONCE": 64, "_COLUMNS_AT_ONCE": 16, "_MERITS_REMEMBERED": 30}.items():
+        monkeypatch.setattr(scoring, name, size)
+    block = Block(np.random.default_rng(0).integers(-2, 3, (90, 4)).astype(np.float32))
+    ranking = Ranking(block, k, "cosine")
+    found = ranking.trimmed(Pairs.joined(ranking.best_pairs(block)))
+    assert list(zip(*found)) == best_of(all_pairs(block, block, "cosine"), k, "cosine")
+
+
 def test_only_rows_that_meet_are_paired():
     block = Block(np.eye(4, dtype=np.float32))
     meetings = [Meeting(np.array([0, 1]), np.array([2])), Meeting(np.array([1]), np.array([1, 3]))]

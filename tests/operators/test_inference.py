@@ -2,18 +2,19 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from lenslake.functions.prediction import register_model
 from lenslake.models import BrightnessSegmenter, ColourGridEmbedder
 from lenslake.operators.inference import (
     SignatureMismatch,
     apply_model,
-    embed_images,
+    apply_models,
     embedding_udf,
     infer_signature,
     inference_errors,
-    register_embedder,
 )
 from tests.support.assertions import assert_same_rows
 from tests.support.brute_force import embed
+from tests.support.fixtures import settings
 from tests.support.models import CountingEmbedder, ForgetfulModel, PickyModel, UnloadableEmbedder
 from tests.support.samples import CUT_OFF_PHOTO, image_table, photo
 
@@ -30,11 +31,29 @@ def test_batch_size_does_not_change_results(spark, batch_size):
 
 def test_column_function_and_sql_function_agree_with_the_table_form(spark):
     files, model = image_table(spark, FILES), ColourGridEmbedder()
-    register_embedder(spark, "vector_of", model)
+    register_model(spark, "vector_of", model)
     assert_same_rows(files.select("file_path", embedding_udf(spark, model)("content")), VECTORS, tolerance=0)
     assert_same_rows(spark.sql("SELECT file_path, vector_of(content) FROM {files}", files=files), VECTORS, tolerance=0)
 
 
+def test_sql_can_call_a_model_that_takes_bytes(spark):
+    register_model(spark, "size_of", PickyModel())
+    assert spark.sql("SELECT size_of(binary(string(id))) FROM range(9, 11)").collect() == [(1,), (2,)]
+
+
+def test_models_for_pixels_and_for_bytes_run_side_by_side(spark):
+    both = apply_models(image_table(spark, FILES), {"colours": ColourGridEmbedder(), "size": PickyModel()})
+    expected = [(path, vector, len(FILES[path] or b"") or None) for path, vector in VECTORS]
+    assert_same_rows(both.select("file_path", "colours.output", F.col("size.output").alias("size")), expected)
+
+
+def test_a_model_gets_full_batches_although_spark_sends_single_pictures(spark, tmp_path):
+    model = CountingEmbedder(folder=tmp_path)
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1"}):
+        apply_model(image_table(spark, FILES).coalesce(1), model, batch_size=8).collect()
+    assert model.noted("pictures") == [8, 8, 4]
+
+
 def test_a_row_that_fails_its_batch_costs_only_its_own_output(spark):
     files = image_table(spark, {"a": b"x", "b": b"poison", "c": None, "d": b"", "e": b"xyz"}).coalesce(1)
     assert apply_model(files, PickyModel()).select("prediction", "error_message").collect() == [
@@ -48,7 +67,7 @@ def test_a_row_that_fails_its_batch_costs_only_its_own_output(spark):
 
 def test_a_model_is_loaded_once_per_worker_and_a_filter_does_not_run_it_twice(spark, cramped, tmp_path):
     model = CountingEmbedder(folder=tmp_path)
-    embedded = embed_images(image_table(spark, FILES).coalesce(1), model)
+    embedded = apply_model(image_table(spark, FILES).coalesce(1), model, batch_size=7)
     assert len(embedded.where(F.isnotnull("clip_embeddings")).collect()) == 20
     assert (len(model.noted("loads")), model.pictures_seen) == (1, 20)
     assert len(model.noted("pictures")) > 1
