@@ -1 +1 @@
-"""Column functions for paths, images and vectors, and the NumPy helpers that tasks use."""
+"""Column functions for paths, images, models and vectors, and the NumPy helpers that tasks use."""

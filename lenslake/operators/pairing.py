@@ -92,24 +92,27 @@ def compare_in_tiles(
     schema: StructType,
     on: str | None = None,
     bundle: Bundling | None = None,
+    weight: int | Column = 1,
 ) -> DataFrame:
     """Shuffle both sides into tiles of at most about `blockRows` queries and as many entries.
 
     Groups that `bundle` maps to the same value travel together, so a query that visits several of
     them is sent once. Rows in different bundles never meet. A bundle that is too large on either side
     is cut by hash into a grid of tiles, which turns a hot group into many ordinary pieces of work.
-    Both sides are read twice, the first time only to count them.
+    Both sides are read twice, the first time only to count them, each row as `weight` rows.
     """
     queries_go_to, entries_go_to = _destinations(on, bundle or (lambda group: group))
     asking = queries.select(
         F.explode(queries_go_to).alias("bundle"),
         F.lit(True).alias("is_query"),
+        F.lit(weight).alias("weight"),
         F.xxhash64("query_id").alias("hash"),
         F.struct(*queries.columns).alias("query"),
     )
     stored = entries.select(
         F.explode(entries_go_to).alias("bundle"),
         F.lit(False).alias("is_query"),
+        F.lit(weight).alias("weight"),
         F.xxhash64("key").alias("hash"),
         F.struct(*entries.columns).alias("entry"),
     )
@@ -136,10 +139,10 @@ def _destinations(on: str | None, bundle: Bundling) -> tuple[Column, Column]:
 
 def _with_tiles(rows: DataFrame) -> DataFrame:
     """Copy each query along one row of its bundle's grid, and each entry along one column."""
-    is_query, block_rows = F.col("is_query"), limit_for(rows, "blockRows")
+    is_query, weight, block_rows = F.col("is_query"), F.col("weight"), limit_for(rows, "blockRows")
     grids = rows.groupBy(F.col("bundle").alias("grid")).agg(
-        F.ceil(F.count_if(is_query) / block_rows).alias("height"),
-        F.ceil(F.count_if(~is_query) / block_rows).alias("width"),
+        F.ceil(F.sum(F.when(is_query, weight).otherwise(0)) / block_rows).alias("height"),
+        F.ceil(F.sum(F.when(is_query, 0).otherwise(weight)) / block_rows).alias("width"),
     )
     unusual = broadcast_if_small(grids.where((F.greatest("height", "width") > 1) | F.isnull("grid")))
     sized = rows.join(unusual, F.col("bundle").eqNullSafe(F.col("grid")), "left").fillna(1, ["height", "width"])
