@@ -167,14 +167,8 @@ class Ranking:
         """The block's pairs that can be among the best, in parts of bounded size that each are `trimmed`."""
         hopeful, count = [], 0
         for rows, columns, cosines in rough_cosines(self._queries, stored, meetings):
-            pairs, merits = self._hopeful_pairs(stored, rows, columns, cosines)
-            if len(pairs.scores) > cosines.size // _PRODUCTS_PER_EXACT_SCORE + 2 * self._k[rows].sum():
-                # Near copies all tie in single precision.
-                cosines = unit_rows(self._queries.matrix[rows]) @ unit_rows(stored.matrix[columns]).T
-                pairs, merits = self._hopeful_pairs(stored, rows, columns, cosines)
-            self._best_merits[rows] = merits[:, -self._best_merits.shape[1] :]
-            hopeful.append(pairs)
-            count += len(pairs.scores)
+            hopeful.append(self._hopeful_pairs(stored, rows, columns, cosines))
+            count += len(hopeful[-1].scores)
             if count > _SCORES_AT_ONCE:
                 yield self._settled(stored, Pairs.joined(hopeful))
                 hopeful, count = [], 0
@@ -187,21 +181,28 @@ class Ranking:
         pairs = pairs.take(np.lexsort((pairs.stored, worse, pairs.queries)))
         return pairs.take(rank_within(pairs.queries) < self._k[pairs.queries])
 
-    def _hopeful_pairs(
+    def _hopeful_pairs(self, stored: Block, rows: np.ndarray, columns: np.ndarray, cosines: np.ndarray) -> Pairs:
+        """The pairs that aren't surely worse than `k` others, scored with the greatest merit that they can have."""
+        sure, at_most, hopeful = self._sifted(stored, rows, columns, cosines)
+        if np.count_nonzero(hopeful) > hopeful.size // _PRODUCTS_PER_EXACT_SCORE + 2 * self._k[rows].sum():
+            # Near copies all tie in single precision.
+            cosines = unit_rows(self._queries.matrix[rows]) @ unit_rows(stored.matrix[columns]).T
+            sure, at_most, hopeful = self._sifted(stored, rows, columns, cosines)
+        self._best_merits[rows] = sure[:, -self._best_merits.shape[1] :]
+        left, right = true_cells(hopeful)
+        return Pairs(rows[left], columns[right], at_most[left, right])
+
+    def _sifted(
         self, stored: Block, rows: np.ndarray, columns: np.ndarray, cosines: np.ndarray
-    ) -> tuple[Pairs, np.ndarray]:
-        """The pairs that aren't surely worse than `k` others, and the best merits that each query is now sure of.
-
-        The pairs' scores are the greatest merits that they can have.
-        """
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The best merits that each query is now sure of, each pair's greatest merit, and whether that is enough."""
         merit, lengths = metric_named(self._metric).merit, (self._queries.lengths[rows, None], stored.lengths[columns])
         error, k = stored.error_in(cosines.dtype), self._k[rows]
         sure = np.sort(np.hstack([self._best_merits[rows], _largest(merit(cosines, -error, *lengths), int(k.max()))]))
         kth_best = sure[np.arange(len(rows)), -np.minimum(k, sure.shape[1])]
         self._to_beat[rows] = np.maximum(self._to_beat[rows], np.where(k <= sure.shape[1], kth_best, -np.inf))
         at_most = merit(cosines, error, *lengths)
-        left, right = true_cells(at_most >= self._to_beat[rows, None].astype(at_most.dtype))
-        return Pairs(rows[left], columns[right], at_most[left, right]), sure
+        return sure, at_most, at_most >= self._to_beat[rows, None].astype(at_most.dtype)
 
     def _settled(self, stored: Block, hopeful: Pairs) -> Pairs:
         left, right, _ = hopeful.take(hopeful.scores >= self._to_beat[hopeful.queries])

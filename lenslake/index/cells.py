@@ -22,7 +22,8 @@ from lenslake.functions.vectors import DIMENSION
 from lenslake.index.questions import Questions, is_allowed, with_wanted
 from lenslake.operators.centres import Centres
 from lenslake.operators.clustering import cell_bundles, fit_cells
-from lenslake.operators.rows import with_fields
+from lenslake.operators.entries import entries_as_queries
+from lenslake.operators.rows import sample_evenly, with_fields
 from lenslake.operators.search import search_exact
 from lenslake.runtime.workspace import checkpointed
 
@@ -100,6 +101,11 @@ class Cells:
         needed = positions[askers, pc.index_in(truth["cell_id"], self.centres.ids).to_numpy()]
         return int(np.quantile(needed, target_recall, method="higher")) if len(needed) else 1
 
+    def probes_for_unseen_queries(self, k: int = 20, target_recall: float = 0.99) -> int:
+        """Tune on the entries themselves. They are easier to answer than real queries, hence the high target."""
+        sample = sample_evenly(self.entries, "key", TUNING_QUERIES, int(self.sizes.sum()))
+        return self.tune_probes(entries_as_queries(sample, exclude_self=True), k, target_recall)
+
     def recall_by_probes(self, queries: DataFrame, k: int, probe_counts: Sequence[int]) -> DataFrame:
         """Per `n_probe`, the mean and least share of a query's exact results that it reaches, and the mean work."""
         queries = queries.select("query_id", "vector")

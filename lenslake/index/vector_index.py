@@ -52,7 +52,7 @@ class IndexSpec:
 
 @dataclass(frozen=True, eq=False)
 class VectorIndex:
-    """One generation of a stored index."""
+    """One generation of a stored index. If it was tuned, `n_probe` is how many cells a search reads per query."""
 
     path: str
     generation: int
@@ -60,6 +60,7 @@ class VectorIndex:
     spec: IndexSpec
     centres: Centres
     table: KeyedTable
+    n_probe: int | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VectorIndex:
@@ -72,7 +73,7 @@ class VectorIndex:
         stored_centres = spark.read.schema("cell_id bigint, centre array<double>").parquet(f"{folder}/centres")
         centres = Centres.collect(stored_centres, metric=manifest["cell_metric"])
         table = KeyedTable.open(spark, f"{folder}/entries")
-        return cls(path, generation, folder, IndexSpec(**manifest["spec"]), centres, table)
+        return cls(path, generation, folder, IndexSpec(**manifest["spec"]), centres, table, manifest["n_probe"])
 
     def entries(self) -> DataFrame:
         """The live entries, with cell_id and centre_score. A filter on cell_id reads only those cells."""
@@ -114,7 +115,8 @@ class VectorIndex:
             entries, centres = _into_cells(entries.drop("cell_id"), self.spec, None)
         compacted = _write(entries, self.path, self.generation + 1, self.spec, centres, self.table.order)
         compacted.table.inherit_history(self.table)
-        return _publish(compacted)
+        retune = refit and self.n_probe is not None
+        return _publish(compacted, compacted.cells().probes_for_unseen_queries() if retune else self.n_probe)
 
     def compact_if_due(self) -> VectorIndex:
         """Compact once the pending changes slow readers down, with new centres if they outnumber the rest."""
@@ -141,11 +143,13 @@ def build_index(
     centres: Centres | None = None,
     rejected: DataFrame | None = None,
     replace: bool = False,
+    tune: bool = False,
 ) -> VectorIndex:
     """Store entries in cells around the given centres, or around centres fitted to them.
 
     An index that will take changes needs the `order` columns of a `KeyedTable`. With `replace`, it
-    takes over from the index at `path` once it is complete; otherwise there must be none.
+    takes over from the index at `path` once it is complete; otherwise there must be none. `tune`
+    measures once how many cells a query should probe, which spares every later search a full scan.
     """
     generation = current_generation(entries.sparkSession, path)
     if generation and not replace:
@@ -156,12 +160,12 @@ def build_index(
     index = _write(placed, path, generation + 1, spec, centres, order)
     if rejected is not None:
         rejected.write.parquet(f"{index.folder}/rejected")
-    return _publish(index)
+    return _publish(index, index.cells().probes_for_unseen_queries() if tune else None)
 
 
 def search_index(index: VectorIndex, queries: DataFrame, k: int | Column = 10, n_probe: int | None = None) -> DataFrame:
-    """`Cells.search` on the live entries of a stored index."""
-    return index.cells().search(queries, k, n_probe)
+    """`Cells.search` on the live entries of a stored index, by default with the `n_probe` it was tuned to."""
+    return index.cells().search(queries, k, n_probe or index.n_probe)
 
 
 def _into_cells(entries: DataFrame, spec: IndexSpec, centres: Centres | None) -> tuple[DataFrame, Centres]:
@@ -180,14 +184,15 @@ def _write(
     return VectorIndex(path, generation, folder, spec, centres, table)
 
 
-def _publish(index: VectorIndex) -> VectorIndex:
+def _publish(index: VectorIndex, n_probe: int | None) -> VectorIndex:
     manifest = {
         "folder": index.folder.removeprefix(f"{index.path}/"),
         "cell_metric": index.centres.metric,
+        "n_probe": n_probe,
         "spec": dataclasses.asdict(index.spec),
     }
     publish_json(index.table.spark, _manifest_path(index.path, index.generation), manifest)
-    return index
+    return dataclasses.replace(index, n_probe=n_probe)
 
 
 def _manifest_path(path: str, generation: int) -> str:

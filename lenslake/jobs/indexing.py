@@ -25,6 +25,7 @@ def create_index(
     vector_column: str = "clip_embeddings",
     dimension: int = DIMENSION,
     metric: str = "cosine",
+    tune: bool = True,
 ) -> VectorIndex:
     """Index a catalog table that has a unique row `id`, ready for `sync_index` to follow its change feed.
 
@@ -34,7 +35,7 @@ def create_index(
     entries = as_unchanged(as_entries(table, "key", vector_column, dimension, metric))
     spec = IndexSpec(source_table, key, vector_column, dimension, metric)
     rejected = rejected_rows(table, "key", vector_column, dimension, metric)
-    return build_index(entries, index_path, spec, order=CHANGE_ORDER, rejected=rejected)
+    return build_index(entries, index_path, spec, order=CHANGE_ORDER, rejected=rejected, tune=tune)
 
 
 def sync_with_table(index: VectorIndex) -> VectorIndex:
@@ -52,7 +53,12 @@ def sync_with_table(index: VectorIndex) -> VectorIndex:
 
 
 def index_images(
-    images: DataFrame, model: Embedder, model_version: int, index_path: str, dimension: int = DIMENSION
+    images: DataFrame,
+    model: Embedder,
+    model_version: int,
+    index_path: str,
+    dimension: int = DIMENSION,
+    tune: bool = True,
 ) -> VectorIndex:
     """Embed all images into a new index, which takes over from any earlier one at `index_path` when complete.
 
@@ -61,7 +67,7 @@ def index_images(
     embedded = embed_images(images, model).select("file_path", model.output_column)
     entries = as_entries(embedded, "file_path", model.output_column, dimension, row_id=None)
     spec = IndexSpec(vector_column=model.output_column, dimension=dimension, model_version=model_version)
-    return build_index(entries, index_path, spec, replace=True)
+    return build_index(entries, index_path, spec, replace=True, tune=tune)
 
 
 def search_folder(

@@ -40,6 +40,9 @@ _SEEDING_DRAWS = 16
 _SEEDING_ITERATIONS = 4
 _TRAINING_ROWS_PER_CELL = 256
 
+# A cell is overfull if its different vectors are this many times as many as the average cell's.
+_OVERFULL = 4
+
 
 def refine_centres(entries: DataFrame, centres: Centres, iterations: int) -> Centres:
     """Move every centre to the mean of its entries, `iterations` times. One without entries stays put."""
@@ -57,21 +60,34 @@ def fit_cells(
     metric: str = "cosine",
     dimension: int = DIMENSION,
     iterations: int = 2,
+    split_crowds: bool = True,
 ) -> Centres:
     """Centres for an index: by default half the root of the number of entries, trained on 256 entries each.
 
-    They are numbered so that cells with close numbers tend to be neighbours.
+    With `split_crowds`, overfull cells then get further centres. All are numbered so that cells with
+    close numbers tend to be neighbours.
     """
-    count = entries.count()
-    cells = min(cells or max(1, math.isqrt(count) // 2), limit_for(entries, "broadcastCentres"))
+    count, most = entries.count(), limit_for(entries, "broadcastCentres")
+    cells = max(1, min(cells or math.isqrt(count) // 2, most * 3 // 4))
     training_rows = cells * _TRAINING_ROWS_PER_CELL
     if count > 2 * training_rows:
         sample = sample_evenly(entries.select("key", "vector"), "key", training_rows, count)
         entries, count = checkpointed(sample.hint("rebalance")), training_rows
-    placeholder = Centres.numbered(np.ones((1, dimension)), "l2" if metric == "l2" else "cosine")
-    centres = _seed(entries, count, cells, placeholder)
+    sample, cell_metric = _seeding_sample(entries, count, cells), "l2" if metric == "l2" else "cosine"
+    if len(sample) == 0:
+        return Centres.numbered(np.ones((1, dimension)), cell_metric)
+    centres = _seeds(sample, cells, cell_metric)
     centres = refine_centres(entries, centres, iterations if len(centres) > 1 else 0)
-    return dataclasses.replace(centres, matrix=_in_spatial_order(centres.matrix))
+    matrix = np.vstack([centres.matrix, _centres_within_crowds(centres, sample)]) if split_crowds else centres.matrix
+    return Centres.numbered(_in_spatial_order(matrix[:most]), cell_metric)
+
+
+def _centres_within_crowds(centres: Centres, sample: np.ndarray) -> np.ndarray:
+    """Members of overfull cells, one for each usual cell's worth of them. K-means gives a tight crowd one centre."""
+    points, usual_size = _distinct(sample), math.ceil(len(sample) / len(centres))
+    cells = centres.nearest(Block(points)).stored
+    overfull = np.bincount(cells)[cells] > _OVERFULL * usual_size
+    return points[overfull & (earlier_copies(cells) % usual_size == 0)]
 
 
 def cell_bundles(entries: DataFrame, centres: Centres) -> Bundling:
@@ -134,7 +150,9 @@ def fit_clusters(
     """
     if k > limit_for(entries, "broadcastCentres"):
         raise ValueError("k is more than spark.lenslake.broadcastCentres allows")
-    centres = _seed(entries, entries.count(), k, Centres.numbered(np.zeros((1, dimension)), "l2", unit_vectors=True))
+    sample = _seeding_sample(entries, entries.count(), k)
+    seeds = _seeds(unit_rows(sample), k, "l2").matrix if len(sample) else np.zeros((1, dimension))
+    centres = Centres.numbered(seeds, "l2", unit_vectors=True)
     means, _ = _iterate(entries, centres)
     for _ in range(max_iterations):
         next_means, unsettled = _iterate(entries, means, previous=centres)
@@ -194,26 +212,28 @@ def _moved(centres: Centres, totals: np.ndarray) -> Centres:
     return dataclasses.replace(centres, matrix=np.where(counts > 0, sums / np.maximum(counts, 1), centres.matrix))
 
 
-def _seed(entries: DataFrame, count: int, k: int, placeholder: Centres) -> Centres:
-    """Up to `k` starting centres like `placeholder`, which stands in for them if there are no entries.
-
-    They come from a sample whose size depends on `k` alone, by k-means++ (Arthur and Vassilvitskii,
-    2007) with several draws at a time, followed by a few iterations on that sample.
-    """
+def _seeding_sample(entries: DataFrame, count: int, k: int) -> np.ndarray:
+    """Some of the `count` entries' vectors. How many depends on `k` alone."""
     size = min(k * _SEEDING_ROWS_PER_CENTRE, _MAX_SEEDING_ROWS)
-    sample = sample_evenly(entries, "key", size, count).select("key", "vector").limit(2 * size).toArrow().sort_by("key")
-    if sample.num_rows == 0:
-        return placeholder
-    vectors = placeholder.block_of(sample["vector"])
-    points = vectors.matrix[earlier_copies(row_identities(vectors.matrix)) == 0]
-    seeds = _spread_out(unit_rows(points) if placeholder.metric == "cosine" else points, k)
-    centres = Centres.numbered(seeds, placeholder.metric, placeholder.unit_vectors)
+    sample = sample_evenly(entries, "key", size, count).select("key", "vector").limit(2 * size)
+    return to_matrix(sample.toArrow().sort_by("key")["vector"])
+
+
+def _seeds(sample: np.ndarray, k: int, metric: str) -> Centres:
+    """Up to `k` starting centres, spread over a sample and moved a few times within it."""
+    vectors, points = Block(sample), _distinct(sample)
+    centres = Centres.numbered(_spread_out(unit_rows(points) if metric == "cosine" else points, k), metric)
     for _ in range(_SEEDING_ITERATIONS):
         centres = _moved(centres, _totals(centres, vectors, centres.nearest(vectors).stored))
     return centres
 
 
+def _distinct(points: np.ndarray) -> np.ndarray:
+    return points[earlier_copies(row_identities(points)) == 0]
+
+
 def _spread_out(points: np.ndarray, k: int) -> np.ndarray:
+    """K-means++ (Arthur and Vassilvitskii, 2007) with several draws at a time."""
     random = np.random.default_rng(0)
     block = Block(points)
     chosen = drawn = random.integers(len(points), size=1)

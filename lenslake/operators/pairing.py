@@ -7,6 +7,7 @@ entry's group, in `entries` and an array of distinct groups in `queries`.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -21,7 +22,11 @@ from lenslake.functions.scoring import Block, Meeting
 from lenslake.runtime.combining import stacked
 from lenslake.runtime.settings import limit_for
 from lenslake.runtime.shipping import map_batches, prepare_workers
-from lenslake.runtime.sizing import broadcast_if_small, collect_if_small, several_tasks_per_core
+from lenslake.runtime.sizing import collect_if_small, several_tasks_per_core
+from lenslake.runtime.workspace import checkpointed
+
+# Fewer pairs than this are scored in less time than it takes to start another task.
+_LEAST_WORK_TO_CUT = 2048 * 2048
 
 
 class QueryBlock:
@@ -139,17 +144,34 @@ def _destinations(on: str | None, bundle: Bundling) -> tuple[Column, Column]:
 
 def _with_tiles(rows: DataFrame) -> DataFrame:
     """Copy each query along one row of its bundle's grid, and each entry along one column."""
-    is_query, weight, block_rows = F.col("is_query"), F.col("weight"), limit_for(rows, "blockRows")
-    grids = rows.groupBy(F.col("bundle").alias("grid")).agg(
-        F.ceil(F.sum(F.when(is_query, weight).otherwise(0)) / block_rows).alias("height"),
-        F.ceil(F.sum(F.when(is_query, 0).otherwise(weight)) / block_rows).alias("width"),
-    )
-    unusual = broadcast_if_small(grids.where((F.greatest("height", "width") > 1) | F.isnull("grid")))
-    sized = rows.join(unusual, F.col("bundle").eqNullSafe(F.col("grid")), "left").fillna(1, ["height", "width"])
-    height, width, other = F.col("height"), F.col("width"), F.col("other")
+    sized = rows.join(_grids(rows), F.col("bundle").eqNullSafe(F.col("grid")), "left").fillna(1, ["height", "width"])
+    is_query, height, width, other = F.col("is_query"), F.col("height"), F.col("width"), F.col("other")
     tile = F.when(is_query, F.pmod("hash", height) * width + other).otherwise(other * width + F.pmod("hash", width))
     return (
         sized.where(height * width > 0)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_query, width).otherwise(height) - 1)))
         .select("bundle", tile.alias("tile"), "query", "entry")
     )
+
+
+def _grids(rows: DataFrame) -> DataFrame:
+    """The `height` and `width` in tiles of the null bundle and of those that are more than one tile.
+
+    A bundle is cut if it doesn't fit into memory, or if it has more than half a core's share of all the work.
+    """
+    is_query, weight, block_rows = F.col("is_query"), F.col("weight").cast("double"), limit_for(rows, "blockRows")
+    sizes = checkpointed(
+        rows.groupBy(F.col("bundle").alias("grid")).agg(
+            F.sum(F.when(is_query, weight).otherwise(0)).alias("queries"),
+            F.sum(F.when(is_query, 0).otherwise(weight)).alias("entries"),
+        )
+    )
+    work, too_large = F.col("queries") * F.col("entries"), F.greatest("queries", "entries") > block_rows
+    all_work, large_bundles = sizes.agg(F.sum(work), F.count_if(too_large)).first()
+    shares = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    fair_work = max((all_work or 0) / shares, _LEAST_WORK_TO_CUT)
+    side = F.when(work > fair_work, min(math.sqrt(fair_work), block_rows)).otherwise(block_rows)
+    grids = sizes.where(too_large | (work > fair_work) | F.isnull("grid")).select(
+        "grid", F.ceil(F.col("queries") / side).alias("height"), F.ceil(F.col("entries") / side).alias("width")
+    )
+    return F.broadcast(grids) if large_bundles + shares < limit_for(rows, "broadcastKeys") else grids

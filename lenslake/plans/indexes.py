@@ -20,7 +20,7 @@ from lenslake.sources.collection import read_table, register_table
 def create_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the embedding table, and account for every source row as indexed or as rejected for a reason."""
     source = register_table(spark, data_dir, "image_embeddings", scratch_namespace(spark))
-    index = create_index(spark, source, new_folder(spark, "index"))
+    index = create_index(spark, source, new_folder(spark, "index"), tune=False)
     indexed = index.entries().select("id", file_path(), F.lit("indexed").alias("status"), checksum("vector"))
     rejected = index.rejected().select("id", file_path(), F.col("reason").alias("status"))
     return indexed.unionByName(rejected, allowMissingColumns=True)
@@ -59,7 +59,7 @@ def reembed_and_swap_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the files with version 1 of the embedder, move to version 2, and show the index then in use."""
     path = new_folder(spark, "index")
     for version in (1, 2):
-        index_images(image_files(spark, data_dir), ColourGridEmbedder(version), version, path)
+        index_images(image_files(spark, data_dir), ColourGridEmbedder(version), version, path, tune=False)
     in_use = VectorIndex.open(spark, path)
     model_version = F.lit(in_use.spec.model_version).alias("model_version")
     return in_use.entries().select(file_path(), model_version, checksum("vector"))

@@ -61,12 +61,14 @@ QUERIES = f"""queries AS MATERIALIZED (
     FROM saved_searches WHERE {valid("query_vector")}
 )"""
 
+_CENTRES = "(WITH typed AS MATERIALIZED (SELECT cell_id, centre::DOUBLE[] AS c FROM index_cells) FROM typed)"
+
 
 def in_cells(entries: str) -> str:
     """The given entries with their cell_id and their similarity to its centre."""
     return f"""
     SELECT * FROM {entries} JOIN (
-        SELECT file_path, cell_id, {cosine("v", "centre::DOUBLE[]")} AS similarity FROM {entries}, index_cells
+        SELECT file_path, cell_id, {cosine("v", "c")} AS similarity FROM {entries}, {_CENTRES}
         QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY similarity DESC, cell_id) = 1
     ) USING (file_path)"""
 
@@ -75,8 +77,8 @@ PLACED = f"placed AS ({in_cells('entries')})"
 
 PROBES = f"""probes AS (
     SELECT query_id, cell_id,
-        row_number() OVER (PARTITION BY query_id ORDER BY {cosine("q", "centre::DOUBLE[]")} DESC, cell_id) AS turn
-    FROM queries, index_cells
+        row_number() OVER (PARTITION BY query_id ORDER BY {cosine("q", "c")} DESC, cell_id) AS turn
+    FROM queries, {_CENTRES}
 )"""
 
 LABELS = """latest_labels AS (

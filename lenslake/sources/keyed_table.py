@@ -70,8 +70,10 @@ class KeyedTable:
         `changes` has the table's columns and the flag `_deleted`. Columns that are costly to make can
         be left to `complete`, which is given only the changes that will be stored.
         """
+        if not self.order:
+            raise ValueError(f"{self.path} was created without order columns, so it can't take changes")
         news = latest_per_key(changes, self.keys, self.order)
-        if self.changes.batches() or self._folded.batches():
+        if self._has_history():
             stored = _broadcast_if_few(self.history()).alias("stored")
             outdated = self._position("stored") >= self._position("given")
             news = news.alias("given").join(stored, [*self._same_key(), outdated], "left_anti")
@@ -86,7 +88,8 @@ class KeyedTable:
 
     def inherit_history(self, predecessor: KeyedTable) -> None:
         """Note which changes the snapshot already reflects, so that older ones can't undo them later."""
-        self._folded.append(latest_per_key(predecessor.history(), self.keys, self.order))
+        if predecessor._has_history():
+            self._folded.append(latest_per_key(predecessor.history(), self.keys, self.order))
 
     @property
     def changes(self) -> AppendTable:
@@ -99,6 +102,9 @@ class KeyedTable:
         schema = StructType([self.schema[name] for name in (*self.keys, *self.order)])
         return AppendTable(self.spark, f"{self.path}/folded", schema)
 
+    def _has_history(self) -> bool:
+        return bool(self.changes.batches() or self._folded.batches())
+
     def _same_key(self) -> list[Column]:
         return [F.col(f"given.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in self.keys]
 

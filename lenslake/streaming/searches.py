@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lenslake.functions.vectors import DIMENSION, is_valid
-from lenslake.index.cells import TUNING_QUERIES, Cells
 from lenslake.index.vector_index import VectorIndex
 from lenslake.operators.changes import CHANGE_ORDER, as_upserts
-from lenslake.operators.entries import entries_as_queries
 from lenslake.operators.requests import request_queries
-from lenslake.operators.rows import sample_evenly
 from lenslake.operators.search import search_above
 from lenslake.runtime.sizing import broadcast_if_small, collect_if_small
 from lenslake.sources.append_table import AppendTable
@@ -19,25 +16,19 @@ from lenslake.sources.keyed_table import DELETED
 from lenslake.streaming.trigger import run_available
 
 
-def probes_for_unseen_queries(cells: Cells, k: int = 20, target_recall: float = 0.99) -> int:
-    """Tune on the entries themselves. They are easier to answer than real queries, hence the high target."""
-    sample = sample_evenly(cells.entries, "key", TUNING_QUERIES, int(cells.sizes.sum()))
-    return cells.tune_probes(entries_as_queries(sample, exclude_self=True), k, target_recall)
-
-
 def answer_requests(
     requests: DataFrame, index: VectorIndex, answers_path: str, checkpoint: str, n_probe: int | None = None
 ) -> DataFrame:
     """Append the results of each streamed request once, however late or often it comes, and return all answers.
 
-    The answers themselves say which requests are done, so the stream keeps no state. Without
-    `n_probe`, it is tuned before the stream starts.
+    The answers themselves say which requests are done, so the stream keeps no state. If neither the
+    call nor the index has an `n_probe`, it is tuned before the stream starts.
     """
     key_type = index.table.schema["key"].dataType.simpleString()
     schema = f"request_id bigint, rank bigint, key {key_type}, score double"
     answers = AppendTable(requests.sparkSession, answers_path, schema)
     cells = index.cells()
-    n_probe = n_probe or probes_for_unseen_queries(cells)
+    n_probe = n_probe or index.n_probe or cells.probes_for_unseen_queries()
 
     def answer(batch: DataFrame) -> None:
         if answers.batches():

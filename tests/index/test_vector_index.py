@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
@@ -6,8 +8,10 @@ from pyspark.sql import functions as F
 from lenslake.index.vector_index import IndexSpec, VectorIndex, build_index, search_index
 from lenslake.operators.centres import Centres
 from lenslake.operators.changes import CHANGE_ORDER, as_unchanged
+from tests.support.assertions import assert_same_rows, plan_of
+from tests.support.brute_force import Corpus
 from tests.support.fixtures import settings
-from tests.support.samples import query_table
+from tests.support.samples import clustered_vectors, entry_table, query_table
 
 SPEC = IndexSpec(key="name", vector_column="v", dimension=2)
 EAST, NORTH = [1.0, 0.0], [0.0, 1.0]
@@ -50,6 +54,16 @@ def test_a_search_reads_only_the_cells_that_it_probes(spark, index, tmp_path):
     assert results.select("key").collect() == [("c",)]
 
 
+def test_a_tuned_index_answers_a_single_query_without_a_full_scan(spark, tmp_path):
+    vectors = clustered_vectors(1000, spread=0.1)
+    build_index(entry_table(spark, vectors), str(tmp_path), IndexSpec(dimension=8), tune=True).compact()
+    index = VectorIndex.open(spark, str(tmp_path))
+    results = search_index(index, query_table(spark, {"q": vectors["k0007"]}), 5)
+    (probed,) = re.findall(r"PartitionFilters: \[cell_id\S+ IN \(([\d,]+)\)", plan_of(results))
+    assert len(probed.split(",")) == index.n_probe < len(index.centres) / 2
+    assert_same_rows(results.select("rank", "key", "score"), Corpus(vectors).best(vectors["k0007"], 5))
+
+
 def test_late_changes_cannot_undo_what_compaction_folded_in(spark, index):
     index.apply_feed(feed(spark, (5, "delete", "a", EAST), (5, "update_postimage", "b", NORTH)))
     compacted = index.compact().compact()

@@ -60,6 +60,13 @@ def test_fitted_cells_with_close_numbers_are_neighbours(spark):
     assert np.mean([cosines[n : n + 4, n : n + 4].mean() for n in range(0, 64, 4)]) > 0.8
 
 
+def test_a_dense_crowd_is_divided_among_many_cells(spark):
+    crowd = {f"crowd/{key}": vector for key, vector in clustered_vectors(1000, clusters=1, spread=0.01).items()}
+    entries = entry_table(spark, clustered_vectors(2000, spread=1) | crowd)
+    sizes = fit_cells(entries, cells=60, dimension=8).assign(entries).groupBy("cell_id").count()
+    assert sizes.agg(F.max("count")).first()[0] < 300
+
+
 def test_centres_that_are_too_many_to_broadcast_are_searched_instead(spark):
     centres = entry_table(spark, UNSEEN).toDF("cell_id", "centre")
     expected = [(key, *Corpus(UNSEEN).best(vector, 1)[0][1:]) for key, vector in VECTORS.items()]

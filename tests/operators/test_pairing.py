@@ -27,3 +27,14 @@ def test_a_hot_group_is_cut_into_bounded_tiles_in_which_every_pair_meets_once(sp
     sizes = Counter(groups)
     assert sum(tile.pairs for tile in tiles) == sum(sizes[group] + sizes[group + 1] for group in groups)
     assert max(tile.rows for tile in tiles) <= 130
+
+
+def test_work_that_would_fit_one_tile_is_still_shared_among_the_cores(spark):
+    def count_pairs(queries, blocks):
+        yield from (pa.record_batch({"pairs": [len(queries.rows) * len(entries)]}) for entries in blocks)
+
+    entries = spark.range(20_000).select(F.col("id").alias("key"), F.array(F.lit(1.0)).alias("vector"))
+    queries = entries.withColumnRenamed("key", "query_id")
+    tiles = compare_in_tiles(queries, entries, count_pairs, StructType.fromDDL("pairs bigint")).collect()
+    assert sum(tile.pairs for tile in tiles) == 20_000**2
+    assert max(tile.pairs for tile in tiles) < 20_000**2 / min(spark.sparkContext.defaultParallelism, 32)

@@ -46,6 +46,12 @@ def test_changes_may_come_late_twice_and_out_of_order(spark, any_limits, tmp_pat
     assert_same_rows(KeyedTable.open(spark, str(tmp_path)).read(), filter(None, expected.values()))
 
 
+def test_a_table_without_order_columns_takes_no_changes(spark, tmp_path):
+    table = KeyedTable.create(spark.range(1), str(tmp_path), ["id"], [])
+    with pytest.raises(ValueError, match="without order columns"):
+        table.merge(spark.range(2).withColumn("_deleted", F.lit(False)))
+
+
 def test_a_replayed_merge_stores_nothing(spark, tmp_path):
     rows = spark.range(4).withColumn("version", F.lit(1))
     table = KeyedTable.create(rows.limit(0), str(tmp_path), ["id"], ["version"])
