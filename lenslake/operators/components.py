@@ -56,13 +56,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _contracted(links: DataFrame) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the links within each batch into stars, which needs no shuffle and spares some of the steps that do."""
+
+    def merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             forest, rows = LocalForest(batch["node"], batch["root"]), np.arange(len(batch))
             forest.link(rows, rows)
             yield forest.stars()
 
-    return checkpointed(map_batches(links.sortWithinPartitions("root"), contract, links.schema))
+    return checkpointed(map_batches(links.sortWithinPartitions("root"), merge_links, links.schema))
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lenslake.functions.matrices import earlier_copies
 from lenslake.operators.rows import latest_per_key
 from lenslake.operators.run_metrics import hourly_figures
 from lenslake.runtime.settings import unless_configured
+from lenslake.runtime.shipping import map_batches
 from lenslake.sources.append_table import AppendTable
 from lenslake.streaming.trigger import run_available
 
@@ -17,7 +22,7 @@ def monitor_calls(log: DataFrame, figures_path: str, checkpoint: str, max_latene
     By default a call counts however late it comes, and the state store keeps one id per call; use the
     RocksDB state store for that. `max_lateness`, such as "30 days", bounds the state by ignoring later calls.
     """
-    calls = log.select("call_id", "run_id", "started_at", "ended_at", "output_length")
+    calls = _with_fewer_repeats(log.select("call_id", "run_id", "started_at", "ended_at", "output_length"))
     if max_lateness is not None:
         calls = calls.withWatermark("started_at", max_lateness)
     figures = hourly_figures(calls.dropDuplicates(["call_id", "started_at"]))
@@ -28,3 +33,12 @@ def monitor_calls(log: DataFrame, figures_path: str, checkpoint: str, max_latene
         run_available(figures, checkpoint, updates.append, output_mode="update")
     # An hour's count of calls only ever grows, so it also tells which of its updates is the last.
     return latest_per_key(updates.read(), ["run_id", "hour_start"], ["calls"])
+
+
+def _with_fewer_repeats(calls: DataFrame) -> DataFrame:
+    """Drop the repeats within each batch. On a stream, `dropDuplicates` sends every repeat of a call to one task."""
+
+    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.filter(earlier_copies(batch["call_id"].to_numpy()) == 0) for batch in batches)
+
+    return map_batches(calls, drop_repeats, calls.schema)
