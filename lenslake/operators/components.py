@@ -1,7 +1,6 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+"""Connected components by connecting, shortcutting and altering links (Liu and Tarjan, 2019).
 
-The number of steps grows with the logarithm of the longest chain. A link has a `node` and a
-smaller `root`.
+Chains are halved in every round. A link has a `node` and a smaller `root`.
 """
 
 from __future__ import annotations
@@ -14,9 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lenslake.runtime.combining import salted_join
+from lenslake.runtime.combining import lookup_join
 from lenslake.runtime.shipping import map_batches
-from lenslake.runtime.workspace import checkpointed
+from lenslake.runtime.workspace import Scratch, stored
 
 
 class LocalForest:
@@ -49,14 +48,17 @@ class LocalForest:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For every linked node that isn't the smallest of its component, that smallest node as `root`."""
-    links = _contracted(links.distinct())
-    while not _are_stars(links):
-        links = _contracted(_small_star(checkpointed(_large_star(links))))
-    return links
+    with Scratch() as scratch:
+        links = scratch.store(_contracted(links))
+        while not _are_stars(links):
+            parents = scratch.store(links.groupBy("node").agg(F.min("root").alias("parent")))
+            links = scratch.replace(links, _contracted(_moved_up(links, parents)))
+            scratch.release(parents)
+        return stored(links)
 
 
 def _contracted(links: DataFrame) -> DataFrame:
-    """Turn the links within each batch into stars, which needs no shuffle and spares some of the steps that do."""
+    """Drop repeated links and turn those within each batch into stars, which spares some of the rounds."""
 
     def merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,7 +66,7 @@ def _contracted(links: DataFrame) -> DataFrame:
             forest.link(rows, rows)
             yield forest.stars()
 
-    return checkpointed(map_batches(links.sortWithinPartitions("root"), merge_links, links.schema))
+    return map_batches(links.distinct().sortWithinPartitions("root"), merge_links, links.schema)
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -74,16 +76,10 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where(F.col("has_root") & (F.col("links") > 1)).isEmpty()
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Point every link at its root's smallest root."""
-    smallest = links.groupBy("node").agg(F.min("root").alias("smallest")).withColumnRenamed("node", "root")
-    joined = salted_join(links, smallest, "root", salt_by="node", how="left")
-    return joined.select("node", F.coalesce("smallest", "root").alias("root")).distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Point every node, and its other roots, at its smallest root."""
-    smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-    node = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    joined = salted_join(links, smallest, "node", salt_by="root")
-    return joined.select(node.alias("node"), F.col("smallest").alias("root")).distinct()
+def _moved_up(links: DataFrame, parents: DataFrame) -> DataFrame:
+    """Point every node at its grandparent, and move its other links to the parents of their ends."""
+    own = lookup_join(links, parents, "node", salt_by="root")
+    both = lookup_join(own, parents.toDF("root", "above_root"), "root", salt_by="node", how="left")
+    near = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
+    far = F.coalesce("above_root", "root")
+    return both.where(near != far).select(F.greatest(near, far).alias("node"), F.least(near, far).alias("root"))

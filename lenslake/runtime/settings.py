@@ -16,9 +16,7 @@ LIMITS = {
     "smallTableBytesPerCore": 4 << 20,
 }
 
-# Spark's batch sizes suit narrow rows. Batches of pixels or vectors would take tens of megabytes of
-# fresh memory each, and keep Python waiting while the JVM fills them.
-WIDE_ROW_DEFAULTS = {
+_WIDE_ROW_DEFAULTS = {
     "spark.sql.parquet.columnarReaderBatchSize": 512,
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
@@ -37,6 +35,15 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> list
     return unset
 
 
+def tune_for_wide_rows(spark: SparkSession) -> None:
+    """Make Parquet and Arrow batches small for the rest of the session, unless it has chosen their sizes.
+
+    Spark's own sizes suit narrow rows. Batches of pixels or vectors take tens of megabytes of fresh
+    memory each, and keep Python waiting while the JVM fills them. No job changes these settings unasked.
+    """
+    set_defaults(spark, _WIDE_ROW_DEFAULTS)
+
+
 @contextlib.contextmanager
 def unless_configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """`set_defaults` for the length of a block."""

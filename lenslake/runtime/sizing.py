@@ -7,27 +7,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lenslake.runtime.settings import limit_for
-from lenslake.runtime.workspace import checkpointed
+
+
+def has_at_most(rows: DataFrame, max_rows: int) -> bool:
+    """Whether there are no more than `max_rows` rows. Tasks stop at the limit and send none of the columns."""
+    return rows.select().limit(max_rows + 1).count() <= max_rows
 
 
 def collect_if_small(rows: DataFrame, limit: str) -> pa.Table | None:
     """All of `rows`, or None if there are more than the named limit allows."""
     max_rows = limit_for(rows, limit)
+    if not fits_one_task(rows) and not has_at_most(rows, max_rows):
+        return None
     table = rows.limit(max_rows + 1).toArrow()
     return table if table.num_rows <= max_rows else None
 
 
 def broadcast_or_none(keys: DataFrame) -> DataFrame | None:
-    """A narrow table as the broadcast side of a join, if it is tiny or has at most `broadcastKeys` rows."""
-    if fits_one_task(keys):
-        return F.broadcast(keys)
-    max_rows = limit_for(keys, "broadcastKeys")
-    counted = checkpointed(keys.limit(max_rows + 1))
-    return F.broadcast(counted) if counted.count() <= max_rows else None
+    """A narrow table as the broadcast side of a join, if it has at most `broadcastKeys` rows."""
+    return F.broadcast(keys) if has_at_most(keys, limit_for(keys, "broadcastKeys")) else None
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """A narrow table as a broadcast side if it is known or turns out to be small, else unchanged for a shuffle join.
+    """A narrow table as a broadcast side if it turns out to be small, else unchanged for a shuffle join.
 
     Spark can't foresee that a filter or an aggregate leaves few rows of a large table, and would
     shuffle the other side before finding out.

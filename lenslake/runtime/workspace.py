@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lenslake.runtime.filesystem import temporary_folder
+from lenslake.runtime.settings import unless_configured
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -30,3 +34,41 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, for results that are read several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
+    """Compute `rows` once into a compressed table at an unused `path`, by default in the shared folder.
+
+    The shuffle files that led to the table are freed at once, since nothing will be recomputed from them.
+    """
+    spark = rows.sparkSession
+    path = path or new_folder(spark, "table")
+    with unless_configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+class Scratch(contextlib.ExitStack):
+    """The intermediate tables of a job. They are removed when the `with` block ends, so no result may read them."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._folders: dict[DataFrame, contextlib.ExitStack] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """`stored`, until the table is released or the block ends."""
+        spark, folder = rows.sparkSession, self.enter_context(contextlib.ExitStack())
+        path = folder.enter_context(temporary_folder(spark, f"{shared_folder(spark)}/lenslake"))
+        table = stored(rows, f"{path}/table")
+        self._folders[table] = folder
+        return table
+
+    def replace(self, spent: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store `rows`, and then remove the table `spent`, which they may read."""
+        table = self.store(rows)
+        self.release(spent)
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a table that `store` returned."""
+        self._folders.pop(table).close()

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lenslake.runtime.filesystem import absolute_uri
-from lenslake.runtime.settings import WIDE_ROW_DEFAULTS, set_defaults
 
 _EMBEDDING_ROW = "id bigint, file_path string, folder string, clip_embeddings array<float>"
 
@@ -40,7 +39,6 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the collection in `data_dir`, with its declared schema."""
-    set_defaults(spark, WIDE_ROW_DEFAULTS)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
