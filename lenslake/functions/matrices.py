@@ -86,12 +86,11 @@ def row_products(matrix: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return (matrix.astype(np.float64, copy=False)[:, None, :] @ weights)[:, 0, :]
 
 
-def sum_by_group(matrix: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:
-    """Per group number, the double-precision sum of its rows, followed by their count in a last column."""
-    totals = np.zeros((group_count, matrix.shape[1] + 1))
-    for group, rows in rows_by_value(pa.array(groups)).items():
-        totals[group] = np.append(matrix[rows].sum(axis=0, dtype=np.float64), len(rows))
-    return totals
+def sum_by_group(matrix: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The groups that occur, ascending, and the double-precision sum of each one's rows with their count behind it."""
+    members = sorted(rows_by_value(pa.array(groups)).items())
+    totals = [np.append(matrix[rows].sum(axis=0, dtype=np.float64), len(rows)) for _, rows in members]
+    return np.array([group for group, _ in members]), np.array(totals)
 
 
 def row_ranges(count: int, step: int) -> Iterator[slice]:

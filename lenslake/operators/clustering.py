@@ -191,20 +191,21 @@ def _iterate(entries: DataFrame, centres: Centres, previous: Centres | None = No
     """The moved centres, and the share of the entries that `previous` would put somewhere else."""
     shared = entries.sparkSession.sparkContext.broadcast((centres, previous))
 
-    def summand(batch: pa.RecordBatch) -> np.ndarray:
+    def summand(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         now, before = shared.value
         vectors = now.block_of(batch["vector"])
         cells = now.nearest(vectors).stored
         switched = cells[:0] if before is None else cells[before.nearest(vectors).stored != cells]
-        return np.column_stack([_totals(now, vectors, cells), np.bincount(switched, minlength=len(now))])
+        touched, totals = _totals(now, vectors, cells)
+        return touched, np.column_stack([totals, np.bincount(switched, minlength=len(now))[touched]])
 
     totals = sum_over_batches(entries.select("vector"), summand, (len(centres), centres.matrix.shape[1] + 2))
     shared.unpersist()
     return _moved(centres, totals[:, :-1]), totals[:, -1].sum() / max(totals[:, -2].sum(), 1)
 
 
-def _totals(centres: Centres, vectors: Block, cells: np.ndarray) -> np.ndarray:
-    return sum_by_group(vectors.directions if centres.metric == "cosine" else vectors.matrix, cells, len(centres))
+def _totals(centres: Centres, vectors: Block, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return sum_by_group(vectors.directions if centres.metric == "cosine" else vectors.matrix, cells)
 
 
 def _moved(centres: Centres, totals: np.ndarray) -> Centres:
@@ -224,7 +225,10 @@ def _seeds(sample: np.ndarray, k: int, metric: str) -> Centres:
     vectors, points = Block(sample), _distinct(sample)
     centres = Centres.numbered(_spread_out(unit_rows(points) if metric == "cosine" else points, k), metric)
     for _ in range(_SEEDING_ITERATIONS):
-        centres = _moved(centres, _totals(centres, vectors, centres.nearest(vectors).stored))
+        touched, sums = _totals(centres, vectors, centres.nearest(vectors).stored)
+        totals = np.zeros((len(centres), sums.shape[1]))
+        totals[touched] = sums
+        centres = _moved(centres, totals)
     return centres
 
 

@@ -34,10 +34,10 @@ class Projection:
     ) -> Projection:
         """Learn the leading `components` principal components."""
 
-        def summand(batch: pa.RecordBatch) -> np.ndarray:
+        def summand(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             vectors = to_matrix(batch["vector"])
             with_ones = np.column_stack([unit_rows(vectors) if unit_vectors else vectors, np.ones(len(vectors))])
-            return np.triu(with_ones.T @ with_ones)
+            return np.arange(dimension + 1), np.triu(with_ones.T @ with_ones)
 
         totals = sum_over_batches(entries.select("vector"), summand, (dimension + 1, dimension + 1))
         moments = totals / max(totals[-1, -1], 1)

@@ -12,21 +12,32 @@ from pyspark.sql import functions as F
 from lenslake.functions.matrices import sum_by_group, to_matrix, to_vectors, unit_rows
 from lenslake.runtime.shipping import map_batches
 
+Summand = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
-def sum_over_batches(
-    rows: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
-) -> np.ndarray:
-    """The sum of `summand(batch)` over all rows. What is collected has `shape`, however large the table is."""
 
-    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subtotal = sum(map(summand, batches), np.zeros(shape)).ravel()
-        positions = np.flatnonzero(subtotal)
-        yield pa.record_batch({"position": positions, "value": subtotal[positions]})
+def sum_over_batches(rows: DataFrame, summand: Summand, shape: tuple[int, int]) -> np.ndarray:
+    """A matrix of `shape`, to which `summand(batch)` gives distinct row numbers and what to add there.
 
-    subtotals = map_batches(rows, sum_task, "position bigint, value double")
-    totals = subtotals.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
+    Each task adds in place, and sends one array for each row of the matrix that it touched.
+    """
+
+    def add_up(table: DataFrame, terms: Summand) -> DataFrame:
+        def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            subtotal = np.zeros(shape)
+            for numbers, values in map(terms, batches):
+                subtotal[numbers] += values
+            touched = np.flatnonzero(subtotal.any(axis=1))
+            yield pa.record_batch({"number": touched, "sums": to_vectors(subtotal[touched])})
+
+        return map_batches(table, sum_task, "number bigint, sums array<double>")
+
+    def merge(subtotals: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        numbers, totals = sum_by_group(to_matrix(subtotals["sums"]), subtotals["number"].to_numpy())
+        return numbers, totals[:, :-1]
+
+    totals = add_up(add_up(rows, summand).repartition("number"), merge).toArrow()
     total = np.zeros(shape)
-    total.flat[totals["position"].to_numpy()] = totals["value"].to_numpy()
+    total[totals["number"].to_numpy()] = to_matrix(totals["sums"]).reshape(-1, shape[1])
     return total
 
 
@@ -36,7 +47,7 @@ def mean_directions(entries: DataFrame, group: str) -> DataFrame:
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups, directions = batch[group].dictionary_encode(), unit_rows(to_matrix(batch["vector"]))
-            totals = sum_by_group(directions, groups.indices.to_numpy(), len(groups.dictionary))
+            _, totals = sum_by_group(directions, groups.indices.to_numpy())
             yield pa.record_batch({group: groups.dictionary, "rows": totals[:, -1], "sums": to_vectors(totals[:, :-1])})
 
     grouped = entries.where(F.isnotnull(group)).select(group, "vector")
