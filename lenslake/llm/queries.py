@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from lenslake.llm.bpe import Vocabulary, decode_ids, encode_texts
 from lenslake.llm.documents import words_of
+from lenslake.llm.embedding_dedup import find_similar_vectors
 from lenslake.llm.exact_dedup import find_exact_duplicates
 from lenslake.llm.line_dedup import remove_repeated_lines
 from lenslake.llm.mixing import mix_sources
 from lenslake.llm.sharding import assign_shards
 from lenslake.llm.simhash import find_near_duplicates
 from lenslake.llm.substring_dedup import remove_repeated_passages
+from lenslake.llm.toxicity import ToxicityModel
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +27,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """Whether a `doc_id` is in the fifth of the corpus whose labels are kept for evaluation. A null one isn't."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
+
+
+def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A classifier learnt from the corpus's labels, apart from those that are held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return ToxicityModel.fit(read_table(spark, data_dir, "documents"), labels)
+
+
 def rotating_weights(sources: list[str | None]) -> list[int]:
     """Weights of 5, 2 and 1 in turn."""
     return list(itertools.islice(itertools.cycle((5, 2, 1)), len(sources)))
@@ -74,6 +87,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of links at a cosine of 0.95 or more, its group, and whether it represents that group."""
+    return find_similar_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in 20 words that came before, and a digest of the others."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=20)
@@ -93,6 +111,13 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_duplicates([docs.where(is_older), docs.where(~is_older)])
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was held out from training."""
+    score = corpus_toxicity_model(spark, data_dir).score("text").alias("score")
+    scored = read_table(spark, data_dir, "documents").select("doc_id", is_held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of one and a half corpora takes from each document, in at most two epochs."""
     docs = read_table(spark, data_dir, "documents")
