@@ -88,10 +88,11 @@ class LinearClassifier:
         if len(labels) == 0:
             return cls(labels, np.empty((0, dimension)), np.empty(0))
 
-        def summand(batch: pa.RecordBatch) -> np.ndarray:
+        def summand(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             vectors = unit_rows(to_matrix(batch["vector"]))
-            per_class = sum_by_group(vectors, pc.index_in(batch["label"], labels).to_numpy(), len(labels))
-            return np.vstack([per_class, np.pad(vectors.T @ vectors, ((0, 0), (0, 1)))])
+            classes, per_class = sum_by_group(vectors, pc.index_in(batch["label"], labels).to_numpy())
+            products = np.pad(vectors.T @ vectors, ((0, 0), (0, 1)))
+            return np.append(classes, len(labels) + np.arange(dimension)), np.vstack([per_class, products])
 
         totals = sum_over_batches(labelled.select("label", "vector"), summand, (len(labels) + dimension, dimension + 1))
         per_class, products = totals[: len(labels)], totals[len(labels) :, :-1]
