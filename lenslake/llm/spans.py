@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 
 def span(first: Column, last: Column) -> Column:
-    """Positions `first` to `last` as one number. Spark's set functions hash numbers, but compare structs pairwise."""
-    return F.shiftleft(first.cast("bigint"), 32) + last
+    """Positions `first` to `last` as one number. Spark's set functions hash numbers, but compare structs pairwise.
+
+    The lower half is their distance, because the hash is the XOR of the halves and near positions would cancel.
+    """
+    return F.shiftleft(first.cast("bigint"), 32) + (last - first)
 
 
 def cut_spans(rows: DataFrame, units: str, spans: Column) -> DataFrame:
@@ -18,7 +21,8 @@ def cut_spans(rows: DataFrame, units: str, spans: Column) -> DataFrame:
     """
 
     def positions(bounds: Column) -> Column:
-        return F.sequence(F.shiftright(bounds, 32).cast("int"), bounds.bitwiseAND(0xFFFFFFFF).cast("int"))
+        first = F.shiftright(bounds, 32).cast("int")
+        return F.sequence(first, first + bounds.bitwiseAND(0xFFFFFFFF).cast("int"))
 
     covered, whole = F.col("covered"), F.col(units)
     uncovered = F.array_except(F.sequence(F.lit(0), F.size(whole) - 1), covered)
