@@ -54,7 +54,7 @@ def token_figures() -> dict[str, Column]:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once every three lines that came before are gone."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"), window=3)
-    return cleaned.select("doc_id", "n_lines", "n_removed", "removed_spans", "text")
+    return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
