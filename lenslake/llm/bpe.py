@@ -1,8 +1,10 @@
 """BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts and counts their words, and the tokenizer sees each distinct word once. The ids are
-then joined back by position. The most frequent words, which would skew a shuffle, take a broadcast of
+Spark's tasks split the texts, the words are grouped, and the tokenizer sees each distinct word once. The ids
+are then joined back by position. The most frequent words, which would skew a shuffle, take a broadcast of
 bounded size. Only the occurrences of the others are shuffled to the table and back to their documents.
+
+The two broadcast joins work on whole arrays. A row for each word and token would cost several times as much.
 """
 
 from __future__ import annotations
@@ -10,23 +12,28 @@ from __future__ import annotations
 import itertools
 import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer
 
-from lenslake.llm.documents import WHITE_SPACE, packed, unpacked, with_facts, words_of
-from lenslake.runtime.shipping import arrow_function, map_batches
+from lenslake.llm.documents import WHITE_SPACE, packed, unpacked, with_facts
+from lenslake.llm.ragged import ranges_of, regrouped, slices_of_size, split_words
+from lenslake.runtime.shipping import map_batches
 from lenslake.runtime.workspace import Scratch, stored
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _LONGEST_COMMON_WORD = 32
+_TEXT_BYTES_AT_ONCE = 16 << 20
+_TOKENS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -59,10 +66,9 @@ class Vocabulary:
     def pack(self, ids: list[int]) -> bytes:
         return np.array(ids, self.id_type).tobytes()
 
-    def pieces(self) -> pa.Table:
-        """Every id as `key`, with its piece as `value`."""
-        ids = Tokenizer.from_str(self.definition).get_vocab()
-        return pa.table({"key": pa.array(ids.values(), pa.int32()), "value": list(ids)})
+    def pieces(self) -> pa.Array:
+        """The piece of every id, at that position; null for an id that isn't in use."""
+        return pa.array(map(Tokenizer.from_str(self.definition).id_to_token, range(self.size)), pa.string())
 
 
 def encode_texts(
@@ -79,24 +85,17 @@ def encode_texts(
     and repeated rows each get their result. An empty table gives an empty one. `docs` is read three times
     and must give the same rows each time.
     """
-    rows = packed(docs, id_col, text_col)
-    words = rows.select("id", "digest", F.posexplode(words_of("text")).alias("position", "key"))
+    rows = packed(docs, id_col, text_col).fillna("", ["text"])
     with Scratch() as scratch:
-        table = scratch.store(_word_table(words.groupBy("key").count(), vocabulary))
+        table = scratch.store(_word_table(rows, vocabulary))
         is_common = _is_common(table, common_words)
-        common = stored(table.where(is_common).select("key", "value"))
-        uncommon = words.join(F.broadcast(common.select("key")), "key", "left_anti")
-        found = scratch.replace(table, uncommon.join(table.where(~is_common), "key").drop("key", "count"))
-        in_order = F.sort_array(F.collect_set(F.struct("position", "value")))["value"]
+        common = docs.sparkSession.sparkContext.broadcast(table.where(is_common).drop("count").toArrow())
+        looked_up = _rare_words(rows, common).join(table.where(~is_common), "word")
+        found = scratch.replace(table, looked_up.drop("word", "count"))
+        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
         rare = stored(found.groupBy("id", "digest").agg(in_order.alias("rare")))
-
-    def fill_gaps(drafts: pa.Array, rare_words: pa.Array) -> pa.Array:
-        return _fill_gaps(drafts, rare_words, vocabulary)
-
-    gap = F.lit(vocabulary.pack([vocabulary.size]))
-    drafts = _join_elements(rows, ["id", "digest", "rest"], words_of("text"), common, gap, _compress)
-    token_ids = arrow_function(fill_gaps, "array<int>")("value", "rare")
-    return unpacked(with_facts(drafts, rare), docs.drop(text_col), token_ids=token_ids)
+    completed = _fill_gaps(with_facts(_drafts(rows, common, vocabulary), rare), vocabulary)
+    return unpacked(completed, docs.drop(text_col), token_ids=F.col("token_ids"))
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
@@ -105,91 +104,114 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token
     As in the tokenizer, ids that the vocabulary lacks are skipped. So are null ids, and a null or empty
     list gives an empty text. Nothing is shuffled, and rows don't affect each other.
     """
-    pieces = encoded.sparkSession.createDataFrame(vocabulary.pieces())
-    spaced = pieces.withColumn("value", F.concat(F.lit(" "), "value"))
-    rows = encoded.select(F.struct("*").alias("rest"), F.col(ids_col).alias("ids"))
-    joined = _join_elements(rows, ["rest"], F.col("ids"), spaced, F.lit(""), lambda lists: pc.binary_join(lists, ""))
-    return unpacked(joined, encoded, decoded=F.substr("value", F.lit(2)))
+    pieces = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces())
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            id_lists = batch["rest"].field(ids_col)
+            counts = id_lists.value_lengths().fill_null(0).to_numpy()
+            for part in slices_of_size(counts, _TOKENS_AT_ONCE):
+                texts = _decoded(id_lists[part].flatten(), counts[part], pieces.value)
+                yield batch[part].append_column("decoded", texts)
+
+    rows = encoded.select(F.struct("*").alias("rest"))
+    decoded = map_batches(rows, decode, StructType([*rows.schema]).add("decoded", "string"))
+    return unpacked(decoded, encoded, decoded=F.col("decoded"))
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray]]:
+    """Some rows at a time without their texts, with all their words and how many each row has."""
+    for batch in batches:
+        for part in slices_of_size(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
+            yield batch[part].drop_columns("text"), *split_words(batch["text"][part])
+
 
+def _word_table(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each distinct `word` with its `count` and its packed `ids`."""
 
-def _word_table(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct word as `key`, with its `count` and its packed ids as `value`."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words, _ in _split(batches):
+            yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(vocabulary.definition)
         for batch in batches:
-            ids = (tokenizer.encode(word, add_special_tokens=False).ids for word in batch["key"].to_pylist())
-            yield batch.append_column("value", pa.array(map(vocabulary.pack, ids), pa.binary()))
+            words = (word.decode(errors="replace") for word in batch["word"].cast(pa.binary()).to_numpy(False))
+            ids = (vocabulary.pack(tokenizer.encode(word, add_special_tokens=False).ids) for word in words)
+            yield batch.append_column("ids", pa.array(ids, pa.binary()))
 
-    return map_batches(counts, encode, "key string, count bigint, value binary")
+    subtotals = map_batches(rows.select("text"), count, "word string, count bigint")
+    distinct = subtotals.groupBy("word").agg(F.sum("count").alias("count"))
+    return map_batches(distinct, encode, "word string, count bigint, ids binary")
 
 
 def _is_common(table: DataFrame, limit: int) -> Column:
     """A condition that holds for the most frequent short words, and for no more than `limit` of them."""
-    is_short, band = F.octet_length("key") <= _LONGEST_COMMON_WORD, F.floor(8 * F.log2("count"))
+    is_short, band = F.octet_length("word") <= _LONGEST_COMMON_WORD, F.floor(8 * F.log2("count"))
     bands = sorted(table.where(is_short).groupBy(band).agg(F.count("*")).collect(), reverse=True)
     totals = itertools.accumulate(words for _, words in bands)
     return is_short & (band > next((number for (number, _), total in zip(bands, totals) if total > limit), -1))
 
 
-def _join_elements(
-    rows: DataFrame,
-    carried: list[str],
-    keys: Column,
-    table: DataFrame,
-    missing: Column,
-    combine: Callable[[pa.ListArray], pa.Array],
-) -> DataFrame:
-    """Per row, the `carried` columns and as `value` the combined values of its array of `keys` in a small `table`.
+def _rare_words(rows: DataFrame, common: Broadcast[pa.Table]) -> DataFrame:
+    """The document and `position` of each occurrence of a `word` that isn't common."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for documents, words, counts in _split(batches):
+            rare = ~pc.is_in(words, common.value["word"]).to_numpy(False)
+            owners, positions = (column[rare] for column in ranges_of(0, counts))
+            occurrences = documents.take(owners).append_column("position", pa.array(positions, pa.int32()))
+            yield occurrences.append_column("word", words.filter(rare))
+
+    texts = rows.select("id", "digest", "text")
+    return map_batches(texts, find, texts.schema[:2].add("position", "integer").add("word", "string"))
+
+
+def _drafts(rows: DataFrame, common: Broadcast[pa.Table], vocabulary: Vocabulary) -> DataFrame:
+    """Replace each text by a `draft`: the ids of its common words, with a gap for each other word.
 
-    A broadcast join leaves the elements in their task and in their order, so they are gathered into rows
-    again without a shuffle. The first element of each row carries its columns.
+    Drafts are compressed because they cross a shuffle, whose own codec gains little on ids.
     """
+    gap = vocabulary.pack([vocabulary.size])
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_rows(batches):
-            starts = pc.indices_nonzero(batch["row"].is_valid()).to_numpy()
-            values = pa.ListArray.from_arrays(np.append(starts, len(batch)).astype(np.int32), batch["value"])
-            yield pa.record_batch({"row": batch["row"].take(starts), "value": combine(values)})
+    def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common_ids = common.value["ids"].combine_chunks()
+        for documents, words, counts in _split(batches):
+            ids = common_ids.take(pc.index_in(words, common.value["word"])).fill_null(gap)
+            joined = pc.binary_join(regrouped(ids, counts), b"").to_numpy(False)
+            yield documents.append_column("draft", pa.array([zlib.compress(text, 1) for text in joined]))
 
-    elements = rows.select(F.struct(*carried).alias("row"), F.posexplode_outer(keys).alias("position", "key"))
-    nothing = F.lit("").cast(table.schema["value"].dataType)
-    joined = elements.join(F.broadcast(table), "key", "left").select(
-        F.when(F.nvl("position", F.lit(0)) == 0, F.col("row")).alias("row"),
-        F.when(F.isnull("position"), nothing).otherwise(F.nvl("value", missing)).alias("value"),
-    )
-    return map_batches(joined, gather, joined.schema).select("row.*", "value")
+    return map_batches(rows, draft, StructType([*rows.drop("text").schema]).add("draft", "binary"))
 
 
-def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same elements in batches that end where a row does."""
-    pending: list[pa.RecordBatch] = []
-    for batch in batches:
-        starts = pc.indices_nonzero(batch["row"].is_valid())
-        last_start = starts[-1].as_py() if len(starts) else 0
-        if len(starts):
-            yield pa.concat_batches([*pending, batch[:last_start]])
-            pending = []
-        pending.append(batch[last_start:])
-    if pending:
-        yield pa.concat_batches(pending)
-
-
-def _compress(packed_ids: pa.ListArray) -> pa.Array:
-    """Drafts cross a shuffle, whose own codec gains little on ids."""
-    return pa.array([zlib.compress(draft, 1) for draft in pc.binary_join(packed_ids, b"").to_pylist()], pa.binary())
-
-
-def _fill_gaps(drafts: pa.Array, rare_words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    """Put the ids of each document's rare words, in order, into the gaps of its draft."""
-    id_type, documents = vocabulary.id_type, []
-    for compressed, fillings in zip(drafts.to_pylist(), rare_words.to_pylist()):
-        draft = zlib.decompress(compressed)
-        gaps = (np.flatnonzero(np.frombuffer(draft, id_type) == vocabulary.size) * id_type.itemsize).tolist()
-        parts, start = [], 0
-        for gap, filling in zip(gaps, fillings or (), strict=True):
-            parts += draft[start:gap], filling
-            start = gap + id_type.itemsize
-        documents.append(b"".join([*parts, draft[start:]]))
-    offsets = np.cumsum([0, *map(len, documents)]) // id_type.itemsize
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(documents), id_type).astype(np.int32))
+def _fill_gaps(drafts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Make the `token_ids` by putting the ids of each document's `rare` words, in order, into the gaps of its draft."""
+    id_type, gap = vocabulary.id_type, vocabulary.size
+
+    def completed(compressed: bytes, fillings: list[bytes] | None) -> bytes:
+        draft, parts, start = zlib.decompress(compressed), [], 0
+        places = np.flatnonzero(np.frombuffer(draft, id_type) == gap) * id_type.itemsize
+        for place, filling in zip(places.tolist(), fillings or (), strict=True):
+            parts += draft[start:place], filling
+            start = place + id_type.itemsize
+        return b"".join([*parts, draft[start:]])
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices_of_size(pc.binary_length(batch["draft"]).to_numpy(), _TOKENS_AT_ONCE):
+                documents = list(map(completed, batch["draft"][part].to_pylist(), batch["rare"][part].to_pylist()))
+                ids = np.frombuffer(b"".join(documents), id_type).astype(np.int32)
+                counts = np.array([len(document) // id_type.itemsize for document in documents])
+                yield pa.record_batch({"rest": batch["rest"][part], "token_ids": regrouped(ids, counts)})
+
+    schema = StructType([drafts.schema["rest"]]).add("token_ids", ArrayType(IntegerType()))
+    return map_batches(drafts.select("rest", "draft", "rare"), fill, schema)
+
+
+def _decoded(ids: pa.Array, counts: np.ndarray, pieces: pa.Array) -> pa.Array:
+    """Join the ids, of which each row has `counts`, with their pieces, and string each row's pieces together."""
+    ids = ids.fill_null(-1).to_numpy()
+    found = pieces.take(pa.array(ids, mask=(ids < 0) | (ids >= len(pieces))))
+    rows_of_unknown = np.searchsorted(np.cumsum(counts), np.flatnonzero(found.is_null()), side="right")
+    known_counts = counts - np.bincount(rows_of_unknown, minlength=len(counts))
+    return pc.binary_join(regrouped(found.drop_null(), known_counts), " ")

@@ -1,4 +1,4 @@
-"""Index arithmetic for rows of uneven length inside a task."""
+"""Rows of uneven length inside a task, held as all their elements end to end and a count for each row."""
 
 from __future__ import annotations
 
@@ -6,9 +6,23 @@ import itertools
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 
-def ranges_of(firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The stretches of the texts between ASCII white space, and how many each text has."""
+    trimmed = pc.ascii_trim_whitespace(texts)
+    lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    return lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
+
+
+def regrouped(elements: pa.Array | np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    """The elements as one list per row."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), elements)
+
+
+def ranges_of(firsts: np.ndarray | int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The integer ranges with these starts and lengths, end to end: each element's range number and its value."""
     numbers = np.repeat(np.arange(len(counts)), counts)
     return numbers, np.arange(len(numbers)) + (firsts - (np.cumsum(counts) - counts))[numbers]
