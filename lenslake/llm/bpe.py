@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer
 
 from lenslake.llm.documents import WHITE_SPACE, packed, unpacked, with_facts
-from lenslake.llm.ragged import ranges_of, regrouped, slices_of_size, split_words
+from lenslake.llm.ragged import ranges_of, regrouped, slices_of_size
 from lenslake.runtime.shipping import map_batches
 from lenslake.runtime.workspace import Scratch, stored
 
@@ -53,9 +53,9 @@ class Vocabulary:
         tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        apart = [token for word in ("one", "two") for token in tokenizer.encode(word, add_special_tokens=False).ids]
-        if tokenizer.decoder or tokenizer.encode(f"one{WHITE_SPACE}two", add_special_tokens=False).ids != apart:
-            raise ValueError(f"{path} must drop the white space between words and have no decoder")
+        apart = tokenizer.encode(["one", ",", "two", "."], is_pretokenized=True).ids
+        if tokenizer.decoder or tokenizer.encode(f"one,{WHITE_SPACE}two.").ids != apart:
+            raise ValueError(f"{path} must drop white space, part words from punctuation and have no decoder")
         return cls(tokenizer.to_str(), max(tokenizer.get_vocab().values()) + 1)
 
     @property
@@ -90,8 +90,7 @@ def encode_texts(
         table = scratch.store(_word_table(rows, vocabulary))
         is_common = _is_common(table, common_words)
         common = docs.sparkSession.sparkContext.broadcast(table.where(is_common).drop("count").toArrow())
-        looked_up = _rare_words(rows, common).join(table.where(~is_common), "word")
-        found = scratch.replace(table, looked_up.drop("word", "count"))
+        found = _rare_words(rows, common).join(table.where(~is_common), "word")
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
         rare = stored(found.groupBy("id", "digest").agg(in_order.alias("rare")))
     completed = _fill_gaps(with_facts(_drafts(rows, common, vocabulary), rare), vocabulary)
@@ -123,7 +122,27 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
     """Some rows at a time without their texts, with all their words and how many each row has."""
     for batch in batches:
         for part in slices_of_size(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
-            yield batch[part].drop_columns("text"), *split_words(batch["text"][part])
+            yield batch[part].drop_columns("text"), *_words(batch["text"][part])
+    # An idle worker would otherwise keep the memory of the hash tables.
+    pa.default_memory_pool().release_unused()
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut before white space, and between an ASCII letter and a full stop or comma. No token spans such a cut.
+
+    Words keep the white space before them, so they are views of the texts and nothing is copied.
+    """
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    content = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+    space = (content == ord(" ")) | (content - ord("\t") < 5)
+    after_letter = (content[:-1] | 0x20) - ord("a") < 26
+    cuts = np.zeros(len(content) + 1, bool)
+    cuts[1:-1] = (space[1:] > space[:-1]) | (after_letter & ((content[1:] == ord(".")) | (content[1:] == ord(","))))
+    cuts[bounds - bounds[0]] = True
+    starts = np.flatnonzero(cuts).astype(np.int32) + bounds[0]
+    words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
+    return words, np.diff(starts.searchsorted(bounds))
 
 
 def _word_table(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -154,14 +173,14 @@ def _is_common(table: DataFrame, limit: int) -> Column:
 
 
 def _rare_words(rows: DataFrame, common: Broadcast[pa.Table]) -> DataFrame:
-    """The document and `position` of each occurrence of a `word` that isn't common."""
+    """Each occurrence of a `word` that isn't common, with its document and its `position` among the others there."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for documents, words, counts in _split(batches):
-            rare = ~pc.is_in(words, common.value["word"]).to_numpy(False)
-            owners, positions = (column[rare] for column in ranges_of(0, counts))
+            rare = np.flatnonzero(~pc.is_in(words, common.value["word"]).to_numpy(False))
+            owners, positions = ranges_of(0, np.diff(rare.searchsorted(np.cumsum(counts)), prepend=0))
             occurrences = documents.take(owners).append_column("position", pa.array(positions, pa.int32()))
-            yield occurrences.append_column("word", words.filter(rare))
+            yield occurrences.append_column("word", words.take(rare))
 
     texts = rows.select("id", "digest", "text")
     return map_batches(texts, find, texts.schema[:2].add("position", "integer").add("word", "string"))
@@ -175,9 +194,9 @@ def _drafts(rows: DataFrame, common: Broadcast[pa.Table], vocabulary: Vocabulary
     gap = vocabulary.pack([vocabulary.size])
 
     def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common_ids = common.value["ids"].combine_chunks()
+        ids_and_gap = pa.concat_arrays([*common.value["ids"].chunks, pa.array([gap])])
         for documents, words, counts in _split(batches):
-            ids = common_ids.take(pc.index_in(words, common.value["word"])).fill_null(gap)
+            ids = ids_and_gap.take(pc.index_in(words, common.value["word"]).fill_null(len(common.value)))
             joined = pc.binary_join(regrouped(ids, counts), b"").to_numpy(False)
             yield documents.append_column("draft", pa.array([zlib.compress(text, 1) for text in joined]))
 

@@ -7,14 +7,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-
-
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The stretches of the texts between ASCII white space, and how many each text has."""
-    trimmed = pc.ascii_trim_whitespace(texts)
-    lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-    return lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
 
 
 def regrouped(elements: pa.Array | np.ndarray, counts: np.ndarray) -> pa.ListArray:
