@@ -22,11 +22,11 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from lenslake.llm.documents import WHITE_SPACE, packed, unpacked, with_facts
-from lenslake.llm.ragged import ranges_of, regrouped, slices_of_size
+from lenslake.llm.ragged import counts_within, ranges_of, regrouped, slices_of_size
 from lenslake.runtime.shipping import map_batches
 from lenslake.runtime.workspace import Scratch, stored
 
@@ -75,11 +75,13 @@ def encode_texts(
     docs: DataFrame,
     vocabulary: Vocabulary,
     common_words: int = 1 << 19,
+    decode: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Every row with `token_ids` instead of its text: the tokenizer's ids, with no special tokens added.
 
+    `decode` adds what `decode_ids` would, without sending the ids through a second Python worker.
     At most `common_words` words of up to 32 bytes are broadcast, which changes no result. Texts of any
     length are encoded whole, and null and empty ones have no ids. Ids of documents may be null or shared,
     and repeated rows each get their result. An empty table gives an empty one. `docs` is read three times
@@ -93,8 +95,16 @@ def encode_texts(
         found = _rare_words(rows, common).join(table.where(~is_common), "word")
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
         rare = stored(found.groupBy("id", "digest").agg(in_order.alias("rare")))
-    completed = _fill_gaps(with_facts(_drafts(rows, common, vocabulary), rare), vocabulary)
-    return unpacked(completed, docs.drop(text_col), token_ids=F.col("token_ids"))
+    drafts = with_facts(_drafts(rows, common, vocabulary), rare).select("rest", "draft", "rare")
+    results = StructType.fromDDL("token_ids array<int>, decoded string")[: 2 if decode else 1]
+    pieces = docs.sparkSession.sparkContext.broadcast(vocabulary.pieces())
+
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoded = _fill_gaps(batches, vocabulary)
+        return _with_decoded(encoded, pieces.value) if decode else encoded
+
+    completed = map_batches(drafts, complete, StructType([drafts.schema["rest"], *results]))
+    return unpacked(completed, docs.drop(text_col), **{name: F.col(name) for name in results.names})
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
@@ -104,17 +114,9 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token
     list gives an empty text. Nothing is shuffled, and rows don't affect each other.
     """
     pieces = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces())
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            id_lists = batch["rest"].field(ids_col)
-            counts = id_lists.value_lengths().fill_null(0).to_numpy()
-            for part in slices_of_size(counts, _TOKENS_AT_ONCE):
-                texts = _decoded(id_lists[part].flatten(), counts[part], pieces.value)
-                yield batch[part].append_column("decoded", texts)
-
-    rows = encoded.select(F.struct("*").alias("rest"))
-    decoded = map_batches(rows, decode, StructType([*rows.schema]).add("decoded", "string"))
+    rows = encoded.select(F.struct("*").alias("rest"), F.col(ids_col).alias("token_ids"))
+    schema = StructType([*rows.schema]).add("decoded", "string")
+    decoded = map_batches(rows, lambda batches: _with_decoded(batches, pieces.value), schema)
     return unpacked(decoded, encoded, decoded=F.col("decoded"))
 
 
@@ -178,7 +180,7 @@ def _rare_words(rows: DataFrame, common: Broadcast[pa.Table]) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for documents, words, counts in _split(batches):
             rare = np.flatnonzero(~pc.is_in(words, common.value["word"]).to_numpy(False))
-            owners, positions = ranges_of(0, np.diff(rare.searchsorted(np.cumsum(counts)), prepend=0))
+            owners, positions = ranges_of(0, counts_within(rare, counts))
             occurrences = documents.take(owners).append_column("position", pa.array(positions, pa.int32()))
             yield occurrences.append_column("word", words.take(rare))
 
@@ -203,8 +205,8 @@ def _drafts(rows: DataFrame, common: Broadcast[pa.Table], vocabulary: Vocabulary
     return map_batches(rows, draft, StructType([*rows.drop("text").schema]).add("draft", "binary"))
 
 
-def _fill_gaps(drafts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Make the `token_ids` by putting the ids of each document's `rare` words, in order, into the gaps of its draft."""
+def _fill_gaps(drafts: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """Make `token_ids` by putting the ids of each document's `rare` words, in order, into the gaps of its draft."""
     id_type, gap = vocabulary.id_type, vocabulary.size
 
     def completed(compressed: bytes, fillings: list[bytes] | None) -> bytes:
@@ -215,22 +217,21 @@ def _fill_gaps(drafts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             start = place + id_type.itemsize
         return b"".join([*parts, draft[start:]])
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices_of_size(pc.binary_length(batch["draft"]).to_numpy(), _TOKENS_AT_ONCE):
-                documents = list(map(completed, batch["draft"][part].to_pylist(), batch["rare"][part].to_pylist()))
-                ids = np.frombuffer(b"".join(documents), id_type).astype(np.int32)
-                counts = np.array([len(document) // id_type.itemsize for document in documents])
-                yield pa.record_batch({"rest": batch["rest"][part], "token_ids": regrouped(ids, counts)})
-
-    schema = StructType([drafts.schema["rest"]]).add("token_ids", ArrayType(IntegerType()))
-    return map_batches(drafts.select("rest", "draft", "rare"), fill, schema)
-
-
-def _decoded(ids: pa.Array, counts: np.ndarray, pieces: pa.Array) -> pa.Array:
-    """Join the ids, of which each row has `counts`, with their pieces, and string each row's pieces together."""
-    ids = ids.fill_null(-1).to_numpy()
-    found = pieces.take(pa.array(ids, mask=(ids < 0) | (ids >= len(pieces))))
-    rows_of_unknown = np.searchsorted(np.cumsum(counts), np.flatnonzero(found.is_null()), side="right")
-    known_counts = counts - np.bincount(rows_of_unknown, minlength=len(counts))
-    return pc.binary_join(regrouped(found.drop_null(), known_counts), " ")
+    for batch in drafts:
+        for part in slices_of_size(pc.binary_length(batch["draft"]).to_numpy(), _TOKENS_AT_ONCE):
+            documents = list(map(completed, batch["draft"][part].to_pylist(), batch["rare"][part].to_pylist()))
+            ids = np.frombuffer(b"".join(documents), id_type).astype(np.int32)
+            counts = np.array([len(document) // id_type.itemsize for document in documents])
+            yield pa.record_batch({"rest": batch["rest"][part], "token_ids": regrouped(ids, counts)})
+
+
+def _with_decoded(batches: Iterator[pa.RecordBatch], pieces: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Join the `token_ids` with their pieces, and string each row's pieces together as `decoded`."""
+    for batch in batches:
+        counts = batch["token_ids"].value_lengths().fill_null(0).to_numpy()
+        for part in slices_of_size(counts, _TOKENS_AT_ONCE):
+            ids = batch["token_ids"][part].flatten().fill_null(-1).to_numpy()
+            found = pieces.take(pa.array(ids, mask=(ids < 0) | (ids >= len(pieces))))
+            unknown = counts_within(np.flatnonzero(found.is_null()), counts[part])
+            texts = pc.binary_join(regrouped(found.drop_null(), counts[part] - unknown), " ")
+            yield batch[part].append_column("decoded", texts)

@@ -10,7 +10,7 @@ import itertools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lenslake.llm.bpe import Vocabulary, decode_ids, encode_texts
+from lenslake.llm.bpe import Vocabulary, encode_texts
 from lenslake.llm.documents import words_of
 from lenslake.llm.embedding_dedup import find_similar_vectors
 from lenslake.llm.exact_dedup import find_exact_duplicates
@@ -59,9 +59,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens each document has, with digests of their ids and of the text that they decode to."""
-    vocabulary = Vocabulary.from_file()
-    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    decoded = decode_ids(encoded, vocabulary).withColumns(token_figures())
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = encode_texts(docs, Vocabulary.from_file(), decode=True).withColumns(token_figures())
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -14,6 +14,11 @@ def regrouped(elements: pa.Array | np.ndarray, counts: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), elements)
 
 
+def counts_within(places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How many of the elements at these ascending places each row has."""
+    return np.diff(places.searchsorted(np.cumsum(counts)), prepend=0)
+
+
 def ranges_of(firsts: np.ndarray | int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The integer ranges with these starts and lengths, end to end: each element's range number and its value."""
     numbers = np.repeat(np.arange(len(counts)), counts)
