@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lenslake.llm.bpe import Vocabulary, decode_ids, encode_texts
+from lenslake.llm.bpe import Vocabulary, encode_texts
 from lenslake.llm.documents import WORD
 from lenslake.llm.line_dedup import remove_repeated_lines
 from lenslake.llm.mixing import mix_sources
@@ -61,8 +61,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and empty texts have no ids, and repeated rows stay repeated.
     """
-    vocabulary = Vocabulary.from_file()
-    decoded = decode_ids(encode_texts(docs.select(COLUMNS), vocabulary), vocabulary)
+    decoded = encode_texts(docs.select(COLUMNS), Vocabulary.from_file(), decode=True)
     return decoded.withColumns(token_figures() | {"decoded_sha256": F.sha2("decoded", 256)}).drop("decoded")
 
 
