@@ -12,9 +12,6 @@ from lenslake.runtime.shipping import register_java_function
 
 DECODER_NAME = "lenslake_decode_image"
 
-# A few bytes of header can announce a picture that would exhaust an executor's memory.
-MAX_PIXELS = 200_000_000
-
 IMAGE_TYPE = (
     StructType()
     .add("format", StringType())
@@ -30,19 +27,20 @@ _SIGNATURES = ("FFD8", "89504E47", "424D")
 
 
 def register_decoder(spark: SparkSession) -> None:
-    """Make the decoder callable from SQL as `lenslake_decode_image(content, max_pixels)`."""
+    """Make the decoder callable from SQL as `lenslake_decode_image(content, max_pixels)`; null is no limit."""
     source = resources.files(__package__) / "DecodeImage.java"
     register_java_function(spark, DECODER_NAME, "lenslake.DecodeImage", source, IMAGE_TYPE)
 
 
-def decode_image(spark: SparkSession, content: Column | str, max_pixels: int = MAX_PIXELS) -> Column:
+def decode_image(spark: SparkSession, content: Column | str, max_pixels: int | None = None) -> Column:
     """Decode JPEG, PNG or BMP bytes into an `IMAGE_TYPE` struct, with the JVM's own decoders.
 
     `data` is laid out as in Spark's image source: rows from the top, as grey, as blue-green-red or
-    as blue-green-red-alpha. Bytes that aren't a whole picture give null `data` and an `error`.
+    as blue-green-red-alpha. Bytes that aren't a whole picture give null `data` and an `error`, and so does a
+    picture above `max_pixels` if the caller sets that. One that doesn't fit into memory fails the task.
     """
     register_decoder(spark)
-    return F.call_function(DECODER_NAME, content, F.lit(max_pixels))
+    return F.call_function(DECODER_NAME, content, F.lit(max_pixels).cast("bigint"))
 
 
 def failure_reason(content: Column | str) -> Column:

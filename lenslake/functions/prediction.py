@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from lenslake.functions.images import DECODER_NAME, MAX_PIXELS, decode_image, register_decoder
+from lenslake.functions.images import DECODER_NAME, decode_image, register_decoder
 from lenslake.functions.matrices import row_ranges, to_structs
 from lenslake.functions.rasters import rgb_pictures
 from lenslake.models.base import BatchModel
@@ -44,7 +44,7 @@ def register_model(spark: SparkSession, name: str, model: BatchModel) -> None:
     """Make the model's output, or null, available to this session's SQL as `name(content)`."""
     register_decoder(spark)
     spark.udf.register(f"{name}_predictions", _predictor({"model": model}, BATCH_SIZE))
-    inputs = "content AS content" if model.takes_bytes else f"{DECODER_NAME}(content, {MAX_PIXELS}) AS image"
+    inputs = "content AS content" if model.takes_bytes else f"{DECODER_NAME}(content, bigint(NULL)) AS image"
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(content BINARY) RETURNS {model.output_type} "
         f"RETURN `{name}_predictions`(struct({inputs})).model.output"
@@ -111,9 +111,9 @@ def _predict_isolating_failures(model: BatchModel, inputs: Sequence[Any]) -> lis
     """Output and error for each input. A batch that fails is halved until the culprits stand alone."""
     try:
         outputs = list(model.predict(inputs))
-    except MemoryError:
-        raise
     except Exception as problem:
+        if model.is_fatal(problem):
+            raise
         if len(inputs) == 1:
             return [(None, f"{type(problem).__name__}: {problem}")]
         half = len(inputs) // 2

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Any
 
 import numpy as np
 
+# Tensor runtimes report a broken or full graphics processor as an ordinary error with one of these in its message.
+_DEVICE_FAULT = re.compile("CUDA|CUDNN|CUBLAS|HIP error|out of memory|failed to allocate", re.IGNORECASE)
+
 
 class BatchModel(ABC):
     """A model that is sent to the executors unloaded, loaded there once and run on many pictures.
@@ -28,6 +32,10 @@ class BatchModel(ABC):
     def predict(self, pictures: Sequence[np.ndarray]) -> Sequence[Any]:
         """One output per read-only `height x width x 3` RGB picture, in order."""
 
+    def is_fatal(self, problem: Exception) -> bool:
+        """Whether an error in `predict` is the machine's fault and not a picture's. It then fails the task."""
+        return isinstance(problem, MemoryError) or _DEVICE_FAULT.search(str(problem)) is not None
+
     def tags(self) -> dict[str, str]:
         """What a recorded run says about this model."""
         return {"model_name": type(self).__name__}

@@ -26,6 +26,9 @@ class UnitEmbedder(BatchModel):
     def load(self) -> None:
         self.embedder.load()
 
+    def is_fatal(self, problem: Exception) -> bool:
+        return self.embedder.is_fatal(problem)
+
     def predict(self, pictures: Sequence[np.ndarray]) -> list[tuple | None]:
         vectors = self.embedder.predict(pictures)
         return [None if vector is None else _scaled(np.asarray(vector, float)) for vector in vectors]
@@ -47,9 +50,15 @@ class MaskGeometry(BatchModel):
         "array<struct<mask_index:int,area:bigint,coverage:double,min_row:int,max_row:int,min_col:int,max_col:int>>"
     )
 
+    def __post_init__(self) -> None:
+        self.takes_bytes = self.segmenter.takes_bytes
+
     def load(self) -> None:
         self.segmenter.load()
 
+    def is_fatal(self, problem: Exception) -> bool:
+        return self.segmenter.is_fatal(problem)
+
     def predict(self, pictures: Sequence[np.ndarray]) -> list[list[tuple]]:
         return [
             [_geometry(number, mask) for number, mask in enumerate(self.segmenter.segment(picture))]
@@ -74,10 +83,17 @@ class RegionEmbedder(BatchModel):
     output_column = "regions"
     output_type = "array<struct<mask_index:int,area:bigint,vector:array<float>>>"
 
+    def __post_init__(self) -> None:
+        if self.segmenter.takes_bytes or self.embedder.takes_bytes:
+            raise ValueError("regions are cut from pixels, so neither model may take a file's bytes")
+
     def load(self) -> None:
         self.segmenter.load()
         self.embedder.load()
 
+    def is_fatal(self, problem: Exception) -> bool:
+        return self.segmenter.is_fatal(problem) or self.embedder.is_fatal(problem)
+
     def predict(self, pictures: Sequence[np.ndarray]) -> list[list[tuple]]:
         return [self._regions(picture) for picture in pictures]
 

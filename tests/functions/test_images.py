@@ -31,7 +31,21 @@ def test_corrupted_bytes_never_fail_the_job(spark):
         assert image.error if image.data is None else len(image.data) == image.height * image.width * image.channels
 
 
-def test_a_picture_with_too_many_pixels_is_refused(spark):
+def test_a_whole_picture_decodes_however_many_pixels_it_has(spark):
+    files = image_table(spark, {"a": encode_png(np.zeros((14_200, 14_200, 1), np.uint8))})
+    assert decode_images(files).select(F.length("image.data")).first()[0] == 14_200**2
+
+
+def test_a_short_jpeg_that_announces_a_vast_picture_is_damaged(spark):
+    # The header is spoilt on purpose.
+    content = bytearray(photo(1))
+    size = content.index(b"\xff\xc0") + 5
+    content[size : size + 4] = b"\xf0\x00\xf0\x00"
+    image = image_table(spark, {"a": bytes(content)}).select(decode_image(spark, "content")).first()[0]
+    assert "too short" in image.error
+
+
+def test_a_picture_above_the_caller_s_own_limit_is_refused(spark):
     files = image_table(spark, {"a": encode_png(PIXELS)})
     errors = files.select(*(decode_image(spark, "content", limit)["error"] for limit in (35, 34))).first()
     assert errors[0] is None and "more than 34 pixels" in errors[1]

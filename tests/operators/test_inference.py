@@ -4,10 +4,13 @@ from pyspark.sql import functions as F
 
 from lenslake.functions.prediction import register_model
 from lenslake.models import BrightnessSegmenter, ColourGridEmbedder
+from lenslake.models.composed import RegionEmbedder
 from lenslake.operators.inference import (
     SignatureMismatch,
     apply_model,
     apply_models,
+    describe_masks,
+    embed_images,
     embedding_udf,
     infer_signature,
     inference_errors,
@@ -15,7 +18,15 @@ from lenslake.operators.inference import (
 from tests.support.assertions import assert_same_rows
 from tests.support.brute_force import embed
 from tests.support.fixtures import settings
-from tests.support.models import CountingEmbedder, ForgetfulModel, PickyModel, UnloadableEmbedder
+from tests.support.models import (
+    BrokenDeviceEmbedder,
+    BytesSegmenter,
+    CountingEmbedder,
+    ForgetfulModel,
+    LostServiceEmbedder,
+    PickyModel,
+    UnloadableEmbedder,
+)
 from tests.support.samples import CUT_OFF_PHOTO, image_table, photo
 
 FILES = {f"{n}.jpg": photo(n) for n in range(20)} | {"cut.jpg": CUT_OFF_PHOTO, "empty.jpg": b"", "null.jpg": None}
@@ -89,3 +100,16 @@ def test_a_table_that_does_not_match_the_signature_is_refused(spark, columns):
         apply_model(table, ColourGridEmbedder())
     with pytest.raises(SignatureMismatch):
         infer_signature(table, {"segmenter": BrightnessSegmenter()})
+
+
+@pytest.mark.parametrize(("model", "message"), [(BrokenDeviceEmbedder(), "CUDA"), (LostServiceEmbedder(), "is gone")])
+def test_a_fault_of_the_machine_is_not_blamed_on_the_pictures(spark, model, message):
+    with pytest.raises(PythonException, match=message):
+        embed_images(image_table(spark, {"a": photo(1)}), model, normalize=True).collect()
+
+
+def test_a_segmenter_that_takes_bytes_has_its_masks_described_but_not_embedded(spark):
+    masks = describe_masks(image_table(spark, {"a": photo(1)}), BytesSegmenter())
+    assert masks.select("file_path", "area").collect() == [("a", len(photo(1)))]
+    with pytest.raises(ValueError, match="bytes"):
+        RegionEmbedder(BytesSegmenter(), ColourGridEmbedder())

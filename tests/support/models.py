@@ -7,9 +7,10 @@ import sys
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 from pyspark import TaskContext, cloudpickle
 
-from lenslake.models import BatchModel, ColourGridEmbedder
+from lenslake.models import BatchModel, ColourGridEmbedder, Segmenter
 
 # Workers can import the library, but not the tests.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,3 +71,27 @@ class PickyModel(BatchModel):
 class ForgetfulModel(PickyModel):
     def predict(self, pictures):
         return super().predict(pictures)[1:]
+
+
+class BrokenDeviceEmbedder(ColourGridEmbedder):
+    def predict(self, pictures):
+        raise RuntimeError("CUDA error: an illegal memory access was encountered")
+
+
+class LostServiceEmbedder(ColourGridEmbedder):
+    """Names an error of its own that no picture is to blame for."""
+
+    def predict(self, pictures):
+        raise ConnectionError("the service is gone")
+
+    def is_fatal(self, problem):
+        return isinstance(problem, ConnectionError)
+
+
+class BytesSegmenter(Segmenter):
+    """Gives one mask with a pixel for every byte of the file."""
+
+    takes_bytes = True
+
+    def segment(self, picture):
+        return np.ones((1, 1, len(picture.hex()) // 2), bool)
