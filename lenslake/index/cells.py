@@ -1,39 +1,40 @@
 """Approximate search over entries divided into cells: the inverted file of Jégou et al. (2011).
 
-A query is compared exactly with the entries of the cells that it probes. How many cells that takes
-depends on the data, so it is measured rather than guessed.
+A query is compared exactly with the entries of the cells that it probes. Its answer depends on the
+cells, on `n_probe` and on its own `k`, but never on the other queries. `recall_by_probes` measures how good it is.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import functools
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lenslake.functions.matrices import rank_within, row_ranges, to_lists, to_structs
 from lenslake.functions.vectors import DIMENSION
-from lenslake.index.questions import Questions, is_allowed, with_wanted
+from lenslake.index.questions import Questions
 from lenslake.operators.centres import Centres
 from lenslake.operators.clustering import cell_bundles, fit_cells
-from lenslake.operators.entries import entries_as_queries
-from lenslake.operators.rows import sample_evenly, with_fields
-from lenslake.operators.search import search_exact
+from lenslake.operators.rows import with_fields
+from lenslake.operators.search import best_per_task, ranked, search_exact
 from lenslake.runtime.workspace import checkpointed
 
-TUNING_QUERIES = 256
-_TUNING_RESULTS = 1000
-
 # A query goes on probing until it has this many candidates for every result that it wants.
 _CANDIDATES_PER_RESULT = 16
 
 
+def default_probes(cell_count: int) -> int:
+    """Twice the root of the number of cells, which is an ever smaller share of a growing index."""
+    return math.ceil(2 * math.sqrt(cell_count))
+
+
 @dataclass(frozen=True, eq=False)
 class Cells:
     """Entries that have a `cell_id`, with the centres of those cells and the metric that ranks results."""
@@ -41,6 +42,7 @@ class Cells:
     entries: DataFrame
     centres: Centres
     metric: str = "cosine"
+    known_sizes: Sequence[int] | None = None
 
     @classmethod
     def around(cls, entries: DataFrame, centres: Centres, metric: str = "cosine") -> Cells:
@@ -54,57 +56,31 @@ class Cells:
     @functools.cached_property
     def sizes(self) -> np.ndarray:
         """The number of entries around each centre."""
+        if self.known_sizes is not None:
+            return np.array(self.known_sizes)
         counts = dict(self.entries.groupBy("cell_id").count().collect())
         return np.array([counts.get(cell, 0) for cell in self.centres.ids.to_pylist()])
 
     def search_probed(self, queries: DataFrame, k: int, n_probe: int) -> DataFrame:
         """Each query's `k` best entries within exactly its `n_probe` nearest cells, however few they hold."""
-        return self._search_cells(self._with_probes(queries, n_probe, np.zeros(len(self.centres), int)), k)
+        probing = self._with_probes(queries.withColumn("wanted", F.lit(k)), n_probe, np.zeros(len(self.centres), int))
+        return ranked(self._candidates(probing).drop("wanted"), k, self.metric)
 
-    def search(
-        self, queries: DataFrame, k: int | Column = 10, n_probe: int | None = None, target_recall: float = 0.97
-    ) -> DataFrame:
+    def search(self, queries: DataFrame, k: int | Column = 10, n_probe: int | None = None) -> DataFrame:
         """`k` results for each query, with true scores; fewer only if there aren't that many entries.
 
-        An optional column `exclude` names a key that the query must not get. Without `n_probe`, it
-        is tuned on a sample of the queries, and a batch no larger than that sample is answered exactly.
+        A query probes its `n_probe` nearest cells, by default `default_probes`, and more if those hold too few
+        entries. An optional column `exclude` names a key that it must not get.
         """
-        return self.answer(Questions.of(checkpointed(queries), k), n_probe, target_recall)
-
-    def answer(self, questions: Questions, n_probe: int | None = None, target_recall: float = 0.97) -> DataFrame:
-        """`search` for queries that are already prepared."""
-        wanted = F.col("wanted")
-        if n_probe is None and questions.count <= TUNING_QUERIES:
-            return questions.exact_results(self.entries, self.metric)
-        if n_probe is None:
-            n_probe = self.tune_probes(questions.sample(TUNING_QUERIES), F.col("k"), target_recall)
-        probing = self._with_probes(questions.to_search(), n_probe, self.sizes, wanted * _CANDIDATES_PER_RESULT)
-        answers = self._search_cells(probing if questions.are_few else checkpointed(probing), wanted)
-        return questions.results(answers, self.metric)
-
-    def _search_cells(self, probing: DataFrame, k: int | Column) -> DataFrame:
+        questions = Questions.of(checkpointed(queries), k)
+        n_probe = default_probes(len(self.centres)) if n_probe is None else n_probe
+        least = F.col("wanted") * _CANDIDATES_PER_RESULT
+        probing = self._with_probes(questions.to_search(), n_probe, self.sizes, least)
+        return questions.results(self._candidates(probing if questions.are_few else checkpointed(probing)), self.metric)
+
+    def _candidates(self, probing: DataFrame) -> DataFrame:
         bundle = cell_bundles(self.entries, self.centres)
-        return search_exact(self.entries, probing.drop("candidates"), k, self.metric, "cell_id", bundle)
-
-    def tune_probes(self, sample: DataFrame, k: int | Column, target_recall: float) -> int:
-        """The fewest probes that reach `target_recall` of the exact results of a few hundred typical queries."""
-        sample = with_wanted(sample, F.least(F.lit(k), F.lit(_TUNING_RESULTS))).drop("k")
-        typical = sample.limit(2 * TUNING_QUERIES).toArrow()
-        if typical.num_rows == 0:
-            return 1
-        queries = sample.sparkSession.createDataFrame(typical, sample.schema)
-        found = search_exact(self.carrying().entries, queries, F.col("wanted"), self.metric)
-        truth = found.where(is_allowed()).select("query_id", "cell_id").toArrow()
-        nearest_first = self.centres.nearest(self.centres.block_of(typical["vector"]), len(self.centres)).stored
-        positions = nearest_first.reshape(typical.num_rows, -1).argsort(axis=1) + 1
-        askers = pc.index_in(truth["query_id"], typical["query_id"]).to_numpy()
-        needed = positions[askers, pc.index_in(truth["cell_id"], self.centres.ids).to_numpy()]
-        return int(np.quantile(needed, target_recall, method="higher")) if len(needed) else 1
-
-    def probes_for_unseen_queries(self, k: int = 20, target_recall: float = 0.99) -> int:
-        """Tune on the entries themselves. They are easier to answer than real queries, hence the high target."""
-        sample = sample_evenly(self.entries, "key", TUNING_QUERIES, int(self.sizes.sum()))
-        return self.tune_probes(entries_as_queries(sample, exclude_self=True), k, target_recall)
+        return best_per_task(self.entries, probing.drop("candidates"), "wanted", self.metric, "cell_id", bundle)
 
     def recall_by_probes(self, queries: DataFrame, k: int, probe_counts: Sequence[int]) -> DataFrame:
         """Per `n_probe`, the mean and least share of a query's exact results that it reaches, and the mean work."""
@@ -145,17 +121,11 @@ def search_approximate(
     k: int | Column = 10,
     metric: str = "cosine",
     dimension: int = DIMENSION,
-    target_recall: float = 0.97,
+    n_probe: int | None = None,
 ) -> DataFrame:
-    """`Cells.search` for entries that have no index. Both sides are read several times, so checkpoint them.
-
-    Cells are fitted only if there are too many queries to broadcast; for fewer, one exact scan costs less.
-    """
-    questions = Questions.of(queries, k)
-    if questions.are_few:
-        return questions.exact_results(entries, metric)
+    """`Cells.search` for entries that have no index. They are read several times, so checkpoint them."""
     cells = Cells.around(entries, fit_cells(entries, metric=metric, dimension=dimension), metric)
-    return cells.answer(questions, target_recall=target_recall).drop("cell_id")
+    return cells.search(queries, k, n_probe).drop("cell_id")
 
 
 def cell_statistics(assigned: DataFrame, centres: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lenslake.functions.vectors import fingerprint
-from lenslake.operators.rows import first_per_key, sample_evenly
-from lenslake.operators.search import ranked, search_exact
+from lenslake.operators.rows import first_per_key
+from lenslake.operators.search import ranked
 from lenslake.runtime.combining import salted_join
 from lenslake.runtime.settings import limit_for
 
@@ -23,29 +23,23 @@ class Questions:
     """
 
     queries: DataFrame
-    query_count: int
     count: int
     merged: bool
 
     @classmethod
     def of(cls, queries: DataFrame, k: int | Column) -> Questions:
         """Prepare queries that want `k` results each."""
-        asked = with_wanted(queries, k).withColumn("question", fingerprint("wanted", "vector"))
+        asked = _with_wanted(queries, k).withColumn("question", fingerprint("wanted", "vector"))
         copies = asked.groupBy("question").count()
         distinct, total, most = (n or 0 for n in copies.agg(F.count("*"), F.sum("count"), F.max("count")).first())
         merged = most > limit_for(queries, "blockRows") // 4 or total > 2 * distinct
-        return cls(asked, total, distinct if merged else total, merged)
+        return cls(asked, distinct if merged else total, merged)
 
     @property
     def are_few(self) -> bool:
         """Whether the searches can be broadcast."""
         return self.count <= limit_for(self.queries, "broadcastQueries")
 
-    def sample(self, size: int) -> DataFrame:
-        """About `size` typical queries."""
-        sample = sample_evenly(self.queries, "query_id", size, self.query_count)
-        return sample.select("query_id", "vector", "k", "exclude")
-
     def to_search(self) -> DataFrame:
         """The searches, as queries that each want `wanted` results."""
         if not self.merged:
@@ -53,26 +47,19 @@ class Questions:
         searches = first_per_key(self.queries, "question", "query_id")
         return searches.select(F.col("question").alias("query_id"), "vector", "wanted")
 
-    def results(self, answers: DataFrame, metric: str) -> DataFrame:
-        """Every query's ranked results, from the `answers` to the searches."""
+    def results(self, candidates: DataFrame, metric: str) -> DataFrame:
+        """Every query's ranked results, from the unranked `candidates` of the searches."""
         if self.merged:
-            answers = answers.drop("wanted", "rank").withColumnRenamed("query_id", "question")
-            answers = salted_join(self.queries.drop("vector"), answers, "question", salt_by="query_id")
-        return ranked(answers.where(is_allowed()), F.col("k"), metric).drop("question", "k", "wanted", "exclude")
-
-    def exact_results(self, entries: DataFrame, metric: str) -> DataFrame:
-        """`results` from searching all entries."""
-        return self.results(search_exact(entries, self.to_search(), F.col("wanted"), metric), metric)
+            answers = ranked(candidates, F.col("wanted"), metric).drop("wanted", "rank")
+            answers = answers.withColumnRenamed("query_id", "question")
+            candidates = salted_join(self.queries.drop("vector"), answers, "question", salt_by="query_id")
+        allowed = candidates.where(~F.col("key").eqNullSafe(F.col("exclude")))
+        return ranked(allowed, F.col("k"), metric).drop("question", "k", "wanted", "exclude")
 
 
-def with_wanted(queries: DataFrame, k: int | Column) -> DataFrame:
+def _with_wanted(queries: DataFrame, k: int | Column) -> DataFrame:
     """Add `k`, and `wanted`, which leaves room for the excluded key. Queries that want nothing drop out."""
     if "exclude" not in queries.columns:
         queries = queries.withColumn("exclude", F.lit(None).cast("string"))
     asking = queries.withColumn("k", F.lit(k).cast("bigint")).where(F.col("k") > 0)
     return asking.withColumn("wanted", F.col("k") + F.isnotnull("exclude").cast("int"))
-
-
-def is_allowed() -> Column:
-    """Whether a result is anything but the key that its query excludes."""
-    return ~F.col("key").eqNullSafe(F.col("exclude"))

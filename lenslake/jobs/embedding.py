@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lenslake.models.base import Embedder, Segmenter
 from lenslake.models.composed import RegionEmbedder
 from lenslake.operators.inference import apply_model, embed_images, with_failure_details
-from lenslake.runtime.sizing import broadcast_if_small, spread
+from lenslake.operators.rows import source_file
+from lenslake.runtime.combining import semi_join
+from lenslake.runtime.sizing import spread
 from lenslake.sources.append_table import AppendTable
 from lenslake.sources.parquet import write_parquet
 
@@ -33,36 +35,38 @@ def embed_regions(images: DataFrame, segmenter: Segmenter, embedder: Embedder, p
 
 
 def embed_in_slices(
-    images: DataFrame, model: Embedder, path: str, slices: int = 64, stop_after: int | None = None
+    images: DataFrame,
+    model: Embedder,
+    path: str,
+    slices: int = 64,
+    stop_after: int | None = None,
+    piece_rows: int = 1_000_000,
 ) -> DataFrame:
     """Embed the images that the table at `path` still lacks, storing each slice as soon as it is done.
 
     Run it again after a crash, or after `stop_after` slices, and it goes on where it left off. A
     stored failure counts as done. Each row records the `attempt` that stored it. Returns the table.
+
+    A slice reads only its own files, whether they are pictures in a folder or the files of a Parquet table.
+    Only a Parquet file of more than `piece_rows` rows is shared by several slices.
     """
-    sliced = images.select("file_path", "content", _slice_number(images, slices).alias("slice"))
+    source = source_file(images)
+    file = F.lit(None).cast("string") if source is None else source["file_path"]
+    piece = F.crc32("file_path") if source is None else F.crc32(file) + F.floor(source["row_index"] / piece_rows)
+    sliced = images.select("file_path", "content", file.alias("file"), (piece % slices).alias("slice"))
     schema = f"file_path string, {model.output_column} {model.output_type}, error_message string, attempt int"
     table = AppendTable(images.sparkSession, path, schema)
     done = table.read()
-    progress = (
-        sliced.join(done, "file_path", "left")
-        .groupBy("slice")
-        .agg(F.count("*").alias("images"), F.count("attempt").alias("stored"), F.max("attempt").alias("attempt"))
-        .collect()
-    )
+    figures = F.count("*").alias("images"), F.count("attempt").alias("stored"), F.max("attempt").alias("attempt")
+    per_slice = sliced.join(done, "file_path", "left").groupBy("slice")
+    progress = per_slice.agg(*figures, F.collect_set("file").alias("files")).collect()
     attempt = 1 + max((part.attempt or 0 for part in progress), default=0)
     for part in sorted(part for part in progress if part.stored < part.images)[:stop_after]:
         pending = sliced.where(F.col("slice") == part.slice)
+        if part.files:
+            pending = pending.where(F.col("file").isin(part.files))
         if part.stored:
-            missing = pending.select("file_path").join(done, "file_path", "left_anti")
-            pending = pending.join(broadcast_if_small(missing), "file_path", "left_semi")
+            pending = semi_join(pending, pending.select("file_path").join(done, "file_path", "left_anti"))
         embedded = embed_images(spread(pending, "file_path"), model).withColumn("attempt", F.lit(attempt))
         table.append(embedded.select(done.columns))
     return table.read()
-
-
-def _slice_number(images: DataFrame, slices: int) -> Column:
-    """Slice by source file where there are enough of them, because a slice then reads only its own files."""
-    by_file = len(images.inputFiles()) >= 4 * slices
-    source = images.metadataColumn("_metadata")["file_path"] if by_file else F.col("file_path")
-    return F.pmod(F.xxhash64(source), F.lit(slices))

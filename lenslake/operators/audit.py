@@ -25,15 +25,22 @@ def count_distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key).distinct().agg(F.count("*").alias("unique_rows"))
 
 
-def reconcile_counts(before: DataFrame, after: DataFrame, key: str = "file_path") -> DataFrame:
-    """One row with the numbers of rows and of distinct keys before and after a step."""
-    sides = stacked(before.select(key, F.lit("before").alias("side")), after.select(key, F.lit("after").alias("side")))
-    per_key = sides.groupBy(key).agg(*(F.count_if(F.col("side") == side).alias(side) for side in ("before", "after")))
+def reconcile_counts(before: DataFrame, after: DataFrame, key: str = "file_path", **tallies: Column) -> DataFrame:
+    """One row with the numbers of rows and of distinct keys before and after a step.
+
+    Each of the `tallies` adds the number of rows after it that meet a condition.
+    """
+    flags = (condition.alias(name) for name, condition in tallies.items())
+    after = after.select(key, F.lit("after").alias("side"), *flags)
+    counted = {side: F.col("side") == side for side in ("before", "after")} | {name: F.col(name) for name in tallies}
+    sides = stacked(before.select(key, F.lit("before").alias("side")), after)
+    per_key = sides.groupBy(key).agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
     return per_key.agg(
         _total(F.col("before")).alias("total_rows_before"),
         F.count_if(F.col("before") > 0).alias("unique_rows_before"),
         _total(F.col("after")).alias("total_rows_after"),
         F.count_if(F.col("after") > 0).alias("unique_rows_after"),
+        *(_total(F.col(name)).alias(name) for name in tallies),
     )
 
 

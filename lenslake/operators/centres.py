@@ -38,18 +38,26 @@ class Centres:
         """The rows of `matrix` as centres 0, 1, 2 and so on."""
         return cls(pa.array(np.arange(len(matrix))), matrix.astype(np.float64), metric, unit_vectors)
 
+    @classmethod
+    def scattered(cls, count: int, dimension: int) -> Centres:
+        """Centres in random directions, for an index that has no entries yet to fit them to."""
+        return cls.numbered(np.random.default_rng(0).normal(size=(count, dimension)))
+
     @classmethod
     def collect_if_small(cls, centres: DataFrame, id_col: str = "cell_id", metric: str = "cosine") -> Centres | None:
         """The rows of `id_col` and `centre`, or None if they are too many to broadcast."""
         table = collect_if_small(centres.select(id_col, "centre"), "broadcastCentres")
-        if table is None:
-            return None
+        return None if table is None else cls.from_table(table, id_col, metric)
+
+    @classmethod
+    def from_table(cls, table: pa.Table, id_col: str = "cell_id", metric: str = "cosine") -> Centres:
+        """The same for rows that are in memory."""
         table = table.sort_by(id_col)
         return cls(table[id_col].combine_chunks(), to_matrix(table["centre"]).astype(np.float64), metric)
 
     @classmethod
     def collect(cls, centres: DataFrame, id_col: str = "cell_id", metric: str = "cosine") -> Centres:
-        """The same, for work in which every task needs every centre."""
+        """`collect_if_small` for work in which every task needs every centre."""
         collected = cls.collect_if_small(centres, id_col, metric)
         if collected is None:
             raise ValueError("there are more centres than spark.lenslake.broadcastCentres allows")
@@ -62,6 +70,12 @@ class Centres:
         """Write one row of cell_id and centre for each to an unused `path`."""
         write_parameters(spark, pa.table({"cell_id": self.ids, "centre": to_vectors(self.matrix)}), path)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, metric: str) -> Centres:
+        """Read what `save` wrote, which has fitted into memory before."""
+        saved = spark.read.schema("cell_id bigint, centre array<double>").parquet(path)
+        return cls.from_table(saved.toArrow(), metric=metric)
+
     @cached_property
     def block(self) -> Block:
         """The centres, ready for scoring."""

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from lenslake.functions.vectors import DIMENSION, is_valid
 from lenslake.operators.rows import latest_per_key
-from lenslake.runtime.combining import stacked
-from lenslake.runtime.sizing import broadcast_if_small
+from lenslake.runtime.combining import anti_join, semi_join, stacked
+from lenslake.runtime.workspace import checkpointed
 from lenslake.sources.keyed_table import DELETED
 
 # Which of a key's changes is the newest. Within a commit, the names of the types happen to sort in
@@ -27,15 +27,22 @@ EVENT_ORDER = ("event_time", "event_id")
 FEED_NAMES = {"commit_version": "_commit_version", "change_type": "_change_type"}
 
 _COMMITS_PER_WINDOW = 1 << 16
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def table_changes(old: DataFrame, new: DataFrame, key: str, version: int) -> DataFrame:
     """The feed rows of commit `version` that turn snapshot `old` into `new`. Keys must be unique.
 
     Null equals null and NaN equals NaN, also inside vectors, so a faulty row isn't updated forever.
+    Keys and digests are compared first, and only the rows that differ there are shuffled whole.
     """
     payload = F.struct(*(name for name in old.columns if name != key))
-    both = old.select(key, payload.alias("old")).join(new.select(key, payload.alias("new")), key, "full")
+    # Spark's own hashes skip nulls, and so can't tell [1, null] from [null, 1].
+    digest = F.md5(F.to_json(payload, _EXACT_TIMES))
+    digests = old.select(key, digest.alias("old")).join(new.select(key, digest.alias("new")), key, "full")
+    changed = checkpointed(digests.where(~F.col("old").eqNullSafe(F.col("new"))).select(key))
+    before, after = (semi_join(snapshot, changed) for snapshot in (old, new))
+    both = before.select(key, payload.alias("old")).join(after.select(key, payload.alias("new")), key, "full")
     change_types = (
         F.when(F.isnull("old"), F.lit(["insert"]))
         .when(F.isnull("new"), F.lit(["delete"]))
@@ -82,7 +89,7 @@ def apply_changes(
     if as_of is not None:
         feed = feed.where(F.col("_commit_timestamp") <= F.lit(as_of))
     upserts = as_upserts(feed, key)
-    untouched = snapshot.join(broadcast_if_small(upserts.select(key).distinct()), key, "left_anti")
+    untouched = anti_join(snapshot, upserts.select(key).distinct())
     changed = latest_per_key(upserts, [key], CHANGE_ORDER).where(~F.col(DELETED)).drop(DELETED)
     return stacked(as_unchanged(untouched), changed)
 

@@ -24,7 +24,7 @@ from lenslake.functions.vectors import DIMENSION
 from lenslake.operators.centres import assign_to_nearest
 from lenslake.operators.rows import with_fields
 from lenslake.operators.search import search_exact
-from lenslake.operators.sums import mean_directions, sum_over_batches
+from lenslake.operators.sums import mean_vectors, sum_over_batches
 from lenslake.runtime.shipping import arrow_function
 from lenslake.runtime.sizing import broadcast_if_small, collect_if_small
 from lenslake.sources.parquet import write_parameters
@@ -60,7 +60,7 @@ def classify_embeddings(labelled: DataFrame, queries: DataFrame, k: int = 10) ->
 
 def classify_by_class_mean(labelled: DataFrame, entries: DataFrame) -> DataFrame:
     """Add the `predicted_label` whose mean direction has the highest cosine, `score`, to each entry."""
-    means = mean_directions(labelled, "label").where(F.exists("centre", lambda value: value != 0))
+    means = mean_vectors(labelled, "label", unit_vectors=True).where(F.exists("centre", lambda value: value != 0))
     return assign_to_nearest(entries, means.withColumnRenamed("label", "predicted_label"), "predicted_label")
 
 

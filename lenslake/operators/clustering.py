@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import dataclasses
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,28 +27,22 @@ from lenslake.functions.matrices import (
 )
 from lenslake.functions.scoring import Block, exact_pairs
 from lenslake.functions.vectors import DIMENSION
-from lenslake.operators.centres import Centres
+from lenslake.operators.centres import Centres, assign_to_nearest
 from lenslake.operators.pairing import Bundling
-from lenslake.operators.rows import sample_evenly, with_fields
-from lenslake.operators.sums import sum_over_batches
+from lenslake.operators.rows import with_fields
+from lenslake.operators.sums import mean_vectors, sum_over_batches
 from lenslake.runtime.settings import limit_for
-from lenslake.runtime.workspace import checkpointed
+from lenslake.runtime.workspace import checkpointed, releasing_checkpoints
 from lenslake.sources.parquet import write_parameters
 
-_SEEDING_ROWS_PER_CENTRE = 32
-_MAX_SEEDING_ROWS = 32_768
-_SEEDING_DRAWS = 16
-_SEEDING_ITERATIONS = 4
-_TRAINING_ROWS_PER_CELL = 256
-
-# A cell is overfull if its different vectors are this many times as many as the average cell's.
+# A cell is overfull if it has this many times the entries of the average cell.
 _OVERFULL = 4
 
 
 def refine_centres(entries: DataFrame, centres: Centres, iterations: int) -> Centres:
     """Move every centre to the mean of its entries, `iterations` times. One without entries stays put."""
     for _ in range(iterations):
-        moved, _ = _iterate(entries, centres)
+        moved, _, _ = _iterate(entries, centres)
         if np.array_equal(moved.matrix, centres.matrix):
             break
         centres = moved
@@ -62,32 +57,30 @@ def fit_cells(
     iterations: int = 2,
     split_crowds: bool = True,
 ) -> Centres:
-    """Centres for an index: by default half the root of the number of entries, trained on 256 entries each.
+    """Centres for an index: by default half the root of the number of entries, trained on all of them.
 
     With `split_crowds`, overfull cells then get further centres. All are numbered so that cells with
     close numbers tend to be neighbours.
     """
-    count, most = entries.count(), limit_for(entries, "broadcastCentres")
-    cells = max(1, min(cells or math.isqrt(count) // 2, most * 3 // 4))
-    training_rows = cells * _TRAINING_ROWS_PER_CELL
-    if count > 2 * training_rows:
-        sample = sample_evenly(entries.select("key", "vector"), "key", training_rows, count)
-        entries, count = checkpointed(sample.hint("rebalance")), training_rows
-    sample, cell_metric = _seeding_sample(entries, count, cells), "l2" if metric == "l2" else "cosine"
-    if len(sample) == 0:
+    count, cell_metric = entries.count(), "l2" if metric == "l2" else "cosine"
+    if count == 0:
         return Centres.numbered(np.ones((1, dimension)), cell_metric)
-    centres = _seeds(sample, cells, cell_metric)
-    centres = refine_centres(entries, centres, iterations if len(centres) > 1 else 0)
-    matrix = np.vstack([centres.matrix, _centres_within_crowds(centres, sample)]) if split_crowds else centres.matrix
-    return Centres.numbered(_in_spatial_order(matrix[:most]), cell_metric)
+    centres = _seeds(entries, count, cells or max(1, math.isqrt(count) // 2), cell_metric, rounds=2)
+    centres = refine_centres(entries, centres, iterations - 1)
+    moved, sizes, _ = _iterate(entries, centres)
+    further = _centres_within_crowds(entries, centres, sizes) if split_crowds else []
+    return Centres.numbered(_in_spatial_order(np.vstack([moved.matrix, *further])), cell_metric)
 
 
-def _centres_within_crowds(centres: Centres, sample: np.ndarray) -> np.ndarray:
-    """Members of overfull cells, one for each usual cell's worth of them. K-means gives a tight crowd one centre."""
-    points, usual_size = _distinct(sample), math.ceil(len(sample) / len(centres))
-    cells = centres.nearest(Block(points)).stored
-    overfull = np.bincount(cells)[cells] > _OVERFULL * usual_size
-    return points[overfull & (earlier_copies(cells) % usual_size == 0)]
+def _centres_within_crowds(entries: DataFrame, centres: Centres, sizes: np.ndarray) -> Iterable[np.ndarray]:
+    """Different members of overfull cells, one for each usual cell's worth. K-means gives a tight crowd few centres."""
+    usual_size = math.ceil(sizes.mean())
+    overfull = np.flatnonzero(sizes > _OVERFULL * usual_size).tolist()
+    if not overfull:
+        return []
+    picked = entries.select("vector").where(F.xxhash64("vector") % usual_size == 0).distinct()
+    members = centres.assign(picked).where(F.col("cell_id").isin(overfull))
+    return np.unique(to_matrix(members.toArrow()["vector"]), axis=0)
 
 
 def cell_bundles(entries: DataFrame, centres: Centres) -> Bundling:
@@ -147,19 +140,19 @@ def fit_clusters(
     """Split the entries' directions into at most `k` clusters.
 
     Fitting stops once no more than `unsettled_share` of the entries lie nearer to another cluster's mean.
+    If that takes over `max_iterations`, it raises a `RuntimeError`.
     """
-    if k > limit_for(entries, "broadcastCentres"):
-        raise ValueError("k is more than spark.lenslake.broadcastCentres allows")
-    sample = _seeding_sample(entries, entries.count(), k)
-    seeds = _seeds(unit_rows(sample), k, "l2").matrix if len(sample) else np.zeros((1, dimension))
-    centres = Centres.numbered(seeds, "l2", unit_vectors=True)
-    means, _ = _iterate(entries, centres)
+    count = entries.count()
+    if count == 0:
+        return Clusters(Centres.numbered(np.zeros((1, dimension)), "l2", unit_vectors=True), np.zeros((1, dimension)))
+    centres = _seeds(entries, count, k, "l2", rounds=4, unit_vectors=True)
+    means, _, _ = _iterate(entries, centres)
     for _ in range(max_iterations):
-        next_means, unsettled = _iterate(entries, means, previous=centres)
-        if unsettled <= unsettled_share:
-            break
+        next_means, _, unsettled = _iterate(entries, means, previous=centres)
+        if unsettled <= unsettled_share * count:
+            return Clusters(centres, means.matrix)
         centres, means = means, next_means
-    return Clusters(centres, means.matrix)
+    raise RuntimeError(f"the clusters haven't settled after {max_iterations} iterations")
 
 
 def cluster_embeddings(
@@ -168,8 +161,14 @@ def cluster_embeddings(
     """Add `cluster_id` and `distance`: by refining the given cell_id and centre rows, or else by `fit_clusters`."""
     if centres is None:
         return fit_clusters(entries, k, dimension).assign(entries)
-    refined = refine_centres(entries, Centres.collect(centres, metric="l2"), iterations)
-    return refined.assign(entries, "cluster_id", "distance")
+    if (few := Centres.collect_if_small(centres, metric="l2")) is not None:
+        return refine_centres(entries, few, iterations).assign(entries, "cluster_id", "distance")
+    for _ in range(iterations):
+        means = mean_vectors(assign_to_nearest(entries, centres, metric="l2"), "cell_id").toDF("cell_id", "mean")
+        moved = centres.join(means, "cell_id", "left").select("cell_id", F.coalesce("mean", "centre").alias("centre"))
+        centres = checkpointed(moved)
+    assigned = assign_to_nearest(entries, centres, metric="l2")
+    return assigned.withColumnsRenamed({"cell_id": "cluster_id", "score": "distance"})
 
 
 def describe_clusters(assigned: DataFrame, cluster_col: str = "cell_id") -> DataFrame:
@@ -187,8 +186,8 @@ def describe_clusters(assigned: DataFrame, cluster_col: str = "cell_id") -> Data
     )
 
 
-def _iterate(entries: DataFrame, centres: Centres, previous: Centres | None = None) -> tuple[Centres, float]:
-    """The moved centres, and the share of the entries that `previous` would put somewhere else."""
+def _iterate(entries: DataFrame, centres: Centres, previous: Centres | None = None) -> tuple[Centres, np.ndarray, int]:
+    """The moved centres, how many entries each had, and how many of them `previous` would put somewhere else."""
     shared = entries.sparkSession.sparkContext.broadcast((centres, previous))
 
     def summand(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -196,57 +195,51 @@ def _iterate(entries: DataFrame, centres: Centres, previous: Centres | None = No
         vectors = now.block_of(batch["vector"])
         cells = now.nearest(vectors).stored
         switched = cells[:0] if before is None else cells[before.nearest(vectors).stored != cells]
-        touched, totals = _totals(now, vectors, cells)
+        touched, totals = sum_by_group(vectors.directions if now.metric == "cosine" else vectors.matrix, cells)
         return touched, np.column_stack([totals, np.bincount(switched, minlength=len(now))[touched]])
 
     totals = sum_over_batches(entries.select("vector"), summand, (len(centres), centres.matrix.shape[1] + 2))
     shared.unpersist()
-    return _moved(centres, totals[:, :-1]), totals[:, -1].sum() / max(totals[:, -2].sum(), 1)
+    sums, counts = totals[:, :-2], totals[:, -2:-1]
+    moved = dataclasses.replace(centres, matrix=np.where(counts > 0, sums / np.maximum(counts, 1), centres.matrix))
+    return moved, counts.ravel(), int(totals[:, -1].sum())
 
 
-def _totals(centres: Centres, vectors: Block, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return sum_by_group(vectors.directions if centres.metric == "cosine" else vectors.matrix, cells)
-
-
-def _moved(centres: Centres, totals: np.ndarray) -> Centres:
-    sums, counts = totals[:, :-1], totals[:, -1:]
-    return dataclasses.replace(centres, matrix=np.where(counts > 0, sums / np.maximum(counts, 1), centres.matrix))
+@releasing_checkpoints()
+def _seeds(entries: DataFrame, count: int, k: int, metric: str, rounds: int, unit_vectors: bool = False) -> Centres:
+    """Up to `k` of the `count` entries as starting centres, drawn in rounds as in k-means|| (Bahmani et al., 2012).
 
+    Every entry takes part in each round, with a chance that grows with its squared distance from the centres so
+    far. Two spare rounds make up for draws that turn out to be copies of each other.
+    """
+    entries, per_round = entries.select("key", "vector"), math.ceil(k / rounds)
 
-def _seeding_sample(entries: DataFrame, count: int, k: int) -> np.ndarray:
-    """Some of the `count` entries' vectors. How many depends on `k` alone."""
-    size = min(k * _SEEDING_ROWS_PER_CENTRE, _MAX_SEEDING_ROWS)
-    sample = sample_evenly(entries, "key", size, count).select("key", "vector").limit(2 * size)
-    return to_matrix(sample.toArrow().sort_by("key")["vector"])
+    def centres_at(*parts: np.ndarray) -> Centres:
+        points = np.vstack(parts)
+        return Centres.numbered(points[earlier_copies(row_identities(points)) == 0], metric, unit_vectors)
 
+    def vectors_of(winners: DataFrame) -> np.ndarray:
+        vectors = to_matrix(winners.toArrow().sort_by("key")["vector"])
+        return unit_rows(vectors) if unit_vectors else vectors
 
-def _seeds(sample: np.ndarray, k: int, metric: str) -> Centres:
-    """Up to `k` starting centres, spread over a sample and moved a few times within it."""
-    vectors, points = Block(sample), _distinct(sample)
-    centres = Centres.numbered(_spread_out(unit_rows(points) if metric == "cosine" else points, k), metric)
-    for _ in range(_SEEDING_ITERATIONS):
-        touched, sums = _totals(centres, vectors, centres.nearest(vectors).stored)
-        totals = np.zeros((len(centres), sums.shape[1]))
-        totals[touched] = sums
-        centres = _moved(centres, totals)
+    centres = centres_at(vectors_of(_drawn(entries.withColumn("weight", F.lit(1)), count, per_round, seed=0)))
+    weight = 1 - F.col("score") if metric == "cosine" else F.col("score") ** 2
+    for seed in range(1, rounds + 2):
+        if len(centres) >= k:
+            break
+        weighted = checkpointed(centres.assign(entries).select("key", weight.alias("weight")))
+        if not (total := weighted.agg(F.sum("weight")).first()[0]):
+            break
+        winners = _drawn(weighted, total, min(per_round, k - len(centres)), seed)
+        centres = centres_at(centres.matrix, vectors_of(entries.join(F.broadcast(winners), "key")))
     return centres
 
 
-def _distinct(points: np.ndarray) -> np.ndarray:
-    return points[earlier_copies(row_identities(points)) == 0]
-
+def _drawn(weighted: DataFrame, total_weight: float, count: int, seed: int) -> DataFrame:
+    """`count` rows drawn by `weight` without replacement: the first to finish a race of exponential clocks.
 
-def _spread_out(points: np.ndarray, k: int) -> np.ndarray:
-    """K-means++ (Arthur and Vassilvitskii, 2007) with several draws at a time."""
-    random = np.random.default_rng(0)
-    block = Block(points)
-    chosen = drawn = random.integers(len(points), size=1)
-    weights = np.full(len(points), np.inf)
-    while len(chosen) < k:
-        weights = np.minimum(weights, Centres.numbered(points[drawn], "l2").nearest(block).scores ** 2)
-        draws = min(math.ceil(k / _SEEDING_DRAWS), k - len(chosen), np.count_nonzero(weights))
-        if draws == 0:
-            break
-        drawn = random.choice(len(points), draws, replace=False, p=weights / weights.sum())
-        chosen = np.append(chosen, drawn)
-    return points[chosen]
+    Only the few rows that finish early enough to have a chance leave their tasks.
+    """
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) + 1) / 2**53
+    finish = F.try_divide(-F.log(uniform), "weight")
+    return weighted.where(finish < (2 * count + 40) / total_weight).orderBy(finish).limit(count)

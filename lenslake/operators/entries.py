@@ -38,17 +38,23 @@ def rejected_rows(
     vector_col: str = "clip_embeddings",
     dimension: int = DIMENSION,
     metric: str = "cosine",
-    row_id: str = "id",
+    row_id: str | None = "id",
 ) -> DataFrame:
-    """The rows that `as_entries` leaves out, with the `reason` 'null_key', 'superseded' or 'invalid_vector'."""
-    checked = table.select(row_id, key, is_searchable(vector_col, dimension, metric).alias("searchable"))
-    latest = repeated_keys(table, key, row_id).withColumnRenamed("repeated_key", key)
+    """The rows that `as_entries` leaves out, with the `reason` 'null_key', 'superseded' or 'invalid_vector'.
+
+    Without `row_id`, there is no telling which of a key's rows is the newest, and all are a 'repeated_key'.
+    """
+    names = [row_id, key] if row_id else [key]
+    searchable = is_searchable(vector_col, dimension, metric).alias("searchable")
+    checked = table.select(*names, searchable, F.xxhash64(row_id or vector_col).alias("salt"))
+    latest = repeated_keys(table, key, row_id or key).withColumnRenamed("repeated_key", key)
+    outdone = F.col(row_id) < F.col("latest_id") if row_id else F.isnotnull("latest_id")
     reason = (
         F.when(F.isnull(key), "null_key")
-        .when(F.col(row_id) < F.col("latest_id"), "superseded")
+        .when(outdone, "superseded" if row_id else "repeated_key")
         .when(~F.col("searchable"), "invalid_vector")
     )
-    judged = lookup_join(checked, latest, key, salt_by=row_id, how="left").select(row_id, key, reason.alias("reason"))
+    judged = lookup_join(checked, latest, key, salt_by="salt", how="left").select(*names, reason.alias("reason"))
     return judged.where(F.col("reason").isNotNull())
 
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lenslake.functions.paths import IMAGE_SUFFIXES, has_suffix, scan_outcome, stable_id
+from lenslake.runtime.combining import anti_join, semi_join, stacked
 from lenslake.runtime.sizing import broadcast_if_small, broadcast_or_none, fits_one_task
+from lenslake.runtime.workspace import checkpointed
 
 
 def project_columns(rows: DataFrame, *kept: str, **computed: Column) -> DataFrame:
@@ -38,6 +41,48 @@ def with_row_id(rows: DataFrame, key: str = "file_path", method: str = "hash") -
     return rows.withColumn("id", stable_id(key) if method == "hash" else F.monotonically_increasing_id())
 
 
+def with_unique_id(rows: DataFrame, key: str = "file_path", taken: DataFrame | None = None) -> DataFrame:
+    """Add an `id` that is a hash of the unique `key` and differs from all others, those in `taken` included.
+
+    Of colliding keys, the smallest keeps the id unless it is taken, and the others are hashed again. Only the
+    keys are read to find them, so do this before any model runs.
+    """
+    rows = with_row_id(rows, key).withColumn("_attempt", F.lit(0))
+    while True:
+        claims = stacked(rows.select(key, "id", "_attempt"), *([] if taken is None else [taken.select("id")]))
+        precedence = F.rank().over(Window.partitionBy("id").orderBy(F.asc_nulls_first("_attempt"), key))
+        losers = claims.withColumn("_precedence", precedence).where(F.col("_precedence") > 1)
+        if losers.isEmpty():
+            return rows.drop("_attempt")
+        moved = checkpointed(losers.select(key, stable_id(F.concat_ws(":", "_attempt", key)).alias("_moved")))
+        retried = {"id": F.nvl("_moved", "id"), "_attempt": F.col("_attempt") + F.isnotnull("_moved").cast("int")}
+        rows = rows.join(broadcast_if_small(moved), key, "left").withColumns(retried).drop("_moved")
+
+
+def source_file(rows: DataFrame) -> Column | None:
+    """The `file_path` and `row_index` at which each row is stored, if `rows` is a scan of one Parquet table."""
+    try:
+        source = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return None
+    return source if "row_index" in rows.select(source).schema[0].dataType.names else None
+
+
+def fetch_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """`semi_join` for few of a table's rows. Their files are found from the key columns, and only those are read."""
+    keys, source = checkpointed(keys), source_file(rows)
+    if source is not None:
+        located = semi_join(rows.select(*keys.columns, source["file_path"].alias("_file")), keys)
+        rows = rows.where(source["file_path"].isin([file for (file,) in located.select("_file").distinct().collect()]))
+    return semi_join(rows, keys)
+
+
+def without_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """One row per `key`, for a wide table whose rows seldom repeat. Only those that do are shuffled."""
+    repeated = checkpointed(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
+    return stacked(anti_join(rows, repeated), semi_join(rows, repeated).dropDuplicates([key]))
+
+
 def sample_rows(rows: DataFrame, n: int = 1, order_by: str | None = None) -> DataFrame:
     """Any `n` rows, or repeatably those with the smallest non-null `order_by`."""
     if order_by is None:
@@ -50,17 +95,9 @@ def sample_rows(rows: DataFrame, n: int = 1, order_by: str | None = None) -> Dat
 def sample_per_group(rows: DataFrame, group: str, key: str) -> DataFrame:
     """Each group's row with the smallest unique `key`. Null is a group of its own.
 
-    The rows are picked from those two columns alone, so image bytes are neither sorted nor shuffled.
+    The rows are picked from those two columns alone, and only the files that hold them are read in full.
     """
-    picked = rows.groupBy(group).agg(F.min(key).alias(key)).select(key)
-    return rows.join(broadcast_if_small(picked), key, "left_semi").select(rows.columns)
-
-
-def sample_evenly(rows: DataFrame, key: str, size: int, row_count: int) -> DataFrame:
-    """About `size` of the `row_count` rows, picked by a hash of `key` and so the same in every run."""
-    if row_count <= size:
-        return rows
-    return rows.where(F.pmod(F.xxhash64(F.lit(size), key), F.lit(row_count)) < size)
+    return fetch_rows(rows, rows.groupBy(group).agg(F.min(key).alias(key)).select(key))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

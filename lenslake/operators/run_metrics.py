@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lenslake.models.base import Embedder, Segmenter
 from lenslake.runtime.combining import stacked
-from lenslake.runtime.sizing import broadcast_if_small
+from lenslake.runtime.combining import lookup_join
 
 RUN_RECORD_SCHEMA = (
     "run_id bigint, experiment string, run_name string, kind string, name string, text_value string, "
@@ -159,7 +159,7 @@ def unresolved_failures(runs: DataFrame, log: DataFrame) -> DataFrame:
     types = runs.select("run_id", final_tag(F.lit("type")).alias("model_type")).dropna()
     failed = F.isnull("output_length").alias("failed")
     calls = distinct_calls(log, "run_id", "file_path", "started_at", failed, "error_message")
-    histories = calls.join(broadcast_if_small(types), "run_id").groupBy("model_type", "file_path").agg(
+    histories = lookup_join(calls, types, "run_id", salt_by="call_id").groupBy("model_type", "file_path").agg(
         F.count("*").alias("calls"),
         F.count_if("failed").alias("failed_calls"),
         F.max(F.struct("started_at", "call_id", "failed", "error_message")).alias("latest"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from lenslake.functions.matrices import earlier_copies, row_identities, to_matrix
+from lenslake.functions.matrices import earlier_copies, rank_within, row_identities, to_matrix
 from lenslake.functions.scoring import Block, Meeting, Pairs, Ranking, metric_named, pairs_above
 from lenslake.functions.vectors import DIMENSION
 from lenslake.models.base import Embedder
@@ -27,20 +27,31 @@ def search_exact(
     k: int | Column = 10,
     metric: str = "cosine",
     on: str | None = None,
-    bundle: Bundling | None = None,
 ) -> DataFrame:
     """Each query's `k` best entries, with `score` and `rank`. Ties go to the smaller key.
 
     `k` may be a column of `queries`. With `on`, a query searches only the entries whose value in
-    that column is in the query's array of the same name; see `compare` for that and for `bundle`.
+    that column is in the query's array of the same name.
     """
-    metric_named(metric)
-    asking = queries.withColumn("_k", F.lit(k).cast("bigint")).where(F.col("_k") > 0)
-    kernel = functools.partial(_best_in_blocks, metric=metric)
-    candidates = compare(asking, entries, kernel, _result_schema(asking, entries, on), on, bundle)
+    candidates = best_per_task(entries, queries.withColumn("_k", F.lit(k).cast("bigint")), "_k", metric, on)
     return ranked(candidates, k if isinstance(k, int) else F.col("_k"), metric).drop("_k")
 
 
+def best_per_task(
+    entries: DataFrame,
+    queries: DataFrame,
+    k_col: str,
+    metric: str,
+    on: str | None = None,
+    bundle: Bundling | None = None,
+) -> DataFrame:
+    """The unranked candidates of `search_exact`: at most `k_col` per query and task. `compare` explains `bundle`."""
+    metric_named(metric)
+    asking = queries.where(F.col(k_col) > 0)
+    kernel = functools.partial(_best_in_blocks, k_col=k_col, metric=metric)
+    return compare(asking, entries, kernel, _result_schema(asking, entries, on), on, bundle)
+
+
 def search_filtered(
     entries: DataFrame, queries: DataFrame, filter_col: str, k: int | Column = 10, metric: str = "cosine"
 ) -> DataFrame:
@@ -81,14 +92,27 @@ def ranked(candidates: DataFrame, k: int | Column, metric: str) -> DataFrame:
     return numbered.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("bigint"))
 
 
-def _best_in_blocks(queries: QueryBlock, blocks: Iterable[pa.RecordBatch], metric: str) -> Iterator[pa.RecordBatch]:
-    k = queries.rows["_k"].to_numpy()
-    ranking = Ranking(queries.vectors, k, metric)
+def _best_in_blocks(
+    queries: QueryBlock, blocks: Iterable[pa.RecordBatch], k_col: str, metric: str
+) -> Iterator[pa.RecordBatch]:
+    k = queries.rows[k_col].to_numpy()
+    ranking, found = Ranking(queries.vectors, k, metric), []
     for block in blocks:
         entries = block.sort_by("key")
         vectors = Block(to_matrix(entries["vector"]))
         for pairs in ranking.best_pairs(vectors, _without_spare_copies(queries.meetings(entries), vectors, k)):
-            yield _result_rows(queries, entries, pairs)
+            found.append(_result_rows(queries, entries, pairs).append_column("_query", pa.array(pairs.queries)))
+            if sum(map(len, found)) > 2 * len(found[0]):
+                found = [_best_of(found, k, metric)]
+    if found:
+        yield _best_of(found, k, metric).drop_columns("_query")
+
+
+def _best_of(found: list[pa.RecordBatch], k: np.ndarray, metric: str) -> pa.RecordBatch:
+    best_first = "descending" if metric_named(metric).greater_is_better else "ascending"
+    rows = pa.concat_batches(found).sort_by([("_query", "ascending"), ("score", best_first), ("key", "ascending")])
+    askers = rows["_query"].to_numpy()
+    return rows.filter(rank_within(askers) < k[askers])
 
 
 def _without_spare_copies(meetings: Iterable[Meeting], vectors: Block, k: np.ndarray) -> Iterator[Meeting]:

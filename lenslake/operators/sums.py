@@ -21,41 +21,36 @@ def sum_over_batches(rows: DataFrame, summand: Summand, shape: tuple[int, int])
     Each task adds in place, and sends one array for each row of the matrix that it touched.
     """
 
-    def add_up(table: DataFrame, terms: Summand) -> DataFrame:
-        def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            subtotal = np.zeros(shape)
-            for numbers, values in map(terms, batches):
-                subtotal[numbers] += values
-            touched = np.flatnonzero(subtotal.any(axis=1))
-            yield pa.record_batch({"number": touched, "sums": to_vectors(subtotal[touched])})
-
-        return map_batches(table, sum_task, "number bigint, sums array<double>")
-
-    def merge(subtotals: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        numbers, totals = sum_by_group(to_matrix(subtotals["sums"]), subtotals["number"].to_numpy())
-        return numbers, totals[:, :-1]
-
-    totals = add_up(add_up(rows, summand).repartition("number"), merge).toArrow()
+    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subtotal = np.zeros(shape)
+        for numbers, values in map(summand, batches):
+            subtotal[numbers] += values
+        touched = np.flatnonzero(subtotal.any(axis=1))
+        yield pa.record_batch({"number": touched, "sums": to_vectors(subtotal[touched])})
+
+    totals = _added_up(map_batches(rows, sum_task, "number bigint, sums array<double>"), "number").toArrow()
     total = np.zeros(shape)
     total[totals["number"].to_numpy()] = to_matrix(totals["sums"]).reshape(-1, shape[1])
     return total
 
 
-def mean_directions(entries: DataFrame, group: str) -> DataFrame:
-    """Per non-null `group`, the `centre`: the mean of its vectors, each first scaled to length 1."""
+def mean_vectors(entries: DataFrame, group: str, unit_vectors: bool = False) -> DataFrame:
+    """Per non-null `group`, the `centre`: the mean of its vectors, each first scaled to length 1 if `unit_vectors`."""
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups, directions = batch[group].dictionary_encode(), unit_rows(to_matrix(batch["vector"]))
-            _, totals = sum_by_group(directions, groups.indices.to_numpy())
-            yield pa.record_batch({group: groups.dictionary, "rows": totals[:, -1], "sums": to_vectors(totals[:, :-1])})
+            groups, vectors = batch[group].dictionary_encode(), to_matrix(batch["vector"])
+            _, totals = sum_by_group(unit_rows(vectors) if unit_vectors else vectors, groups.indices.to_numpy())
+            yield pa.record_batch({group: groups.dictionary, "sums": to_vectors(totals)})
 
     grouped = entries.where(F.isnotnull(group)).select(group, "vector")
-    schema = f"{group} {dict(entries.dtypes)[group]}, rows double, sums array<double>"
-    means = (
-        map_batches(grouped, sum_batches, schema)
-        .select(group, "rows", F.posexplode("sums").alias("position", "sum"))
-        .groupBy(group, "position")
-        .agg((F.sum("sum") / F.sum("rows")).alias("mean"))
-    )
-    return means.groupBy(group).agg(F.sort_array(F.collect_list(F.struct("position", "mean")))["mean"].alias("centre"))
+    subtotals = map_batches(grouped, sum_batches, f"{group} {dict(entries.dtypes)[group]}, sums array<double>")
+    centre = F.transform(F.slice("sums", 1, F.size("sums") - 1), lambda total: total / F.element_at("sums", -1))
+    return _added_up(subtotals, group).select(group, centre.alias("centre"))
+
+
+def _added_up(subtotals: DataFrame, group: str) -> DataFrame:
+    """Per `group`, the element-wise total of the arrays `sums`, which cross the one shuffle whole."""
+    elements = subtotals.repartition(group).select(group, F.posexplode("sums").alias("position", "sum"))
+    totals = elements.groupBy(group, "position").agg(F.sum("sum").alias("sum"))
+    return totals.groupBy(group).agg(F.sort_array(F.collect_list(F.struct("position", "sum")))["sum"].alias("sums"))

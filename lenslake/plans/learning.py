@@ -24,11 +24,11 @@ def classify_by_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.classify_embeddings(labelled, saved_queries(spark, data_dir), k=10)
 
 
-def classify_collection_by_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_collection_by_neighbours(spark: SparkSession, data_dir: str, n_probe: int | None = None) -> DataFrame:
     """Label every unlabelled picture by a vote of what are, with few exceptions, its ten nearest labelled ones."""
     entries = checkpointed(labelled_entries(spark, data_dir))
     unlabelled = entries_as_queries(entries.where(F.isnull("label")))
-    voters = search_approximate(entries.where(F.isnotnull("label")), unlabelled, k=10)
+    voters = search_approximate(entries.where(F.isnotnull("label")), unlabelled, k=10, n_probe=n_probe)
     return classification.majority_vote(voters).select(F.col("query_id").alias("file_path"), "predicted_label")
 
 
@@ -46,11 +46,12 @@ def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.confusion_table(classification.classify_by_class_mean(training, held_out))
 
 
-def search_precision_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_precision_by_label(spark: SparkSession, data_dir: str, n_probe: int | None = None) -> DataFrame:
     """Per label, how often a labelled picture's ten nearest labelled pictures share it: where search works badly."""
     labelled = checkpointed(labelled_entries(spark, data_dir).where(F.isnotnull("label")))
     queries = entries_as_queries(labelled, F.col("label").alias("query_label"), exclude_self=True)
-    return precision_by_label(search_approximate(labelled, queries, k=10)).withColumnRenamed("query_label", "label")
+    neighbours = search_approximate(labelled, queries, k=10, n_probe=n_probe)
+    return precision_by_label(neighbours).withColumnRenamed("query_label", "label")
 
 
 def train_image_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from lenslake.functions.vectors import norm
 from lenslake.jobs.embedding import embed_in_slices, embed_regions, embed_with_quarantine
 from lenslake.models import BrightnessSegmenter, ColourGridEmbedder
 from lenslake.operators import images, inference, run_metrics
+from lenslake.operators.rows import without_repeats
 from lenslake.plans.inputs import checksum, image_files
 from lenslake.runtime.sizing import spread
 from lenslake.runtime.workspace import new_folder
@@ -50,7 +51,7 @@ def embed_images_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector of every uploaded file version, made by a function that SQL calls by name."""
     register_model(spark, "embed_image", ColourGridEmbedder())
     puts = read_table(spark, data_dir, "file_events").where(F.col("operation") == "put")
-    uploads = spread(puts.dropDuplicates(["event_id"]), "event_id")
+    uploads = spread(without_repeats(puts.select("event_id", "file_path", "content"), "event_id"), "event_id")
     statement = "SELECT event_id, file_path, embed_image(content) AS clip_embeddings FROM {uploads}"
     return spark.sql(statement, uploads=uploads)
 
@@ -106,5 +107,6 @@ def embed_masked_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_embedding_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed the collection in two sittings, the first of which stops half-way, and show which stored each row."""
     files, model, path = read_table(spark, data_dir, "image_files"), ColourGridEmbedder(), new_folder(spark, "embedded")
-    embed_in_slices(files, model, path, slices=2, stop_after=1)
-    return embed_in_slices(files, model, path, slices=2).select("file_path", checksum("clip_embeddings"), "attempt")
+    embed_in_slices(files, model, path, slices=2, stop_after=1, piece_rows=25)
+    table = embed_in_slices(files, model, path, slices=2, piece_rows=25)
+    return table.select("file_path", checksum("clip_embeddings"), "attempt")

@@ -1,14 +1,15 @@
-"""Joins that stay balanced when one key holds a large share of the rows, and a union that is safe to build on."""
+"""Joins that stay balanced when one key is hot or move few of a table's wide rows, and a safe union."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lenslake.runtime.sizing import broadcast_or_none
 
 _SALTS = 1024
 _ANY_NUMBER_OF_PARTITIONS = 1 << 30
+_FILTER_WORDS = 1 << 21
 
 
 def salted_join(rows: DataFrame, facts: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
@@ -28,6 +29,50 @@ def lookup_join(rows: DataFrame, facts: DataFrame, key: str, salt_by: str, how:
     return salted_join(rows, facts, key, salt_by, how) if few is None else rows.join(few, key, how)
 
 
+def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The wide `rows` that equal one of the narrow `keys`, which are read repeatedly, in those columns.
+
+    Null equals null. Few keys are broadcast. Otherwise a Bloom filter of them is, and only its hits are shuffled.
+    """
+    few = broadcast_or_none(keys)
+    if few is None:
+        return _join_on_all(_screened(rows, keys, hit=True), keys, "left_semi")
+    return _join_on_all(rows, few, "left_semi")
+
+
+def anti_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `semi_join` leaves out. Here too, only the filter's hits are ever shuffled."""
+    few = broadcast_or_none(keys)
+    if few is None:
+        false_hits = _join_on_all(_screened(rows, keys, hit=True), keys, "left_anti")
+        return stacked(_screened(rows, keys, hit=False), false_hits)
+    return _join_on_all(rows, few, "left_anti")
+
+
+def _screened(rows: DataFrame, keys: DataFrame, hit: bool) -> DataFrame:
+    """The rows that a Bloom filter of the keys admits, or those that it doesn't.
+
+    The filter is a table of at most `_FILTER_WORDS` words, in one of which each key sets four bits. With ten
+    million keys it admits 1% of the others; with more it admits more, which costs time and no result.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(hashed, 24), F.lit(_FILTER_WORDS))
+    first, second, third, fourth = (_bit(F.shiftright(hashed, shift)) for shift in (0, 6, 12, 18))
+    bits = first.bitwiseOR(second).bitwiseOR(third).bitwiseOR(fourth)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    return probed.where(F.col("_bits").bitwiseAND(bits).eqNullSafe(bits) == hit).drop("_word", "_bits")
+
+
+def _bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+
+
+def _join_on_all(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    equal = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
+    return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), equal, how)
+
+
 def stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
     """The rows of all tables, with null in the columns that one of them lacks.
 

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import contextlib
 import json
 import uuid
-from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -31,16 +29,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
-@contextlib.contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder in `parent`, which is removed with its contents when the block ends."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
-    store, location = _locate(spark, path)
-    store.mkdirs(location)
-    try:
-        yield path
-    finally:
-        store.delete(location, True)
+def discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder, with its contents, whose unused name the running job chose itself."""
+    store, location = _locate(spark, own_folder)
+    store.delete(location, True)
 
 
 def publish_bytes(spark: SparkSession, path: str, data: bytes) -> None:

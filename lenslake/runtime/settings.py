@@ -1,4 +1,4 @@
-"""The library's session settings, and the defaults that it gives to a few of Spark's."""
+"""The library's session settings, and passing changes to a few of Spark's."""
 
 from __future__ import annotations
 
@@ -27,27 +27,21 @@ def limit_for(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(f"spark.lenslake.{name}", str(LIMITS[name])))
 
 
-def set_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> list[str]:
-    """Give these values to the settings that the session leaves unset, and return the names of those."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
-
-
-def tune_for_wide_rows(spark: SparkSession) -> None:
-    """Make Parquet and Arrow batches small for the rest of the session, unless it has chosen their sizes.
+def small_batches(spark: SparkSession) -> contextlib.AbstractContextManager[None]:
+    """Make Parquet and Arrow batches small for the jobs run in a block, unless the session has chosen their sizes.
 
     Spark's own sizes suit narrow rows. Batches of pixels or vectors take tens of megabytes of fresh
-    memory each, and keep Python waiting while the JVM fills them. No job changes these settings unasked.
+    memory each, and keep Python waiting while the JVM fills them.
     """
-    set_defaults(spark, _WIDE_ROW_DEFAULTS)
+    return unless_configured(spark, _WIDE_ROW_DEFAULTS)
 
 
 @contextlib.contextmanager
 def unless_configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """`set_defaults` for the length of a block."""
-    unset = set_defaults(spark, settings)
+    """For the length of a block, give these values to the settings that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -55,6 +49,20 @@ def unless_configured(spark: SparkSession, settings: Mapping[str, str | int]) ->
             spark.conf.unset(name)
 
 
+@contextlib.contextmanager
+def overriding(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Give a setting this value for the length of a block, whatever the session has chosen."""
+    own = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, own)
+
+
 def one_listing_task_per_core(spark: SparkSession) -> contextlib.AbstractContextManager[None]:
     """Spark would start a task for every path that it lists, which takes far longer than the listing."""
     cores = spark.sparkContext.defaultParallelism

@@ -88,7 +88,7 @@ def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
     for child in folder.iterdir():
         if child.is_dir():
             yield from _sources(child, f"{prefix}/{child.name}")
-        elif child.name.endswith((".py", ".java")):
+        elif child.name.endswith((".py", ".java")) and not child.name.endswith("_sql.py"):
             yield f"{prefix}/{child.name}", child.read_bytes()
 
 

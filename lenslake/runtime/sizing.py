@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lenslake.runtime.settings import limit_for
+from lenslake.runtime.workspace import checkpointed
 
 
 def has_at_most(rows: DataFrame, max_rows: int) -> bool:
@@ -25,7 +26,9 @@ def collect_if_small(rows: DataFrame, limit: str) -> pa.Table | None:
 
 def broadcast_or_none(keys: DataFrame) -> DataFrame | None:
     """A narrow table as the broadcast side of a join, if it has at most `broadcastKeys` rows."""
-    return F.broadcast(keys) if has_at_most(keys, limit_for(keys, "broadcastKeys")) else None
+    max_rows = limit_for(keys, "broadcastKeys")
+    counted = keys if fits_one_task(keys) else checkpointed(keys.limit(max_rows + 1))
+    return F.broadcast(counted) if counted.count() <= max_rows else None
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:

@@ -5,14 +5,18 @@ from __future__ import annotations
 import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lenslake.runtime.filesystem import temporary_folder
+from lenslake.runtime.filesystem import discard
 from lenslake.runtime.settings import unless_configured
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_releasing: ContextVar[contextlib.ExitStack | None] = ContextVar("releasing", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -33,7 +37,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, for results that are read several times."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    table = rows.checkpoint()
+    if (block := _releasing.get()) is not None:
+        written = table._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+        block.callback(discard, rows.sparkSession, written.get())
+    return table
+
+
+@contextlib.contextmanager
+def releasing_checkpoints() -> Iterator[None]:
+    """Remove what is `checkpointed` within the block when it ends. That suits steps that write all their results."""
+    with contextlib.ExitStack() as block:
+        block.callback(_releasing.reset, _releasing.set(block))
+        yield
 
 
 def stored(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
@@ -57,9 +73,9 @@ class Scratch(contextlib.ExitStack):
 
     def store(self, rows: DataFrame) -> DataFrame:
         """`stored`, until the table is released or the block ends."""
-        spark, folder = rows.sparkSession, self.enter_context(contextlib.ExitStack())
-        path = folder.enter_context(temporary_folder(spark, f"{shared_folder(spark)}/lenslake"))
-        table = stored(rows, f"{path}/table")
+        path, folder = new_folder(rows.sparkSession, "scratch"), self.enter_context(contextlib.ExitStack())
+        folder.callback(discard, rows.sparkSession, path)
+        table = stored(rows, path)
         self._folders[table] = folder
         return table
 

@@ -28,7 +28,7 @@ def cells(spark):
 
 
 @pytest.mark.parametrize("metric", ["cosine", "dot", "l2"])
-def test_tuned_probes_reach_their_recall(spark, metric):
+def test_the_default_probes_reach_a_high_recall(spark, metric):
     with settings(spark, NO_BROADCAST):
         results = search_approximate(entry_table(spark, STORED), query_table(spark, ASKED), 3, metric, dimension=8)
         assert recall_of(results.select(*COLUMNS), Corpus(STORED), wishes(ASKED, 3), metric) >= 0.95
@@ -53,8 +53,16 @@ def test_a_query_probes_on_until_it_has_all_its_results(spark, cells):
 
 
 def test_more_recall_takes_more_probes(spark, cells):
-    modest, high = (cells.tune_probes(query_table(spark, ASKED), 10, recall) for recall in (0.5, 0.99))
-    assert 1 <= modest < high < 64
+    few, many = sorted(cells.recall_by_probes(query_table(spark, ASKED), 10, (1, 32)).collect())
+    assert few.mean_recall < 0.7 and many.mean_recall > 0.99
+
+
+def test_an_answer_depends_neither_on_the_other_queries_nor_on_the_settings(spark, cells):
+    few = dict(list(ASKED.items())[:20])
+    alone = cells.search(query_table(spark, few), 1, n_probe=1).select(*COLUMNS).collect()
+    assert recall_of(alone, Corpus(STORED), wishes(few, 1)) < 1
+    with settings(spark, NO_BROADCAST):
+        assert set(alone) < set(cells.search(query_table(spark, ASKED), 1, n_probe=1).select(*COLUMNS).collect())
 
 
 def test_copies_are_searched_once_and_still_never_find_themselves(spark):

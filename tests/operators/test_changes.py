@@ -3,7 +3,9 @@ import math
 from lenslake.operators.changes import apply_changes, table_changes
 from lenslake.operators.rows import latest_per_key
 from tests.support.assertions import assert_same_rows
-from tests.support.fixtures import settings
+from tests.support.fixtures import NO_BROADCASTS, settings
+from tests.support.meters import shuffled
+from tests.support.samples import clustered_vectors, entry_table
 
 COLUMNS = "id bigint, file_path string, vector array<float>"
 SAME = [(1, "nan", [math.nan]), (2, "null", None), (3, "hole", [None, 1.0])]
@@ -34,3 +36,11 @@ def test_a_changed_table_can_be_joined_when_all_its_parts_are_partitioned_alike(
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         new = apply_changes(old, spark.read.parquet(f"{tmp_path}/feed")).select(old.columns)
         assert len(table_changes(old, new, "file_path", 3).collect()) == 8
+
+
+def test_unchanged_vectors_are_not_shuffled(spark):
+    vectors = clustered_vectors(1000, dimension=512)
+    old, new = (entry_table(spark, vectors | {"k0001": odd}) for odd in ([1.0, None], [None, 1.0]))
+    with settings(spark, NO_BROADCASTS), shuffled(spark) as moved:
+        assert [row.key for row in table_changes(old, new, "key", 2).collect()] == ["k0001", "k0001"]
+    assert moved.bytes < 200_000

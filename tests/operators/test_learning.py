@@ -74,3 +74,25 @@ def test_centres_that_are_too_many_to_broadcast_are_searched_instead(spark):
         assert_same_rows(assign_to_nearest(entry_table(spark, VECTORS), centres).drop("vector"), expected)
         with pytest.raises(ValueError, match="broadcastCentres"):
             Centres.collect(centres)
+
+
+def test_clustering_gives_the_same_rows_if_the_centres_are_too_many_to_broadcast(spark):
+    entries, centres = entry_table(spark, VECTORS), entry_table(spark, UNSEEN).toDF("cell_id", "centre")
+    expected = cluster_embeddings(entries, centres=centres, iterations=2).collect()
+    fitted = fit_cells(entries, cells=30, dimension=8)
+    with settings(spark, {"spark.lenslake.broadcastCentres": "5"}):
+        assert_same_rows(cluster_embeddings(entries, centres=centres, iterations=2), expected)
+        assert fit_cells(entries, cells=30, dimension=8).matrix == pytest.approx(fitted.matrix)
+    assert len(fitted) == 30
+
+
+def test_every_entry_takes_part_in_fitting_cells(spark):
+    vectors = clustered_vectors(3000)
+    (centre,) = fit_cells(entry_table(spark, vectors), cells=1, metric="l2", dimension=8).matrix
+    assert centre == pytest.approx(np.mean(list(vectors.values()), axis=0), abs=1e-12)
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark):
+    entries = entry_table(spark, clustered_vectors(500, spread=5))
+    with pytest.raises(RuntimeError, match="settled"):
+        fit_clusters(entries, 4, dimension=8, unsettled_share=0, max_iterations=1)

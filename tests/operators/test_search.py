@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lenslake.operators.search import search_above, search_exact, search_filtered
+from lenslake.operators.search import best_per_task, search_above, search_exact, search_filtered
 from tests.support.assertions import assert_same_rows, plan_of
 from tests.support.brute_force import Corpus
+from tests.support.fixtures import settings
 from tests.support.samples import clustered_vectors, entry_table, query_table
 
 # A third of the entries are copies of one vector.
@@ -55,3 +56,12 @@ def test_mistakes_are_reported_before_any_work(spark):
         search_exact(entries, queries, metric="manhattan")
     with pytest.raises(ValueError, match="share no column"):
         search_exact(entries, queries.withColumn("key", F.lit("a")))
+
+
+@pytest.mark.parametrize("k", [3, 1000])
+def test_a_task_sends_at_most_k_rows_per_query(spark, k):
+    entries = entry_table(spark, clustered_vectors(6000)).coalesce(2)
+    queries = query_table(spark, clustered_vectors(2, seed=1)).withColumn("k", F.lit(k))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
+        sent = best_per_task(entries, queries, "k", "cosine").groupBy("query_id", F.spark_partition_id()).count()
+        assert {row["count"] for row in sent.collect()} == {k}

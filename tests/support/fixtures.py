@@ -21,6 +21,7 @@ CRAMPED_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
 }
+NO_BROADCASTS = {"spark.lenslake.broadcastKeys": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @contextlib.contextmanager
