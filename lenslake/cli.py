@@ -12,13 +12,14 @@ from pyspark.sql import SparkSession
 
 from lenslake.functions.vectors import DIMENSION
 from lenslake.index.vector_index import VectorIndex, search_index
+from lenslake.jobs.folder_refresh import refresh_folder
 from lenslake.jobs.folders import embed_folder, segment_folder
 from lenslake.jobs.indexing import create_index, sync_with_table
 from lenslake.jobs.model_runs import log_model_run
 from lenslake.models import BatchModel
 from lenslake.operators.search import image_queries
+from lenslake.runtime.settings import small_batches
 from lenslake.sources.folders import IMAGE_PATTERN, scan_binary_files
-from lenslake.sources.listing import scan_large_folder
 from lenslake.streaming.index_sync import stream_feed, sync_index
 from lenslake.streaming.new_files import embed_new_files
 
@@ -27,18 +28,11 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 _ARGUMENTS = {
     "folder": {"help": "root of a tree of pictures"},
     "table": {"help": "name of a catalog table, such as gallery.embeddings"},
-    "index": {"help": "path of a vector index"},
+    "index": {"help": "name of a vector index, such as gallery.pictures, or its path"},
     "feed": {"help": "folder in which the change feed arrives as Parquet files"},
     "output": {"help": "path of the table to write"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "--pattern": {"default": IMAGE_PATTERN, "help": "names of the files to read (default: %(default)s)"},
-    "--large": {
-        "dest": "scan",
-        "action": "store_const",
-        "const": scan_large_folder,
-        "default": scan_binary_files,
-        "help": "have the executors list the folder, for tens of millions of files and more",
-    },
     "--format": {"default": "parquet", "help": "table format (default: %(default)s)"},
     "--model": {"required": True, "help": "a class in lenslake.models, or one of your own as module:Class"},
     "--model-options": {"type": json.loads, "default": {}, "help": "the class's arguments, as a JSON object"},
@@ -46,12 +40,14 @@ _ARGUMENTS = {
     "--vector-column": {"default": "clip_embeddings", "help": "column of vectors (default: %(default)s)"},
     "--dimension": {"type": int, "default": DIMENSION, "help": "length of the vectors (default: %(default)s)"},
     "--metric": {"choices": ("cosine", "dot", "l2"), "default": "cosine", "help": "how results are ranked"},
+    "--probes": {"type": int, "help": "cells that a search reads per query"},
     "--refit": {"action": "store_true", "help": "fit new centres"},
     "--results": {"type": int, "default": 5, "help": "results per picture (default: %(default)s)"},
     "--experiment": {"required": True, "help": "name under which runs are compared"},
     "--run-name": {"required": True, "help": "name of this run"},
     "--tags": {"type": json.loads, "default": {}, "help": "further tags, as a JSON object"},
 }
+_INDEX_LAYOUT = ("--key", "--vector-column", "--dimension", "--metric", "--probes")
 _MODEL_ON_FOLDER = ("--pattern", "--model", "--model-options")
 
 
@@ -63,14 +59,14 @@ def _model(options: argparse.Namespace) -> BatchModel:
 def _embed_folder(spark: SparkSession, options: argparse.Namespace) -> None:
     """Embed every picture in a folder into a new table."""
     model = _model(options)
-    run = embed_folder(spark, options.folder, model, options.table, options.pattern, options.format, options.scan)
+    run = embed_folder(spark, options.folder, model, options.table, options.pattern, options.format)
     run.failures().show(truncate=False)
 
 
 def _segment_folder(spark: SparkSession, options: argparse.Namespace) -> None:
     """Segment every picture in a folder into a new table."""
     model = _model(options)
-    run = segment_folder(spark, options.folder, model, options.table, options.pattern, options.format, options.scan)
+    run = segment_folder(spark, options.folder, model, options.table, options.pattern, options.format)
     run.failures().show(truncate=False)
 
 
@@ -79,11 +75,17 @@ def _embed_new_files(spark: SparkSession, options: argparse.Namespace) -> None:
     embed_new_files(spark, options.folder, _model(options), options.output, options.checkpoint, options.pattern)
 
 
+def _refresh_folder(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a folder's embedding table and its index up to date, creating both on the first call."""
+    where = options.folder, _model(options), options.table, options.index
+    changes = refresh_folder(spark, *where, options.pattern, options.dimension)
+    changes.groupBy("table_change", "index_change").count().show()
+
+
 def _create_index(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build a vector index from an embedding table."""
-    index = create_index(
-        spark, options.table, options.index, options.key, options.vector_column, options.dimension, options.metric
-    )
+    details = {name: getattr(options, name) for name in ("key", "vector_column", "dimension", "metric")}
+    index = create_index(spark, options.table, options.index, **details, n_probe=options.probes)
     index.rejected().groupBy("reason").count().show()
 
 
@@ -100,7 +102,7 @@ def _sync_with_table(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _compact_index(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite an index without its deleted and replaced vectors."""
-    VectorIndex.open(spark, options.index).compact(options.refit)
+    VectorIndex.open(spark, options.index).compact(options.refit, options.probes)
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -112,20 +114,21 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _log_run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a model over a folder and append its tags, signature and metrics to a run table."""
-    details = {name: getattr(options, name) for name in ("experiment", "run_name", "tags", "pattern", "scan")}
+    details = {name: getattr(options, name) for name in ("experiment", "run_name", "tags", "pattern")}
     log_model_run(spark, options.folder, _model(options), options.output, **details).show(truncate=False)
 
 
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
-    "embed-folder": (_embed_folder, ("folder", "table", "--format", "--large", *_MODEL_ON_FOLDER)),
-    "segment-folder": (_segment_folder, ("folder", "table", "--format", "--large", *_MODEL_ON_FOLDER)),
+    "embed-folder": (_embed_folder, ("folder", "table", "--format", *_MODEL_ON_FOLDER)),
+    "segment-folder": (_segment_folder, ("folder", "table", "--format", *_MODEL_ON_FOLDER)),
     "embed-new-files": (_embed_new_files, ("folder", "output", "checkpoint", *_MODEL_ON_FOLDER)),
-    "create-index": (_create_index, ("table", "index", "--key", "--vector-column", "--dimension", "--metric")),
+    "refresh-folder": (_refresh_folder, ("folder", "table", "index", "--dimension", *_MODEL_ON_FOLDER)),
+    "create-index": (_create_index, ("table", "index", *_INDEX_LAYOUT)),
     "sync-index": (_sync_index, ("index", "feed", "checkpoint")),
     "sync-with-table": (_sync_with_table, ("index",)),
-    "compact-index": (_compact_index, ("index", "--refit")),
+    "compact-index": (_compact_index, ("index", "--refit", "--probes")),
     "search": (_search, ("index", "folder", "output", "--results", *_MODEL_ON_FOLDER)),
-    "log-run": (_log_run, ("folder", "output", "--experiment", "--run-name", "--tags", "--large", *_MODEL_ON_FOLDER)),
+    "log-run": (_log_run, ("folder", "output", "--experiment", "--run-name", "--tags", *_MODEL_ON_FOLDER)),
 }
 
 
@@ -141,4 +144,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     logging.basicConfig()
     logging.getLogger("lenslake").setLevel(logging.INFO)
-    options.command(SparkSession.builder.appName("lenslake").getOrCreate(), options)
+    spark = SparkSession.builder.appName("lenslake").getOrCreate()
+    with small_batches(spark):
+        options.command(spark, options)

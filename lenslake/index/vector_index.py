@@ -7,6 +7,8 @@
 
 A generation's manifest is written last. Readers therefore switch from one whole index to the next,
 and a build that dies is never seen. Old generations stay readable. There is one writer at a time.
+
+An index is given by a path, which has a slash, or by a name such as `gallery.pictures` in a catalog schema.
 """
 
 from __future__ import annotations
@@ -20,20 +22,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lenslake.functions.vectors import DIMENSION
-from lenslake.index.cells import Cells
+from lenslake.index.cells import Cells, default_probes
 from lenslake.operators.centres import Centres
 from lenslake.operators.changes import as_upserts
 from lenslake.operators.clustering import fit_cells
 from lenslake.operators.entries import is_searchable
 from lenslake.runtime.filesystem import list_names, publish_json, read_json
-from lenslake.runtime.settings import limit_for
-from lenslake.runtime.workspace import checkpointed
+from lenslake.runtime.workspace import checkpointed, releasing_checkpoints
+from lenslake.sources.catalog import create_namespace_of, folder_for
 from lenslake.sources.keyed_table import DELETED, KeyedTable
 
 # The columns that the index adds to every entry.
 PLACEMENT = ("cell_id", "centre_score")
 
-_MAX_PENDING_BATCHES = 256
+# Changes are folded into the cells once they are both this many and this share of the entries.
+_MAX_PENDING_CHANGES = 250_000
 _MAX_PENDING_SHARE = 0.1
 
 
@@ -52,7 +55,7 @@ class IndexSpec:
 
 @dataclass(frozen=True, eq=False)
 class VectorIndex:
-    """One generation of a stored index. If it was tuned, `n_probe` is how many cells a search reads per query."""
+    """One generation of a stored index. A search reads `n_probe` cells per query, unless it asks for more or fewer."""
 
     path: str
     generation: int
@@ -60,20 +63,21 @@ class VectorIndex:
     spec: IndexSpec
     centres: Centres
     table: KeyedTable
-    n_probe: int | None = None
+    n_probe: int
+    cell_sizes: Sequence[int]
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> VectorIndex:
+    def open(cls, spark: SparkSession, index: str) -> VectorIndex:
         """The generation that is in use now."""
+        path = _path_of(spark, index)
         generation = current_generation(spark, path)
         if generation == 0:
-            raise FileNotFoundError(f"there is no index at {path}")
+            raise FileNotFoundError(f"there is no index {index}")
         manifest = read_json(spark, _manifest_path(path, generation))
-        folder = f"{path}/{manifest['folder']}"
-        stored_centres = spark.read.schema("cell_id bigint, centre array<double>").parquet(f"{folder}/centres")
-        centres = Centres.collect(stored_centres, metric=manifest["cell_metric"])
+        folder, spec = f"{path}/{manifest['folder']}", IndexSpec(**manifest["spec"])
+        centres = Centres.load(spark, f"{folder}/centres", manifest["cell_metric"])
         table = KeyedTable.open(spark, f"{folder}/entries")
-        return cls(path, generation, folder, IndexSpec(**manifest["spec"]), centres, table, manifest["n_probe"])
+        return cls(path, generation, folder, spec, centres, table, manifest["n_probe"], manifest["cell_sizes"])
 
     def entries(self) -> DataFrame:
         """The live entries, with cell_id and centre_score. A filter on cell_id reads only those cells."""
@@ -85,7 +89,8 @@ class VectorIndex:
 
     def cells(self, *columns: str) -> Cells:
         """The live entries ready for searching, with any further columns that results should carry."""
-        return Cells(self.entries(), self.centres, self.spec.metric).carrying(*columns)
+        sizes = None if self.table.changes.batches() else self.cell_sizes
+        return Cells(self.entries(), self.centres, self.spec.metric, sizes).carrying(*columns)
 
     def merge(self, changes: DataFrame, add_vectors: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Upsert and delete entries, as `KeyedTable.merge` does. A vector that can't be searched deletes its key.
@@ -105,66 +110,74 @@ class VectorIndex:
 
     def apply_feed(self, feed: DataFrame) -> None:
         """`merge` rows of the source table's change feed."""
+        feed = feed if "id" in feed.columns else feed.withColumn("id", F.lit(None).cast("bigint"))
         upserts = as_upserts(feed, self.spec.key).withColumn("key", F.col(self.spec.key))
         self.merge(upserts.withColumnRenamed(self.spec.vector_column, "vector"))
 
-    def compact(self, refit: bool = False) -> VectorIndex:
-        """Write the live entries as the next generation, around new centres if `refit`."""
+    @releasing_checkpoints()
+    def compact(self, refit: bool = False, n_probe: int | None = None) -> VectorIndex:
+        """Write the live entries as the next generation. Answers change only with `refit` or another `n_probe`.
+
+        `refit` fits new centres, for which `n_probe` goes back to its default unless it is given.
+        """
         entries, centres = self.entries(), self.centres
         if refit:
             entries, centres = _into_cells(entries.drop("cell_id"), self.spec, None)
-        compacted = _write(entries, self.path, self.generation + 1, self.spec, centres, self.table.order)
+        n_probe = n_probe or (None if refit else self.n_probe)
+        compacted = _write(entries, self.path, self.generation + 1, self.spec, centres, self.table.order, n_probe)
         compacted.table.inherit_history(self.table)
-        retune = refit and self.n_probe is not None
-        return _publish(compacted, compacted.cells().probes_for_unseen_queries() if retune else self.n_probe)
+        return _publish(compacted)
 
-    def compact_if_due(self) -> VectorIndex:
-        """Compact once the pending changes slow readers down, with new centres if they outnumber the rest."""
-        changes = self.table.changes.read()
-        pending = changes.count()
-        fragmented = len(self.table.changes.batches()) >= _MAX_PENDING_BATCHES
-        if pending <= limit_for(changes, "broadcastKeys") and not fragmented:
-            return self
-        settled = self.table.snapshot().count()
-        return self.compact(refit=pending > settled) if fragmented or pending > _MAX_PENDING_SHARE * settled else self
+    def compact_if_due(self, max_pending: int = _MAX_PENDING_CHANGES) -> VectorIndex:
+        """Compact around the same centres once the pending changes slow readers down."""
+        due = self.table.changes.read().count() > max(max_pending, _MAX_PENDING_SHARE * sum(self.cell_sizes))
+        return self.compact() if due else self
 
 
-def current_generation(spark: SparkSession, path: str) -> int:
-    """The number of the generation in use; 0 if there is no index at `path`."""
-    return max((int(name.removesuffix(".json")) for name in list_names(spark, f"{path}/manifests")), default=0)
+def current_generation(spark: SparkSession, index: str) -> int:
+    """The number of the generation in use; 0 if there is no such index."""
+    try:
+        names = list_names(spark, f"{_path_of(spark, index)}/manifests")
+    except FileNotFoundError:
+        return 0
+    return max((int(name.removesuffix(".json")) for name in names), default=0)
 
 
+@releasing_checkpoints()
 def build_index(
     entries: DataFrame,
-    path: str,
+    index: str,
     spec: IndexSpec = IndexSpec(),
     *,
     order: Sequence[str] = (),
     centres: Centres | None = None,
     rejected: DataFrame | None = None,
     replace: bool = False,
-    tune: bool = False,
+    n_probe: int | None = None,
 ) -> VectorIndex:
     """Store entries in cells around the given centres, or around centres fitted to them.
 
     An index that will take changes needs the `order` columns of a `KeyedTable`. With `replace`, it
-    takes over from the index at `path` once it is complete; otherwise there must be none. `tune`
-    measures once how many cells a query should probe, which spares every later search a full scan.
+    takes over from the present `index` once it is complete; otherwise there must be none. `n_probe` is
+    stored for later searches, and is `default_probes` unless it is given.
     """
-    generation = current_generation(entries.sparkSession, path)
+    spark = entries.sparkSession
+    generation = current_generation(spark, index)
     if generation and not replace:
-        raise FileExistsError(f"there is already an index at {path}")
+        raise FileExistsError(f"there is already an index {index}")
     if "binary" in dict(entries.dtypes).values():
         raise ValueError("an index keeps paths, not image bytes; drop the binary columns")
+    if "/" not in index:
+        create_namespace_of(spark, index)
     placed, centres = _into_cells(entries, spec, centres)
-    index = _write(placed, path, generation + 1, spec, centres, order)
+    built = _write(placed, _path_of(spark, index), generation + 1, spec, centres, order, n_probe)
     if rejected is not None:
-        rejected.write.parquet(f"{index.folder}/rejected")
-    return _publish(index, index.cells().probes_for_unseen_queries() if tune else None)
+        rejected.write.parquet(f"{built.folder}/rejected")
+    return _publish(built)
 
 
 def search_index(index: VectorIndex, queries: DataFrame, k: int | Column = 10, n_probe: int | None = None) -> DataFrame:
-    """`Cells.search` on the live entries of a stored index, by default with the `n_probe` it was tuned to."""
+    """`Cells.search` on the live entries of a stored index, by default with the `n_probe` stored there."""
     return index.cells().search(queries, k, n_probe or index.n_probe)
 
 
@@ -176,23 +189,35 @@ def _into_cells(entries: DataFrame, spec: IndexSpec, centres: Centres | None) ->
 
 
 def _write(
-    entries: DataFrame, path: str, generation: int, spec: IndexSpec, centres: Centres, order: Sequence[str]
+    entries: DataFrame,
+    path: str,
+    generation: int,
+    spec: IndexSpec,
+    centres: Centres,
+    order: Sequence[str],
+    n_probe: int | None,
 ) -> VectorIndex:
     folder = f"{path}/generations/{uuid.uuid4().hex}"
     centres.save(entries.sparkSession, f"{folder}/centres")
     table = KeyedTable.create(entries, f"{folder}/entries", ["key"], order, partition_by="cell_id")
-    return VectorIndex(path, generation, folder, spec, centres, table)
+    sizes = Cells(table.snapshot(), centres).sizes.tolist()
+    return VectorIndex(path, generation, folder, spec, centres, table, n_probe or default_probes(len(centres)), sizes)
 
 
-def _publish(index: VectorIndex, n_probe: int | None) -> VectorIndex:
+def _publish(index: VectorIndex) -> VectorIndex:
     manifest = {
         "folder": index.folder.removeprefix(f"{index.path}/"),
         "cell_metric": index.centres.metric,
-        "n_probe": n_probe,
+        "n_probe": index.n_probe,
+        "cell_sizes": index.cell_sizes,
         "spec": dataclasses.asdict(index.spec),
     }
     publish_json(index.table.spark, _manifest_path(index.path, index.generation), manifest)
-    return dataclasses.replace(index, n_probe=n_probe)
+    return index
+
+
+def _path_of(spark: SparkSession, index: str) -> str:
+    return index if "/" in index else folder_for(spark, index, "index")
 
 
 def _manifest_path(path: str, generation: int) -> str:

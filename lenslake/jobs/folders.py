@@ -6,13 +6,15 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from lenslake.models.base import Embedder, Segmenter
 from lenslake.operators.audit import reconcile_counts
 from lenslake.operators.inference import embed_images, inference_errors, segment_images
-from lenslake.operators.rows import project_columns, with_row_id
+from lenslake.operators.rows import project_columns, with_unique_id
+from lenslake.runtime.workspace import releasing_checkpoints
 from lenslake.sources.catalog import CHANGE_FEED_PROPERTY, save_table, set_table_properties
-from lenslake.sources.folders import IMAGE_PATTERN, FolderScan, scan_binary_files
+from lenslake.sources.folders import IMAGE_PATTERN, scan_binary_files
 
 logger = logging.getLogger(__name__)
 
@@ -23,7 +25,7 @@ class AuditFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class SavedRun:
-    """The saved `table`, and the `audit` row of total rows and distinct paths before and after the model."""
+    """The saved `table`, and the `audit` row: rows and distinct paths before and after the model, and failures."""
 
     table: DataFrame
     audit: Row
@@ -33,6 +35,7 @@ class SavedRun:
         return inference_errors(self.table)
 
 
+@releasing_checkpoints()
 def embed_folder(
     spark: SparkSession,
     folder: str,
@@ -40,20 +43,20 @@ def embed_folder(
     table_name: str,
     pattern: str = IMAGE_PATTERN,
     table_format: str = "parquet",
-    scan: FolderScan = scan_binary_files,
 ) -> SavedRun:
     """Save file_path, vector, error_message and a unique id for every matching file, as a new table.
 
     A bad picture keeps its row, with a null vector. The table is marked for an index to follow only
-    after it has passed the audit. For a very large tree, pass `scan_large_folder` as `scan`.
+    after it has passed the audit. An id follows from its path, so it is the same when the folder is embedded again.
     """
-    files = scan(spark, folder, pattern)
-    rows = project_columns(embed_images(files, model), "file_path", model.output_column, "error_message")
-    run = _save_audited(files, with_row_id(rows, method="monotonic"), table_name, table_format)
+    files = with_unique_id(scan_binary_files(spark, folder, pattern))
+    rows = project_columns(embed_images(files, model), "file_path", model.output_column, "error_message", "id")
+    run = _save_audited(files, rows, table_name, table_format)
     set_table_properties(spark, table_name, {CHANGE_FEED_PROPERTY: "true"})
     return run
 
 
+@releasing_checkpoints()
 def segment_folder(
     spark: SparkSession,
     folder: str,
@@ -61,10 +64,9 @@ def segment_folder(
     table_name: str,
     pattern: str = IMAGE_PATTERN,
     table_format: str = "parquet",
-    scan: FolderScan = scan_binary_files,
 ) -> SavedRun:
     """Save file_path, the full masks and error_message for every matching file, as a new table."""
-    files = scan(spark, folder, pattern)
+    files = scan_binary_files(spark, folder, pattern)
     rows = project_columns(segment_images(files, model), "file_path", model.output_column, "error_message")
     return _save_audited(files, rows, table_name, table_format)
 
@@ -72,10 +74,11 @@ def segment_folder(
 def _save_audited(files: DataFrame, rows: DataFrame, table_name: str, table_format: str) -> SavedRun:
     # The audit reads the saved table, so that it sees what was stored and doesn't run the model again.
     table = save_table(rows, table_name, table_format)
-    audit = reconcile_counts(files, table).first()
-    if len(set(audit)) > 1:
+    audit = reconcile_counts(files, table, failed=F.isnotnull("error_message")).first()
+    *counts, failed = audit
+    if len(set(counts)) > 1:
         raise AuditFailed(f"{table_name} doesn't match its folder: {audit}")
     logger.info("saved %s: %s", table_name, audit)
-    if failed := inference_errors(table).count():
+    if failed:
         logger.warning("%d pictures failed; their messages are in %s.error_message", failed, table_name)
     return SavedRun(table, audit)

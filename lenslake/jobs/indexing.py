@@ -12,7 +12,10 @@ from lenslake.models.base import Embedder
 from lenslake.operators.changes import CHANGE_ORDER, as_unchanged, as_upserts, table_changes
 from lenslake.operators.entries import as_entries, rejected_rows
 from lenslake.operators.inference import embed_images
+from lenslake.operators.rows import repeated_keys
 from lenslake.operators.search import image_queries
+from lenslake.runtime.combining import anti_join, semi_join
+from lenslake.runtime.workspace import releasing_checkpoints
 from lenslake.sources.catalog import scan_table
 from lenslake.sources.folders import IMAGE_PATTERN
 
@@ -20,45 +23,64 @@ from lenslake.sources.folders import IMAGE_PATTERN
 def create_index(
     spark: SparkSession,
     source_table: str,
-    index_path: str,
+    index: str,
     key: str = "file_path",
     vector_column: str = "clip_embeddings",
     dimension: int = DIMENSION,
     metric: str = "cosine",
-    tune: bool = True,
+    n_probe: int | None = None,
 ) -> VectorIndex:
-    """Index a catalog table that has a unique row `id`, ready for `sync_index` to follow its change feed.
+    """Index a catalog table under a name or at a path, ready for `sync_index` to follow its change feed.
 
-    Rows with a null key, a superseded key or an unusable vector are stored apart, with their reason.
+    Rows with a null key or an unusable vector are stored apart, with their reason. So are rows whose key
+    repeats, but for the one with the greatest `id` if the table has that column.
     """
-    table = scan_table(spark, source_table).select("id", F.col(key).alias("key"), vector_column)
-    entries = as_unchanged(as_entries(table, "key", vector_column, dimension, metric))
     spec = IndexSpec(source_table, key, vector_column, dimension, metric)
-    rejected = rejected_rows(table, "key", vector_column, dimension, metric)
-    return build_index(entries, index_path, spec, order=CHANGE_ORDER, rejected=rejected, tune=tune)
+    table, row_id = _source_of(spark, spec)
+    rejected = rejected_rows(table, "key", vector_column, dimension, metric, row_id)
+    entries = as_unchanged(_source_entries(table, row_id, spec))
+    return build_index(entries, index, spec, order=CHANGE_ORDER, rejected=rejected, n_probe=n_probe)
 
 
+@releasing_checkpoints()
 def sync_with_table(index: VectorIndex) -> VectorIndex:
     """Bring an index from `create_index` up to date with its source table, if that table keeps no change feed.
 
     Both are read in full, and only their differences are written, as the index's next commit. An index
     is kept current either this way or by `sync_index`, because the two number their commits differently.
     """
-    spec = index.spec
-    source = scan_table(index.table.spark, spec.source).select("id", F.col(spec.key).alias("key"), spec.vector_column)
-    current = as_entries(source, "key", spec.vector_column, spec.dimension, spec.metric)
-    version = (index.table.history().agg(F.max("commit_version")).first()[0] or 1) + 1
-    index.merge(as_upserts(table_changes(index.entries().select(current.columns), current, "key", version), "key"))
+    index.merge(as_upserts(changes_to_catch_up(index, last_commit(index) + 1), "key"))
     return index.compact_if_due()
 
 
+def last_commit(index: VectorIndex) -> int:
+    """The version of the newest change that the index has taken; 1 if it is as it was built."""
+    return index.table.history().agg(F.max("commit_version")).first()[0] or 1
+
+
+def changes_to_catch_up(index: VectorIndex, version: int, keys: DataFrame | None = None) -> DataFrame:
+    """The feed of commit `version` that makes the index agree with its source table, in all keys or in these."""
+    current = _source_entries(*_source_of(index.table.spark, index.spec), index.spec)
+    sides = index.entries().select(current.columns), current
+    return table_changes(*(side if keys is None else semi_join(side, keys) for side in sides), "key", version)
+
+
+def _source_of(spark: SparkSession, spec: IndexSpec) -> tuple[DataFrame, str | None]:
+    """The source table's id, key and vector, and the name of the id unless the table has none."""
+    table = scan_table(spark, spec.source)
+    row_id = "id" if "id" in table.columns else None
+    ids = F.col("id") if row_id else F.lit(None).cast("bigint")
+    return table.select(ids.alias("id"), F.col(spec.key).alias("key"), spec.vector_column), row_id
+
+
+def _source_entries(table: DataFrame, row_id: str | None, spec: IndexSpec) -> DataFrame:
+    if row_id is None:
+        table = anti_join(table, repeated_keys(table, "key", "id").select(F.col("repeated_key").alias("key")))
+    return as_entries(table, "key", spec.vector_column, spec.dimension, spec.metric, row_id)
+
+
 def index_images(
-    images: DataFrame,
-    model: Embedder,
-    model_version: int,
-    index_path: str,
-    dimension: int = DIMENSION,
-    tune: bool = True,
+    images: DataFrame, model: Embedder, model_version: int, index_path: str, dimension: int = DIMENSION
 ) -> VectorIndex:
     """Embed all images into a new index, which takes over from any earlier one at `index_path` when complete.
 
@@ -67,7 +89,7 @@ def index_images(
     embedded = embed_images(images, model).select("file_path", model.output_column)
     entries = as_entries(embedded, "file_path", model.output_column, dimension, row_id=None)
     spec = IndexSpec(vector_column=model.output_column, dimension=dimension, model_version=model_version)
-    return build_index(entries, index_path, spec, replace=True, tune=tune)
+    return build_index(entries, index_path, spec, replace=True)
 
 
 def search_folder(

@@ -12,8 +12,9 @@ from lenslake.functions.images import total_area
 from lenslake.models.base import Embedder, Segmenter
 from lenslake.operators.inference import embed_images, infer_signature, segment_images
 from lenslake.operators.run_metrics import RUN_RECORD_SCHEMA, run_fact, run_figures, run_records
+from lenslake.runtime.workspace import releasing_checkpoints
 from lenslake.sources.append_table import AppendTable
-from lenslake.sources.folders import IMAGE_PATTERN, FolderScan, scan_binary_files
+from lenslake.sources.folders import IMAGE_PATTERN, scan_binary_files
 
 
 def run_table(spark: SparkSession, path: str) -> AppendTable:
@@ -21,6 +22,7 @@ def run_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, RUN_RECORD_SCHEMA)
 
 
+@releasing_checkpoints()
 def log_model_run(
     spark: SparkSession,
     folder: str,
@@ -30,14 +32,13 @@ def log_model_run(
     run_name: str,
     tags: Mapping[str, str] | None = None,
     pattern: str = IMAGE_PATTERN,
-    scan: FolderScan = scan_binary_files,
 ) -> DataFrame:
     """Run the model on every matching file, append the run's record to the run table and return that record.
 
     The record has the model's own tags with `tags` laid over them, the signature inferred from a
     sample, the number of inputs, and the metrics of the model's type over all files.
     """
-    files = scan(spark, folder, pattern)
+    files = scan_binary_files(spark, folder, pattern)
     signature = infer_signature(files, {"model": model}).collect()
     figures, further_metrics = _measured(files, model)
     run_id, all_tags = secrets.randbits(63), model.tags() | dict(tags or {})
@@ -53,6 +54,7 @@ def log_model_run(
     facts += [run_fact("metric", name, number=F.col(name)) for name in further_metrics]
     table = run_table(spark, run_table_path)
     table.append(run_records(run, *facts))
+    table.compact_if_due()
     return table.read().where(F.col("run_id") == run_id)
 
 

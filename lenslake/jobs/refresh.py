@@ -10,14 +10,15 @@ from lenslake.models.base import Embedder
 from lenslake.operators.audit import path_states
 from lenslake.operators.changes import EVENT_ORDER, file_upserts, table_changes
 from lenslake.operators.inference import embed_images
-from lenslake.runtime.sizing import broadcast_if_small, spread
+from lenslake.operators.rows import fetch_rows
+from lenslake.runtime.sizing import spread
 from lenslake.runtime.workspace import checkpointed
 from lenslake.sources.keyed_table import DELETED, KeyedTable
 from lenslake.sources.parquet import write_parquet
 
 
-def create_embedding_table(images: DataFrame, model: Embedder, path: str) -> KeyedTable:
-    """Embed every image into a new table that `merge_file_events` can keep current."""
+def create_embedding_table(images: DataFrame, model: Embedder, path: str, name: str | None = None) -> KeyedTable:
+    """Embed every image into a new table that `merge_file_events` can keep current, and an index follow by `name`."""
     rows = embed_images(images, model).select(
         "file_path",
         model.output_column,
@@ -25,7 +26,7 @@ def create_embedding_table(images: DataFrame, model: Embedder, path: str) -> Key
         F.lit(None).cast("timestamp").alias("event_time"),
         F.lit(None).cast("bigint").alias("event_id"),
     )
-    return KeyedTable.create(rows, path, ["file_path"], EVENT_ORDER)
+    return KeyedTable.create(rows, path, ["file_path"], EVENT_ORDER, name=name)
 
 
 def merge_file_events(table: KeyedTable, events: DataFrame, model: Embedder) -> None:
@@ -49,7 +50,7 @@ def backfill_embeddings(table: KeyedTable, files: DataFrame, model: Embedder, di
     states = path_states(files, stored, latest=usable).where("scanned")
     work = checkpointed(states.select("file_path", reason.alias("reason")).dropna())
     first_id = (stored.agg(F.max("id")).first()[0] or 0) + 1
-    embedded = embed_images(spread(files.join(broadcast_if_small(work), "file_path", "left_semi"), "file_path"), model)
+    embedded = embed_images(spread(fetch_rows(files, work.select("file_path")), "file_path"), model)
     table.merge(embedded.withColumns({"id": F.monotonically_increasing_id() + first_id, DELETED: F.lit(False)}))
     return work
 

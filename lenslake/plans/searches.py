@@ -101,18 +101,18 @@ def search_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return _listed(search.search_exact(index.cells().entries, saved_queries(spark, data_dir), 10))
 
 
-def search_index_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_index_approximate(spark: SparkSession, data_dir: str, n_probe: int | None = None) -> DataFrame:
     """Answer the logged requests that carry a vector, through a stored index fitted to the entries."""
-    index = build_index(stored_entries(spark, data_dir), new_folder(spark, "index"))
+    index = build_index(stored_entries(spark, data_dir), new_folder(spark, "index"), n_probe=n_probe)
     queries = vector_queries(read_table(spark, data_dir, "search_requests"))
     return _listed(search_index(index, queries, F.col("k")), "request_id")
 
 
-def search_more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_more_like_this(spark: SparkSession, data_dir: str, n_probe: int | None = None) -> DataFrame:
     """Answer the logged requests that name a stored picture, with other pictures like it."""
     entries = checkpointed(stored_entries(spark, data_dir))
-    queries = checkpointed(example_queries(read_table(spark, data_dir, "search_requests"), entries))
-    return _listed(search_approximate(entries, queries, F.col("k")), "request_id")
+    queries = example_queries(read_table(spark, data_dir, "search_requests"), entries)
+    return _listed(search_approximate(entries, queries, F.col("k"), n_probe=n_probe), "request_id")
 
 
 def search_compressed_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,10 +122,10 @@ def search_compressed_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return _listed(index.search(saved_queries(spark, data_dir), entries, k=10, shortlist=200))
 
 
-def nearest_neighbour_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_neighbour_graph(spark: SparkSession, data_dir: str, n_probe: int | None = None) -> DataFrame:
     """For every picture, five others that are, with few exceptions, the most similar ones."""
     entries = checkpointed(stored_entries(spark, data_dir))
-    neighbours = search_approximate(entries, entries_as_queries(entries, exclude_self=True), k=5)
+    neighbours = search_approximate(entries, entries_as_queries(entries, exclude_self=True), k=5, n_probe=n_probe)
     return neighbours.select("query_id", "rank", "key", "score").toDF("file_path", "rank", "neighbour_path", "score")
 
 

@@ -1,40 +1,111 @@
-"""A Parquet table that grows by whole batches."""
+"""A Parquet table that grows by whole batches.
+
+    <path>/batches/<name>/               the rows of one append, or of several after a compaction
+    <path>/finished/<era>/<name>         says that this append is complete
+    <path>/compactions/<era>.json        opens an era, and says which batches stand for all earlier ones
+"""
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lenslake.runtime.filesystem import list_names, publish_bytes
+from lenslake.runtime.combining import semi_join
+from lenslake.runtime.filesystem import discard, list_names, publish_bytes, publish_json, read_json
+
+APPENDS_PER_ERA = 16
+_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
 class AppendTable:
     """Each append goes to a folder of its own, and counts once a marker names that folder.
 
-    Readers therefore never see half of a batch, whenever a writer dies, and writers don't disturb
-    each other.
+    Readers therefore never see half of a batch, whenever a writer dies, and appends disturb neither each
+    other nor a compaction. Rows are stored with the bucket of their `keys`, by which they can be looked up.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
+    keys: Sequence[str] = ()
 
     def batches(self) -> list[str]:
-        """The folders of the finished appends."""
-        return [f"{self.path}/batches/{name}" for name in list_names(self.spark, f"{self.path}/finished")]
+        """The folders that hold the finished appends."""
+        _, merged, fresh = self._state()
+        return [self._folder(name) for name in (*merged, *fresh)]
 
     def read(self) -> DataFrame:
         """The rows of all appends that have finished by now."""
-        reader = self.spark.read.schema(self.schema)
-        batches = self.batches()
-        return reader.parquet(*batches) if batches else self.spark.createDataFrame([], self.schema).limit(0)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add all of `rows`, or none of them if the job fails."""
-        name = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/batches/{name}")
-        publish_bytes(self.spark, f"{self.path}/finished/{name}", b"")
+        return self._scan(self.batches()).drop("_bucket")
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The rows with these keys. Of compacted batches, only the parts that hold their buckets are read."""
+        keys = keys.select(*self.keys).distinct()
+        buckets = ", ".join(str(bucket) for (bucket,) in keys.select(self._bucket()).distinct().collect())
+        return semi_join(self._scan(self.batches()).where(f"_bucket IN ({buckets or -1})").drop("_bucket"), keys)
+
+    def append(self, rows: DataFrame, by_bucket: bool = False) -> None:
+        """Add all of `rows`, or none if the job fails. No rows leave no batch. Sort a large batch `by_bucket`."""
+        name = self._write(rows, by_bucket)
+        if self._scan([self._folder(name)]).isEmpty():
+            discard(self.spark, self._folder(name))
+        else:
+            publish_bytes(self.spark, f"{self.path}/finished/{self._era()}/{name}", b"")
+
+    def compact_if_due(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """After every `APPENDS_PER_ERA` appends, rewrite them as one batch, which `combine` may make shorter.
+
+        Earlier compacted batches are taken in if they stand for no more appends than that one. Readers thus open
+        few folders, and a row is rewritten only a logarithmic number of times. Replaced folders are left in
+        place for readers that are still under way.
+        """
+        era, merged, fresh = self._state()
+        if len(fresh) < APPENDS_PER_ERA:
+            return
+        names, appends = list(fresh), len(fresh)
+        for name in reversed(list(merged)):
+            if merged[name] <= appends:
+                names, appends = [*names, name], appends + merged.pop(name)
+        rows = combine(self._scan([self._folder(name) for name in names]).drop("_bucket"))
+        compaction = {"merged": merged | {self._write(rows, by_bucket=bool(self.keys)): appends}, "taken": fresh}
+        with contextlib.suppress(FileExistsError):  # Another writer has compacted the same batches meanwhile.
+            publish_json(self.spark, f"{self.path}/compactions/{era + 1}.json", compaction)
+
+    def _state(self) -> tuple[int, dict[str, int], list[str]]:
+        """The era, the compacted batches with the number of appends in each, and the batches that came since."""
+        era = self._era()
+        last = read_json(self.spark, f"{self.path}/compactions/{era}.json") if era else {"merged": {}, "taken": []}
+        # An append that finished during the last compaction has its marker in the era before.
+        finished = (name for past in (era - 1, era) for name in list_names(self.spark, f"{self.path}/finished/{past}"))
+        return era, last["merged"], [name for name in finished if name not in last["taken"]]
+
+    def _era(self) -> int:
+        names = list_names(self.spark, f"{self.path}/compactions")
+        return max((int(name.removesuffix(".json")) for name in names), default=0)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        columns = self.schema if isinstance(self.schema, str) else self.schema.toNullable().toDDL()
+        schema = f"{columns}, _bucket int"
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, by_bucket: bool) -> str:
+        name, rows = uuid.uuid4().hex, rows.withColumn("_bucket", self._bucket())
+        if by_bucket:
+            rows = rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
+        rows.write.parquet(self._folder(name))
+        return name
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.lit(0), *(F.col(key).cast("string") for key in self.keys)), F.lit(_BUCKETS))
+
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/batches/{name}"

@@ -26,6 +26,21 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER({_quoted(name)}){placement}")
 
 
+def create_namespace_of(spark: SparkSession, name: str) -> None:
+    """Create the schema in a table's or an index's `name`, if it has one."""
+    if namespace := _split(name)[0]:
+        create_namespace(spark, namespace)
+
+
+def folder_for(spark: SparkSession, name: str, kind: str) -> str:
+    """Where the schema in `name`, or else the current one, keeps the files of a `kind` of thing with that name."""
+    namespace, own_name = _split(name)
+    namespace = namespace or spark.catalog.currentDatabase()
+    if not spark.catalog.databaseExists(namespace):
+        raise FileNotFoundError(f"there is no {kind} {name}")
+    return f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/{own_name.strip('`').lower()}.{kind}"
+
+
 def scratch_namespace(spark: SparkSession) -> str:
     """Create a schema of its own for one run, stored in the shared folder, and return its name."""
     name = f"lenslake_{uuid.uuid4().hex}"
@@ -35,9 +50,7 @@ def scratch_namespace(spark: SparkSession) -> str:
 
 def save_table(rows: DataFrame, name: str, table_format: str = "parquet", mode: str = "errorifexists") -> DataFrame:
     """Save `rows` as a managed table, creating its schema if that is missing, and return the saved table."""
-    *namespace, _ = re.findall(r"(?:`[^`]*`|[^.`])+", name)
-    if namespace:
-        create_namespace(rows.sparkSession, ".".join(namespace))
+    create_namespace_of(rows.sparkSession, name)
     rows.write.format(table_format).mode(mode).saveAsTable(name)
     return scan_table(rows.sparkSession, name)
 
@@ -48,5 +61,15 @@ def set_table_properties(spark: SparkSession, name: str, properties: Mapping[str
     spark.sql(f"ALTER TABLE IDENTIFIER({_quoted(name)}) SET TBLPROPERTIES ({assignments})")
 
 
+def replace_view(spark: SparkSession, name: str, query: str) -> None:
+    """Make `name` stand for the result of an SQL query, in every session that shares the catalog."""
+    spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({_quoted(name)}) AS {query}")
+
+
+def _split(name: str) -> tuple[str, str]:
+    *namespace, own_name = re.findall(r"(?:`[^`]*`|[^.`])+", name)
+    return ".".join(namespace), own_name
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lenslake.functions.paths import is_hidden, percent_decode
 from lenslake.runtime.filesystem import absolute_uri
-from lenslake.runtime.settings import one_listing_task_per_core
+from lenslake.runtime.shipping import arrow_function
+from lenslake.runtime.workspace import checkpointed
+from lenslake.sources.listing import list_files, open_store
 
 IMAGE_PATTERN = "*.jpg"
 
-# A function from a session, a root and a name pattern to the table that `scan_binary_files` describes.
-FolderScan = Callable[[SparkSession, str, str], DataFrame]
-
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Spark puts at most 32 files into a split, which is too little work to be worth a Python task.
-_SPLITS_PER_TASK = 32
+_BYTES_PER_TASK = 128 << 20
+_FILES_PER_TASK = 10_000
 
 _SCAN_OPTIONS = {
     # Spark walks the whole tree in any case. Without this, it would take folders like a=b for partitions.
@@ -40,25 +40,56 @@ def scan_binary_files(
     Case matters. Empty files, and files or folders whose name starts with `_` or `.`, are skipped.
     No file is opened unless the query uses `content`.
     """
-    reader = spark.read.format("binaryFile").options(**_SCAN_OPTIONS, pathGlobFilter=pattern)
-    with one_listing_task_per_core(spark):
-        files = reader.load(_without_globs(root))
-    tasks = max(files.rdd.getNumPartitions() // _SPLITS_PER_TASK, spark.sparkContext.defaultParallelism)
-    files = with_file_path(files, root).coalesce(tasks)
-    return files if recursive else files.where(~F.col("file_path").contains("/"))
+    return read_files(scanned_listing(spark, root, pattern, recursive), root)
+
+
+def scanned_listing(spark: SparkSession, root: str, pattern: str = IMAGE_PATTERN, recursive: bool = True) -> DataFrame:
+    """The part of `list_files` that a scan takes, as it is at this moment."""
+    listing = list_files(spark, root, recursive, pattern)
+    return checkpointed(listing.where(~is_hidden("file_path") & (F.col("length") > 0)))
+
+
+def read_files(listing: DataFrame, root: str) -> DataFrame:
+    """Add `uri_path` and `content` to rows that have the file_path and length of a file below `root`.
+
+    Only the names are shuffled. They are dealt out to tasks by their bytes, whichever folders they are in.
+    """
+    spark = listing.sparkSession
+    root_uri = absolute_uri(spark, root)
+
+    def read(paths: pa.Array) -> pa.Array:
+        store, base = open_store(root_uri)
+        return pa.array([_read_whole(store, f"{base}/{path}") for path in paths.to_pylist()], pa.binary())
+
+    def escape(paths: pa.Array) -> pa.Array:
+        return pa.array([_as_in_uri(path) for path in paths.to_pylist()], pa.string())
+
+    count, size = listing.agg(F.count("*"), F.sum("length")).first()
+    tasks = max(count // _FILES_PER_TASK, (size or 0) // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return listing.repartition(tasks, "file_path").select(
+        "file_path",
+        arrow_function(escape, "string", movable=True)("file_path").alias("uri_path"),
+        *(name for name in listing.columns if name != "file_path"),
+        arrow_function(read, "binary", movable=True)("file_path").alias("content"),
+    )
 
 
 def stream_binary_files(
-    spark: SparkSession, root: str, pattern: str = IMAGE_PATTERN, files_per_batch: int = 1_000_000
+    spark: SparkSession, root: str, pattern: str = IMAGE_PATTERN, files_per_task: int = 1000
 ) -> DataFrame:
-    """`scan_binary_files` as a stream, in which each file appears once, however old it is on arrival."""
+    """`scan_binary_files` as a stream, in which each file appears once, however old it is on arrival.
+
+    Spark's file source lists the tree on every trigger and remembers each path, all in one process.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    files_per_batch = files_per_task * cores
     files = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
         .options(**_SCAN_OPTIONS, pathGlobFilter=pattern, maxFileAge="100000d", maxFilesPerTrigger=files_per_batch)
         .load(_without_globs(root))
     )
-    return with_file_path(files, root).coalesce(spark.sparkContext.defaultParallelism)
+    return with_file_path(files, root).coalesce(cores)
 
 
 def with_file_path(files: DataFrame, root: str) -> DataFrame:
@@ -81,3 +112,12 @@ def with_file_path(files: DataFrame, root: str) -> DataFrame:
 
 def _without_globs(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def _read_whole(store: pyarrow.fs.FileSystem, path: str) -> bytes:
+    with store.open_input_file(path) as file:
+        return file.read()
+
+
+def _as_in_uri(path: str) -> str:
+    return "".join(quote(letter, safe="/!$&'()*+,;=:@") if letter.isascii() else letter for letter in path)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from lenslake.operators.rows import latest_per_key
-from lenslake.runtime.combining import stacked
-from lenslake.runtime.filesystem import publish_json, read_json
-from lenslake.runtime.settings import limit_for, one_listing_task_per_core
+from lenslake.runtime.combining import anti_join, stacked
+from lenslake.runtime.filesystem import list_names, publish_json, read_json
+from lenslake.runtime.settings import one_listing_task_per_core
+from lenslake.runtime.workspace import checkpointed, releasing_checkpoints
 from lenslake.sources.append_table import AppendTable
+from lenslake.sources.catalog import create_namespace_of, replace_view
 
 DELETED = "_deleted"
 
@@ -23,7 +26,8 @@ class KeyedTable:
     """A snapshot that is never rewritten, and the changes since then, which readers lay over it.
 
     A merge costs as much as its changes, however large the snapshot is. The `order` columns say which
-    of a key's changes is the newest, so changes may come late, twice or out of order.
+    of a key's changes is the newest, so changes may come late, twice or out of order. With a `name`,
+    the catalog has a view of the current rows, which SQL can read and an index can follow.
     """
 
     spark: SparkSession
@@ -31,39 +35,59 @@ class KeyedTable:
     keys: Sequence[str]
     order: Sequence[str]
     schema: StructType
+    snapshot_folder: str
+    name: str | None = None
 
     @classmethod
     def create(
-        cls, rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[str], partition_by: str | None = None
+        cls,
+        rows: DataFrame,
+        path: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        partition_by: str | None = None,
+        name: str | None = None,
     ) -> KeyedTable:
-        """Write the snapshot to an unused `path`. Its rows count as older than any change."""
+        """Write the snapshot to an unused `path`, under an unused `name`. Its rows count as older than any change."""
+        spark = rows.sparkSession
+        if cls.exists(spark, path) or name and spark.catalog.tableExists(name):
+            raise FileExistsError(f"there is already a table {name or path}")
+        # With a folder of its own, an attempt that dies doesn't stand in the way of the next.
+        table = cls(spark, path, list(keys), list(order), rows.schema, f"snapshot-{uuid.uuid4().hex}", name)
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-        writer.parquet(f"{path}/snapshot")
-        description = {"keys": list(keys), "order": list(order), "schema": rows.schema.jsonValue()}
-        publish_json(rows.sparkSession, f"{path}/table.json", description)
-        return cls(rows.sparkSession, path, keys, order, rows.schema)
+        writer.parquet(f"{path}/{table.snapshot_folder}")
+        description = {field: getattr(table, field) for field in ("keys", "order", "snapshot_folder", "name")}
+        publish_json(spark, f"{path}/table.json", description | {"schema": rows.schema.jsonValue()})
+        table.publish()
+        return table
+
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether the creation of a table at `path` has finished."""
+        return "table.json" in list_names(spark, path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KeyedTable:
         """Open a table whose creation has finished."""
         description = read_json(spark, f"{path}/table.json")
-        return cls(spark, path, description["keys"], description["order"], StructType.fromJson(description["schema"]))
+        return cls(spark, path, **description | {"schema": StructType.fromJson(description["schema"])})
 
     def snapshot(self) -> DataFrame:
         """The rows as they were before any change."""
         with one_listing_task_per_core(self.spark):
-            return self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshot").select(self.schema.names)
+            reader = self.spark.read.schema(self.schema)
+            return reader.parquet(f"{self.path}/{self.snapshot_folder}").select(self.schema.names)
 
     def read(self) -> DataFrame:
         """The current rows."""
         if not self.changes.batches():
             return self.snapshot()
         changes = self.changes.read()
-        touched = _broadcast_if_few(changes.select(*self.keys)).alias("stored")
-        untouched = self.snapshot().alias("given").join(touched, self._same_key(), "left_anti")
+        untouched = anti_join(self.snapshot(), changes.select(*self.keys).distinct())
         changed = latest_per_key(changes, self.keys, self.order).where(~F.col(DELETED))
         return stacked(untouched, changed.drop(DELETED))
 
+    @releasing_checkpoints()
     def merge(self, changes: DataFrame, complete: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Store each key's newest change, unless the table already has that one or a newer one.
 
@@ -72,15 +96,38 @@ class KeyedTable:
         """
         if not self.order:
             raise ValueError(f"{self.path} was created without order columns, so it can't take changes")
+        if logs := [log for log in (self._folded, self.changes) if log.batches()]:
+            known = stacked(*(log.look_up(changes).select(*self.keys, *self.order) for log in logs))
+            arrived = changes.select(*self.keys, *self.order, F.lit(False).alias("_known"))
+            both = stacked(arrived, known.withColumn("_known", F.lit(True)))
+            settled = latest_per_key(both, self.keys, [*self.order, "_known"]).where("_known").select(*self.keys)
+            changes = anti_join(changes, checkpointed(settled))
         news = latest_per_key(changes, self.keys, self.order)
-        if self._has_history():
-            stored = _broadcast_if_few(self.history()).alias("stored")
-            outdated = self._position("stored") >= self._position("given")
-            news = news.alias("given").join(stored, [*self._same_key(), outdated], "left_anti")
         if complete is not None:
             news = complete(news)
         typed = (F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema)
         self.changes.append(news.select(*typed, DELETED))
+        self.changes.compact_if_due()
+        self.publish()
+
+    def publish(self) -> None:
+        """Point the view, if the table has a name, at the batches that it has now."""
+        if self.name is None:
+            return
+        columns = ", ".join(f"`{name}`" for name in self.schema.names)
+        query = f"SELECT {columns} FROM parquet.`{self.path}/{self.snapshot_folder}` AS given"
+        if batches := self.changes.batches():
+            changes = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in batches)
+            same_key = " AND ".join(f"given.`{key}` <=> changes.`{key}`" for key in self.keys)
+            keys = ", ".join(f"`{key}`" for key in self.keys)
+            newest_first = ", ".join(f"`{name}` DESC" for name in self.order)
+            query = f"""
+                WITH changes AS ({changes}),
+                aged AS (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {newest_first}) AS _age FROM changes)
+                {query} ANTI JOIN changes ON {same_key}
+                UNION ALL SELECT {columns} FROM aged WHERE _age = 1 AND NOT {DELETED}"""
+        create_namespace_of(self.spark, self.name)
+        replace_view(self.spark, self.name, query)
 
     def history(self) -> DataFrame:
         """The key and `order` columns of the changes that the table has taken, deletes included."""
@@ -88,30 +135,16 @@ class KeyedTable:
 
     def inherit_history(self, predecessor: KeyedTable) -> None:
         """Note which changes the snapshot already reflects, so that older ones can't undo them later."""
-        if predecessor._has_history():
-            self._folded.append(latest_per_key(predecessor.history(), self.keys, self.order))
+        if predecessor.changes.batches() or predecessor._folded.batches():
+            self._folded.append(latest_per_key(predecessor.history(), self.keys, self.order), by_bucket=True)
 
     @property
     def changes(self) -> AppendTable:
         """The changes stored since the snapshot, one batch per merge."""
         schema = StructType([*self.schema, StructField(DELETED, BooleanType())])
-        return AppendTable(self.spark, f"{self.path}/changes", schema)
+        return AppendTable(self.spark, f"{self.path}/changes", schema, self.keys)
 
     @property
     def _folded(self) -> AppendTable:
         schema = StructType([self.schema[name] for name in (*self.keys, *self.order)])
-        return AppendTable(self.spark, f"{self.path}/folded", schema)
-
-    def _has_history(self) -> bool:
-        return bool(self.changes.batches() or self._folded.batches())
-
-    def _same_key(self) -> list[Column]:
-        return [F.col(f"given.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in self.keys]
-
-    def _position(self, side: str) -> Column:
-        return F.struct(*(f"{side}.{name}" for name in self.order))
-
-
-def _broadcast_if_few(stored: DataFrame) -> DataFrame:
-    # Counting stored rows reads only Parquet footers, which is cheaper than collecting them.
-    return F.broadcast(stored) if stored.count() <= limit_for(stored, "broadcastKeys") else stored
+        return AppendTable(self.spark, f"{self.path}/folded", schema, self.keys)

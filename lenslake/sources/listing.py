@@ -1,30 +1,34 @@
-"""Folder trees listed by the executors, one level at a time, so that no process holds all the names."""
+"""Folder trees listed by the executors, so that no process holds all the names."""
 
 from __future__ import annotations
 
+import errno
 import fnmatch
 import itertools
 import os
 import posixpath
+import re
 from collections.abc import Iterator
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from lenslake.functions.paths import is_hidden
+from lenslake.runtime.combining import stacked
 from lenslake.runtime.filesystem import absolute_uri
-from lenslake.runtime.shipping import arrow_function, map_batches
+from lenslake.runtime.shipping import map_batches
 from lenslake.runtime.workspace import checkpointed
-from lenslake.sources.folders import IMAGE_PATTERN
 
-_CHILD_COLUMNS = {"file_path": "string", "length": "bigint", "modified_ms": "bigint", "is_folder": "boolean"}
-_CHILDREN_PER_BATCH = 10_000
+_ENTRY_SCHEMA = pa.schema(
+    {"file_path": pa.string(), "is_folder": pa.bool_(), "length": pa.int64(), "modified_ns": pa.int64()}
+)
+_NAMES_PER_BATCH = 10_000
 
-_BYTES_PER_TASK = 128 << 20
-_FILES_PER_TASK = 10_000
+# A task that has seen this many names below one folder leaves the subfolders that remain to other tasks.
+_NAMES_PER_WALK = 20_000
 
 
 def open_store(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -38,79 +42,95 @@ def open_store(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
 def list_files(spark: SparkSession, root: str, recursive: bool = False, pattern: str = "*") -> DataFrame:
     """The file_path, modification_time and length of every matching file, hidden and empty ones too.
 
-    No file is opened. `pattern` may use `*`, `?` and `[...]`.
+    No file is opened. `pattern` may use `*`, `?`, `[...]` and `{...,...}`. Matching names are streamed out of
+    their folders and then dealt to all tasks, which ask for the sizes and times that the listing didn't give.
     """
-    root_uri = absolute_uri(spark, root)
-    level = _children_of(spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), root_uri, pattern)
-    listing = level = checkpointed(level) if recursive else level
-    while recursive and not (folders := level.where("is_folder").select("file_path")).isEmpty():
-        folders = folders.repartition(spark.sparkContext.defaultParallelism, "file_path")
-        level = checkpointed(_children_of(folders, root_uri, pattern))
-        listing = listing.unionByName(level)
-    modification_time = F.timestamp_millis("modified_ms").alias("modification_time")
-    return listing.where(~F.col("is_folder")).select("file_path", modification_time, "length")
-
-
-def scan_large_folder(spark: SparkSession, root: str, pattern: str = IMAGE_PATTERN) -> DataFrame:
-    """`scan_binary_files` for a tree with more files than Spark's own source can keep in memory.
-
-    Only names are shuffled. They are dealt out evenly, so a folder that holds most of the files is read by all tasks.
-    """
-    root_uri = absolute_uri(spark, root)
-
-    def read(paths: pa.Array) -> pa.Array:
-        store, base = open_store(root_uri)
-        return pa.array([_read_whole(store, f"{base}/{path}") for path in paths.to_pylist()], pa.binary())
-
-    def escape(paths: pa.Array) -> pa.Array:
-        return pa.array([_as_in_uri(path) for path in paths.to_pylist()], pa.string())
-
-    files = list_files(spark, root, True, pattern).where(~is_hidden("file_path") & (F.col("length") > 0))
-    count, size = files.agg(F.count("*"), F.sum("length")).first()
-    tasks = max(count // _FILES_PER_TASK, (size or 0) // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return files.repartition(tasks, "file_path").select(
-        "file_path",
-        arrow_function(escape, "string", movable=True)("file_path").alias("uri_path"),
-        "modification_time",
-        "length",
-        arrow_function(read, "binary", movable=True)("file_path").alias("content"),
-    )
-
-
-def _children_of(folders: DataFrame, root_uri: str, pattern: str) -> DataFrame:
-    """The subfolders and matching files directly in each folder."""
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    root_uri, cores = absolute_uri(spark, root), spark.sparkContext.defaultParallelism
+    top = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
+    rounds = [checkpointed(_walk(top, root_uri, pattern, recursive))]
+    while recursive and not (folders := rounds[-1].where("is_folder").select("file_path")).isEmpty():
+        rounds.append(checkpointed(_walk(folders.repartition(cores, "file_path"), root_uri, pattern, recursive)))
+    return _described(stacked(*rounds).where(~F.col("is_folder")), root_uri)
+
+
+def describe_files(paths: DataFrame, root: str) -> DataFrame:
+    """`list_files` for those `file_path`s below `root` that name a file, without listing any folder."""
+    stays_below_root = ~F.col("file_path").rlike(r"(^|/)\.{0,2}(/|\z)|\x00")
+    unknown = F.lit(None).cast("bigint")
+    entries = paths.where(stays_below_root).select("file_path", F.lit(False), unknown, unknown)
+    return _described(entries.toDF(*_ENTRY_SCHEMA.names), absolute_uri(paths.sparkSession, root))
+
+
+def _walk(folders: DataFrame, root_uri: str, pattern: str, recursive: bool) -> DataFrame:
+    """The matching files below each folder, and the subfolders that are yet to be listed."""
+    wanted = re.compile("|".join(map(fnmatch.translate, _without_braces(pattern))))
+
+    def entries_below(top: str, store: pyarrow.fs.FileSystem, base: str) -> Iterator[tuple]:
+        pending, seen = [top], 0
+        while pending and seen < _NAMES_PER_WALK:
+            folder = pending.pop()
+            for name, is_folder, *details in _contents(store, f"{base}/{folder}"):
+                seen += 1
+                if is_folder and recursive and seen < _NAMES_PER_WALK:
+                    pending.append(posixpath.join(folder, name))
+                elif is_folder or wanted.match(name):
+                    yield posixpath.join(folder, name), is_folder, *details
+        yield from ((folder, True, None, None) for folder in pending)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = open_store(root_uri)
+        tops = (top for batch in batches for top in batch["file_path"].to_pylist())
+        return _in_batches(entry for top in tops for entry in entries_below(top, *store))
+
+    return map_batches(folders, walk, from_arrow_schema(_ENTRY_SCHEMA))
+
+
+def _described(files: DataFrame, root_uri: str) -> DataFrame:
+    """Fill in the sizes and times that are missing. Names that turn out to be no file drop out."""
+
+    def entries_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         store, base = open_store(root_uri)
-        children = (
-            (posixpath.join(folder, name), length, modified_ns // 1_000_000, is_folder)
-            for batch in batches
-            for folder in batch["file_path"].to_pylist()
-            for name, length, modified_ns, is_folder in _contents(store, f"{base}/{folder}")
-            if is_folder or fnmatch.fnmatchcase(name, pattern)
-        )
-        while page := list(itertools.islice(children, _CHILDREN_PER_BATCH)):
-            yield pa.record_batch([list(column) for column in zip(*page)], names=list(_CHILD_COLUMNS))
-
-    return map_batches(folders, list_folders, ", ".join(f"{name} {kind}" for name, kind in _CHILD_COLUMNS.items()))
-
-
-def _contents(store: pyarrow.fs.FileSystem, folder: str) -> Iterator[tuple[str, int, int, bool]]:
-    """Name, size, modification time in nanoseconds and whether it is a folder, for everything in `folder`."""
-    if store.type_name != "local":
+        for batch in batches:
+            for path, _, length, modified_ns in zip(*batch.to_pydict().values()):
+                if length is not None:
+                    yield path, False, length, modified_ns
+                elif (info := _info(store, f"{base}/{path}")).is_file:
+                    yield path, False, info.size, info.mtime_ns
+
+    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
+    described = map_batches(dealt, lambda batches: _in_batches(entries_of(batches)), from_arrow_schema(_ENTRY_SCHEMA))
+    modification_time = F.timestamp_millis(F.expr("modified_ns div 1000000")).alias("modification_time")
+    return described.select("file_path", modification_time, "length")
+
+
+def _info(store: pyarrow.fs.FileSystem, path: str) -> pyarrow.fs.FileInfo:
+    try:
+        return store.get_file_info(path)
+    except OSError as problem:
+        if problem.errno != errno.ENAMETOOLONG:
+            raise
+        return pyarrow.fs.FileInfo(path, pyarrow.fs.FileType.NotFound)
+
+
+def _contents(store: pyarrow.fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int | None, int | None]]:
+    """The name of everything in `folder` and whether it is a folder, with size and time where they come for free."""
+    if store.type_name == "local":
+        with os.scandir(folder) as children:
+            yield from ((child.name, child.is_dir(), None, None) for child in children)
+    else:
         for info in store.get_file_info(pyarrow.fs.FileSelector(folder)):
-            yield info.base_name, info.size or 0, info.mtime_ns or 0, not info.is_file
-        return
-    with os.scandir(folder) as children:
-        for child in children:
-            if child.is_file() or child.is_dir():
-                yield child.name, child.stat().st_size, child.stat().st_mtime_ns, child.is_dir()
+            yield info.base_name, not info.is_file, info.size, info.mtime_ns
 
 
-def _read_whole(store: pyarrow.fs.FileSystem, path: str) -> bytes:
-    with store.open_input_file(path) as file:
-        return file.read()
+def _in_batches(entries: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    while page := list(itertools.islice(entries, _NAMES_PER_BATCH)):
+        yield pa.record_batch([list(column) for column in zip(*page)], schema=_ENTRY_SCHEMA)
 
 
-def _as_in_uri(path: str) -> str:
-    return "".join(quote(letter, safe="/!$&'()*+,;=:@") if letter.isascii() else letter for letter in path)
+def _without_braces(pattern: str) -> list[str]:
+    """One pattern for each choice among the alternatives in braces."""
+    braces = re.search(r"\{([^{}]*)\}", pattern)
+    if braces is None:
+        return [pattern]
+    choices = (pattern[: braces.start()] + choice + pattern[braces.end() :] for choice in braces[1].split(","))
+    return [plain for choice in choices for plain in _without_braces(choice)]

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from lenslake.functions.vectors import DIMENSION
 from lenslake.index.vector_index import PLACEMENT, IndexSpec, VectorIndex, build_index, current_generation
 from lenslake.models.base import Embedder
+from lenslake.operators.centres import Centres
 from lenslake.operators.changes import EVENT_ORDER, FEED_NAMES, file_upserts
 from lenslake.operators.inference import apply_model
 from lenslake.runtime.sizing import spread
@@ -34,10 +34,11 @@ def sync_index(index: VectorIndex, feed: DataFrame, checkpoint: str) -> VectorIn
 
 
 def index_file_events(
-    events: DataFrame, model: Embedder, index_path: str, checkpoint: str, dimension: int = DIMENSION
+    events: DataFrame, model: Embedder, index_path: str, checkpoint: str, centres: Centres
 ) -> VectorIndex:
-    """Embed streamed puts into the index and drop deleted paths from it. A missing index starts empty.
+    """Embed streamed puts into the index and drop deleted paths from it.
 
+    A missing index starts empty around the `centres`: those of a similar collection, or `Centres.scattered`.
     Of the puts on one path, only the last of each batch is embedded, and only if it is news to the index.
     """
     spark = events.sparkSession
@@ -45,8 +46,8 @@ def index_file_events(
         index = VectorIndex.open(spark, index_path)
     else:
         nothing = spark.createDataFrame([], "key string, vector array<float>, event_time timestamp, event_id bigint")
-        spec = IndexSpec(vector_column=model.output_column, dimension=dimension)
-        index = build_index(nothing.limit(0), index_path, spec, order=EVENT_ORDER)
+        spec = IndexSpec(vector_column=model.output_column, dimension=centres.matrix.shape[1])
+        index = build_index(nothing.limit(0), index_path, spec, order=EVENT_ORDER, centres=centres)
 
     def add_vectors(news: DataFrame) -> DataFrame:
         return apply_model(spread(news, "key"), model, output_col="vector")

@@ -10,29 +10,46 @@ from pyspark.sql import DataFrame
 from lenslake.functions.matrices import earlier_copies
 from lenslake.operators.rows import latest_per_key
 from lenslake.operators.run_metrics import hourly_figures
-from lenslake.runtime.settings import unless_configured
+from lenslake.runtime.settings import overriding, unless_configured
 from lenslake.runtime.shipping import map_batches
 from lenslake.sources.append_table import AppendTable
 from lenslake.streaming.trigger import run_available
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def monitor_calls(log: DataFrame, figures_path: str, checkpoint: str, max_lateness: str | None = None) -> DataFrame:
+
+def monitor_calls(
+    log: DataFrame, figures_path: str, checkpoint: str, state_partitions: int, max_lateness: str | None = None
+) -> DataFrame:
     """Bring the stored `hourly_figures` up to date with a streamed call log, and return them.
 
-    By default a call counts however late it comes, and the state store keeps one id per call; use the
-    RocksDB state store for that. `max_lateness`, such as "30 days", bounds the state by ignoring later calls.
+    By default a call counts however late it comes, and one id per call is kept on disk by RocksDB. The first
+    run fixes the number of `state_partitions` for good, so choose it for the size that the log will reach.
+    `max_lateness`, such as "30 days", bounds the state by ignoring later calls.
     """
     calls = _with_fewer_repeats(log.select("call_id", "run_id", "started_at", "ended_at", "output_length"))
     if max_lateness is not None:
         calls = calls.withWatermark("started_at", max_lateness)
     figures = hourly_figures(calls.dropDuplicates(["call_id", "started_at"]))
     spark = log.sparkSession
-    updates = AppendTable(spark, figures_path, figures.schema.toDDL())
-    # A stream keeps a state store for every shuffle partition, and Spark doesn't fit their number to the cluster.
-    with unless_configured(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
-        run_available(figures, checkpoint, updates.append, output_mode="update")
+    updates = AppendTable(spark, figures_path, figures.schema)
+
+    def store(batch: DataFrame) -> None:
+        updates.append(batch)
+        updates.compact_if_due(_last_updates)
+
+    state = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    with unless_configured(spark, state), overriding(spark, "spark.sql.shuffle.partitions", state_partitions):
+        run_available(figures, checkpoint, store, output_mode="update")
+    return _last_updates(updates.read())
+
+
+def _last_updates(updates: DataFrame) -> DataFrame:
     # An hour's count of calls only ever grows, so it also tells which of its updates is the last.
-    return latest_per_key(updates.read(), ["run_id", "hour_start"], ["calls"])
+    return latest_per_key(updates, ["run_id", "hour_start"], ["calls"])
 
 
 def _with_fewer_repeats(calls: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from lenslake.index.vector_index import VectorIndex
 from lenslake.operators.changes import CHANGE_ORDER, as_upserts
 from lenslake.operators.requests import request_queries
 from lenslake.operators.search import search_above
-from lenslake.runtime.sizing import broadcast_if_small, collect_if_small
+from lenslake.runtime.settings import limit_for
+from lenslake.runtime.sizing import has_at_most
 from lenslake.sources.append_table import AppendTable
 from lenslake.sources.keyed_table import DELETED
 from lenslake.streaming.trigger import run_available
@@ -21,23 +22,20 @@ def answer_requests(
 ) -> DataFrame:
     """Append the results of each streamed request once, however late or often it comes, and return all answers.
 
-    The answers themselves say which requests are done, so the stream keeps no state. If neither the
-    call nor the index has an `n_probe`, it is tuned before the stream starts.
+    The answers themselves say which requests are done, and are looked up by bucket. So the stream keeps no state.
     """
     key_type = index.table.schema["key"].dataType.simpleString()
     schema = f"request_id bigint, rank bigint, key {key_type}, score double"
-    answers = AppendTable(requests.sparkSession, answers_path, schema)
+    answers = AppendTable(requests.sparkSession, answers_path, schema, keys=["request_id"])
     cells = index.cells()
-    n_probe = n_probe or index.n_probe or cells.probes_for_unseen_queries()
 
     def answer(batch: DataFrame) -> None:
         if answers.batches():
-            arrived = broadcast_if_small(batch.select("request_id"))
-            answered = answers.read().where(F.col("rank") == 1).join(arrived, "request_id", "left_semi")
-            batch = batch.join(answered, "request_id", "left_anti")
+            batch = batch.join(answers.look_up(batch).where(F.col("rank") == 1), "request_id", "left_anti")
         queries = request_queries(batch, cells.entries, index.spec.dimension, index.spec.metric)
-        results = cells.search(queries, F.col("k"), n_probe)
+        results = cells.search(queries, F.col("k"), n_probe or index.n_probe)
         answers.append(results.select(F.col("query_id").alias("request_id"), "rank", "key", "score"))
+        answers.compact_if_due()
 
     run_available(requests, checkpoint, answer)
     return answers.read()
@@ -63,7 +61,7 @@ def match_saved_searches(
     change = F.struct(*CHANGE_ORDER).alias("key")
     vectors = written.select(change, F.col(vector_col).alias("vector"), "file_path", "commit_version")
     queries = queries.select("query_id", "vector")
-    needs_tiles = collect_if_small(queries.select("query_id"), "broadcastQueries") is None
+    needs_tiles = not has_at_most(queries, limit_for(queries, "broadcastQueries"))
 
     def match(batch: DataFrame) -> None:
         if needs_tiles:
@@ -71,12 +69,13 @@ def match_saved_searches(
             batch = batch.dropDuplicates(["key"])
         found = search_above(batch, queries, threshold)
         matches.append(_first_and_best(found, "commit_version", "score"))
+        matches.compact_if_due(_first_and_best)
 
     run_available(vectors, checkpoint, match)
-    return _first_and_best(matches.read(), "first_commit_version", "best_score")
+    return _first_and_best(matches.read())
 
 
-def _first_and_best(matches: DataFrame, version: str, score: str) -> DataFrame:
+def _first_and_best(matches: DataFrame, version: str = "first_commit_version", score: str = "best_score") -> DataFrame:
     return matches.groupBy("query_id", "file_path").agg(
         F.min(version).alias("first_commit_version"), F.max(score).alias("best_score")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from lenslake.runtime.settings import one_listing_task_per_core
+from lenslake.runtime.workspace import releasing_checkpoints
 
 
 def run_available(
@@ -15,10 +16,15 @@ def run_available(
 ) -> None:
     """Give every batch that `checkpoint` hasn't seen to `handle_batch`, then stop.
 
-    After a crash the last batch comes again, so handling it twice must be harmless.
+    After a crash the last batch comes again, so handling it twice must be harmless. What it checkpoints
+    on the way is removed as soon as it is done.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _: handle_batch(batch))
-    write_available(stream, writer, checkpoint)
+
+    def handle(batch: DataFrame, _: int) -> None:
+        with releasing_checkpoints():
+            handle_batch(batch)
+
+    write_available(stream, stream.writeStream.outputMode(output_mode).foreachBatch(handle), checkpoint)
 
 
 def write_available(stream: DataFrame, writer: DataStreamWriter, checkpoint: str) -> None:

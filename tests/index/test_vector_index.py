@@ -10,7 +10,8 @@ from lenslake.operators.centres import Centres
 from lenslake.operators.changes import CHANGE_ORDER, as_unchanged
 from tests.support.assertions import assert_same_rows, plan_of
 from tests.support.brute_force import Corpus
-from tests.support.fixtures import settings
+from tests.support.fixtures import NO_BROADCASTS, settings
+from tests.support.meters import checkpoints_of, shuffled
 from tests.support.samples import clustered_vectors, entry_table, query_table
 
 SPEC = IndexSpec(key="name", vector_column="v", dimension=2)
@@ -54,13 +55,13 @@ def test_a_search_reads_only_the_cells_that_it_probes(spark, index, tmp_path):
     assert results.select("key").collect() == [("c",)]
 
 
-def test_a_tuned_index_answers_a_single_query_without_a_full_scan(spark, tmp_path):
+def test_a_single_query_reads_as_many_cells_as_the_index_says(spark, tmp_path):
     vectors = clustered_vectors(1000, spread=0.1)
-    build_index(entry_table(spark, vectors), str(tmp_path), IndexSpec(dimension=8), tune=True).compact()
+    build_index(entry_table(spark, vectors), str(tmp_path), IndexSpec(dimension=8), n_probe=5).compact()
     index = VectorIndex.open(spark, str(tmp_path))
     results = search_index(index, query_table(spark, {"q": vectors["k0007"]}), 5)
     (probed,) = re.findall(r"PartitionFilters: \[cell_id\S+ IN \(([\d,]+)\)", plan_of(results))
-    assert len(probed.split(",")) == index.n_probe < len(index.centres) / 2
+    assert len(probed.split(",")) == index.n_probe == 5 < len(index.centres) / 2
     assert_same_rows(results.select("rank", "key", "score"), Corpus(vectors).best(vectors["k0007"], 5))
 
 
@@ -79,12 +80,25 @@ def test_a_replaced_generation_stays_readable_but_takes_no_changes(spark, index)
         index.apply_feed(feed(spark, (2, "delete", "a", None)))
 
 
-def test_compaction_is_due_once_the_changes_are_too_many_to_broadcast(spark, index):
+def test_compaction_is_due_once_the_changes_are_many_and_keeps_the_centres(spark, index):
     index.apply_feed(feed(spark, *((2, "insert", f"new{n}", NORTH) for n in range(4))))
     assert index.compact_if_due() is index
-    with settings(spark, {"spark.lenslake.broadcastKeys": "3"}):
-        compacted = index.compact_if_due()
-    assert (compacted.generation, compacted.table.snapshot().count()) == (2, 7)
+    compacted = index.compact_if_due(max_pending=3)
+    assert (compacted.generation, compacted.cell_sizes) == (2, [2, 5])
+    assert np.array_equal(compacted.centres.matrix, np.eye(2))
+
+
+def test_a_sync_and_its_readers_shuffle_only_what_may_have_changed(spark, tmp_path):
+    vectors, before = clustered_vectors(1000, dimension=512), checkpoints_of(spark)
+    entries = as_unchanged(entry_table(spark, vectors).withColumn("id", F.lit(1).cast("bigint")))
+    index = build_index(entries, str(tmp_path), IndexSpec(key="name", vector_column="v"), order=CHANGE_ORDER)
+    with settings(spark, NO_BROADCASTS), shuffled(spark) as moved:
+        for version in (2, 3, 3):
+            index.apply_feed(feed(spark, (version, "update_postimage", f"k000{version}", vectors["k0000"])))
+        assert len(index.entries().collect()) == 1000
+    assert moved.bytes < 50_000
+    assert len(index.table.changes.batches()) == 2
+    assert checkpoints_of(spark) == before
 
 
 def test_a_build_that_dies_leaves_the_old_index_in_use(spark, entries, index):

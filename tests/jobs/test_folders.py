@@ -1,11 +1,18 @@
+import os
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
-from lenslake.jobs import folders
+from lenslake.index.vector_index import VectorIndex
+from lenslake.jobs import folder_refresh, folders
+from lenslake.jobs.export import export_images
+from lenslake.jobs.folder_refresh import refresh_folder
 from lenslake.jobs.folders import AuditFailed, embed_folder, segment_folder
 from lenslake.jobs.model_runs import log_model_run, run_table
 from lenslake.models import BrightnessSegmenter, ColourGridEmbedder
+from lenslake.operators.changes import table_changes
 from lenslake.sources.catalog import CHANGE_FEED_PROPERTY, save_table
 from tests.support.assertions import assert_same_rows
 from tests.support.brute_force import embed, segment
@@ -30,7 +37,7 @@ def test_embed_folder(spark, folder, table_name, tmp_path):
     run = embed_folder(spark, folder, model, table_name)
     assert run.table.columns == ["file_path", "clip_embeddings", "error_message", "id"]
     assert_same_rows(run.table.select("file_path", "clip_embeddings"), VECTORS)
-    assert run.audit == (4, 4, 4, 4)
+    assert run.audit == (4, 4, 4, 4, 1)
     assert [path for path, message in run.failures().collect() if message] == ["trip/cut.jpg"]
     assert properties_of(spark, table_name)[CHANGE_FEED_PROPERTY] == "true"
     with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
@@ -85,3 +92,55 @@ def test_runs_are_recorded_side_by_side(spark, folder, tmp_path):
     }
     assert float(facts["first metric embedding_generation_time"]) > 0
     assert float(facts["second metric segmentation_runtime"]) > 0
+
+
+def test_embedding_a_folder_again_changes_only_the_rows_of_new_files(spark, folder, table_name):
+    old = embed_folder(spark, folder, ColourGridEmbedder(), table_name).table
+    write_tree(Path(folder), {"0.jpg": photo(5)})
+    new = embed_folder(spark, folder, ColourGridEmbedder(), f"{table_name}_again").table
+    changes = table_changes(old, new, "file_path", 2)
+    assert changes.select("file_path", "_change_type").collect() == [("0.jpg", "insert")]
+
+
+def test_a_refresh_embeds_and_indexes_only_what_has_changed(spark, folder, table_name, tmp_path):
+    model = CountingEmbedder(folder=tmp_path)
+
+    def refresh():
+        seen = model.pictures_seen
+        changes = sorted(refresh_folder(spark, folder, model, table_name, table_name).collect())
+        return changes, model.pictures_seen - seen, VectorIndex.open(spark, table_name).table.changes.read().count()
+
+    assert refresh() == ([(path, "insert", "none" if vector is None else "insert") for path, vector in VECTORS], 3, 0)
+    ids = dict(spark.table(table_name).select("file_path", "id").collect())
+    write_tree(Path(folder), {"new.jpg": photo(5)})
+    assert refresh() == ([("new.jpg", "insert", "insert")], 1, 1)
+    assert refresh() == ([], 0, 1)
+
+    rewritten = {"a.jpg": photo(6), "trip/b.jpg": CUT_OFF_PHOTO, "trip/copy.jpg": photo(2)}
+    write_tree(Path(folder), rewritten)
+    for name in rewritten:
+        os.utime(Path(folder, name), (1, 1))
+    Path(folder, "new.jpg").unlink()
+    changes = [("a.jpg", "update", "update"), ("new.jpg", "delete", "delete"), ("trip/b.jpg", "update", "delete")]
+    assert refresh() == (changes, 2, 4)
+    expected = [(path, ids[path], embed(content)) for path, content in (SCANNED | rewritten).items()]
+    assert_same_rows(spark.table(table_name).select("file_path", "id", "clip_embeddings"), expected)
+
+
+def test_a_refresh_that_dies_before_the_index_is_finished_by_the_next(spark, folder, table_name, monkeypatch):
+    arguments = spark, folder, ColourGridEmbedder(), table_name, table_name
+    refresh_folder(*arguments)
+    write_tree(Path(folder), {"new.jpg": photo(5)})
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(folder_refresh, "_refresh_index", lambda *_: 1 / 0)
+        refresh_folder(*arguments)
+    assert refresh_folder(*arguments).collect() == [("new.jpg", "none", "insert")]
+
+
+def test_an_export_takes_each_hit_once_and_never_leaves_its_folder(spark, folder, tmp_path):
+    write_tree(tmp_path, {"outside.jpg": photo(4), "pictures/empty": b""})
+    missing = ["gone.jpg", "A.jpg", "trip", "a.jpg/b.jpg", "../outside.jpg", f"{tmp_path}/outside.jpg", "", "x" * 300]
+    hits = spark.createDataFrame([(path,) for path in ["a.jpg", "a.jpg", "empty", None, *missing]], "file_path string")
+    export = export_images(hits, folder, f"{tmp_path}/export")
+    assert_same_rows(export.pictures, [("a.jpg", len(photo(1)), photo(1)), ("empty", 0, b"")])
+    assert_same_rows(export.missing, [(path,) for path in missing])

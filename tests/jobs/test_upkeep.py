@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import numpy as np
 import pytest
 
 from lenslake.index.vector_index import VectorIndex
@@ -9,10 +10,13 @@ from lenslake.jobs.embedding import embed_in_slices, embed_with_quarantine
 from lenslake.jobs.indexing import create_index, index_images, sync_with_table
 from lenslake.jobs.refresh import backfill_embeddings, create_embedding_table, merge_file_events
 from lenslake.models import ColourGridEmbedder
+from lenslake.sources.append_table import AppendTable
 from lenslake.sources.catalog import save_table
 from lenslake.sources.keyed_table import KeyedTable
 from tests.support.assertions import assert_same_rows
 from tests.support.brute_force import embed
+from tests.support.fixtures import NO_BROADCASTS, settings
+from tests.support.meters import shuffled
 from tests.support.models import CountingEmbedder
 from tests.support.samples import CUT_OFF_PHOTO, image_table, photo
 
@@ -40,7 +44,7 @@ def test_failures_are_stored_apart_from_vectors(spark, model, tmp_path):
 def test_a_stopped_job_goes_on_where_it_left_off(spark, model, tmp_path, source_files):
     image_table(spark, FILES).repartition(source_files).write.parquet(f"{tmp_path}/images")
     images, path = spark.read.parquet(f"{tmp_path}/images"), f"{tmp_path}/table"
-    assert 0 < embed_in_slices(images, model, path, slices=3, stop_after=1).count() < len(FILES)
+    assert 0 < embed_in_slices(images, model, path, slices=3, stop_after=1, piece_rows=5).count() < len(FILES)
     for _ in range(2):
         table = embed_in_slices(images, model, path, slices=2)
     assert_same_rows(table.select("file_path", "clip_embeddings"), vectors_of(FILES))
@@ -97,3 +101,61 @@ def test_an_index_follows_a_table_that_has_no_change_feed(spark, table_name, tmp
         index = sync_with_table(index)
         assert_same_rows(index.entries().select("key", "vector"), [row for row in rows if row[1]])
     assert sync_with_table(index).table.changes.read().count() == 3
+
+
+def test_a_named_index_follows_a_table_of_just_key_and_vector(spark, table_name):
+    def table_of(*rows):
+        return spark.createDataFrame(rows, "name string, v array<float>")
+
+    save_table(table_of(("a", [1.0]), ("b", [2.0]), ("b", None), (None, [1.0]), ("c", [0.0])), table_name)
+    create_index(spark, table_name, table_name, key="name", vector_column="v", dimension=1)
+    index = VectorIndex.open(spark, table_name)
+    reasons = [("b", "repeated_key"), ("b", "repeated_key"), (None, "null_key"), ("c", "invalid_vector")]
+    assert_same_rows(index.rejected().select("key", "reason"), reasons)
+    table_of(("a", [1.0]), ("b", [2.0])).write.saveAsTable(table_name, mode="overwrite")
+    assert_same_rows(sync_with_table(index).entries().select("key", "commit_version"), [("a", None), ("b", 2)])
+    for unknown in (f"{table_name}_other", "no_such_schema.pictures"):
+        with pytest.raises(FileNotFoundError, match=unknown):
+            VectorIndex.open(spark, unknown)
+
+
+def test_an_index_follows_a_table_that_takes_file_events(spark, table_name, tmp_path):
+    model = ColourGridEmbedder()
+    table = create_embedding_table(image_table(spark, FILES), model, f"{tmp_path}/table", table_name)
+    index = create_index(spark, table_name, f"{tmp_path}/index")
+    put = image_table(spark, {"new.jpg": photo(50)})
+    merge_file_events(table, put.selectExpr("*", "1 AS event_id", "now() AS event_time", "'put' AS operation"), model)
+    changes = sync_with_table(index).table.changes.read()
+    assert changes.select("key", "change_type").collect() == [("new.jpg", "insert")]
+
+
+def test_a_union_of_tables_can_be_embedded_in_slices(spark, model, tmp_path):
+    image_table(spark, FILES).repartition(10).write.parquet(f"{tmp_path}/images")
+    images = spark.read.parquet(f"{tmp_path}/images")
+    union = images.where("file_path < '2'").union(images.where("file_path >= '2'"))
+    table = embed_in_slices(union, model, f"{tmp_path}/table", slices=2)
+    assert_same_rows(table.select("file_path", "clip_embeddings"), vectors_of(FILES))
+
+
+def test_a_slice_reads_the_pictures_of_its_own_files_alone(spark, model, tmp_path, monkeypatch):
+    image_table(spark, FILES).repartition(12).write.parquet(f"{tmp_path}/images")
+    scanned = []
+
+    def note_files(_, rows):
+        scan = rows._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        scanned.append(scan.selectedPartitions().totalNumberOfFiles())
+
+    monkeypatch.setattr(AppendTable, "append", note_files)
+    embed_in_slices(spark.read.parquet(f"{tmp_path}/images"), model, f"{tmp_path}/table")
+    assert len(scanned) > 1 and sum(scanned) == len(list((tmp_path / "images").glob("*.parquet")))
+
+
+def test_backfill_shuffles_only_the_pictures_that_it_embeds(spark, model, tmp_path):
+    # The padding stands in for the size of real photos.
+    files = {f"{n}.jpg": photo(n) + np.random.default_rng(n).bytes(20_000) for n in range(100)}
+    rows = [(n, f"{n}.jpg", [1.0] * 512) for n in range(1, 100)]
+    stored = spark.createDataFrame(rows, "id bigint, file_path string, clip_embeddings array<float>")
+    table = KeyedTable.create(stored, f"{tmp_path}/table", ["file_path"], ["id"])
+    with settings(spark, NO_BROADCASTS), shuffled(spark) as moved:
+        backfill_embeddings(table, image_table(spark, files), model)
+    assert model.pictures_seen == 1 and moved.bytes < 150_000

@@ -6,54 +6,76 @@ from hashlib import md5
 import numpy as np
 import pytest
 
+from lenslake.index import cells
 from lenslake.plans import learning, runs, searches
 from tests.support.assertions import assert_same_rows, recall_of, rows_of
 from tests.support.brute_force import Corpus, is_valid, k_means, unit
 
 
-def test_search_index_approximate(spark, collection):
-    results = searches.search_index_approximate(spark, collection.path)
-    assert recall_of(results, collection.entries, collection.requests(by_vector=True, by_example=False)) >= 0.9
+def recall_by_vector(spark, collection, n_probe=None):
+    results = searches.search_index_approximate(spark, collection.path, n_probe)
+    return recall_of(results, collection.entries, collection.requests(by_vector=True, by_example=False))
 
 
-def test_search_more_like_this(spark, collection):
-    results = searches.search_more_like_this(spark, collection.path)
-    assert recall_of(results, collection.entries, collection.requests(by_vector=False, by_example=True)) >= 0.9
+def recall_by_example(spark, collection, n_probe=None):
+    results = searches.search_more_like_this(spark, collection.path, n_probe)
+    return recall_of(results, collection.entries, collection.requests(by_vector=False, by_example=True))
 
 
-def test_nearest_neighbour_graph(spark, collection):
+def recall_of_neighbours(spark, collection, n_probe=None):
     queries = {path: (vector, 5, path) for path, vector in collection.entries.vectors.items()}
-    assert recall_of(searches.nearest_neighbour_graph(spark, collection.path), collection.entries, queries) >= 0.9
+    return recall_of(searches.nearest_neighbour_graph(spark, collection.path, n_probe), collection.entries, queries)
 
 
-def test_search_compressed_index(spark, collection):
-    saved = collection.rows("saved_searches")
-    queries = {row["query_id"]: (row["query_vector"], 10, None) for row in saved if is_valid(row["query_vector"])}
-    assert recall_of(searches.search_compressed_index(spark, collection.path), collection.entries, queries) >= 0.95
-
-
-def test_classify_collection_by_neighbours(spark, collection):
+def share_of_exact_votes(spark, collection, n_probe=None):
     vectors, labels = collection.entries.vectors, collection.labels
     voters = Corpus({path: vectors[path] for path in labels})
-    predicted = rows_of(learning.classify_collection_by_neighbours(spark, collection.path))
+    predicted = rows_of(learning.classify_collection_by_neighbours(spark, collection.path, n_probe))
     assert sorted(path for path, _ in predicted) == sorted(set(vectors) - set(labels))
     exact = 0
     for path, label in predicted:
         votes = Counter(labels[voter] for _, voter, _ in voters.best(vectors[path], 10))
         exact += label == min(votes, key=lambda name: (-votes[name], name))
-    assert exact >= 0.9 * len(predicted)
+    return exact / len(predicted) if predicted else 1.0
 
 
-def test_search_precision_by_label(spark, collection):
+def closeness_of_precisions(spark, collection, n_probe=None):
     labels, hits = collection.labels, defaultdict(list)
     labelled = Corpus({path: collection.entries.vectors[path] for path in labels})
     for path, label in labels.items():
         hits[label] += [
             labels[other] == label for _, other, _ in labelled.best(labelled.vectors[path], 10, exclude=path)
         ]
-    result, sizes = rows_of(learning.search_precision_by_label(spark, collection.path)), Counter(labels.values())
+    result = rows_of(learning.search_precision_by_label(spark, collection.path, n_probe))
+    sizes = Counter(labels.values())
     assert_same_rows([row[:3] for row in result], [(label, sizes[label], len(hits[label])) for label in hits])
-    assert all(precision == pytest.approx(np.mean(hits[label]), abs=0.05) for label, _, _, precision in result)
+    return 1 - max((abs(precision - np.mean(hits[label])) for label, _, _, precision in result), default=0)
+
+
+LEAST_QUALITY = {
+    recall_by_vector: 0.9,
+    recall_by_example: 0.9,
+    recall_of_neighbours: 0.9,
+    share_of_exact_votes: 0.9,
+    closeness_of_precisions: 0.95,
+}
+
+
+@pytest.mark.parametrize("quality", LEAST_QUALITY)
+def test_searches_through_cells_come_close_to_brute_force(spark, collection, quality):
+    assert quality(spark, collection) >= LEAST_QUALITY[quality]
+
+
+@pytest.mark.parametrize("quality", LEAST_QUALITY)
+def test_searches_through_cells_lose_results_with_too_few_probes(spark, sample_collection, monkeypatch, quality):
+    monkeypatch.setattr(cells, "_CANDIDATES_PER_RESULT", 1)
+    assert quality(spark, sample_collection, n_probe=1) < LEAST_QUALITY[quality]
+
+
+def test_search_compressed_index(spark, collection):
+    saved = collection.rows("saved_searches")
+    queries = {row["query_id"]: (row["query_vector"], 10, None) for row in saved if is_valid(row["query_vector"])}
+    assert recall_of(searches.search_compressed_index(spark, collection.path), collection.entries, queries) >= 0.95
 
 
 def test_train_image_classifier(spark, collection):
@@ -76,9 +98,9 @@ def test_train_image_classifier(spark, collection):
 
 
 def test_cluster_from_given_centres(spark, collection):
-    cells = Corpus({row["cell_id"]: row["centre"] for row in collection.rows("index_cells")})
-    nearest, distances = k_means(collection.entries.matrix.reshape(-1, 512), cells.matrix, 10)
-    expected = zip(collection.entries.vectors, np.array(list(cells.vectors))[nearest], distances)
+    given = Corpus({row["cell_id"]: row["centre"] for row in collection.rows("index_cells")})
+    nearest, distances = k_means(collection.entries.matrix.reshape(-1, 512), given.matrix, 10)
+    expected = zip(collection.entries.vectors, np.array(list(given.vectors))[nearest], distances)
     assert_same_rows(learning.cluster_from_given_centres(spark, collection.path), expected)
 
 

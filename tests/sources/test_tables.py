@@ -3,6 +3,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from lenslake.sources import append_table
 from lenslake.sources.append_table import AppendTable
 from lenslake.sources.catalog import create_namespace, save_table, scan_table, set_table_properties
 from lenslake.sources.keyed_table import KeyedTable
@@ -57,4 +58,35 @@ def test_a_replayed_merge_stores_nothing(spark, tmp_path):
     table = KeyedTable.create(rows.limit(0), str(tmp_path), ["id"], ["version"])
     for _ in range(2):
         table.merge(rows.withColumn("_deleted", F.lit(False)))
-    assert table.changes.read().count() == 4
+    assert (table.changes.read().count(), len(table.changes.batches())) == (4, 1)
+
+
+def test_compaction_keeps_the_rows_and_few_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(append_table, "APPENDS_PER_ERA", 2)
+    table, counts = AppendTable(spark, str(tmp_path), "id bigint", keys=["id"]), []
+    for number in range(8):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        table.compact_if_due()
+        counts.append(len(table.batches()))
+    assert counts == [1, 1, 2, 1, 2, 2, 3, 1]
+    assert_same_rows(table.read(), spark.range(8))
+    assert_same_rows(table.look_up(spark.range(6, 20)), [(6,), (7,)])
+
+
+def test_an_append_during_a_compaction_is_not_lost(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(append_table, "APPENDS_PER_ERA", 1)
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(1))
+    table.compact_if_due(lambda rows: table.append(spark.range(1, 2)) or rows)
+    for _ in range(2):
+        assert_same_rows(table.read(), [(0,), (1,)])
+        table.compact_if_due()
+
+
+def test_a_named_table_shows_its_current_rows_to_sql(spark, tmp_path, table_name):
+    rows = spark.range(3).withColumn("version", F.lit(1))
+    KeyedTable.create(rows, f"{tmp_path}/a table", ["id"], ["version"], name=table_name)
+    for change in [(0, 2, True), (1, 3, False), (1, 2, False), (5, 2, False)]:
+        changes = spark.createDataFrame([change], "id bigint, version int, _deleted boolean")
+        KeyedTable.open(spark, f"{tmp_path}/a table").merge(changes)
+    assert_same_rows(spark.newSession().table(table_name), [(1, 3), (2, 1), (5, 2)])

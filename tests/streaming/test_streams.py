@@ -8,6 +8,8 @@ import pytest
 
 from lenslake.index.vector_index import IndexSpec, build_index
 from lenslake.jobs.indexing import create_index
+from lenslake.operators.centres import Centres
+from lenslake.sources import append_table
 from lenslake.sources.catalog import save_table
 from lenslake.sources.collection import SCHEMAS, stream_table
 from lenslake.streaming.index_sync import index_file_events, stream_feed, sync_index
@@ -16,6 +18,7 @@ from lenslake.streaming.new_files import embed_new_files
 from lenslake.streaming.searches import answer_requests, match_saved_searches
 from tests.support.assertions import assert_same_rows
 from tests.support.brute_force import embed
+from tests.support.meters import checkpoints_of
 from tests.support.models import CountingEmbedder
 from tests.support.samples import CUT_OFF_PHOTO, entry_table, photo, write_tree
 
@@ -75,12 +78,12 @@ def test_index_file_events(spark, deliver, checkpoint, tmp_path):
     events = deliver(
         "file_events", event(5, "delete", "a"), event(1, "put", "b", photo(1)), event(2, "put", "b", photo(2))
     )
-    index_file_events(events, model, path, checkpoint)
+    index_file_events(events, model, path, checkpoint, Centres.scattered(8, 512))
     forget_last_batch(checkpoint)
     deliver("file_events", event(3, "put", "a", photo(3)), event(4, "put", "c", CUT_OFF_PHOTO))
-    index = index_file_events(events, model, path, checkpoint)
+    index = index_file_events(events, model, path, checkpoint, Centres.scattered(8, 512))
     assert_same_rows(index.entries().select("key", "event_id", "vector"), [("b", 2, embed(photo(2)))])
-    assert model.pictures_seen == 1
+    assert (model.pictures_seen, len(index.centres)) == (1, 8)
 
 
 def test_embed_new_files(spark, checkpoint, tmp_path):
@@ -127,9 +130,24 @@ def test_monitor_calls(spark, deliver, checkpoint, tmp_path, max_lateness):
     long_ago = NOON - timedelta(days=9)
     deliver("inference_calls", call(1, NOON, 1, 512))
     log = deliver("inference_calls", call(1, NOON, 1, 512), call(2, NOON + timedelta(minutes=59), -1, None))
-    monitor_calls(log, f"{tmp_path}/figures", checkpoint, max_lateness)
+    monitor_calls(log, f"{tmp_path}/figures", checkpoint, 2, max_lateness)
     forget_last_batch(checkpoint)
     deliver("inference_calls", call(1, NOON, 1, 512), call(3, NOON, 2, 512), call(4, long_ago, 4, 3))
-    figures = monitor_calls(log, f"{tmp_path}/figures", checkpoint, max_lateness)
+    figures = monitor_calls(log, f"{tmp_path}/figures", checkpoint, 2, max_lateness)
     late = [] if max_lateness else [(None, long_ago, 1, 0, 4.0)]
     assert_same_rows(figures, [(None, NOON, 3, 1, 1.5), *late])
+    assert {file.parent.name for file in Path(checkpoint, "state").rglob("*.changelog")} == {"0", "1"}
+
+
+def test_many_triggers_leave_few_folders_and_late_repeats_are_still_known(
+    spark, deliver, checkpoint, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(append_table, "APPENDS_PER_ERA", 2)
+    index = build_index(entry_table(spark, {"a": EAST}), f"{tmp_path}/index", IndexSpec(dimension=2))
+    before = checkpoints_of(spark)
+    for number in (0, 1, 2, 3, 0):
+        requests = deliver("search_requests", (number, NOON, EAST, None, 1))
+    answers = answer_requests(requests, index, f"{tmp_path}/answers", checkpoint)
+    assert_same_rows(answers, [(number, 1, "a", 1.0) for number in range(4)])
+    assert len({file.rpartition("/")[0] for file in answers.inputFiles()}) == 1
+    assert checkpoints_of(spark) == before
