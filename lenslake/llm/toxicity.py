@@ -1,7 +1,8 @@
 """A linear toxicity classifier on character n-grams scaled by naive Bayes log-count ratios (Wang and Manning, 2012).
 
 The n-grams are three to six characters long and lie within a word, counting the breaks at its ends. Only
-their presence counts, so one slur weighs as much in a book as in a sentence.
+their presence counts, so one slur weighs as much in a book as in a sentence. N-grams that are likelier in
+clean text are no features: boilerplate must not excuse a slur, nor its absence condemn a text.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from lenslake.functions.matrices import to_lists
+from lenslake.functions.matrices import to_lists, to_structs
 from lenslake.llm.hashing import GOLDEN_RATIO
 from lenslake.llm.ragged import slices_of_size
 from lenslake.runtime.filesystem import publish_json, read_json
@@ -59,7 +60,7 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the whole texts of at most `max_examples` labelled ids, a sample drawn by their hashes.
 
-        Of the n-grams whose counts differ between the classes by more than chance, the `max_ngrams` clearest
+        Of the n-grams that are commoner in toxic examples by more than chance, the `max_ngrams` clearest
         become features. Labels are 0 or 1. Those that are null, or whose id is null or unknown, are ignored.
         Repeated labels and copies of a text make one example, which is toxic if at least half of them say so.
         If a class has no examples, as in an empty table, every text gets the smoothed share of toxic ones.
@@ -125,8 +126,9 @@ def _class_counts(examples: DataFrame) -> DataFrame:
 
 
 def _log_count_ratios(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that tell the classes apart best, and the log of how much likelier each is in toxic text."""
-    totals = {name: (total or 0) + 1 for name, total in zip(("toxic", "clean"), counts.groupBy().sum("toxic", "clean").first())}
+    """The n-grams that point to toxic text most clearly, and the log of how much likelier each is there."""
+    sums = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
+    totals = {name: (total or 0) + 1 for name, total in sums.asDict().items()}
     evidence, lifts = F.lit(0.0), {}
     for name, total in totals.items():
         share, observed = total / sum(totals.values()), F.col(name)
@@ -134,23 +136,27 @@ def _log_count_ratios(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.nda
         evidence += 2 * observed * F.log(F.greatest(observed, F.lit(1)) / expected)
         lifts[name] = F.log(observed / share + _PRIOR_COUNT)
     rated = counts.select("ngram", evidence.alias("evidence"), (lifts["toxic"] - lifts["clean"]).alias("ratio"))
-    best = rated.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "ngram").limit(limit).toArrow()
+    telling = rated.where((F.col("evidence") >= _LEAST_EVIDENCE) & (F.col("ratio") > 0))
+    best = telling.orderBy(F.desc("evidence"), "ngram").limit(limit).toArrow()
     return best["ngram"].to_numpy(), best["ratio"].to_numpy()
 
 
 def _feature_vectors(examples: DataFrame, ngrams: np.ndarray, ratios: np.ndarray) -> DataFrame:
     """Each example's `label` and sparse `features`: the ratios of the n-grams that it has."""
-    fields = list(to_arrow_type(VectorUDT.sqlType()))
+    vector_type = to_arrow_type(VectorUDT.sqlType())
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = _columns_of(ngrams)
         for batch in batches:
             for part, rows, features in _ngrams_of(batch["text"], columns):
                 count = part.stop - part.start
-                sparse_kind, sizes = np.zeros(count, np.int8), np.full(count, len(ngrams), np.int32)
-                entries = to_lists(rows, features.astype(np.int32), count), to_lists(rows, ratios[features], count)
-                arrays = [pa.array(array).cast(field.type) for array, field in zip((sparse_kind, sizes, *entries), fields)]
-                vectors = pa.StructArray.from_arrays(arrays, fields=fields)
+                sparse = {
+                    "type": np.zeros(count, np.int8),
+                    "size": np.full(count, len(ngrams), np.int32),
+                    "indices": to_lists(rows, features.astype(np.int32), count),
+                    "values": to_lists(rows, ratios[features], count),
+                }
+                vectors = to_structs(**sparse).cast(vector_type)
                 yield pa.record_batch({"label": batch["label"][part], "features": vectors})
 
     return map_batches(examples, vectorise, StructType().add("label", "integer").add("features", VectorUDT()))
@@ -201,8 +207,8 @@ def _hashed_ngrams(line: str) -> tuple[np.ndarray, np.ndarray]:
 @functools.cache
 def _folded() -> np.ndarray:
     """For each code point of the basic plane, its lower case, or a break if it isn't a letter, mark or number."""
-    characters = map(chr, range(1 << 16))
-    return np.array([ord(c.lower()[0]) if unicodedata.category(c)[0] in "LMN" else _BREAK for c in characters], np.uint32)
+    folded = (sign.lower()[0] if unicodedata.category(sign)[0] in "LMN" else " " for sign in map(chr, range(1 << 16)))
+    return np.fromiter(map(ord, folded), np.uint32)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
