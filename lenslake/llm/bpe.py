@@ -26,7 +26,15 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from lenslake.llm.documents import WHITE_SPACE, packed, unpacked, with_facts
-from lenslake.llm.ragged import counts_within, ranges_of, regrouped, slices_of_size
+from lenslake.llm.ragged import (
+    bytes_of,
+    counts_within,
+    is_white_space,
+    ranges_of,
+    regrouped,
+    slices_of_size,
+    strings_of,
+)
 from lenslake.runtime.shipping import map_batches
 from lenslake.runtime.workspace import Scratch, stored
 
@@ -134,17 +142,14 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     Words keep the white space before them, so they are views of the texts and nothing is copied.
     """
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
-    content = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
-    space = (content == ord(" ")) | (content - ord("\t") < 5)
+    content, bounds = bytes_of(texts)
+    space = is_white_space(content)
     after_letter = (content[:-1] | 0x20) - ord("a") < 26
     cuts = np.zeros(len(content) + 1, bool)
     cuts[1:-1] = (space[1:] > space[:-1]) | (after_letter & ((content[1:] == ord(".")) | (content[1:] == ord(","))))
-    cuts[bounds - bounds[0]] = True
-    starts = np.flatnonzero(cuts).astype(np.int32) + bounds[0]
-    words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
-    return words, np.diff(starts.searchsorted(bounds))
+    cuts[bounds] = True
+    offsets = np.flatnonzero(cuts)
+    return strings_of(content, offsets), np.diff(offsets.searchsorted(bounds))
 
 
 def _word_table(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

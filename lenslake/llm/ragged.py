@@ -9,6 +9,23 @@ import numpy as np
 import pyarrow as pa
 
 
+def bytes_of(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """A view of the texts' bytes, and the offsets there at which each text starts and the last one ends."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def strings_of(content: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+    """The reverse of `bytes_of`: a view of the stretches of `content` between the offsets."""
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content))
+
+
+def is_white_space(content: np.ndarray) -> np.ndarray:
+    """Which bytes are a space, or one of the five from tab to carriage return."""
+    return (content == ord(" ")) | (content - ord("\t") < 5)
+
+
 def regrouped(elements: pa.Array | np.ndarray, counts: np.ndarray) -> pa.ListArray:
     """The elements as one list per row."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), elements)
