@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lenslake.functions.matrices import row_lengths, row_ranges, sum_by_group, to_lists, to_matrix, true_cells, unit_rows
+from lenslake.functions.matrices import (
+    row_lengths,
+    row_ranges,
+    sum_by_group,
+    to_lists,
+    to_matrix,
+    true_cells,
+    unit_rows,
+)
 from lenslake.functions.vectors import fingerprint
 from lenslake.llm.grouping import component_ids
 from lenslake.operators.components import LocalForest

@@ -90,7 +90,7 @@ def mix_sources(
 
     `weights` maps sources to weights, absent ones weighing nothing, or is a function from the sorted
     sources to their weights. Null is a source like any other and sorts last. There may be up to
-    `MAX_SOURCES`, since each takes a row on the driver. With `whole_documents`, a source comes within half
+    `MAX_SOURCES`, since a row for each is broadcast. With `whole_documents`, a source comes within half
     a document of its target. Without, its last document is cut, and it comes within half a word.
 
     The same rows and `seed` give the same mix however they are partitioned. Null and empty texts have size

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 
 
-def bytes_of(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A view of the texts' bytes, and the offsets there at which each text starts and the last one ends."""
+    texts = texts.cast(pa.string())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

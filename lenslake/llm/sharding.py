@@ -70,7 +70,7 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Write the result of `assign_shards` to an unused `path`, a folder per shard, with files and rows in slot order."""
+    """Write the result of `assign_shards` to an unused `path`, a folder per shard, with its rows in slot order."""
     sharded.sortWithinPartitions("shard", "slot").write.format(file_format).partitionBy("shard").save(path)
 
 
