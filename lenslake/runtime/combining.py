@@ -59,7 +59,8 @@ def _screened(rows: DataFrame, keys: DataFrame, hit: bool) -> DataFrame:
     word = F.pmod(F.shiftright(hashed, 24), F.lit(_FILTER_WORDS))
     first, second, third, fourth = (_bit(F.shiftright(hashed, shift)) for shift in (0, 6, 12, 18))
     bits = first.bitwiseOR(second).bitwiseOR(third).bitwiseOR(fourth)
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    typed_alike = keys.select(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns))
+    words = typed_alike.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
     return probed.where(F.col("_bits").bitwiseAND(bits).eqNullSafe(bits) == hit).drop("_word", "_bits")
 
