@@ -28,7 +28,10 @@ def cut_spans(rows: DataFrame, units: str, spans: Column) -> DataFrame:
     uncovered = F.array_except(F.sequence(F.lit(0), F.size(whole) - 1), covered)
     firsts = F.array_except(covered, F.transform(covered, lambda position: position + 1))
     lasts = F.array_except(covered, F.transform(covered, lambda position: position - 1))
-    merged = rows.withColumn("covered", F.array_distinct(F.flatten(F.transform(F.sort_array(spans), positions))))
+    all_covered = F.array_distinct(F.flatten(F.transform(F.sort_array(spans), positions))).alias("covered")
+    # Spark can't push a caller's filter through a generator. If it could, it would copy the expression behind
+    # `units` into the lambda below, and split a text once for each of its lines.
+    merged = rows.select(*rows.drop(units).columns, F.inline(F.array(F.struct(units, all_covered))))
     return merged.withColumns(
         {
             "kept": F.when(F.size(covered) == 0, whole).otherwise(F.transform(uncovered, lambda at: whole[at])),
