@@ -17,12 +17,16 @@ from lenslake.llm.documents import packed, unpacked, with_facts
 from lenslake.llm.grouping import component_ids
 from lenslake.operators.components import LocalForest
 from lenslake.runtime.combining import lookup_join
+from lenslake.runtime.settings import small_batches
 from lenslake.runtime.shipping import arrow_function, map_batches
 from lenslake.runtime.workspace import Scratch, stored
 
-_KEYED_AT_ONCE = 4096
 _HASH_SEED = 42
 
+# A fingerprint makes about a hundred keys, so its few bytes say little about the work.
+_KEYED_PER_TASK = 20_000
+_KEYED_AT_ONCE = 4096
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -84,7 +88,8 @@ def _grouped(rows: DataFrame, shingle_words: int, max_distance: int, part_rows:
         encoded = texts.fill_null("").cast(pa.binary())
         return pa.array((fingerprint(text.as_py(), shingle_words) for text in encoded), pa.int64())
 
-    members = stored(rows.select("id", "digest", arrow_function(fingerprints, "bigint")("text").alias("node")))
+    with small_batches(rows.sparkSession):
+        members = stored(rows.select("id", "digest", arrow_function(fingerprints, "bigint")("text").alias("node")))
 
     with Scratch() as scratch:
         nodes = scratch.store(members.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
@@ -113,7 +118,8 @@ def _tiled_keys(nodes: DataFrame, part_rows: int, scratch: Scratch) -> DataFrame
                 keys = to_lists(*golay.fuzzy_keys(fingerprints.to_numpy()), len(fingerprints))
                 yield pa.record_batch({"node": fingerprints, "keys": keys})
 
-    listed = map_batches(nodes.select("node"), add_keys, "node bigint, keys array<bigint>")
+    tasks = max(nodes.count() // _KEYED_PER_TASK, nodes.sparkSession.sparkContext.defaultParallelism)
+    listed = map_batches(nodes.select("node").repartition(tasks), add_keys, "node bigint, keys array<bigint>")
     keyed = listed.select("node", F.explode("keys").alias("key"))
     sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
     crowded = scratch.store(sizes.where(F.col("parts") > 2))
