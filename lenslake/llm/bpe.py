@@ -40,8 +40,8 @@ from lenslake.runtime.workspace import Scratch, stored
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _LONGEST_COMMON_WORD = 32
-_TEXT_BYTES_AT_ONCE = 16 << 20
-_TOKENS_AT_ONCE = 1 << 19
+_TEXT_BYTES_AT_ONCE = 1 << 19
+_TOKENS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -128,13 +128,12 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token
     return unpacked(decoded, encoded, decoded=F.col("decoded"))
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray]]:
-    """Some rows at a time without their texts, with all their words and how many each row has."""
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.ChunkedArray, np.ndarray]]:
+    """Each batch without its texts, with all their words and how many each row has."""
     for batch in batches:
-        for part in slices_of_size(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
-            yield batch[part].drop_columns("text"), *_words(batch["text"][part])
-    # An idle worker would otherwise keep the memory of the hash tables.
-    pa.default_memory_pool().release_unused()
+        parts = slices_of_size(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE)
+        words, counts = zip(*(_words(batch["text"][part]) for part in parts))
+        yield batch.drop_columns("text"), pa.chunked_array(words), np.concatenate(counts)
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -143,10 +142,10 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     Words keep the white space before them, so they are views of the texts and nothing is copied.
     """
     content, bounds = bytes_of(texts)
-    space = is_white_space(content)
-    after_letter = (content[:-1] | 0x20) - ord("a") < 26
-    cuts = np.zeros(len(content) + 1, bool)
-    cuts[1:-1] = (space[1:] > space[:-1]) | (after_letter & ((content[1:] == ord(".")) | (content[1:] == ord(","))))
+    stops = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(","))) + 1
+    cuts = np.append(is_white_space(content), True)
+    cuts[1:] &= ~cuts[:-1]
+    cuts[stops] = (content[stops - 1] | 0x20) - ord("a") < 26
     cuts[bounds] = True
     offsets = np.flatnonzero(cuts)
     return strings_of(content, offsets), np.diff(offsets.searchsorted(bounds))
@@ -157,7 +156,7 @@ def _word_table(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words, _ in _split(batches):
-            yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
+            yield from pa.table(words.value_counts().flatten(), ["word", "count"]).to_batches(_TOKENS_AT_ONCE)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(vocabulary.definition)
@@ -184,10 +183,10 @@ def _rare_words(rows: DataFrame, common: Broadcast[pa.Table]) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for documents, words, counts in _split(batches):
-            rare = np.flatnonzero(~pc.is_in(words, common.value["word"]).to_numpy(False))
-            owners, positions = ranges_of(0, counts_within(rare, counts))
+            is_rare = pc.invert(pc.is_in(words, common.value["word"]))
+            owners, positions = ranges_of(0, counts_within(np.flatnonzero(is_rare), counts))
             occurrences = documents.take(owners).append_column("position", pa.array(positions, pa.int32()))
-            yield occurrences.append_column("word", words.take(rare))
+            yield from pa.table(occurrences).append_column("word", words.filter(is_rare)).to_batches()
 
     texts = rows.select("id", "digest", "text")
     return map_batches(texts, find, texts.schema[:2].add("position", "integer").add("word", "string"))
@@ -203,9 +202,11 @@ def _drafts(rows: DataFrame, common: Broadcast[pa.Table], vocabulary: Vocabulary
     def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_and_gap = pa.concat_arrays([*common.value["ids"].chunks, pa.array([gap])])
         for documents, words, counts in _split(batches):
-            ids = ids_and_gap.take(pc.index_in(words, common.value["word"]).fill_null(len(common.value)))
-            joined = pc.binary_join(regrouped(ids, counts), b"").to_numpy(False)
-            yield documents.append_column("draft", pa.array([zlib.compress(text, 1) for text in joined]))
+            matches = regrouped(pc.index_in(words, common.value["word"]).combine_chunks(), counts)
+            for part in slices_of_size(counts, _TOKENS_AT_ONCE):
+                ids = ids_and_gap.take(matches[part].flatten().fill_null(len(common.value)))
+                joined = pc.binary_join(regrouped(ids, counts[part]), b"").to_numpy(False)
+                yield documents[part].append_column("draft", pa.array([zlib.compress(text, 1) for text in joined]))
 
     return map_batches(rows, draft, StructType([*rows.drop("text").schema]).add("draft", "binary"))
 
