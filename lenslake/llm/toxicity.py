@@ -27,6 +27,7 @@ from lenslake.functions.matrices import to_lists, to_structs
 from lenslake.llm.hashing import GOLDEN_RATIO
 from lenslake.llm.ragged import slices_of_size
 from lenslake.runtime.filesystem import publish_json, read_json
+from lenslake.runtime.settings import small_batches
 from lenslake.runtime.shipping import arrow_function, map_batches
 from lenslake.runtime.workspace import Scratch
 
@@ -68,7 +69,7 @@ class ToxicityModel:
         votes = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("vote")).dropna()
         sample = votes.groupBy("id").agg(F.avg("vote").alias("vote")).orderBy(F.xxhash64("id")).limit(max_examples)
         texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
-        with Scratch() as scratch:
+        with Scratch() as scratch, small_batches(docs.sparkSession):
             examples = scratch.store(texts.groupBy("text").agg((F.avg("vote") >= 0.5).cast("int").alias("label")))
             count, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
             ngrams, ratios = np.empty(0, np.int64), np.empty(0)
