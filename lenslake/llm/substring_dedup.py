@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from lenslake.functions.matrices import to_lists
 from lenslake.llm.documents import WORD_WITH_SPACE, packed, unpacked, with_facts, words_of
 from lenslake.llm.hashing import GOLDEN_RATIO, scaled_to, scramble
-from lenslake.llm.ragged import ranges_of, slices_of_size
+from lenslake.llm.ragged import bytes_of, is_white_space, ranges_of, regrouped, slices_of_size, strings_of
 from lenslake.llm.spans import cut_spans, span
 from lenslake.runtime.shipping import map_batches
 from lenslake.runtime.workspace import Scratch, stored
@@ -94,7 +94,8 @@ def _first_runs(rows: DataFrame, window: int, block_words: int) -> DataFrame:
         first_block, dealt = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             for part in slices_of_size(pc.binary_length(batch["text"]).to_numpy(), block_words):
-                runs = _Runs(batch[part])
+                spaced = _evenly_spaced(batch["text"][part])
+                runs = _Runs(batch[part].drop_columns("text").append_column("text", spaced))
                 firsts = runs.window_starts(window)
                 firsts = firsts[runs.positions(firsts) % block_words == 0]
                 ends = np.minimum(firsts + block_words + window - 1, runs.ends[runs.owners[firsts]])
@@ -102,18 +103,18 @@ def _first_runs(rows: DataFrame, window: int, block_words: int) -> DataFrame:
                 dealt += int((ends - firsts).sum())
                 yield pa.record_batch({**runs.cut(firsts, ends), "block": first_block + filled // block_words})
 
-    texts = rows.where(F.isnotnull("text")).select(F.col("id").cast("bigint"), "digest", F.lit(0).alias("start"), "text")
+    texts = rows.select(F.col("id").cast("bigint"), "digest", F.lit(0).alias("start"), "text").dropna(subset="text")
     return map_batches(texts, deal, _RUN_SCHEMA)
 
 
 class _Runs:
-    """The words of some runs, laid end to end. Words and windows are addressed by their place in that line."""
+    """The words of some runs end to end, each with one space behind it. A word's number there is its *place*."""
 
     def __init__(self, runs: pa.Table | pa.RecordBatch):
         self._runs = pa.table(runs)
-        texts = pc.ascii_trim_whitespace(self._runs["text"].combine_chunks())
-        lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), None, texts))
-        self._words, counts = lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
+        content, bounds = bytes_of(self._runs["text"].combine_chunks())
+        offsets = np.append(0, np.flatnonzero(content == ord(" ")) + 1)
+        self._words, counts = strings_of(content, offsets), np.diff(offsets.searchsorted(bounds))
         self.ends = np.cumsum(counts)
         self.owners = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
         self._shifts = self._runs["start"].to_numpy() - (self.ends - counts)
@@ -136,9 +137,8 @@ class _Runs:
     def cut(self, firsts: np.ndarray, ends: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
         """The columns of new runs, each from a first word to just before an end."""
         counts = (ends - firsts).astype(np.int32)
-        numbers, places = ranges_of(firsts, counts)
         names = {name: self._runs[name].take(self.owners[firsts]).combine_chunks() for name in ("id", "digest")}
-        texts = pc.binary_join(to_lists(numbers, self._words.take(places), len(firsts)), " ")
+        texts = pc.binary_join(regrouped(self._words.take(ranges_of(firsts, counts)[1]), counts), "")
         return {**names, "start": self.positions(firsts), "n_words": counts, "text": texts}
 
 
@@ -176,9 +176,12 @@ class _Level:
         checks = self._hashes(scramble(words))[windows[earliest]].view(np.int64)
         sent = {"checks": checks if self.is_last else (checks >> 32).astype(np.int32)}
         sent |= {name: values[earliest] for name, values in zip(("ids", "starts"), order)}
-        buckets, firsts, rows = np.unique(scaled_to(hashes[earliest], self.n_buckets), True, True)
-        lists = {name: to_lists(rows, values, len(buckets)) for name, values in sent.items()}
-        return pa.table({"bucket": buckets, "asker": pa.repeat(block["block"][0], len(buckets)), "first": firsts} | lists)
+        owners = scaled_to(hashes[earliest], self.n_buckets)
+        firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+        buckets, counts = owners[firsts], np.diff(firsts, append=len(owners))
+        lists = {name: regrouped(values, counts) for name, values in sent.items()}
+        asker = pa.repeat(block["block"][0], len(buckets))
+        return pa.table({"bucket": buckets, "asker": asker, "first": firsts} | lists)
 
     def _answer(self, bucket: pa.Table) -> pa.Table:
         """Per block, the numbers of its distinct windows that other blocks have too, or have earlier."""
@@ -215,6 +218,15 @@ class _Level:
         return [runs.ids(windows), runs.positions(windows)] if self.is_last else []
 
 
+def _evenly_spaced(texts: pa.Array) -> pa.Array:
+    """The texts with exactly one space behind each word and no other white space."""
+    content, bounds = bytes_of(pc.binary_join_element_wise(texts, "", " "))
+    space = is_white_space(content)
+    surplus = np.flatnonzero(space & np.roll(space, 1))
+    kept = np.delete(np.where(space, np.uint8(ord(" ")), content), surplus)
+    return strings_of(kept, bounds - surplus.searchsorted(bounds))
+
+
 def _compare(hashes: np.ndarray, order: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each entry's number among the distinct hashes, the earliest entry of each of those, and which are hits.
 
