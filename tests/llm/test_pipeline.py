@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from lenslake.runtime.workspace import stored
-from tests.llm.support import awkward_rows, documents, prose, words
+from tests.llm.support import awkward_rows, documents, near_duplicates, prose, words
 
 INSULT = "zwyxjq"  # Made up for the test.
 FOOTER = prose(1000, 24)
@@ -33,8 +33,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert [row.doc_id for row in trimmed if FOOTER in (row.text or "")] == [100]
     assert {row.doc_id for row in harmless} - {row.doc_id for row in trimmed} == {41, 45, 2**62}
     assert all(row.n_chars == len(row.text) for row in trimmed if row.text is not None)
-    dropped = collections.Counter(row.doc_id for row in trimmed) - collections.Counter(row.doc_id for row in distinct)
-    assert dropped == {301: 1, 47: 1, 48: 1, 52: 1, None: 1}
+    components = {component for _, _, component in near_duplicates(trimmed)}
+    assert collections.Counter(row.doc_id for row in distinct) == collections.Counter(components)
+    assert 300 in components and 301 not in components
     assert set(mixed) <= set(distinct) and max(collections.Counter(mixed).values()) == 2
     before, after = (sum(len(words(row.text)) for row in rows) for rows in (distinct, mixed))
     assert after == pytest.approx(1.5 * before, rel=0.06)
