@@ -33,9 +33,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert [row.doc_id for row in trimmed if FOOTER in (row.text or "")] == [100]
     assert {row.doc_id for row in harmless} - {row.doc_id for row in trimmed} == {41, 45, 2**62}
     assert all(row.n_chars == len(row.text) for row in trimmed if row.text is not None)
-    components = {component for _, _, component in near_duplicates(trimmed)}
-    assert collections.Counter(row.doc_id for row in distinct) == collections.Counter(components)
-    assert 300 in components and 301 not in components
+    leaders = {row for row, (_, _, component) in zip(trimmed, near_duplicates(trimmed)) if row.doc_id == component}
+    assert collections.Counter(distinct) == collections.Counter(leaders)
+    assert {row.doc_id for row in distinct} & {300, 301} == {300}
     assert set(mixed) <= set(distinct) and max(collections.Counter(mixed).values()) == 2
     before, after = (sum(len(words(row.text)) for row in rows) for rows in (distinct, mixed))
     assert after == pytest.approx(1.5 * before, rel=0.06)
