@@ -1,8 +1,9 @@
 """A linear toxicity classifier on character n-grams scaled by naive Bayes log-count ratios (Wang and Manning, 2012).
 
-The n-grams are three to six characters long and lie within a word, counting the breaks at its ends. Only
-their presence counts, so one slur weighs as much in a book as in a sentence. N-grams that are likelier in
-clean text are no features: boilerplate must not excuse a slur, nor its absence condemn a text.
+The n-grams are three to six characters long and lie within a word, counting the breaks at its ends. Counts
+aren't divided by length, so one slur weighs as much in a book as in a sentence. Repeats add ever less, which
+tells a tirade from a chance match but doesn't let a long text pile up weak signs without end. N-grams that are
+likelier in clean text are no features: boilerplate must not excuse a slur, nor its absence condemn a text.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ _CHARACTERS_AT_ONCE = 1 << 16
 _BREAK = ord(" ")
 _LEAST_EVIDENCE = 10.83  # The G statistic that chance exceeds once in a thousand times.
 _PRIOR_COUNT = 2
+_MOST_EMPHASIS = 3  # No number of repeats makes an n-gram weigh more than this many times one occurrence.
 
 
 @dataclass(frozen=True, eq=False)
@@ -91,8 +93,8 @@ class ToxicityModel:
             columns, weights = _columns_of(self.ngrams), self.ratios * self.coefficients
             for texts in batches:
                 margins = [
-                    self.intercept + np.bincount(rows, weights[features], part.stop - part.start)
-                    for part, rows, features in _ngrams_of(texts, columns)
+                    self.intercept + np.bincount(rows, weights[features] * _emphasis(counts), part.stop - part.start)
+                    for part, rows, features, counts in _ngrams_of(texts, columns)
                 ]
                 yield pa.array(np.exp(-np.logaddexp(0, -np.concatenate(margins))))
 
@@ -117,7 +119,7 @@ def _class_counts(examples: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((1 << _HASH_BITS, 2), np.int32)
         for batch in batches:
-            for part, rows, ngrams in _ngrams_of(batch["text"]):
+            for part, rows, ngrams, _ in _ngrams_of(batch["text"]):
                 np.add.at(counts.ravel(), 2 * ngrams + batch["label"][part].to_numpy()[rows], np.int32(1))
         seen = np.flatnonzero(counts.view(np.int64))
         yield pa.record_batch({"ngram": seen, "clean": counts[seen, 0], "toxic": counts[seen, 1]})
@@ -143,19 +145,19 @@ def _log_count_ratios(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.nda
 
 
 def _feature_vectors(examples: DataFrame, ngrams: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """Each example's `label` and sparse `features`: the ratios of the n-grams that it has."""
+    """Each example's `label` and sparse `features`: the ratios of the n-grams that it has, times their emphasis."""
     vector_type = to_arrow_type(VectorUDT.sqlType())
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = _columns_of(ngrams)
         for batch in batches:
-            for part, rows, features in _ngrams_of(batch["text"], columns):
+            for part, rows, features, counts in _ngrams_of(batch["text"], columns):
                 count = part.stop - part.start
                 sparse = {
                     "type": np.zeros(count, np.int8),
                     "size": np.full(count, len(ngrams), np.int32),
                     "indices": to_lists(rows, features.astype(np.int32), count),
-                    "values": to_lists(rows, ratios[features], count),
+                    "values": to_lists(rows, ratios[features] * _emphasis(counts), count),
                 }
                 vectors = to_structs(**sparse).cast(vector_type)
                 yield pa.record_batch({"label": batch["label"][part], "features": vectors})
@@ -163,6 +165,11 @@ def _feature_vectors(examples: DataFrame, ngrams: np.ndarray, ratios: np.ndarray
     return map_batches(examples, vectorise, StructType().add("label", "integer").add("features", VectorUDT()))
 
 
+def _emphasis(counts: np.ndarray) -> np.ndarray:
+    """1 for a single occurrence, and from there towards `_MOST_EMPHASIS`, like the term frequency of BM25."""
+    return _MOST_EMPHASIS * counts / (counts + _MOST_EMPHASIS - 1)
+
+
 def _columns_of(ngrams: np.ndarray) -> np.ndarray:
     """For every possible hash, its place among `ngrams`, or -1."""
     columns = np.full(1 << _HASH_BITS, -1, np.int32)
@@ -170,8 +177,10 @@ def _columns_of(ngrams: np.ndarray) -> np.ndarray:
     return columns
 
 
-def _ngrams_of(texts: pa.Array, columns: np.ndarray | None = None) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For a few texts at a time: their slice, and ascending pairs of a text in it and an n-gram that it has.
+def _ngrams_of(
+    texts: pa.Array, columns: np.ndarray | None = None
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """For a few texts at a time: their slice, ascending pairs of a text in it and an n-gram, and each pair's count.
 
     With `columns`, only the n-grams that have one count, and are given as that.
     """
@@ -179,14 +188,15 @@ def _ngrams_of(texts: pa.Array, columns: np.ndarray | None = None) -> Iterator[t
     for part in slices_of_size(pc.binary_length(texts).to_numpy() + 1, _CHARACTERS_AT_ONCE):
         strings = [text.decode(errors="replace") for text in texts[part].cast(pa.binary()).to_pylist()]
         ends = np.cumsum([len(text) + 1 for text in strings])
-        line, pairs = f" {' '.join(strings)}{' ' * _LONGEST}", []
+        line, tallies = f" {' '.join(strings)}{' ' * _LONGEST}", []
         for start in range(0, ends[-1], _CHARACTERS_AT_ONCE):
             places, ngrams = _hashed_ngrams(line[start : start + _CHARACTERS_AT_ONCE + _LONGEST - 1])
             if columns is not None:
                 ngrams = columns[ngrams]
                 places, ngrams = places[ngrams >= 0], ngrams[ngrams >= 0]
-            pairs.append(_distinct(np.searchsorted(ends, start + places, side="right") << _HASH_BITS | ngrams))
-        yield part, *np.divmod(_distinct(np.concatenate(pairs)), 1 << _HASH_BITS)
+            tallies.append(_tally(np.searchsorted(ends, start + places, side="right") << _HASH_BITS | ngrams))
+        pairs, counts = _merged(tallies)
+        yield part, *np.divmod(pairs, 1 << _HASH_BITS), counts
 
 
 def _hashed_ngrams(line: str) -> tuple[np.ndarray, np.ndarray]:
@@ -212,7 +222,14 @@ def _folded() -> np.ndarray:
     return np.fromiter(map(ord, folded), np.uint32)
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    """`np.unique` for numbers from 0, by sorting, which is several times faster than its hash table."""
-    values = np.sort(values)
-    return values[np.diff(values, prepend=-1) > 0]
+def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, ascending, and how often each occurs."""
+    return np.unique(values, return_counts=True)
+
+
+def _merged(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several tallies of numbers from 0 as one. A stable sort only has to merge their runs."""
+    values, counts = map(np.concatenate, zip(*tallies))
+    order = np.argsort(values, kind="stable")
+    firsts = np.flatnonzero(np.diff(values[order], prepend=-1))
+    return values[order[firsts]], np.add.reduceat(counts[order], firsts)

@@ -65,6 +65,23 @@ def test_an_insult_counts_wherever_it_stands(spark, model):
     assert found[0] > 0.9
 
 
+def test_repeats_add_ever_less_however_far_apart_they_stand(spark, model):
+    texts = [f"{INSULT} " * times for times in (0, 1, 2, 20_000)] + [INSULT + " " * 200_000 + INSULT]
+    found = np.array(scores(spark, model, texts))
+    never, once, twice, endlessly, far_apart = np.log(found / (1 - found))
+    assert once < twice < endlessly < never + 3 * (once - never)
+    assert far_apart == pytest.approx(twice)
+
+
+def test_a_tirade_is_told_from_a_single_mention(spark):
+    times = {number: (4, 1, 0, 0, 0)[number % 5] for number in range(300)}
+    docs = documents(spark, [(number, prose(number, 60) + f" {INSULT}" * count) for number, count in times.items()])
+    labels = spark.createDataFrame([(number, int(count > 1)) for number, count in times.items()], LABEL_SCHEMA)
+    mention, tirade = scores(spark, ToxicityModel.fit(docs, labels), [INSULT, f"{INSULT} " * 4])
+    assert mention < 0.2
+    assert tirade > 0.8
+
+
 def test_clean_null_and_empty_texts_score_low(spark, cramped, model):
     texts = [text for _, text in awkward_rows()] + [INSULT[:1], INSULT, INSULT[-1:]]
     assert [score >= 0.5 for score in scores(spark, model, texts)] == [text == INSULT for text in texts]
