@@ -35,6 +35,7 @@ from lenslake.runtime.workspace import Scratch
 _SHORTEST, _LONGEST = 3, 6
 _HASH_BITS = 22
 _CHARACTERS_AT_ONCE = 1 << 16
+_TALLIES_AT_ONCE = 8
 _BREAK = ord(" ")
 _LEAST_EVIDENCE = 10.83  # The G statistic that chance exceeds once in a thousand times.
 _PRIOR_COUNT = 2
@@ -194,7 +195,10 @@ def _ngrams_of(
             if columns is not None:
                 ngrams = columns[ngrams]
                 places, ngrams = places[ngrams >= 0], ngrams[ngrams >= 0]
-            tallies.append(_tally(np.searchsorted(ends, start + places, side="right") << _HASH_BITS | ngrams))
+            rows = np.searchsorted(ends, start + places, side="right")
+            tallies.append(np.unique(rows << _HASH_BITS | ngrams, return_counts=True))
+            if len(tallies) == _TALLIES_AT_ONCE:
+                tallies = [_merged(tallies)]
         pairs, counts = _merged(tallies)
         yield part, *np.divmod(pairs, 1 << _HASH_BITS), counts
 
@@ -222,13 +226,8 @@ def _folded() -> np.ndarray:
     return np.fromiter(map(ord, folded), np.uint32)
 
 
-def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values, ascending, and how often each occurs."""
-    return np.unique(values, return_counts=True)
-
-
 def _merged(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Several tallies of numbers from 0 as one. A stable sort only has to merge their runs."""
+    """Several tallies, each of ascending numbers from 0 and their counts, as one."""
     values, counts = map(np.concatenate, zip(*tallies))
     order = np.argsort(values, kind="stable")
     firsts = np.flatnonzero(np.diff(values[order], prepend=-1))

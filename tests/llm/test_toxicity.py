@@ -1,3 +1,4 @@
+import dataclasses
 import zlib
 
 import numpy as np
@@ -66,8 +67,9 @@ def test_an_insult_counts_wherever_it_stands(spark, model):
 
 
 def test_repeats_add_ever_less_however_far_apart_they_stand(spark, model):
-    texts = [f"{INSULT} " * times for times in (0, 1, 2, 20_000)] + [INSULT + " " * 200_000 + INSULT]
-    found = np.array(scores(spark, model, texts))
+    texts = [f"{INSULT} " * times for times in (0, 1, 2, 20_000)] + [INSULT + " " * 2_000_000 + INSULT]
+    hesitant = dataclasses.replace(model, coefficients=model.coefficients / 4)  # Its scores don't round to 1.
+    found = np.array(scores(spark, hesitant, texts))
     never, once, twice, endlessly, far_apart = np.log(found / (1 - found))
     assert once < twice < endlessly < never + 3 * (once - never)
     assert far_apart == pytest.approx(twice)
