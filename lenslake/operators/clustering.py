@@ -32,7 +32,7 @@ from lenslake.operators.pairing import Bundling
 from lenslake.operators.rows import with_fields
 from lenslake.operators.sums import mean_vectors, sum_over_batches
 from lenslake.runtime.settings import limit_for
-from lenslake.runtime.workspace import checkpointed, releasing_checkpoints
+from lenslake.runtime.workspace import checkpointed
 from lenslake.sources.parquet import write_parameters
 
 # A cell is overfull if it has this many times the entries of the average cell.
@@ -205,12 +205,13 @@ def _iterate(entries: DataFrame, centres: Centres, previous: Centres | None = No
     return moved, counts.ravel(), int(totals[:, -1].sum())
 
 
-@releasing_checkpoints()
 def _seeds(entries: DataFrame, count: int, k: int, metric: str, rounds: int, unit_vectors: bool = False) -> Centres:
     """Up to `k` of the `count` entries as starting centres, drawn in rounds as in k-means|| (Bahmani et al., 2012).
 
     Every entry takes part in each round, with a chance that grows with its squared distance from the centres so
     far. Two spare rounds make up for draws that turn out to be copies of each other.
+
+    Distances only shrink, so an earlier total bounds them. A round is one pass unless that bound has become too loose.
     """
     entries, per_round = entries.select("key", "vector"), math.ceil(k / rounds)
 
@@ -218,28 +219,32 @@ def _seeds(entries: DataFrame, count: int, k: int, metric: str, rounds: int, uni
         points = np.vstack(parts)
         return Centres.numbered(points[earlier_copies(row_identities(points)) == 0], metric, unit_vectors)
 
-    def vectors_of(winners: DataFrame) -> np.ndarray:
-        vectors = to_matrix(winners.toArrow().sort_by("key")["vector"])
+    def vectors_of(winners: pa.Table) -> np.ndarray:
+        vectors = to_matrix(winners.sort_by("key")["vector"])
         return unit_rows(vectors) if unit_vectors else vectors
 
     centres = centres_at(vectors_of(_drawn(entries.withColumn("weight", F.lit(1)), count, per_round, seed=0)))
     weight = 1 - F.col("score") if metric == "cosine" else F.col("score") ** 2
+    most_weight = count * (2 if metric == "cosine" else 4 if unit_vectors else math.inf)
     for seed in range(1, rounds + 2):
         if len(centres) >= k:
             break
-        weighted = checkpointed(centres.assign(entries).select("key", weight.alias("weight")))
-        if not (total := weighted.agg(F.sum("weight")).first()[0]):
-            break
-        winners = _drawn(weighted, total, min(per_round, k - len(centres)), seed)
-        centres = centres_at(centres.matrix, vectors_of(entries.join(F.broadcast(winners), "key")))
+        weighted, wanted = centres.assign(entries).withColumn("weight", weight), min(per_round, k - len(centres))
+        if math.isinf(most_weight) or len(winners := _drawn(weighted, most_weight, wanted, seed)) < wanted:
+            if not (most_weight := weighted.agg(F.sum("weight")).first()[0]):
+                break
+            winners = _drawn(weighted, most_weight, wanted, seed)
+        centres = centres_at(centres.matrix, vectors_of(winners))
     return centres
 
 
-def _drawn(weighted: DataFrame, total_weight: float, count: int, seed: int) -> DataFrame:
+def _drawn(weighted: DataFrame, most_weight: float, count: int, seed: int) -> pa.Table:
     """`count` rows drawn by `weight` without replacement: the first to finish a race of exponential clocks.
 
-    Only the few rows that finish early enough to have a chance leave their tasks.
+    Only the few rows that finish early enough to have a chance leave their tasks. They may be fewer than
+    `count` if the weights add up to less than a quarter of `most_weight`.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) + 1) / 2**53
     finish = F.try_divide(-F.log(uniform), "weight")
-    return weighted.where(finish < (2 * count + 40) / total_weight).orderBy(finish).limit(count)
+    early = weighted.where(finish < 4 * (2 * count + 40) / most_weight)
+    return early.orderBy(finish).limit(count).select("key", "vector").toArrow()

@@ -92,6 +92,14 @@ def test_every_entry_takes_part_in_fitting_cells(spark):
     assert centre == pytest.approx(np.mean(list(vectors.values()), axis=0), abs=1e-12)
 
 
+@pytest.mark.parametrize(("metric", "spread"), [("cosine", 5), ("cosine", 0.001), ("l2", 0.001), ("l2", 1000)])
+def test_seeding_finds_all_cells_at_any_spread_and_partitioning(spark, metric, spread):
+    entries = entry_table(spark, clustered_vectors(400, spread=spread))
+    few, many = (fit_cells(entries.repartition(tasks), 12, metric, 8, split_crowds=False) for tasks in (1, 5))
+    assert len(few) == 12
+    assert many.matrix == pytest.approx(few.matrix)
+
+
 def test_clusters_that_have_not_settled_are_not_returned(spark):
     entries = entry_table(spark, clustered_vectors(500, spread=5))
     with pytest.raises(RuntimeError, match="settled"):
