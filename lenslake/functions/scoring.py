@@ -68,8 +68,8 @@ class Pairs(NamedTuple):
         """The pairs of one or more parts, in order."""
         return cls(*map(np.concatenate, zip(*parts)))
 
-    def take(self, chosen: np.ndarray) -> Pairs:
-        """The pairs that a mask or an array of positions chooses."""
+    def take(self, chosen: np.ndarray | slice) -> Pairs:
+        """The pairs that a mask, a slice or an array of positions chooses."""
         return Pairs(*(column[chosen] for column in self))
 
 

@@ -39,6 +39,21 @@ def test_every_similar_pair_is_found_once(spark, threshold, block_rows):
         assert_same_rows(pairs, pairs_by_brute_force(CROWDED, threshold))
 
 
+@pytest.mark.usefixtures("any_limits")
+def test_copies_are_scored_in_a_few_stacks_and_still_give_every_pair(spark, monkeypatch):
+    stack_sizes = []
+
+    def measuring(visitors, residents, *arguments):
+        stack_sizes.extend(size for (size,) in residents.select(F.size("keys")).collect())
+        return compare_in_tiles(visitors, residents, *arguments)
+
+    monkeypatch.setattr(similarity, "compare_in_tiles", measuring)
+    vectors = {f"copy{n}": [1.0, 2.0, 3.0 + (n % 9 == 0) / 8] for n in range(360)} | near_copies(5, [1.0, 2.0, 3.0])
+    assert_same_rows(similar_pairs(entry_table(spark, vectors), dimension=3), pairs_by_brute_force(vectors, 0.95))
+    assert len(stack_sizes) == 3 + 1 + 5
+    assert max(stack_sizes) < 160
+
+
 @pytest.mark.parametrize(("threshold", "block_rows"), [(0.97, "1000"), (0.97, "50"), (0.99, "50")])
 def test_groups_follow_chains_but_stay_within_their_scope(spark, threshold, block_rows):
     shelves = {key: "rare" if n % 15 == 0 else ("null", None)[n % 2] for n, key in enumerate(CROWDED)}
