@@ -26,11 +26,14 @@ from pyspark.sql.types import StructType
 
 from lenslake.functions.matrices import to_lists, to_structs
 from lenslake.llm.hashing import GOLDEN_RATIO
+from lenslake.llm.minhash import near_copy_counts
 from lenslake.llm.ragged import slices_of_size
+from lenslake.runtime.combining import semi_join
 from lenslake.runtime.filesystem import publish_json, read_json
 from lenslake.runtime.settings import small_batches
 from lenslake.runtime.shipping import arrow_function, map_batches
-from lenslake.runtime.workspace import Scratch
+from lenslake.runtime.sizing import broadcast_if_small, broadcast_or_none
+from lenslake.runtime.workspace import Scratch, releasing_checkpoints
 
 _SHORTEST, _LONGEST = 3, 6
 _HASH_BITS = 22
@@ -56,31 +59,32 @@ class ToxicityModel:
         cls,
         docs: DataFrame,
         labels: DataFrame,
-        max_examples: int = 250_000,
-        max_ngrams: int = 8192,
         id_col: str = "doc_id",
         text_col: str = "text",
         label_col: str = "toxic",
     ) -> ToxicityModel:
-        """Learn from the whole texts of at most `max_examples` labelled ids, a sample drawn by their hashes.
+        """Learn from the whole texts of all labelled ids.
 
-        Of the n-grams that are commoner in toxic examples by more than chance, the `max_ngrams` clearest
-        become features. Labels are 0 or 1. Those that are null, or whose id is null or unknown, are ignored.
+        Every n-gram that is commoner in toxic examples by more than chance becomes a feature; only the number of
+        hashes bounds the model. Labels are 0 or 1. Those that are null, or whose id is null or unknown, are ignored.
         Repeated labels and copies of a text make one example, which is toxic if at least half of them say so.
+        Near copies with the same label share the weight of one example, or all their words would look telling.
         If a class has no examples, as in an empty table, every text gets the smoothed share of toxic ones.
         """
         votes = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("vote")).dropna()
-        sample = votes.groupBy("id").agg(F.avg("vote").alias("vote")).orderBy(F.xxhash64("id")).limit(max_examples)
-        texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
-        with Scratch() as scratch, small_batches(docs.sparkSession):
-            examples = scratch.store(texts.groupBy("text").agg((F.avg("vote") >= 0.5).cast("int").alias("label")))
-            count, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        with Scratch() as scratch, releasing_checkpoints(), small_batches(docs.sparkSession):
+            examples = _weighted_examples(texts, votes, scratch)
+            weights = dict(examples.groupBy("label").agg(F.sum("weight")).collect())
+            count, toxic = round(sum(weights.values())), round(weights.get(1, 0))
             ngrams, ratios = np.empty(0, np.int64), np.empty(0)
             if 0 < toxic < count:
-                ngrams, ratios = _log_count_ratios(scratch.store(_class_counts(examples)), max_ngrams)
+                ngrams, ratios = _log_count_ratios(scratch.store(_class_counts(examples)))
             if not len(ngrams):
                 return cls(ngrams, ratios, ratios, math.log((toxic + 0.5) / (count - toxic + 1)))
-            regression = LogisticRegression(regParam=1 / count, standardization=False, maxIter=60, tol=1e-4)
+            regression = LogisticRegression(
+                regParam=1 / count, standardization=False, maxIter=60, tol=1e-4, weightCol="weight"
+            )
             fitted = regression.fit(scratch.store(_feature_vectors(examples, ngrams, ratios)))
         return cls(ngrams, ratios, fitted.coefficients.toArray(), fitted.intercept)
 
@@ -114,39 +118,54 @@ class ToxicityModel:
         return cls(ngrams, np.array(saved["ratios"]), np.array(saved["coefficients"]), saved["intercept"])
 
 
+def _weighted_examples(texts: DataFrame, votes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each distinct labelled `text` with its `label` and a `weight`, which sums to 1 over a group of near copies.
+
+    Near copies with different labels stay apart, since what they differ in may be just what is toxic.
+    """
+    votes = scratch.store(votes.groupBy("id").agg(F.avg("vote").alias("vote")))
+    few = broadcast_or_none(votes)
+    voted = semi_join(texts, votes.select("id")).join(votes, "id") if few is None else texts.join(few, "id")
+    labelled = voted.groupBy("text").agg((F.avg("vote") >= 0.5).cast("int").alias("label"))
+    examples = scratch.store(labelled.withColumn("node", F.xxhash64("text")))
+    counted = examples.join(broadcast_if_small(near_copy_counts(examples, "label", scratch)), "node", "left")
+    return counted.select("text", "label", (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
+
+
 def _class_counts(examples: DataFrame) -> DataFrame:
-    """Per `ngram`, in how many `clean` and `toxic` examples it occurs."""
+    """Per `ngram`, the weight of the `clean` and of the `toxic` examples in which it occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((1 << _HASH_BITS, 2), np.int32)
+        counts = np.zeros((1 << _HASH_BITS, 2))
         for batch in batches:
+            labels, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
             for part, rows, ngrams, _ in _ngrams_of(batch["text"]):
-                np.add.at(counts.ravel(), 2 * ngrams + batch["label"][part].to_numpy()[rows], np.int32(1))
-        seen = np.flatnonzero(counts.view(np.int64))
+                np.add.at(counts.ravel(), 2 * ngrams + labels[part][rows], weights[part][rows])
+        seen = np.flatnonzero(np.logical_or(*counts.T))
         yield pa.record_batch({"ngram": seen, "clean": counts[seen, 0], "toxic": counts[seen, 1]})
 
-    subtotals = map_batches(examples, count, "ngram bigint, clean int, toxic int")
+    subtotals = map_batches(examples, count, "ngram bigint, clean double, toxic double")
     return subtotals.groupBy("ngram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
-def _log_count_ratios(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that point to toxic text most clearly, and the log of how much likelier each is there."""
+def _log_count_ratios(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams that point to toxic text by more than chance, and the log of how much likelier each is there."""
     sums = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
     totals = {name: (total or 0) + 1 for name, total in sums.asDict().items()}
     evidence, lifts = F.lit(0.0), {}
     for name, total in totals.items():
         share, observed = total / sum(totals.values()), F.col(name)
         expected = share * (F.col("toxic") + F.col("clean"))
-        evidence += 2 * observed * F.log(F.greatest(observed, F.lit(1)) / expected)
+        evidence += F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0)
         lifts[name] = F.log(observed / share + _PRIOR_COUNT)
     rated = counts.select("ngram", evidence.alias("evidence"), (lifts["toxic"] - lifts["clean"]).alias("ratio"))
     telling = rated.where((F.col("evidence") >= _LEAST_EVIDENCE) & (F.col("ratio") > 0))
-    best = telling.orderBy(F.desc("evidence"), "ngram").limit(limit).toArrow()
-    return best["ngram"].to_numpy(), best["ratio"].to_numpy()
+    features = telling.select("ngram", "ratio").toArrow().sort_by("ngram")
+    return features["ngram"].to_numpy(), features["ratio"].to_numpy()
 
 
 def _feature_vectors(examples: DataFrame, ngrams: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """Each example's `label` and sparse `features`: the ratios of the n-grams that it has, times their emphasis."""
+    """Each example's `label`, `weight` and sparse `features`: the ratios of its n-grams, times their emphasis."""
     vector_type = to_arrow_type(VectorUDT.sqlType())
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,9 +180,10 @@ def _feature_vectors(examples: DataFrame, ngrams: np.ndarray, ratios: np.ndarray
                     "values": to_lists(rows, ratios[features] * _emphasis(counts), count),
                 }
                 vectors = to_structs(**sparse).cast(vector_type)
-                yield pa.record_batch({"label": batch["label"][part], "features": vectors})
+                yield batch[part].select(["label", "weight"]).append_column("features", vectors)
 
-    return map_batches(examples, vectorise, StructType().add("label", "integer").add("features", VectorUDT()))
+    schema = StructType().add("label", "integer").add("weight", "double").add("features", VectorUDT())
+    return map_batches(examples, vectorise, schema)
 
 
 def _emphasis(counts: np.ndarray) -> np.ndarray:

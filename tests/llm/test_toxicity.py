@@ -84,6 +84,43 @@ def test_a_tirade_is_told_from_a_single_mention(spark):
     assert tirade > 0.8
 
 
+def test_hundreds_of_near_copies_count_as_one_example(spark, any_limits):
+    rows = [(number, prose(number, 60) + f" {INSULT}" * (number % 4 == 0)) for number in range(400)]
+    labels = [(number, int(number % 4 == 0)) for number in range(400)]
+    original = prose(1000, 1500).split()
+    for number in range(2000, 2300):  # Made-up copies of one long toxic text, each with every 50th word replaced.
+        edited = list(original)
+        edited[number % 50 :: 50] = prose(number, 30).split()
+        rows.append((number, " ".join([*edited, "qxvwpf"])))
+        labels.append((number, 1))
+    labels = spark.createDataFrame(labels, LABEL_SCHEMA)
+    with_one, with_all = (ToxicityModel.fit(documents(spark, taken), labels) for taken in (rows[:401], rows))
+    texts = [f"{prose(500, 60)} {INSULT}", prose(500, 60), " ".join(original[:700])]
+    found = scores(spark, with_all, texts)
+    assert set(with_all.ngrams) == set(with_one.ngrams)
+    assert found == pytest.approx(scores(spark, with_one, texts), abs=0.01)
+    assert found[0] > 0.9
+    assert found[1] < 0.1
+
+
+def test_every_telling_ngram_is_a_feature_however_many_there_are(spark):
+    generator = np.random.default_rng(0)
+    insults = ["".join(generator.choice(list("cfjpqvwxyz"), 12)) for _ in range(600)]  # Made up for the test.
+    rows = [(number, " ".join(generator.choice(insults, 100, replace=False))) for number in range(150)]
+    rows += [(number, prose(number, 300)) for number in range(150, 600)]
+    labels = spark.createDataFrame([(number, int(number < 150)) for number, _ in rows], LABEL_SCHEMA)
+    ngrams = {f" {word} "[at : at + size] for word in insults for size in range(3, 7) for at in range(15 - size)}
+    assert len(ToxicityModel.fit(documents(spark, rows), labels).ngrams) == pytest.approx(len(ngrams), rel=0.01)
+
+
+def test_an_insult_is_learnt_from_near_copies_that_differ_in_nothing_else(spark):
+    rows = [(number, prose(number // 2, 60) + f" {INSULT}" * (number % 2)) for number in range(200)]
+    labels = spark.createDataFrame([(number, number % 2) for number, _ in rows], LABEL_SCHEMA)
+    insulting, clean = scores(spark, ToxicityModel.fit(documents(spark, rows), labels), [INSULT, prose(1, 60)])
+    assert insulting > 0.9
+    assert clean < 0.1
+
+
 def test_clean_null_and_empty_texts_score_low(spark, cramped, model):
     texts = [text for _, text in awkward_rows()] + [INSULT[:1], INSULT, INSULT[-1:]]
     assert [score >= 0.5 for score in scores(spark, model, texts)] == [text == INSULT for text in texts]
