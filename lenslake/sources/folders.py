@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from lenslake.sources.listing import list_files, open_store
 IMAGE_PATTERN = "*.jpg"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_MANIFEST_SCHEMA = "file_path string, modification_time timestamp, length bigint"
 
 _BYTES_PER_TASK = 128 << 20
 _FILES_PER_TASK = 10_000
@@ -64,9 +66,7 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
     def escape(paths: pa.Array) -> pa.Array:
         return pa.array([_as_in_uri(path) for path in paths.to_pylist()], pa.string())
 
-    count, size = listing.agg(F.count("*"), F.sum("length")).first()
-    tasks = max(count // _FILES_PER_TASK, (size or 0) // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return listing.repartition(tasks, "file_path").select(
+    return _dealt_by_bytes(listing).select(
         "file_path",
         arrow_function(escape, "string", movable=True)("file_path").alias("uri_path"),
         *(name for name in listing.columns if name != "file_path"),
@@ -74,12 +74,34 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
     )
 
 
+def add_to_manifest(listing: DataFrame, manifest: str) -> None:
+    """Queue rows of a `scanned_listing` for `stream_manifest`, in one Parquet file for each task's share."""
+    _dealt_by_bytes(listing).write.parquet(f"{manifest}/{uuid.uuid4().hex}")
+
+
+def stream_manifest(spark: SparkSession, manifest: str, root: str) -> DataFrame:
+    """The queued files below `root` as a stream of file_path, modification_time, length and content.
+
+    Spark tracks only the manifest's own files; paths and bytes are read in tasks. A file that has gone gives no row.
+    """
+    root_uri, cores = absolute_uri(spark, root), spark.sparkContext.defaultParallelism
+
+    def read(paths: pa.Array) -> pa.Array:
+        store, base = open_store(root_uri)
+        return pa.array([_read_if_there(store, f"{base}/{path}") for path in paths.to_pylist()], pa.binary())
+
+    reader = spark.readStream.schema(_MANIFEST_SCHEMA).options(recursiveFileLookup="true", maxFilesPerTrigger=cores)
+    queued = reader.parquet(_without_globs(manifest))
+    return queued.withColumn("content", arrow_function(read, "binary")("file_path")).where(F.isnotnull("content"))
+
+
 def stream_binary_files(
     spark: SparkSession, root: str, pattern: str = IMAGE_PATTERN, files_per_task: int = 1000
 ) -> DataFrame:
     """`scan_binary_files` as a stream, in which each file appears once, however old it is on arrival.
 
     Spark's file source lists the tree on every trigger and remembers each path, all in one process.
+    For a large tree, use `stream_manifest`.
     """
     cores = spark.sparkContext.defaultParallelism
     files_per_batch = files_per_task * cores
@@ -110,6 +132,12 @@ def with_file_path(files: DataFrame, root: str) -> DataFrame:
     ).where(~is_hidden("file_path") & (F.col("length") > 0))
 
 
+def _dealt_by_bytes(listing: DataFrame) -> DataFrame:
+    count, size = listing.agg(F.count("*"), F.sum("length")).first()
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    return listing.repartition(max(count // _FILES_PER_TASK, (size or 0) // _BYTES_PER_TASK, cores), "file_path")
+
+
 def _without_globs(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
@@ -119,5 +147,12 @@ def _read_whole(store: pyarrow.fs.FileSystem, path: str) -> bytes:
         return file.read()
 
 
+def _read_if_there(store: pyarrow.fs.FileSystem, path: str) -> bytes | None:
+    try:
+        return _read_whole(store, path)
+    except FileNotFoundError:
+        return None
+
+
 def _as_in_uri(path: str) -> str:
     return "".join(quote(letter, safe="/!$&'()*+,;=:@") if letter.isascii() else letter for letter in path)

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lenslake.models.base import Embedder
 from lenslake.operators.inference import embed_images
-from lenslake.sources.folders import IMAGE_PATTERN, stream_binary_files
+from lenslake.runtime.combining import anti_join
+from lenslake.runtime.filesystem import list_names
+from lenslake.runtime.workspace import checkpointed, releasing_checkpoints
+from lenslake.sources.folders import IMAGE_PATTERN, add_to_manifest, scanned_listing, stream_manifest
 from lenslake.streaming.trigger import write_available
 
 
@@ -15,9 +18,24 @@ def embed_new_files(
 ) -> DataFrame:
     """Append file_path, vector and error_message for each new file, exactly once, and return the table.
 
+    The executors list the folder and queue the paths that the table lacks in a manifest inside `checkpoint`.
     A file that is overwritten isn't new. `index_file_events` follows overwrites and deletes too.
     """
-    embedded = embed_images(stream_binary_files(spark, folder, pattern), model)
-    rows = embedded.select("file_path", model.output_column, "error_message")
-    write_available(rows, rows.writeStream.format("parquet").option("path", table_path), checkpoint)
-    return spark.read.schema(rows.schema).parquet(table_path)
+    manifest = f"{checkpoint}/manifest"
+
+    def embed_queued_files() -> DataFrame:
+        embedded = embed_images(stream_manifest(spark, manifest, folder), model)
+        rows = embedded.select("file_path", model.output_column, "error_message")
+        write_available(rows, rows.writeStream.format("parquet").option("path", table_path), checkpoint)
+        return spark.read.schema(rows.schema).parquet(table_path)
+
+    # What a stopped call left in the manifest is stored first, or it would be queued a second time.
+    table = embed_queued_files() if "manifest" in list_names(spark, checkpoint) else None
+    with releasing_checkpoints():
+        new = scanned_listing(spark, folder, pattern)
+        if list_names(spark, f"{table_path}/_spark_metadata"):
+            new = checkpointed(anti_join(new, spark.read.schema("file_path string").parquet(table_path)))
+        if table is not None and new.isEmpty():
+            return table
+        add_to_manifest(new, manifest)
+    return embed_queued_files()

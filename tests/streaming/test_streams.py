@@ -12,6 +12,7 @@ from lenslake.operators.centres import Centres
 from lenslake.sources import append_table
 from lenslake.sources.catalog import save_table
 from lenslake.sources.collection import SCHEMAS, stream_table
+from lenslake.streaming import new_files
 from lenslake.streaming.index_sync import index_file_events, stream_feed, sync_index
 from lenslake.streaming.monitoring import monitor_calls
 from lenslake.streaming.new_files import embed_new_files
@@ -99,6 +100,33 @@ def test_embed_new_files(spark, checkpoint, tmp_path):
     assert model.pictures_seen == 2
 
 
+def test_the_stream_of_new_files_remembers_no_picture_s_path(spark, any_limits, checkpoint, tmp_path):
+    model, names = CountingEmbedder(folder=tmp_path), [f"{number}.jpg" for number in range(8)]
+    for arrived in ([], names[:5], names, names):
+        (tmp_path / "pictures").mkdir(exist_ok=True)
+        folder = write_tree(tmp_path / "pictures", dict.fromkeys(arrived, photo(1)))
+        table = embed_new_files(spark, folder, model, f"{tmp_path}/table", checkpoint)
+        assert sorted(row.file_path for row in table.collect()) == arrived
+    remembered = "".join(log.read_text() for log in Path(checkpoint, "sources", "0").glob("[0-9]*"))
+    assert remembered and ".jpg" not in remembered
+    assert model.pictures_seen == len(names)
+
+
+def test_files_queued_before_a_stop_are_embedded_once_even_if_one_goes_and_returns(
+    spark, checkpoint, tmp_path, monkeypatch
+):
+    files, model = {"a.jpg": photo(1), "b.jpg": photo(2)}, CountingEmbedder(folder=tmp_path)
+    arguments = (spark, write_tree(tmp_path / "pictures", files), model, f"{tmp_path}/table", checkpoint)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(new_files, "write_available", lambda *_: 1 / 0)
+        embed_new_files(*arguments)
+    (tmp_path / "pictures" / "b.jpg").unlink()
+    assert_same_rows(embed_new_files(*arguments).select("file_path"), [("a.jpg",)])
+    write_tree(tmp_path / "pictures", files)
+    assert_same_rows(embed_new_files(*arguments).select("file_path"), [("a.jpg",), ("b.jpg",)])
+    assert model.pictures_seen == 2
+
+
 def test_answer_requests(spark, deliver, checkpoint, tmp_path):
     index = build_index(entry_table(spark, {"a": EAST, "b": NORTH}), f"{tmp_path}/index", IndexSpec(dimension=2))
     by_vector, by_example, unanswerable = (1, NOON, NORTH, "b", 1), (2, NOON, [], "b", None), (3, NOON, None, "?", 5)
