@@ -1,13 +1,12 @@
 """A Parquet table that grows by whole batches.
 
-    <path>/batches/<name>/               the rows of one append, or of several after a compaction
-    <path>/finished/<era>/<name>         says that this append is complete
-    <path>/compactions/<era>.json        opens an era, and says which batches stand for all earlier ones
+    <path>/batches/<name>/               the rows of one append, or a snapshot of many
+    <path>/finished/<name>               says that this append is complete
+    <path>/snapshots/<count>-<name>      says that this snapshot is complete, and which `count` appends it holds
 """
 
 from __future__ import annotations
 
-import contextlib
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -19,7 +18,7 @@ from pyspark.sql.types import StructType
 from lenslake.runtime.combining import semi_join
 from lenslake.runtime.filesystem import discard, list_names, publish_bytes, publish_json, read_json
 
-APPENDS_PER_ERA = 16
+APPENDS_PER_SNAPSHOT = 16
 _BUCKETS = 4096
 
 
@@ -38,8 +37,8 @@ class AppendTable:
 
     def batches(self) -> list[str]:
         """The folders that hold the finished appends."""
-        _, merged, fresh = self._state()
-        return [self._folder(name) for name in (*merged, *fresh)]
+        snapshot, _, fresh = self._state()
+        return [self._folder(name) for name in (*snapshot, *fresh)]
 
     def read(self) -> DataFrame:
         """The rows of all appends that have finished by now."""
@@ -57,38 +56,28 @@ class AppendTable:
         if self._scan([self._folder(name)]).isEmpty():
             discard(self.spark, self._folder(name))
         else:
-            publish_bytes(self.spark, f"{self.path}/finished/{self._era()}/{name}", b"")
+            publish_bytes(self.spark, f"{self.path}/finished/{name}", b"")
 
     def compact_if_due(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """After every `APPENDS_PER_ERA` appends, rewrite them as one batch, which `combine` may make shorter.
+        """After every `APPENDS_PER_SNAPSHOT` appends, write all rows as a snapshot, which `combine` may make shorter.
 
-        Earlier compacted batches are taken in if they stand for no more appends than that one. Readers thus open
-        few folders, and a row is rewritten only a logarithmic number of times. Replaced folders are left in
-        place for readers that are still under way.
+        Replaced folders are left in place for readers that are still under way.
         """
-        era, merged, fresh = self._state()
-        if len(fresh) < APPENDS_PER_ERA:
+        snapshot, taken, fresh = self._state()
+        if len(fresh) < APPENDS_PER_SNAPSHOT:
             return
-        names, appends = list(fresh), len(fresh)
-        for name in reversed(list(merged)):
-            if merged[name] <= appends:
-                names, appends = [*names, name], appends + merged.pop(name)
-        rows = combine(self._scan([self._folder(name) for name in names]).drop("_bucket"))
-        compaction = {"merged": merged | {self._write(rows, by_bucket=bool(self.keys)): appends}, "taken": fresh}
-        with contextlib.suppress(FileExistsError):  # Another writer has compacted the same batches meanwhile.
-            publish_json(self.spark, f"{self.path}/compactions/{era + 1}.json", compaction)
-
-    def _state(self) -> tuple[int, dict[str, int], list[str]]:
-        """The era, the compacted batches with the number of appends in each, and the batches that came since."""
-        era = self._era()
-        last = read_json(self.spark, f"{self.path}/compactions/{era}.json") if era else {"merged": {}, "taken": []}
-        # An append that finished during the last compaction has its marker in the era before.
-        finished = (name for past in (era - 1, era) for name in list_names(self.spark, f"{self.path}/finished/{past}"))
-        return era, last["merged"], [name for name in finished if name not in last["taken"]]
-
-    def _era(self) -> int:
-        names = list_names(self.spark, f"{self.path}/compactions")
-        return max((int(name.removesuffix(".json")) for name in names), default=0)
+        rows = combine(self._scan([self._folder(name) for name in (*snapshot, *fresh)]).drop("_bucket"))
+        name, taken = self._write(rows, by_bucket=bool(self.keys)), [*taken, *fresh]
+        publish_json(self.spark, f"{self.path}/snapshots/{len(taken):012}-{name}", {"name": name, "taken": taken})
+
+    def _state(self) -> tuple[list[str], list[str], list[str]]:
+        """The fullest snapshot, if there is any, the appends that it holds, and those that it doesn't."""
+        snapshots = list_names(self.spark, f"{self.path}/snapshots")
+        finished = list_names(self.spark, f"{self.path}/finished")
+        if not snapshots:
+            return [], [], finished
+        last = read_json(self.spark, f"{self.path}/snapshots/{snapshots[-1]}")
+        return [last["name"]], last["taken"], sorted(set(finished) - set(last["taken"]))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         columns = self.schema if isinstance(self.schema, str) else self.schema.toNullable().toDDL()

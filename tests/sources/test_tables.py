@@ -62,19 +62,19 @@ def test_a_replayed_merge_stores_nothing(spark, tmp_path):
 
 
 def test_compaction_keeps_the_rows_and_few_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(append_table, "APPENDS_PER_ERA", 2)
+    monkeypatch.setattr(append_table, "APPENDS_PER_SNAPSHOT", 2)
     table, counts = AppendTable(spark, str(tmp_path), "id bigint", keys=["id"]), []
     for number in range(8):
         table.append(spark.range(number, number + 1, numPartitions=1))
         table.compact_if_due()
         counts.append(len(table.batches()))
-    assert counts == [1, 1, 2, 1, 2, 2, 3, 1]
+    assert counts == [1, 1, 2, 1, 2, 1, 2, 1]
     assert_same_rows(table.read(), spark.range(8))
     assert_same_rows(table.look_up(spark.range(6, 20)), [(6,), (7,)])
 
 
 def test_an_append_during_a_compaction_is_not_lost(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(append_table, "APPENDS_PER_ERA", 1)
+    monkeypatch.setattr(append_table, "APPENDS_PER_SNAPSHOT", 1)
     table = AppendTable(spark, str(tmp_path), "id bigint")
     table.append(spark.range(1))
     table.compact_if_due(lambda rows: table.append(spark.range(1, 2)) or rows)
@@ -83,6 +83,22 @@ def test_an_append_during_a_compaction_is_not_lost(spark, tmp_path, monkeypatch)
         table.compact_if_due()
 
 
+def test_an_append_that_two_compactions_overtake_is_not_lost(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(append_table, "APPENDS_PER_SNAPSHOT", 1)
+    table, publish = AppendTable(spark, str(tmp_path), "id bigint"), append_table.publish_bytes
+
+    def publish_late(*marker):
+        monkeypatch.setattr(append_table, "publish_bytes", publish)
+        for number in (1, 2):
+            table.append(spark.range(number, number + 1))
+            table.compact_if_due()
+        publish(*marker)
+
+    monkeypatch.setattr(append_table, "publish_bytes", publish_late)
+    table.append(spark.range(1))
+    assert_same_rows(table.read(), [(0,), (1,), (2,)])
+
+
 def test_a_named_table_shows_its_current_rows_to_sql(spark, tmp_path, table_name):
     rows = spark.range(3).withColumn("version", F.lit(1))
     KeyedTable.create(rows, f"{tmp_path}/a table", ["id"], ["version"], name=table_name)

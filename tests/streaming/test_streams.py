@@ -170,7 +170,7 @@ def test_monitor_calls(spark, deliver, checkpoint, tmp_path, max_lateness):
 def test_many_triggers_leave_few_folders_and_late_repeats_are_still_known(
     spark, deliver, checkpoint, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(append_table, "APPENDS_PER_ERA", 2)
+    monkeypatch.setattr(append_table, "APPENDS_PER_SNAPSHOT", 2)
     index = build_index(entry_table(spark, {"a": EAST}), f"{tmp_path}/index", IndexSpec(dimension=2))
     before = checkpoints_of(spark)
     for number in (0, 1, 2, 3, 0):
