@@ -6,9 +6,10 @@ from lenslake.index.compressed import CompressedIndex
 from lenslake.index.questions import Questions
 from lenslake.operators.clustering import fit_cells
 from lenslake.operators.entries import entries_as_queries
-from tests.support.assertions import recall_of
+from tests.support.assertions import assert_same_rows, recall_of
 from tests.support.brute_force import Corpus
 from tests.support.fixtures import settings
+from tests.support.meters import shuffled
 from tests.support.samples import clustered_vectors, entry_table, query_table
 
 STORED = clustered_vectors(1500, spread=0.8)
@@ -46,6 +47,27 @@ def test_bundled_cells_give_the_same_results_as_a_broadcast(spark, cells):
         assert sorted(cells.search_probed(query_table(spark, ASKED), 30, n_probe=2).collect()) == sorted(broadcast)
 
 
+def test_probing_more_cells_shuffles_no_more_rows(spark, cells):
+    counted = Cells(cells.entries, cells.centres, known_sizes=cells.sizes)
+
+    def rows_shuffled(n_probe: int) -> int:
+        with settings(spark, NO_BROADCAST), shuffled(spark) as total:
+            assert len(counted.search(query_table(spark, ASKED), 3, n_probe).collect()) == 3 * len(ASKED)
+        return total.rows
+
+    assert rows_shuffled(128) == rows_shuffled(1) < len(STORED) + 6 * len(ASKED)
+
+
+@pytest.mark.parametrize("reachable", [True, False], ids=["stored", "tiled"])
+def test_many_queries_get_all_columns_whether_or_not_arrow_can_open_the_cells(spark, cells, monkeypatch, reachable):
+    monkeypatch.setattr("lenslake.index.cells.arrow_can_open", lambda *_: reachable)
+    details = F.struct(F.array("cell_id").alias("cells"), F.create_map("key", "cell_id").alias("tags"))
+    detailed = Cells(cells.entries.withColumn("details", details), cells.centres)
+    broadcast = detailed.search(query_table(spark, ASKED), 3).toArrow()
+    with settings(spark, NO_BROADCAST | {"spark.lenslake.blockRows": "30"}):
+        assert_same_rows(detailed.search(query_table(spark, ASKED), 3), broadcast)
+
+
 def test_a_query_probes_on_until_it_has_all_its_results(spark, cells):
     few = dict(list(ASKED.items())[:5])
     results = cells.search(query_table(spark, few), 60, n_probe=1)
