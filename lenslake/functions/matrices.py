@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_ROWS_PER_SLICE = 2048
+
 
 def _contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     if not isinstance(column, pa.ChunkedArray):
@@ -98,6 +100,11 @@ def row_ranges(count: int, step: int) -> Iterator[slice]:
     return (slice(start, min(start + step, count)) for start in range(0, count, step))
 
 
+def in_slices(batches: Iterable[pa.RecordBatch | pa.Array]) -> Iterator[pa.RecordBatch | pa.Array]:
+    """Small views of Spark's batches. Scoring makes several copies of the vectors that it is given at once."""
+    return (batch[part] for batch in batches for part in row_ranges(len(batch), _ROWS_PER_SLICE))
+
+
 def in_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in blocks of `size`, of which the last may be smaller."""
     waiting, room = [], size

@@ -26,7 +26,7 @@ from lenslake.operators.clustering import cell_bundles, fit_cells
 from lenslake.operators.pairing import Kernel, compare_in_tiles, compare_with_stored
 from lenslake.operators.rows import with_fields
 from lenslake.operators.search import best_per_task, ranked, search_exact
-from lenslake.runtime.settings import one_listing_task_per_core
+from lenslake.runtime.settings import one_listing_task_per_core, small_batches
 from lenslake.runtime.workspace import checkpoint_folder, checkpointed, shared_folder, stored
 from lenslake.sources.parquet import arrow_can_open
 
@@ -51,7 +51,8 @@ class Cells:
     @classmethod
     def around(cls, entries: DataFrame, centres: Centres, metric: str = "cosine") -> Cells:
         """Divide entries into cells for the length of one job. `build_index` makes cells that last."""
-        return cls(checkpointed(centres.assign(entries).drop("score")), centres, metric)
+        with small_batches(entries.sparkSession):
+            return cls(checkpointed(centres.assign(entries).drop("score")), centres, metric)
 
     def carrying(self, *columns: str) -> Cells:
         """The same cells with only these further columns, which search results then include."""
@@ -80,7 +81,9 @@ class Cells:
         n_probe = default_probes(len(self.centres)) if n_probe is None else n_probe
         least = F.col("wanted") * _CANDIDATES_PER_RESULT
         probing = self._with_probes(questions.to_search(), n_probe, self.sizes, least)
-        return questions.results(self._candidates(probing if questions.are_few else checkpointed(probing)), self.metric)
+        with small_batches(queries.sparkSession):
+            candidates = self._candidates(probing if questions.are_few else checkpointed(probing))
+        return questions.results(candidates, self.metric)
 
     def _candidates(self, probing: DataFrame) -> DataFrame:
         queries = probing.drop("candidates")

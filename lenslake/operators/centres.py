@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lenslake.functions.matrices import scattered, to_matrix, to_structs, to_vectors, unit_rows
+from lenslake.functions.matrices import in_slices, scattered, to_matrix, to_structs, to_vectors, unit_rows
 from lenslake.functions.scoring import Block, Pairs, Ranking
 from lenslake.operators.entries import entries_as_queries
 from lenslake.operators.search import search_exact
@@ -97,7 +97,7 @@ class Centres:
 
         def with_centres(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             centres = Centres(*shared.value)
-            for arguments in batches:
+            for arguments in in_slices(batches):
                 yield function(centres, *arguments.flatten())
 
         call = arrow_function(with_centres, return_type)

@@ -31,7 +31,7 @@ from lenslake.operators.centres import Centres, assign_to_nearest
 from lenslake.operators.pairing import Bundling
 from lenslake.operators.rows import with_fields
 from lenslake.operators.sums import mean_vectors, sum_over_batches
-from lenslake.runtime.settings import limit_for
+from lenslake.runtime.settings import limit_for, small_batches
 from lenslake.runtime.workspace import checkpointed
 from lenslake.sources.parquet import write_parameters
 
@@ -65,10 +65,11 @@ def fit_cells(
     count, cell_metric = entries.count(), "l2" if metric == "l2" else "cosine"
     if count == 0:
         return Centres.numbered(np.ones((1, dimension)), cell_metric)
-    centres = _seeds(entries, count, cells or max(1, math.isqrt(count) // 2), cell_metric, rounds=2)
-    centres = refine_centres(entries, centres, iterations - 1)
-    moved, sizes, _ = _iterate(entries, centres)
-    further = _centres_within_crowds(entries, centres, sizes) if split_crowds else []
+    with small_batches(entries.sparkSession):
+        centres = _seeds(entries, count, cells or max(1, math.isqrt(count) // 2), cell_metric, rounds=2)
+        centres = refine_centres(entries, centres, iterations - 1)
+        moved, sizes, _ = _iterate(entries, centres)
+        further = _centres_within_crowds(entries, centres, sizes) if split_crowds else []
     return Centres.numbered(_in_spatial_order(np.vstack([moved.matrix, *further])), cell_metric)
 
 

@@ -1,6 +1,7 @@
 """Fitted models find planted structure, and do the same after being saved and loaded."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,3 +105,15 @@ def test_clusters_that_have_not_settled_are_not_returned(spark):
     entries = entry_table(spark, clustered_vectors(500, spread=5))
     with pytest.raises(RuntimeError, match="settled"):
         fit_clusters(entries, 4, dimension=8, unsettled_share=0, max_iterations=1)
+
+
+def test_vectors_meet_the_centres_in_small_slices(spark):
+    rows = spark.range(9000, numPartitions=1).select(F.array(F.col("id").cast("float")).alias("vector"))
+
+    def describe(_, vectors):
+        return pa.array([{"value": vector[0], "together": len(vectors)} for vector in vectors.to_pylist()])
+
+    described = Centres.scattered(2, 1).column_function(describe, "value double, together bigint")
+    seen = rows.select("vector", described("vector")).collect()
+    assert [vector for vector, _ in seen] == [[found.value] for _, found in seen] == [[n] for n in range(9000)]
+    assert max(found.together for _, found in seen) <= 2048

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lenslake.operators.pairing import compare_in_tiles
+from lenslake.operators.pairing import compare_in_tiles, compare_with_stored
 from tests.support.fixtures import settings
 
 
@@ -38,3 +38,21 @@ def test_work_that_would_fit_one_tile_is_still_shared_among_the_cores(spark):
     tiles = compare_in_tiles(queries, entries, count_pairs, StructType.fromDDL("pairs bigint")).collect()
     assert sum(tile.pairs for tile in tiles) == 20_000**2
     assert max(tile.pairs for tile in tiles) < 20_000**2 / min(spark.sparkContext.defaultParallelism, 32)
+
+
+def test_a_full_stored_group_is_streamed_in_small_batches_and_its_queries_are_shared_out(spark, tmp_path):
+    def count_meetings(queries, blocks):
+        for entries in blocks:
+            pairs = sum(len(visitors) * len(residents) for visitors, residents in queries.meetings(entries))
+            yield pa.record_batch({"queries": [len(queries.rows)], "entries": [len(entries)], "pairs": [pairs]})
+
+    vector, folder = F.array(F.lit(1.0)).alias("vector"), f"{tmp_path}/100% of groups"
+    entries = spark.range(10_000).select(F.col("id").alias("key"), vector, F.floor(F.col("id") / 9000).alias("group"))
+    entries.coalesce(1).write.parquet(folder, partitionBy="group")
+    queries = spark.range(500).select(F.col("id").alias("query_id"), vector, F.lit([0, 7]).alias("group"))
+    schema = StructType.fromDDL("queries bigint, entries bigint, pairs bigint")
+    with settings(spark, {"spark.lenslake.blockRows": "100"}):
+        met = compare_with_stored(queries, folder, entries.schema, count_meetings, schema, "group").collect()
+    assert sum(row.pairs for row in met) == 500 * 9000
+    assert max(row.queries for row in met) <= 100
+    assert max(row.entries for row in met) <= 2048
