@@ -56,3 +56,15 @@ def test_a_full_stored_group_is_streamed_in_small_batches_and_its_queries_are_sh
     assert sum(row.pairs for row in met) == 500 * 9000
     assert max(row.queries for row in met) <= 100
     assert max(row.entries for row in met) <= 2048
+
+
+def test_a_tile_holds_only_a_part_of_its_queries_at_a_time(spark):
+    def measure(queries, blocks):
+        yield from (pa.record_batch({"queries": [len(queries.rows)], "entries": [len(entries)]}) for entries in blocks)
+
+    queries = spark.range(30_000).select(F.col("id").alias("query_id"), F.array(F.lit(1.0)).alias("vector"))
+    entries = queries.where(F.col("query_id") % 300 == 0).withColumnRenamed("query_id", "key")
+    met = compare_in_tiles(queries, entries, measure, StructType.fromDDL("queries bigint, entries bigint")).collect()
+    assert {row.entries for row in met} == {100}
+    assert sum(row.queries for row in met) == 30_000
+    assert max(row.queries for row in met) <= 8192
