@@ -108,7 +108,8 @@ class Cells:
     def recall_by_probes(self, queries: DataFrame, k: int, probe_counts: Sequence[int]) -> DataFrame:
         """Per `n_probe`, the mean and least share of a query's exact results that it reaches, and the mean work."""
         queries = queries.select("query_id", "vector")
-        truth = search_exact(self.carrying().entries, queries, k, self.metric)
+        with small_batches(queries.sparkSession):
+            truth = checkpointed(search_exact(self.carrying().entries, queries, k, self.metric))
         probes = self._with_probes(queries, max(probe_counts), self.sizes).withColumnRenamed("cell_id", "probed")
         n_probe, position = F.col("n_probe"), F.array_position("probed", F.col("cell_id"))
         per_query = (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lenslake.functions.matrices import in_blocks, rank_within, rows_by_value, to_matrix
+from lenslake.functions.matrices import in_blocks, in_slices, rank_within, rows_by_value, to_matrix
 from lenslake.functions.scoring import Block, Meeting
 from lenslake.runtime.combining import stacked
 from lenslake.runtime.filesystem import absolute_uri
@@ -86,7 +86,7 @@ def compare(
     shared = entries.sparkSession.sparkContext.broadcast(rows)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return kernel(QueryBlock(shared.value, on), batches)
+        return kernel(QueryBlock(shared.value, on), in_slices(batches))
 
     return map_batches(entries, scan, schema)
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lenslake.operators.pairing import compare_in_tiles, compare_with_stored
+from lenslake.operators.pairing import compare, compare_in_tiles, compare_with_stored
 from tests.support.fixtures import settings
 
 
@@ -68,3 +68,14 @@ def test_a_tile_holds_only_a_part_of_its_queries_at_a_time(spark):
     assert {row.entries for row in met} == {100}
     assert sum(row.queries for row in met) == 30_000
     assert max(row.queries for row in met) <= 8192
+
+
+def test_broadcast_queries_meet_the_entries_in_small_slices(spark):
+    def measure(_, blocks):
+        yield from (pa.record_batch({"entries": [len(entries)]}) for entries in blocks)
+
+    entries = spark.range(9000, numPartitions=1).select(F.col("id").alias("key"), F.array(F.lit(1.0)).alias("vector"))
+    queries = entries.limit(2).withColumnRenamed("key", "query_id")
+    sizes = [size for (size,) in compare(queries, entries, measure, StructType.fromDDL("entries bigint")).collect()]
+    assert sum(sizes) == 9000
+    assert max(sizes) <= 2048
