@@ -32,3 +32,8 @@ def bytes_shuffled(spark, half_labelled):
 def test_unlabelled_pictures_travel_once_to_their_voters(bytes_shuffled):
     few, many = (bytes_shuffled(learning.classify_collection_by_neighbours, n_probe) for n_probe in (1, 20))
     assert many < 1.1 * few
+
+
+def test_labelled_pictures_travel_once_to_have_their_precision_measured(bytes_shuffled):
+    few, many = (bytes_shuffled(learning.search_precision_by_label, n_probe) for n_probe in (1, 20))
+    assert many < 1.1 * few
