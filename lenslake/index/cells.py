@@ -41,12 +41,16 @@ def default_probes(cell_count: int) -> int:
 
 @dataclass(frozen=True, eq=False)
 class Cells:
-    """Entries that have a `cell_id`, with the centres of those cells and the metric that ranks results."""
+    """Entries that have a `cell_id`, with the centres of those cells and the metric that ranks results.
+
+    `folder` is a Parquet table, partitioned by cell_id, that already holds exactly these entries.
+    """
 
     entries: DataFrame
     centres: Centres
     metric: str = "cosine"
     known_sizes: Sequence[int] | None = None
+    folder: str | None = None
 
     @classmethod
     def around(cls, entries: DataFrame, centres: Centres, metric: str = "cosine") -> Cells:
@@ -94,9 +98,9 @@ class Cells:
     ) -> DataFrame:
         """Store every cell once for the queries to read. Tiles, which copy both sides many times, are the fallback."""
         spark = entries.sparkSession
-        if not arrow_can_open(spark, shared_folder(spark)):
+        if not arrow_can_open(spark, self.folder or shared_folder(spark)):
             return compare_in_tiles(queries, entries, kernel, schema, on, cell_bundles(entries, self.centres))
-        return compare_with_stored(queries, self._write_cells(), entries.schema, kernel, schema, on)
+        return compare_with_stored(queries, self.folder or self._write_cells(), entries.schema, kernel, schema, on)
 
     def _write_cells(self) -> str:
         spark = self.entries.sparkSession

@@ -89,8 +89,9 @@ class VectorIndex:
 
     def cells(self, *columns: str) -> Cells:
         """The live entries ready for searching, with any further columns that results should carry."""
-        sizes = None if self.table.changes.batches() else self.cell_sizes
-        return Cells(self.entries(), self.centres, self.spec.metric, sizes).carrying(*columns)
+        entries = self.entries()
+        sizes, folder = (None, None) if self.table.changes.batches() else (self.cell_sizes, self.table.snapshot_path)
+        return Cells(entries, self.centres, self.spec.metric, sizes, folder).carrying(*columns)
 
     def merge(self, changes: DataFrame, add_vectors: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Upsert and delete entries, as `KeyedTable.merge` does. A vector that can't be searched deletes its key.

@@ -55,7 +55,7 @@ class KeyedTable:
         # With a folder of its own, an attempt that dies doesn't stand in the way of the next.
         table = cls(spark, path, list(keys), list(order), rows.schema, f"snapshot-{uuid.uuid4().hex}", name)
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-        writer.parquet(f"{path}/{table.snapshot_folder}")
+        writer.parquet(table.snapshot_path)
         description = {field: getattr(table, field) for field in ("keys", "order", "snapshot_folder", "name")}
         publish_json(spark, f"{path}/table.json", description | {"schema": rows.schema.jsonValue()})
         table.publish()
@@ -72,11 +72,16 @@ class KeyedTable:
         description = read_json(spark, f"{path}/table.json")
         return cls(spark, path, **description | {"schema": StructType.fromJson(description["schema"])})
 
+    @property
+    def snapshot_path(self) -> str:
+        """The Parquet folder of the snapshot."""
+        return f"{self.path}/{self.snapshot_folder}"
+
     def snapshot(self) -> DataFrame:
         """The rows as they were before any change."""
         with one_listing_task_per_core(self.spark):
             reader = self.spark.read.schema(self.schema)
-            return reader.parquet(f"{self.path}/{self.snapshot_folder}").select(self.schema.names)
+            return reader.parquet(self.snapshot_path).select(self.schema.names)
 
     def read(self) -> DataFrame:
         """The current rows."""

@@ -115,3 +115,18 @@ def test_mistakes_are_refused(spark, entries, index):
         build_index(entries.withColumn("content", F.lit(b"")), f"{index.path}/other", SPEC)
     with pytest.raises(FileNotFoundError):
         VectorIndex.open(spark, f"{index.path}/other")
+
+
+def test_many_queries_read_the_index_where_it_lies_and_still_see_later_changes(spark, tmp_path):
+    vectors = clustered_vectors(5000, dimension=2) | {"east": EAST}
+    entries = as_unchanged(entry_table(spark, vectors).withColumn("id", F.lit(0).cast("bigint")))
+    index = build_index(entries, f"{tmp_path}/index", SPEC, order=CHANGE_ORDER)
+    queries = query_table(spark, {"a": EAST, "b": NORTH})
+    with settings(spark, {"spark.lenslake.broadcastQueries": "1"}):
+        with shuffled(spark) as total:
+            before = dict(search_index(index, queries, 1).select("query_id", "key").collect())
+        index.apply_feed(feed(spark, (2, "update_postimage", "east", NORTH)))
+        after = dict(search_index(index, queries, 1).select("query_id", "key").collect())
+    assert total.rows < 100
+    assert before["a"] == "east" != before["b"]
+    assert after["b"] == "east" != after["a"]
