@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from lenslake.operators.rows import latest_per_key
 from lenslake.runtime.combining import anti_join, stacked
@@ -55,7 +55,7 @@ class KeyedTable:
         # With a folder of its own, an attempt that dies doesn't stand in the way of the next.
         table = cls(spark, path, list(keys), list(order), rows.schema, f"snapshot-{uuid.uuid4().hex}", name)
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-        writer.parquet(table.snapshot_path)
+        writer.options(**_without_element_statistics(rows.schema)).parquet(table.snapshot_path)
         description = {field: getattr(table, field) for field in ("keys", "order", "snapshot_folder", "name")}
         publish_json(spark, f"{path}/table.json", description | {"schema": rows.schema.jsonValue()})
         table.publish()
@@ -153,3 +153,10 @@ class KeyedTable:
     def _folded(self) -> AppendTable:
         schema = StructType([self.schema[name] for name in (*self.keys, *self.order)])
         return AppendTable(self.spark, f"{self.path}/folded", schema, self.keys)
+
+
+def _without_element_statistics(schema: StructType) -> dict[str, bool]:
+    """Parquet options that save bookkeeping on every number of a vector, by which no scan can skip anything."""
+    arrays = (field.name for field in schema if isinstance(field.dataType, ArrayType))
+    bounds = {f"parquet.column.statistics.enabled#{name}.list.element": False for name in arrays}
+    return bounds | {"parquet.size.statistics.enabled": False}

@@ -1,6 +1,8 @@
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -130,3 +132,18 @@ def test_many_queries_read_the_index_where_it_lies_and_still_see_later_changes(s
     assert total.rows < 100
     assert before["a"] == "east" != before["b"]
     assert after["b"] == "east" != after["a"]
+
+
+def test_a_build_takes_small_batches_and_keeps_statistics_of_keys_but_not_of_vectors(spark, tmp_path):
+    def with_batch_size(batches):
+        return (batch.append_column("together", pa.repeat(len(batch), len(batch))) for batch in batches)
+
+    vector = F.array_repeat(F.lit(1).cast("float"), 512).alias("vector")
+    entries = spark.range(6000, numPartitions=1).select(F.col("id").alias("key"), vector)
+    entries = entries.mapInArrow(with_batch_size, "key bigint, vector array<float>, together bigint")
+    index = build_index(entries, f"{tmp_path}/index", centres=Centres.scattered(1, 512))
+    count, largest_batch = index.entries().agg(F.count("*"), F.max("together")).first()
+    assert count == 6000 and largest_batch <= 2048
+    (file,) = tmp_path.rglob("cell_id=0/*.parquet")
+    columns = pq.read_metadata(file).row_group(0)
+    assert columns.column(0).is_stats_set and not columns.column(1).is_stats_set
