@@ -25,6 +25,7 @@ from lenslake.operators.centres import assign_to_nearest
 from lenslake.operators.rows import with_fields
 from lenslake.operators.search import search_exact
 from lenslake.operators.sums import mean_vectors, sum_over_batches
+from lenslake.runtime.combining import left_join
 from lenslake.runtime.shipping import arrow_function
 from lenslake.runtime.sizing import broadcast_if_small, collect_if_small
 from lenslake.sources.parquet import write_parameters
@@ -37,6 +38,9 @@ def with_labels(entries: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy(F.col("file_path").alias("key"))
         .agg(F.max_by("label", "label_id").alias("label"))
     )
+    if "vector" in entries.columns:
+        return left_join(entries, latest, "key")
+    # Narrow rows cost less to shuffle than to compute twice.
     return entries.join(broadcast_if_small(latest), "key", "left")
 
 

@@ -49,6 +49,20 @@ def anti_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _join_on_all(rows, few, "left_anti")
 
 
+def left_join(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """The wide `rows` with the narrow `facts` about their `key`, if any. Both may be read repeatedly.
+
+    Few facts are broadcast. Otherwise only the hits of a Bloom filter of their keys are shuffled. Those stream
+    past a hash table of the facts, since sorting them would spill them to disk once more.
+    """
+    few = broadcast_or_none(facts)
+    if few is None:
+        keys = facts.select(key)
+        hits = _screened(rows, keys, hit=True).join(facts.hint("shuffle_hash"), key, "left")
+        return stacked(hits, _screened(rows, keys, hit=False))
+    return rows.join(few, key, "left")
+
+
 def _screened(rows: DataFrame, keys: DataFrame, hit: bool) -> DataFrame:
     """The rows that a Bloom filter of the keys admits, or those that it doesn't.
 

@@ -1,13 +1,19 @@
-"""Searches of a collection against itself shuffle its vectors no more often for probing more cells."""
+"""Searches of a collection against itself shuffle its vectors no more often than they must."""
 
 import pytest
 
 from lenslake.plans import learning
+from lenslake.plans.inputs import labelled_entries
+from tests.support.assertions import plan_of
 from tests.support.collections import write_collection
 from tests.support.fixtures import settings
 from tests.support.meters import shuffled
 from tests.support.samples import clustered_vectors
 
+LABELLED_BYTES = 800 * 512 * 4
+LARGE_TABLE = {"spark.lenslake.smallTableBytesPerCore": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+MANY_LABELS = LARGE_TABLE | {"spark.lenslake.broadcastKeys": "100"}
+
 
 @pytest.fixture(scope="module")
 def half_labelled(spark, tmp_path_factory):
@@ -37,3 +43,26 @@ def test_unlabelled_pictures_travel_once_to_their_voters(bytes_shuffled):
 def test_labelled_pictures_travel_once_to_have_their_precision_measured(bytes_shuffled):
     few, many = (bytes_shuffled(learning.search_precision_by_label, n_probe) for n_probe in (1, 20))
     assert many < 1.1 * few
+
+
+@pytest.fixture
+def bytes_shuffled_for_labels(spark, bytes_shuffled):
+    def measure(query) -> int:
+        with settings(spark, LARGE_TABLE):
+            with_broadcast = bytes_shuffled(query, 1)
+        with settings(spark, MANY_LABELS):
+            return bytes_shuffled(query, 1) - with_broadcast
+
+    return measure
+
+
+def test_only_voters_travel_to_labels_that_are_too_many_to_broadcast(bytes_shuffled_for_labels):
+    assert bytes_shuffled_for_labels(learning.classify_collection_by_neighbours) < 1.2 * LABELLED_BYTES
+
+
+def test_many_labels_reach_the_same_entries_without_sorting_their_vectors(spark, half_labelled):
+    with_broadcast = sorted(labelled_entries(spark, half_labelled.path).collect())
+    with settings(spark, MANY_LABELS):
+        entries = labelled_entries(spark, half_labelled.path)
+        assert "SortMergeJoin" not in plan_of(entries)
+        assert sorted(entries.collect()) == with_broadcast
