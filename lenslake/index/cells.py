@@ -81,11 +81,14 @@ class Cells:
         A query probes its `n_probe` nearest cells, by default `default_probes`, and more if those hold too few
         entries. An optional column `exclude` names a key that it must not get.
         """
-        questions = Questions.of(checkpointed(queries), k)
+        return self.answer(Questions.of(checkpointed(queries), k), n_probe)
+
+    def answer(self, questions: Questions, n_probe: int | None = None) -> DataFrame:
+        """`search` for queries that are cheap to read again, and so need no checkpoint of their own."""
         n_probe = default_probes(len(self.centres)) if n_probe is None else n_probe
         least = F.col("wanted") * _CANDIDATES_PER_RESULT
-        probing = self._with_probes(questions.to_search(), n_probe, self.sizes, least)
-        with small_batches(queries.sparkSession):
+        probing = self._with_probes(questions.to_search(), n_probe, self.sizes, least).drop("candidates")
+        with small_batches(probing.sparkSession):
             candidates = self._candidates(probing if questions.are_few else checkpointed(probing))
         return questions.results(candidates, self.metric)
 
@@ -151,9 +154,9 @@ def search_approximate(
     dimension: int = DIMENSION,
     n_probe: int | None = None,
 ) -> DataFrame:
-    """`Cells.search` for entries that have no index. They are read several times, so checkpoint them."""
+    """`Cells.search` for entries that have no index. Both tables are read several times, so checkpoint them."""
     cells = Cells.around(entries, fit_cells(entries, metric=metric, dimension=dimension), metric)
-    return cells.search(queries, k, n_probe).drop("cell_id")
+    return cells.answer(Questions.of(queries, k), n_probe).drop("cell_id")
 
 
 def cell_statistics(assigned: DataFrame, centres: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Searches of a collection against itself shuffle its vectors no more often than they must."""
+"""Searches of a collection against itself shuffle and store its vectors no more often than they must."""
 
 import pytest
 
@@ -7,7 +7,7 @@ from lenslake.plans.inputs import labelled_entries
 from tests.support.assertions import plan_of
 from tests.support.collections import write_collection
 from tests.support.fixtures import settings
-from tests.support.meters import shuffled
+from tests.support.meters import checkpoint_bytes, checkpoints_of, shuffled
 from tests.support.samples import clustered_vectors
 
 LABELLED_BYTES = 800 * 512 * 4
@@ -66,3 +66,9 @@ def test_many_labels_reach_the_same_entries_without_sorting_their_vectors(spark,
         entries = labelled_entries(spark, half_labelled.path)
         assert "SortMergeJoin" not in plan_of(entries)
         assert sorted(entries.collect()) == with_broadcast
+
+
+def test_labelled_pictures_are_stored_only_once_as_queries(spark, bytes_shuffled):
+    earlier = checkpoints_of(spark)
+    bytes_shuffled(learning.search_precision_by_label, 20)
+    assert LABELLED_BYTES < checkpoint_bytes(spark, checkpoints_of(spark) - earlier) < 3.5 * LABELLED_BYTES

@@ -6,6 +6,8 @@ import contextlib
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +42,8 @@ def shuffled(spark: SparkSession) -> Iterator[Shuffled]:
 def checkpoints_of(spark: SparkSession) -> set[str]:
     shared_folder(spark)
     return {name for name in list_names(spark, spark.sparkContext.getCheckpointDir()) if name.startswith("rdd-")}
+
+
+def checkpoint_bytes(spark: SparkSession, names: set[str]) -> int:
+    root = Path(urlsplit(spark.sparkContext.getCheckpointDir()).path)
+    return sum(part.stat().st_size for name in names for part in (root / name).glob("part-*"))
